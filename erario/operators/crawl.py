@@ -93,7 +93,7 @@ def revisions(pages: DataFrame, hot_pages: int = HOT_URL_PAGES) -> DataFrame:
     """The codes added, removed or revised between consecutive sound fetches of each URL.
 
     Whole pages are compared first, so only pages that differ are taken apart into rows. Of a code
-    repeated in a page the last row counts.
+    repeated in a page the last row counts. A delta beyond 64 bits is null.
     """
     judged = extraction.with_typed_rows(extraction.spending_reports(pages), extraction.WHOLE_HEADLINE_AMOUNTS)
     amounts = ", ".join(f"typed.{name}" for name in HEADLINE_AMOUNTS)

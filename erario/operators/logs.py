@@ -66,5 +66,5 @@ def _parsed(lines: DataFrame) -> DataFrame:
 def _with_request(entries: DataFrame) -> DataFrame:
     """Complete each entry's request from its URL, dropping entries whose URL does not name one."""
     named = extend_once(extend(entries, url_query=urls.query_of("url")), **urls.request_columns("url_query"))
-    return named.where(f"""nivel_gobierno IN ('R', 'M') AND tipo_gasto IS NOT NULL
+    return named.where(f"""nivel_gobierno <> '' AND tipo_gasto IS NOT NULL
         AND acti_proy <> '{urls.UNKNOWN_ACTI_PROY}' AND anio IS NOT NULL""")
