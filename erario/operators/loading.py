@@ -64,10 +64,9 @@ def load_metrics(loadable: DataFrame) -> DataFrame:
     )
 
 
-def newer_than_stored(loadable: DataFrame, stored: DataFrame) -> DataFrame:
-    """The pages that are newer than the page whose rows their request shows now, if any."""
-    loaded = project(stored, *REQUEST, loaded_time="fetched_at", loaded_page="page_id")
+def without_outdated(screened: DataFrame, stored: DataFrame) -> DataFrame:
+    """Drop the loadable pages that are no newer than the page whose rows their request shows now."""
     # A page's first row stands for it, which spares aggregating the whole table.
-    loaded = loaded.where("row_no = 1")
-    newer = "loaded_page IS NULL OR fetched_at > loaded_time OR (fetched_at = loaded_time AND page_id > loaded_page)"
-    return loadable.join(loaded, REQUEST, "left").where(newer).drop("loaded_time", "loaded_page")
+    loaded = project(stored.where("row_no = 1"), *REQUEST, loaded="struct(fetched_at, page_id)")
+    is_news = "reason IS NOT NULL OR loaded IS NULL OR struct(fetched_at, page_id) > loaded"
+    return screened.join(loaded, REQUEST, "left").where(is_news).drop("loaded")

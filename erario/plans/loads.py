@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 
 from erario.functions.numbers import total
 from erario.operators import loading
-from erario.operators.frames import broadcast_if_small, persisted, project, summarize, union
+from erario.operators.frames import broadcast_if_small, project, summarize, union
 from erario.operators.grid import RequestGrid
 from erario.schemas import REQUEST
-from erario.sources.scratch import materialize
+from erario.sources.scratch import materialize, materialized
 from erario.sources.warehouse import Warehouse
 
 STAGE = "load"
@@ -20,7 +20,7 @@ def load_facts(request_grid: RequestGrid, pages: DataFrame, warehouse: Warehouse
     rerun and the refresh of a year. Requests without a loadable page keep their stored rows.
     Rejected pages and districts without a code go to the quarantine.
     """
-    with persisted(loading.screen_fact_pages(request_grid.answering(pages))) as screened:
+    with materialized(loading.screen_fact_pages(request_grid.answering(pages)), "pages") as screened:
         loadable = loading.usable(screened)
         warehouse.facts.upsert(loading.fact_rows(loadable), REQUEST, within=request_grid.in_years)
         _record(request_grid, screened, warehouse)
@@ -37,7 +37,7 @@ def resume_load(request_grid: RequestGrid, pages: DataFrame, warehouse: Warehous
     open_requests = materialize(planned.join(done, REQUEST, "left_anti"), "open-requests")
 
     answers = request_grid.answering(pages).join(broadcast_if_small(open_requests), REQUEST, "left_semi")
-    with persisted(loading.screen_fact_pages(answers)) as screened:
+    with materialized(loading.screen_fact_pages(answers), "pages") as screened:
         # The facts go last: once they are stored, a restart no longer looks at these requests.
         _record(request_grid, screened, warehouse)
         warehouse.facts.append(loading.fact_rows(loading.usable(screened)))

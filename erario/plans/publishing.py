@@ -6,9 +6,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from erario.operators import documents, loading
-from erario.operators.frames import persisted, union
+from erario.operators.frames import union
 from erario.operators.grid import RequestGrid
 from erario.sources.document_folder import DocumentFolder
+from erario.sources.scratch import materialized
 from erario.sources.warehouse import Quarantine
 
 STAGE = "documents"
@@ -63,6 +64,6 @@ def read_documents(folder: DocumentFolder, entities: DataFrame, quarantine: Quar
 def _fetched_records(request_grid: RequestGrid, pages: DataFrame, quarantine: Quarantine) -> Iterator[DataFrame]:
     """The records of each request's newest usable page. A bad page costs a government only that page."""
     judged = documents.judge_pages(request_grid.answering(pages))
-    with persisted(loading.newest_and_rejected(judged, documents.DOCUMENT_REQUEST)) as screened:
+    with materialized(loading.newest_and_rejected(judged, documents.DOCUMENT_REQUEST), "pages") as screened:
         quarantine.add(STAGE, loading.rejections(screened))
         yield documents.page_records(screened)

@@ -46,6 +46,9 @@ class FileSystem:
         if not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def remove(self, path: str) -> None:
+        self._hadoop.delete(self._path(path), True)
+
     def write_text(self, path: str, text: str) -> None:
         stream = self._hadoop.create(self._path(path))
         try:

@@ -2,10 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from erario.sources.folders import FileSystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -26,10 +30,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to a scratch table and read them back, cutting lineage in a way that outlives executors."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
+    return _round_trip(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for rows needed only inside the block. The table made for them is then removed."""
+    path = scratch_folder(rows.sparkSession, purpose)
+    try:
+        yield _round_trip(rows, path)
+    finally:
+        FileSystem(rows.sparkSession, path).remove(path)
+
+
+def _round_trip(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @cache

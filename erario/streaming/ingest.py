@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from erario.functions import times
 from erario.operators import documents, loading
-from erario.operators.frames import extend, first_per_group, persisted
+from erario.operators.frames import extend, first_per_group
 from erario.operators.grid import RequestGrid
 from erario.plans import loads, publishing
 from erario.schemas import PAGES, REQUEST
 from erario.sources.document_folder import DocumentFolder
+from erario.sources.scratch import materialized
 from erario.sources.tables import ParquetTable
 from erario.sources.warehouse import Quarantine, Warehouse
 from erario.streaming.jobs import StreamJob
@@ -23,11 +24,11 @@ def pages_to_facts(pages: DataFrame, request_grid: RequestGrid, warehouse: Wareh
     """
 
     def load(batch: DataFrame, _: int) -> None:
-        with persisted(loading.screen_fact_pages(request_grid.answering(batch))) as screened:
-            warehouse.quarantine.add(loads.STAGE, loading.rejections(screened))
-            stored = warehouse.facts.read().where(request_grid.in_years)
-            with persisted(loading.newer_than_stored(loading.usable(screened), stored)) as newer:
-                warehouse.facts.upsert(loading.fact_rows(newer), REQUEST, within=request_grid.in_years)
+        stored = warehouse.facts.read().where(request_grid.in_years)
+        screened = loading.screen_fact_pages(request_grid.answering(batch))
+        with materialized(loading.without_outdated(screened, stored), "pages") as news:
+            warehouse.quarantine.add(loads.STAGE, loading.rejections(news))
+            warehouse.facts.upsert(loading.fact_rows(loading.usable(news)), REQUEST, within=request_grid.in_years)
 
     return StreamJob(pages, load)
 
@@ -43,7 +44,7 @@ def pages_to_documents(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         judged = documents.judge_pages(request_grid.answering(batch))
-        with persisted(loading.without_rejected_rows(judged, documents.DOCUMENT_REQUEST)) as screened:
+        with materialized(loading.without_rejected_rows(judged, documents.DOCUMENT_REQUEST), "pages") as screened:
             quarantine.add(publishing.STAGE, loading.rejections(screened))
             keys = request_grid.mapped if batch_id == 0 else loading.usable(screened)
             publishing.merge_records(folder, keys, documents.page_records(screened))
