@@ -48,7 +48,9 @@ def _read(html: str | None) -> "_ReportTable | None":
         return None
     table = _ReportTable()
     table.feed(html)
-    table.close()
+    # What is left over is either text, which counts, or a tag or comment that was cut off.
+    if not re.match("</?[A-Za-z]|<[!?]", table.rawdata):
+        table.close()
     return table if table.found else None
 
 

@@ -6,19 +6,21 @@ site's own. ``code`` is empty for all but districts.
 """
 
 from erario.functions.text import literal, matches
+from erario.schemas import PAGE_ROW_LIMIT
 
 DEFAULT_SITE = "https://budget.example/report"
 ADDRESS = ["kind", "area", "code"]
+UNKNOWN_ACTI_PROY = "0"
 
-# The site's query vocabulary.
+# The site's query vocabulary: fixed pieces, parameter names, and what stands for each of our codes.
 _OPENING = "?_uhc=yes&0=&"
 _REGIONAL = "1=R&2=99&3="
 _MUNICIPAL = "1=M&37=M&5="
-_FIRST_PAGE = "&cpage=1&psize=400"
+_FIRST_PAGE = f"&cpage=1&psize={PAGE_ROW_LIMIT}"
 _SORTED = "&of=col2&od=1"
+PARAMETERS = {"level": "1", "entity": "3", "department": "5", "province": "6", "district": "7", "year": "y", "ap": "ap"}
 SPEND_NAMES = {"c": "30", "f": "8"}
 AP_VALUES = {"1": "", "2": "Proyecto", "3": "Actividad"}
-UNKNOWN_ACTI_PROY = "0"
 
 
 def load_url(site: str = DEFAULT_SITE) -> str:
@@ -31,21 +33,19 @@ def document_url(site: str = DEFAULT_SITE) -> str:
     return _report_url(site, keep_empty_ap="false", ending=_FIRST_PAGE + _SORTED)
 
 
-def listing_url(year: int, site: str = DEFAULT_SITE) -> str:
-    """The URL of the page that lists a province's districts."""
-    return f"concat({_government_url(site)}, '&7=&y={year:d}{_FIRST_PAGE}')"
+def listing_url(site: str = DEFAULT_SITE) -> str:
+    """The URL of the page that lists a province's districts in the year ``anio``."""
+    return f"concat({_government_url(site)}, '&7=&y=', string(anio), '{_FIRST_PAGE}')"
 
 
 def query_of(url: str) -> str:
     """The URL's query in the form that the functions below read: every pair follows an ``&``."""
-    return f"concat('&', regexp_extract({url}, {literal(r'\A[^?#]*+\?([^#]*)')}, 1))"
+    return f"concat('&', regexp_extract({url}, {literal(r'\A[^?#]*\?([^#]*)')}, 1))"
 
 
-def parameter(query: str, name: str) -> str:
-    """The first value of a parameter, exactly as written; null if the name is absent."""
-    marker = f"&{name}="
-    rest = f"substr({query}, instr({query}, '{marker}') + {len(marker)})"
-    return f"CASE WHEN contains({query}, '{marker}') THEN substring_index({rest}, '&', 1) END"
+def parameter(query: str, meaning: str) -> str:
+    """The first value of one of the ``PARAMETERS``, exactly as written; null if it is absent."""
+    return f"get(regexp_extract_all({query}, '&{PARAMETERS[meaning]}=([^&]*)', 1), 0)"
 
 
 def spend_type(query: str) -> str:
@@ -54,36 +54,38 @@ def spend_type(query: str) -> str:
     return f"CASE {cases} END"
 
 
-def request_columns(query: str) -> dict[str, str]:
-    """Level, spend type, activity or project and year that a query asks for."""
-    year = parameter(query, "y")
-    acti_proy_by_value = ", ".join(f"'{value}', '{code}'" for code, value in AP_VALUES.items())
-    acti_proy = f"try_element_at(map({acti_proy_by_value}), coalesce({parameter(query, 'ap')}, ''))"
+def parameters(query: str) -> str:
+    """A struct of the ``PARAMETERS`` and ``spend_type``, for ``request_columns`` and ``address_columns``."""
+    values = ", ".join(f"'{meaning}', {parameter(query, meaning)}" for meaning in PARAMETERS)
+    return f"named_struct({values}, 'spend_type', {spend_type(query)})"
+
+
+def request_columns(asked: str) -> dict[str, str]:
+    """Level, spend type, activity or project and year that the ``parameters`` ask for."""
+    modes = " ".join(f"WHEN '{value}' THEN '{code}'" for code, value in AP_VALUES.items())
     return {
-        "nivel_gobierno": parameter(query, "1"),
-        "tipo_gasto": spend_type(query),
-        "acti_proy": f"coalesce({acti_proy}, '{UNKNOWN_ACTI_PROY}')",
-        "anio": f"CASE WHEN {matches(year, '[0-9]{4}')} THEN try_cast({year} AS SMALLINT) END",
+        "nivel_gobierno": f"{asked}.level",
+        "tipo_gasto": f"{asked}.spend_type",
+        "acti_proy": f"CASE coalesce({asked}.ap, '') {modes} ELSE '{UNKNOWN_ACTI_PROY}' END",
+        "anio": f"CASE WHEN {matches(f'{asked}.year', '[0-9]{4}')} THEN try_cast({asked}.year AS SMALLINT) END",
     }
 
 
-def address_columns(query: str) -> dict[str, str]:
-    """The ``ADDRESS`` that a query names. Besides governments, kinds are listing and other."""
-    level, entity, department, province, district = (parameter(query, name) for name in "13567")
-    is_report = f"{spend_type(query)} IS NOT NULL"
+def address_columns(asked: str) -> dict[str, str]:
+    """The ``ADDRESS`` that the ``parameters`` name. Besides governments, kinds are listing and other."""
+    is_report = f"{asked}.spend_type IS NOT NULL"
     return {
         "kind": f"""CASE
-            WHEN {level} = 'M' THEN CASE
-                WHEN {district} IS NULL THEN if({is_report}, 'province', 'other')
-                WHEN {district} = '' THEN if({is_report}, 'other', 'listing')
-                ELSE if({is_report}, 'district', 'other') END
-            WHEN {level} = 'R' AND {is_report} THEN 'regional'
+            WHEN {asked}.level = 'R' AND {is_report} THEN 'regional'
+            WHEN {asked}.level = 'M' AND {is_report} AND {asked}.district IS NULL THEN 'province'
+            WHEN {asked}.level = 'M' AND {is_report} AND {asked}.district <> '' THEN 'district'
+            WHEN {asked}.level = 'M' AND NOT {is_report} AND {asked}.district = '' THEN 'listing'
             ELSE 'other' END""",
         "area": f"""CASE
-            WHEN {level} = 'R' THEN {entity}
-            WHEN length({department}) = 2 AND length({province}) = 2 THEN concat({department}, {province})
-            END""",
-        "code": f"if({level} = 'R', '', coalesce({district}, ''))",
+            WHEN {asked}.level = 'R' THEN {asked}.entity
+            WHEN length({asked}.department) = 2 AND length({asked}.province) = 2
+                THEN concat({asked}.department, {asked}.province) END""",
+        "code": f"if({asked}.level = 'R', '', coalesce({asked}.district, ''))",
     }
 
 

@@ -133,7 +133,7 @@ def month_end_execution(pages: DataFrame, year: int) -> DataFrame:
     The newest page of a month holds until the next month with a page, which replaces an as-of
     join by one aggregation and a window over at most twelve rows.
     """
-    asked = grid.with_request(pages).where(f"anio = {year:d} AND tipo_gasto = 'f' AND acti_proy = '1'")
+    asked = grid.asking_for(pages, [year]).where("tipo_gasto = 'f' AND acti_proy = '1'")
     dated = extend(asked, day=times.utc_date("fetched_at")).where(f"year(day) <= {year:d}")
     sound = loading.usable(extraction.with_typed_rows(dated, extraction.WHOLE_HEADLINE_AMOUNTS))
     sums = {

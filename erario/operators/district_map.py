@@ -17,7 +17,7 @@ def from_listings(pages: DataFrame, places: DataFrame, year: int) -> DataFrame:
 
     Of a district listed several times, the last entry of the greatest province counts.
     """
-    listings = grid.with_request(pages).where(f"kind = 'listing' AND anio = {year:d}")
+    listings = grid.asking_for(pages, [year]).where("kind = 'listing'")
     listed = listings.join(broadcast_if_small(grid.provinces(places).select("area")), "area", "left_semi")
     filled = extraction.with_cells(listed).where("size(cells) > 0")
     newest = first_per_group(filled, ["area"], extraction.NEWEST_FIRST)

@@ -65,10 +65,10 @@ def first_occurrences(records: DataFrame) -> DataFrame:
 def merge(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     """All stored records, repeats too, and each fetched record that its document lacks.
 
-    Each input is read once, so a retried task that meets already merged documents changes
-    nothing. Rows end up partitioned by document, which is what the writer needs anyway.
+    The stored records are read only once, where an anti join would read them twice. So a retried
+    task sees a document either before or after it was rewritten, and both give the same result.
     """
-    both = union(extend(stored, is_new="false"), first_occurrences(fetched)).repartition("doc_key")
+    both = union(extend(stored, is_new="false"), first_occurrences(fetched))
     copy_no = f"row_number() OVER (PARTITION BY doc_key, {', '.join(RECORD)} ORDER BY is_new)"
     return extend(both, copy_no=copy_no).where("NOT is_new OR copy_no = 1").drop("copy_no")
 

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from erario.functions import urls
+from erario.functions.text import literal
 from erario.operators.frames import broadcast_if_small, extend, extend_once, project, summarize, union
 from erario.schemas import CLOSED_YEARS, GOVERNMENT, REQUEST
 
@@ -42,6 +43,11 @@ def all_governments(entities: DataFrame, places: DataFrame, district_codes: Data
     return union(regions(entities), provinces(places), districts(places, district_codes))
 
 
+def within(governments: DataFrame, places: Sequence[str]) -> DataFrame:
+    """The governments in or of the given departments, provinces and districts."""
+    return governments.where(" OR ".join(f"startswith(ubigeo, {literal(place)})" for place in places))
+
+
 @dataclass(frozen=True)
 class RequestGrid:
     """Every government with both spend types, all three activity settings and each of the years."""
@@ -62,11 +68,11 @@ class RequestGrid:
     @property
     def in_years(self) -> str:
         """A condition that holds for rows of the grid's years."""
-        return f"anio IN ({self._year_list})"
+        return f"anio IN ({_smallints(self.years)})"
 
     def each_year(self, rows: DataFrame) -> DataFrame:
         """Repeat the rows once per year, in the new column ``anio``."""
-        return project(rows, "*", anio=f"explode(array({self._year_list}))")
+        return project(rows, "*", anio=f"explode(array({_smallints(self.years)}))")
 
     def requests(self) -> DataFrame:
         """One row per request. The fixed dimensions are exploded in place, without any join."""
@@ -84,10 +90,8 @@ class RequestGrid:
     def document_urls(self, site: str = urls.DEFAULT_SITE) -> DataFrame:
         """The work list of a document refresh: sorted reports and the provinces' district listings."""
         requests = extend(self.requests().where("code IS NOT NULL"), url=urls.document_url(site))
-        listing_urls = ", ".join(urls.listing_url(year, site) for year in self.years)
-        listings = project(
-            self.governments.where("kind = 'province'"), *GOVERNMENT, url=f"explode(array({listing_urls}))"
-        )
+        provinces_by_year = self.each_year(self.governments.where("kind = 'province'"))
+        listings = project(provinces_by_year, *GOVERNMENT, url=urls.listing_url(site))
         return union(
             requests.selectExpr("'report' AS kind", *GOVERNMENT, "tipo_gasto", "acti_proy", "url"),
             extend(listings, kind="'listing'"),
@@ -98,22 +102,25 @@ class RequestGrid:
 
         The fixed dimensions are a filter, so only the governments need to be joined.
         """
-        asked = with_request(pages).where(f"{self.in_years} AND acti_proy IN ({_quoted(urls.AP_VALUES)})")
+        asked = asking_for(pages, self.years).where(f"acti_proy IN ({_quoted(urls.AP_VALUES)})")
         return asked.drop("nivel_gobierno").join(self._lookup, urls.ADDRESS)
 
     @cached_property
     def _lookup(self) -> DataFrame:
         return broadcast_if_small(self.mapped)
 
-    @property
-    def _year_list(self) -> str:
-        return ", ".join(f"{year:d}S" for year in self.years)
-
 
 def with_request(pages: DataFrame) -> DataFrame:
     """Add what each ``url`` asks for: the site's address, level, spend type, activity and year."""
-    columns = {**urls.address_columns("url_query"), **urls.request_columns("url_query")}
-    return extend_once(extend(pages, url_query=urls.query_of("url")), **columns).drop("url_query")
+    asked = extend_once(extend(pages, url_query=urls.query_of("url")), asked=urls.parameters("url_query"))
+    return project(asked, *pages.columns, **urls.address_columns("asked"), **urls.request_columns("asked"))
+
+
+def asking_for(pages: DataFrame, years: Sequence[int]) -> DataFrame:
+    """The pages that ask for one of the years, ``with_request``."""
+    # Unlike the exact test, this rough one reaches the scan and so spares most rows the parsing.
+    mention_a_year = " OR ".join(f"contains(url, 'y={year:04d}')" for year in years)
+    return with_request(pages.where(mention_a_year)).where(f"anio IN ({_smallints(years)})")
 
 
 def resolve_urls(pages: DataFrame, entities: DataFrame, district_codes: DataFrame) -> DataFrame:
@@ -141,3 +148,7 @@ def _governments(rows: DataFrame, kind: str, level: str, **columns: str) -> Data
 
 def _quoted(codes: dict[str, str]) -> str:
     return ", ".join(f"'{code}'" for code in codes)
+
+
+def _smallints(years: Sequence[int]) -> str:
+    return ", ".join(f"{year:d}S" for year in years)

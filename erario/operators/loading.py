@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from erario.functions import items
 from erario.operators import extraction
-from erario.operators.frames import extend, first_per_group, project
+from erario.operators.frames import extend, first_per_group, project, summarize
 from erario.schemas import PAGE_ROW_LIMIT, REQUEST
 
 # District amounts are rounded to whole units. At the other levels a decimal rejects the page.
@@ -44,16 +44,16 @@ def rejections(screened: DataFrame) -> DataFrame:
     return project(rejected, "reason", "page_id", "url", "fetched_at", position="bad_row")
 
 
-def fact_rows(loadable: DataFrame) -> DataFrame:
-    """The rows of loadable pages as facts, with the page and row that each came from."""
-    rows = extraction.explode_rows(loadable, *REQUEST, "page_id", "fetched_at")
+def fact_rows(screened: DataFrame) -> DataFrame:
+    """The rows of the usable pages as facts, with the page and row that each came from."""
+    rows = extraction.explode_rows(usable(screened), *REQUEST, "page_id", "fetched_at")
     return extend(rows, codigo=items.fixed_code("item"), descri=items.fixed_label("item")).drop("item")
 
 
-def load_metrics(loadable: DataFrame) -> DataFrame:
-    """How many rows each page gave, and whether the site's row limit may have cut it short."""
+def load_metrics(screened: DataFrame) -> DataFrame:
+    """How many rows each usable page gave, and whether the site's row limit may have cut it short."""
     return project(
-        loadable,
+        usable(screened),
         *REQUEST,
         "page_id",
         "url",
@@ -64,9 +64,9 @@ def load_metrics(loadable: DataFrame) -> DataFrame:
     )
 
 
-def without_outdated(screened: DataFrame, stored: DataFrame) -> DataFrame:
-    """Drop the loadable pages that are no newer than the page whose rows their request shows now."""
-    # A page's first row stands for it, which spares aggregating the whole table.
-    loaded = project(stored.where("row_no = 1"), *REQUEST, loaded="struct(fetched_at, page_id)")
-    is_news = "reason IS NOT NULL OR loaded IS NULL OR struct(fetched_at, page_id) > loaded"
-    return screened.join(loaded, REQUEST, "left").where(is_news).drop("loaded")
+def newer_than_stored(screened: DataFrame, stored: DataFrame) -> DataFrame:
+    """The pages that are newer than the page, if any, whose rows their request has in ``stored``."""
+    sources = stored.where("page_id IS NOT NULL").select(*REQUEST, "fetched_at", "page_id").distinct()
+    loaded = summarize(sources, REQUEST, loaded="max(struct(fetched_at, page_id))")
+    is_newer = "loaded IS NULL OR struct(fetched_at, page_id) > loaded"
+    return screened.join(loaded, REQUEST, "left").where(is_newer).drop("loaded")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from erario.functions import times, urls
 from erario.functions.text import extract, matches
+from erario.operators import grid
 from erario.operators.frames import extend, extend_once, project, summarize
 from erario.schemas import REQUEST
 
@@ -65,6 +66,7 @@ def _parsed(lines: DataFrame) -> DataFrame:
 
 def _with_request(entries: DataFrame) -> DataFrame:
     """Complete each entry's request from its URL, dropping entries whose URL does not name one."""
-    named = extend_once(extend(entries, url_query=urls.query_of("url")), **urls.request_columns("url_query"))
-    return named.where(f"""nivel_gobierno <> '' AND tipo_gasto IS NOT NULL
+    named = grid.with_request(entries.withColumnRenamed("kind", "logged_kind"))
+    complete = named.where(f"""nivel_gobierno <> '' AND tipo_gasto IS NOT NULL
         AND acti_proy <> '{urls.UNKNOWN_ACTI_PROY}' AND anio IS NOT NULL""")
+    return project(complete, *REQUEST, "url", "n_rows", kind="logged_kind")

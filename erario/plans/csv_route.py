@@ -62,6 +62,7 @@ def salvage_lines(lines: DataFrame, quarantine: Quarantine) -> DataFrame:
 
 def export_facts(facts: DataFrame, folder: str) -> DataFrame:
     """Write the current facts as lossless CSV, one subfolder per year, and return the files read back."""
-    rows = current_rows(facts).selectExpr(*FACT_COLUMNS)
-    write_csv(rows, folder, keep_empty_text=True, partition_by=["anio"])
+    # Folders are named by a copy of the year, so that every file holds all columns by itself.
+    rows = project(current_rows(facts), *FACT_COLUMNS, year="anio")
+    write_csv(rows, folder, keep_empty_text=True, partition_by=["year"])
     return read_csv(facts.sparkSession, folder, {name: FACTS[name] for name in FACT_COLUMNS})

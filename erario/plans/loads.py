@@ -1,12 +1,13 @@
-"""Loading landed pages into the fact table."""
+"""Loading landed pages into the fact table, and keeping that table lean."""
 
 from pyspark.sql import DataFrame
 
 from erario.functions.numbers import total
 from erario.operators import loading
-from erario.operators.frames import broadcast_if_small, project, summarize, union
+from erario.operators.frames import broadcast_if_small, first_per_group, project, summarize, union
 from erario.operators.grid import RequestGrid
-from erario.schemas import REQUEST
+from erario.schemas import LINE, REQUEST
+from erario.session import run_together
 from erario.sources.scratch import materialize, materialized
 from erario.sources.warehouse import Warehouse
 
@@ -21,9 +22,11 @@ def load_facts(request_grid: RequestGrid, pages: DataFrame, warehouse: Warehouse
     Rejected pages and districts without a code go to the quarantine.
     """
     with materialized(loading.screen_fact_pages(request_grid.answering(pages)), "pages") as screened:
-        loadable = loading.usable(screened)
-        warehouse.facts.upsert(loading.fact_rows(loadable), REQUEST, within=request_grid.in_years)
-        _record(request_grid, screened, warehouse)
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.facts.upsert(loading.fact_rows(screened), REQUEST),
+            lambda: _record(request_grid, screened, warehouse),
+        )
 
 
 def resume_load(request_grid: RequestGrid, pages: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -40,7 +43,7 @@ def resume_load(request_grid: RequestGrid, pages: DataFrame, warehouse: Warehous
     with materialized(loading.screen_fact_pages(answers), "pages") as screened:
         # The facts go last: once they are stored, a restart no longer looks at these requests.
         _record(request_grid, screened, warehouse)
-        warehouse.facts.append(loading.fact_rows(loading.usable(screened)))
+        warehouse.facts.append(loading.fact_rows(screened))
 
     added = summarize(
         warehouse.facts.read().where(f"{request_grid.in_years} AND page_id IS NOT NULL"),
@@ -53,7 +56,15 @@ def resume_load(request_grid: RequestGrid, pages: DataFrame, warehouse: Warehous
     return open_requests.join(added, REQUEST, "left").fillna(0, ["n_added", "pim_added", "devengado_added"])
 
 
+def compact(warehouse: Warehouse) -> None:
+    """Rewrite the fact table in place with only the current row of each line."""
+    warehouse.facts.overwrite(first_per_group(warehouse.facts.read(), LINE, "id DESC"))
+
+
 def _record(request_grid: RequestGrid, screened: DataFrame, warehouse: Warehouse) -> None:
     unmapped = project(request_grid.unmapped, "ubigeo", reason="'unmapped_place'")
-    warehouse.quarantine.add(STAGE, union(loading.rejections(screened), unmapped))
-    warehouse.load_metrics.append_absent(loading.load_metrics(loading.usable(screened)), ["page_id", "ubigeo"])
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.quarantine.add(STAGE, union(loading.rejections(screened), unmapped)),
+        lambda: warehouse.load_metrics.append_absent(loading.load_metrics(screened), ["page_id", "ubigeo"]),
+    )

@@ -1,13 +1,13 @@
 """Publishing figures as one JSON document per government."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from erario.operators import documents, loading
 from erario.operators.frames import union
 from erario.operators.grid import RequestGrid
+from erario.session import run_together
 from erario.sources.document_folder import DocumentFolder
 from erario.sources.scratch import materialized
 from erario.sources.warehouse import Quarantine
@@ -19,24 +19,29 @@ def export_documents(
     request_grid: RequestGrid, pages: DataFrame, folder: DocumentFolder, quarantine: Quarantine
 ) -> None:
     """Overwrite each government's document with the rows of its newest usable pages, as fetched."""
-    with _fetched_records(request_grid, pages, quarantine) as records:
+
+    def write(records: DataFrame) -> None:
         folder.write_records(records, documents.PAGE_ORDER, request_grid.mapped)
 
+    _publish_pages(request_grid, pages, quarantine, write)
+
 
 def rebuild_documents(
     request_grid: RequestGrid, pages: DataFrame, folder: DocumentFolder, quarantine: Quarantine
 ) -> None:
     """Replace the folder's whole content by documents of distinct, sorted records."""
-    with _fetched_records(request_grid, pages, quarantine) as records:
+
+    def write(records: DataFrame) -> None:
         folder.replace_all(documents.first_occurrences(records), documents.MERGED_ORDER, request_grid.mapped)
 
+    _publish_pages(request_grid, pages, quarantine, write)
+
 
 def merge_documents(
     request_grid: RequestGrid, pages: DataFrame, folder: DocumentFolder, quarantine: Quarantine
 ) -> None:
     """Add to each government's document the records of its newest usable pages that it lacks."""
-    with _fetched_records(request_grid, pages, quarantine) as records:
-        merge_records(folder, request_grid.mapped, records)
+    _publish_pages(request_grid, pages, quarantine, lambda records: merge_records(folder, request_grid.mapped, records))
 
 
 def merge_records(folder: DocumentFolder, keys: DataFrame, records: DataFrame) -> None:
@@ -60,10 +65,14 @@ def read_documents(folder: DocumentFolder, entities: DataFrame, quarantine: Quar
     return documents.with_place(documents.records_of(stored), entities)
 
 
-@contextmanager
-def _fetched_records(request_grid: RequestGrid, pages: DataFrame, quarantine: Quarantine) -> Iterator[DataFrame]:
-    """The records of each request's newest usable page. A bad page costs a government only that page."""
+def _publish_pages(
+    request_grid: RequestGrid, pages: DataFrame, quarantine: Quarantine, write: Callable[[DataFrame], None]
+) -> None:
+    """Write the records of each request's newest usable page. A bad page costs a government only that page."""
     judged = documents.judge_pages(request_grid.answering(pages))
     with materialized(loading.newest_and_rejected(judged, documents.DOCUMENT_REQUEST), "pages") as screened:
-        quarantine.add(STAGE, loading.rejections(screened))
-        yield documents.page_records(screened)
+        run_together(
+            pages.sparkSession,
+            lambda: write(documents.page_records(screened)),
+            lambda: quarantine.add(STAGE, loading.rejections(screened)),
+        )

@@ -9,7 +9,6 @@ from erario.queries import RUNNING_YEAR
 from erario.schemas import FACT_COLUMNS, FACTS, PAGES
 from erario.sources.dataset import Dataset
 from erario.sources.scratch import scratch_folder
-from erario.sources.tables import ParquetTable
 from erario.sources.warehouse import Warehouse
 from erario.streaming import ingest, monitors
 from erario.streaming.jobs import StreamJob, replay
@@ -43,14 +42,14 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch results hour by hour, with outages of the site flagged."""
-    hours = ParquetTable(spark, scratch_folder(spark, "health"), monitors.HEALTH)
+    hours = monitors.health_table(spark, scratch_folder(spark, "health"))
     _run(monitors.fetch_health(_landing_pages(Dataset(spark, data_dir)), hours))
     return hours.read()
 
 
 def stream_crawl_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's crawl runs: when they started and stopped, and how much they fetched."""
-    sessions = ParquetTable(spark, scratch_folder(spark, "sessions"), monitors.SESSIONS)
+    sessions = monitors.sessions_table(spark, scratch_folder(spark, "sessions"))
     _run(monitors.crawl_sessions(_landing_pages(Dataset(spark, data_dir)), sessions))
     return sessions.read()
 

@@ -42,7 +42,7 @@ class Dataset:
     @property
     def staged_lines(self) -> DataFrame:
         """The lines of CSV files that wait for a bulk load."""
-        return self._read("staged_csv", schemas.STAGED_LINES)
+        return use_all_cores(self._read("staged_csv", schemas.STAGED_LINES), "file_name", "line_no")
 
     @property
     def documents(self) -> DataFrame:
@@ -63,11 +63,11 @@ class Dataset:
         return self.spark.read.schema(schemas.ddl(schema)).parquet(f"{self.folder}/{table}.parquet")
 
 
-def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
+def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan over the cores if it has so few splits that most of them would idle.
 
     Spark sizes splits by compressed bytes, which understates the work of parsing text. Large
     inputs have splits enough and are not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan

@@ -54,7 +54,7 @@ class DocumentFolder:
     def read(self, keys: DataFrame) -> DataFrame:
         """The documents with the given ``doc_key``, without listing the folder; absent ones have no body."""
         tasks = self.spark.sparkContext.defaultParallelism
-        wanted = keys.select("doc_key").distinct().repartition(tasks, "doc_key")
+        wanted = keys.select("doc_key").distinct().repartition(tasks)
         return wanted.mapInArrow(partial(_read_documents, self.path), ddl(DOCUMENTS))
 
     def write_bodies(self, documents: DataFrame) -> None:
@@ -94,11 +94,31 @@ class DocumentFolder:
 
     def _write(self, entries: DataFrame, brackets: str) -> None:
         self._files.make_folder(self.path)
-        writer = partial(_write_documents, self.path, brackets)
+        writer = partial(write_partition, self.path, brackets)
         written = entries.select("doc_key", "entry").mapInArrow(writer, "n_documents BIGINT")
         written.write.format("noop").mode("append").save()
 
 
+def write_partition(path: str, brackets: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write one task's documents from batches of ``doc_key`` and ``entry`` that are sorted by key."""
+    files, folder = _arrow_location(path)
+    rows = (row for batch in batches for row in zip(batch["doc_key"].to_pylist(), batch["entry"].to_pylist()))
+    n_documents = 0
+    for key, document in groupby(rows, itemgetter(0)):
+        draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+        stream = files.open_output_stream(draft)
+        try:
+            with stream:
+                for text in _document_text((entry for _, entry in document if entry is not None), brackets):
+                    stream.write(text.encode())
+        except Exception:
+            files.delete_file(draft)
+            raise
+        files.move(draft, f"{folder}/{_file_name(key)}")
+        n_documents += 1
+    yield pa.record_batch({"n_documents": [n_documents]})
+
+
 def _arrow_location(path: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = path.partition(":")
     if scheme == "file":
@@ -137,20 +157,6 @@ def _read_documents(path: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
     yield _document_batch(keys, bodies)
 
 
-def _write_documents(path: str, brackets: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, folder = _arrow_location(path)
-    rows = (row for batch in batches for row in zip(batch["doc_key"].to_pylist(), batch["entry"].to_pylist()))
-    n_documents = 0
-    for key, document in groupby(rows, itemgetter(0)):
-        draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-        with files.open_output_stream(draft) as stream:
-            for text in _document_text((entry for _, entry in document if entry is not None), brackets):
-                stream.write(text.encode())
-        files.move(draft, f"{folder}/{_file_name(key)}")
-        n_documents += 1
-    yield pa.record_batch({"n_documents": [n_documents]})
-
-
 def _document_text(entries: Iterable[str], brackets: str) -> Iterator[str]:
     """The entries between the brackets, one per line; without brackets, the entries as they are."""
     if not brackets:

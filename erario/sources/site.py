@@ -75,7 +75,7 @@ def fetch_pages(
     lands without a body and is due again in the next run. Pages are committed in waves, so a stop
     costs at most one wave.
     """
-    landing = ParquetTable(requests.sparkSession, landing_path, PAGES, rebalance=False)
+    landing = ParquetTable(requests.sparkSession, landing_path, PAGES)
     landed = landing.read().where("html IS NOT NULL")
     if since is not None:
         landed = landed.where(F.col("fetched_at") >= since)

@@ -1,11 +1,15 @@
 """Output tables. All of them are plain Parquet folders that any reader can use."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
-from erario.operators.frames import broadcast_if_small, project, union
+from erario.operators.frames import MAX_BROADCAST_ROWS, project, summarize, union
 from erario.schemas import Schema, ddl
 from erario.sources.folders import OutputFolder
 
@@ -17,19 +21,48 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path).selectExpr(*rows.columns)
 
 
+@dataclass(frozen=True)
+class KeySet:
+    """The keys of some rows, never null, prepared for finding them in a much larger table."""
+
+    keys: DataFrame
+    bounds: Column
+
+    @classmethod
+    def of(cls, rows: DataFrame, columns: Sequence[str]) -> "KeySet":
+        """One pass measures the keys: few enough are broadcast, and their ranges let scans skip files."""
+        keys = rows.selectExpr(*columns).distinct()
+        ranges = {name: f"array(min({name}), max({name}))" for name in columns}
+        (found,) = summarize(keys, [], n_keys="count(*)", **ranges).toArrow().to_pylist()
+        bounds = reduce(and_, (F.col(name).between(*found[name]) for name in columns))
+        return cls(F.broadcast(keys) if found["n_keys"] <= MAX_BROADCAST_ROWS else keys, bounds)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.bounds).join(self.keys, self.keys.columns, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.keys, self.keys.columns, "left_anti")
+
+
 class ParquetTable:
     """A table with a fixed schema that jobs change bit by bit, each change whole or not at all.
 
-    New rows are shuffled into files of even size, unless ``rebalance`` is off.
+    With ``cluster_by``, rows that agree in these expressions are gathered into files of even size;
+    without it, rows are written by the tasks that hold them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, partition_by: Sequence[str] = (), rebalance: bool = True
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        partition_by: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.schema = schema
-        self._rebalance = rebalance
         self._partition_by = list(partition_by)
+        self._cluster_by = list(cluster_by)
         self._folder = OutputFolder(spark, path)
 
     def exists(self) -> bool:
@@ -47,7 +80,7 @@ class ParquetTable:
         return (highest or 0) + 1
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace all stored rows."""
+        """Replace all stored rows. The new ones may be derived from them."""
         self._folder.replace(self._arrange(self._conform(rows)).write.partitionBy(*self._partition_by).parquet)
 
     def append(self, rows: DataFrame) -> None:
@@ -55,41 +88,44 @@ class ParquetTable:
         self._write(self._arrange(self._conform(rows)))
 
     def append_absent(self, rows: DataFrame, keys: Sequence[str], within: str = "true") -> None:
-        """Add the rows whose keys, nulls equal, are not stored yet. ``within`` narrows the search."""
-        rows = self._conform(rows)
+        """Add one row for each key, nulls equal, that is not stored yet. ``within`` narrows the search."""
+        key = f"struct({', '.join(keys)})"
+        distinct = project(self._conform(rows), "*", row_key=key).dropDuplicates(["row_key"])
         if self.exists():
-            key = f"struct({', '.join(keys)})"
-            stored = project(self.read().where(within), row_key=key)
-            rows = project(rows, "*", row_key=key).join(stored, "row_key", "left_anti")
-        self.append(rows)
+            distinct = distinct.join(project(self.read().where(within), row_key=key), "row_key", "left_anti")
+        self.append(distinct)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], within: str = "true") -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Let the rows take the place of all stored rows with the same keys, which are never null.
 
-        Only the files that hold such keys are rewritten, and ``within`` narrows the search for
-        them. The rows are read more than once, so they should be persisted.
+        Only the files that hold such keys are rewritten. The rows are read more than once, so they
+        should be cached or come from a table.
         """
         rows = self._conform(rows)
         touched: list[str] = []
         if self.exists():
-            changed = broadcast_if_small(rows.selectExpr(*keys).distinct())
-            touched = self._files_holding(changed, within)
+            changed = KeySet.of(rows, keys)
+            touched = self._files_holding(changed)
             if touched:
                 stored = self._reader().parquet(*(f"{self._folder.path}/{name}" for name in touched))
-                rows = union(rows, stored.join(changed, list(keys), "left_anti"))
+                rows = union(rows, changed.others(stored))
         self._write(self._arrange(rows), replaced=touched)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Lay rows out in files."""
-        return rows.hint("rebalance", *self._partition_by) if self._rebalance else rows
+        """Lay rows out in files. Rebalancing merges small clusters and splits large ones."""
+        if not self._cluster_by:
+            return rows
+        cluster = f"xxhash64({', '.join([*self._partition_by, *self._cluster_by])})"
+        return project(rows, "*", cluster=cluster).hint("rebalance", "cluster").drop("cluster")
 
     def _write(self, rows: DataFrame, replaced: Sequence[str] = ()) -> None:
         self._folder.change(rows.write.partitionBy(*self._partition_by).parquet, replaced)
 
-    def _files_holding(self, keys: DataFrame, within: str) -> list[str]:
-        stored = self._reader().parquet(self._folder.path).where(within)
-        hits = project(stored, *keys.columns, file="_metadata.file_path").join(keys, keys.columns, "left_semi")
-        names = hits.select("file").distinct().selectExpr(f"substring_index(file, '/', {-len(self._partition_by) - 1})")
+    def _files_holding(self, changed: KeySet) -> list[str]:
+        """Names relative to the table; never more than Spark lists anyway in order to read it."""
+        stored = project(self._reader().parquet(self._folder.path), "*", file="_metadata.file_path")
+        files = changed.matching(stored).select("file").distinct()
+        names = files.selectExpr(f"substring_index(file, '/', {-len(self._partition_by) - 1})")
         return [unquote(name) for (name,) in names.collect()]
 
     def _reader(self) -> DataFrameReader:

@@ -54,7 +54,9 @@ class FactTable(ParquetTable):
     _ORDER = ("anio", "ubigeo", "tipo_gasto", "nivel_gobierno", "acti_proy", "row_no", "file_name", "line_no")
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, {**schemas.FACTS, **LINEAGE}, partition_by=["anio"])
+        # Loads go province by province, so keeping provinces together limits what a reload rewrites.
+        province = "substr(ubigeo, 1, 4)"
+        super().__init__(spark, path, {**schemas.FACTS, **LINEAGE}, partition_by=["anio"], cluster_by=[province])
 
     def import_rows(self, facts: DataFrame) -> None:
         """Start the table as a copy of facts that have their ids. An existing table stays as it is."""
@@ -66,9 +68,7 @@ class FactTable(ParquetTable):
         self._write(self._numbered(self._conform(rows).repartitionByRange(*self._ORDER)))
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        # Loads go province by province, so keeping provinces together limits what a reload rewrites.
-        by_province = extend(rows, province="substr(ubigeo, 1, 4)").hint("rebalance", "anio", "province")
-        return self._numbered(by_province.drop("province"))
+        return self._numbered(super()._arrange(rows))
 
     def _numbered(self, rows: DataFrame) -> DataFrame:
         serial = f"{self.next_serial('id')}L + monotonically_increasing_id()"
@@ -81,12 +81,11 @@ class Quarantine(ParquetTable):
     _FINDING = ("stage", "reason", "ubigeo", "page_id", "source", "position")
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, QUARANTINE, rebalance=False)
+        super().__init__(spark, path, QUARANTINE)
 
     def add(self, stage: str, rejected: DataFrame) -> None:
         """List rejected things under the name of the stage; they may have any of the table's columns."""
-        findings = self._conform(rejected.withColumn("stage", F.lit(stage))).distinct()
-        self.append_absent(findings, self._FINDING)
+        self.append_absent(rejected.withColumn("stage", F.lit(stage)), self._FINDING)
 
 
 class Warehouse:

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from erario.functions import times
 from erario.operators import documents, loading
-from erario.operators.frames import extend, first_per_group
+from erario.operators.frames import extend, persisted
 from erario.operators.grid import RequestGrid
 from erario.plans import loads, publishing
 from erario.schemas import PAGES, REQUEST
+from erario.session import run_together
 from erario.sources.document_folder import DocumentFolder
 from erario.sources.scratch import materialized
-from erario.sources.tables import ParquetTable
+from erario.sources.tables import KeySet, ParquetTable
 from erario.sources.warehouse import Quarantine, Warehouse
 from erario.streaming.jobs import StreamJob
 
@@ -23,12 +24,18 @@ def pages_to_facts(pages: DataFrame, request_grid: RequestGrid, warehouse: Wareh
     Fact rows name their page, so the table itself is the job's state.
     """
 
+    def replace_rows(screened: DataFrame) -> None:
+        stored = KeySet.of(screened, REQUEST).matching(warehouse.facts.read())
+        with persisted(loading.newer_than_stored(loading.usable(screened), stored)) as newer:
+            warehouse.facts.upsert(loading.fact_rows(newer), REQUEST)
+
     def load(batch: DataFrame, _: int) -> None:
-        stored = warehouse.facts.read().where(request_grid.in_years)
-        screened = loading.screen_fact_pages(request_grid.answering(batch))
-        with materialized(loading.without_outdated(screened, stored), "pages") as news:
-            warehouse.quarantine.add(loads.STAGE, loading.rejections(news))
-            warehouse.facts.upsert(loading.fact_rows(loading.usable(news)), REQUEST, within=request_grid.in_years)
+        with materialized(loading.screen_fact_pages(request_grid.answering(batch)), "pages") as screened:
+            run_together(
+                warehouse.spark,
+                lambda: replace_rows(screened),
+                lambda: warehouse.quarantine.add(loads.STAGE, loading.rejections(screened)),
+            )
 
     return StreamJob(pages, load)
 
@@ -45,9 +52,12 @@ def pages_to_documents(
     def merge(batch: DataFrame, batch_id: int) -> None:
         judged = documents.judge_pages(request_grid.answering(batch))
         with materialized(loading.without_rejected_rows(judged, documents.DOCUMENT_REQUEST), "pages") as screened:
-            quarantine.add(publishing.STAGE, loading.rejections(screened))
             keys = request_grid.mapped if batch_id == 0 else loading.usable(screened)
-            publishing.merge_records(folder, keys, documents.page_records(screened))
+            run_together(
+                folder.spark,
+                lambda: publishing.merge_records(folder, keys, documents.page_records(screened)),
+                lambda: quarantine.add(publishing.STAGE, loading.rejections(screened)),
+            )
 
     return StreamJob(pages, merge)
 
@@ -66,15 +76,14 @@ def pages_to_archive(pages: DataFrame, archive: ParquetTable) -> StreamJob:
     """
 
     def store(batch: DataFrame, _: int) -> None:
-        first, last = batch.selectExpr("string(min(month))", "string(max(month))").first()
+        described = extend(
+            batch,
+            html_sha256="sha2(html, 256)",
+            html_bytes="octet_length(html)",
+            month=f"trunc({times.utc_date('fetched_at')}, 'month')",
+        )
+        first, last = described.selectExpr("string(min(month))", "string(max(month))").first()
         if first is not None:
-            distinct = first_per_group(batch, _DELIVERY, "page_id")
-            archive.append_absent(distinct, _DELIVERY, within=f"month BETWEEN DATE'{first}' AND DATE'{last}'")
-
-    described = extend(
-        pages,
-        html_sha256="sha2(html, 256)",
-        html_bytes="octet_length(html)",
-        month=f"trunc({times.utc_date('fetched_at')}, 'month')",
-    )
-    return StreamJob(described, store)
+            archive.append_absent(described, _DELIVERY, within=f"month BETWEEN DATE'{first}' AND DATE'{last}'")
+
+    return StreamJob(pages, store)

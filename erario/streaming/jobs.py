@@ -40,6 +40,7 @@ def file_stream(spark: SparkSession, folder: str, schema: Schema, files_per_batc
 def replay(table: DataFrame, folder: str, schema: Schema, batches: int = 3) -> DataFrame:
     """Land a whole table as files in a new folder, and stream them in about that many batches."""
     spark = table.sparkSession
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
+    rows_per_core_and_batch = math.ceil(table.count() / batches / spark.sparkContext.defaultParallelism)
+    table.write.option("maxRecordsPerFile", rows_per_core_and_batch).parquet(folder)
     n_files = len(spark.read.schema(ddl(schema)).parquet(folder).inputFiles())
     return file_stream(spark, folder, schema, math.ceil(n_files / batches))

@@ -7,9 +7,10 @@ from erario.functions import urls
 from erario.functions.numbers import totals
 from erario.operators import crawl
 from erario.operators.facts import BY_FUNCTION
-from erario.operators.frames import broadcast_if_small, persisted, project, summarize
+from erario.operators.frames import extend, project, summarize
 from erario.schemas import FACTS, GOVERNMENT_YEAR, HEADLINE_AMOUNTS, Schema
-from erario.sources.tables import ParquetTable
+from erario.sources.scratch import materialized
+from erario.sources.tables import KeySet, ParquetTable
 from erario.streaming.jobs import StreamJob
 
 HEALTH: Schema = {
@@ -28,8 +29,10 @@ TOTALS: Schema = {
     **{name: FACTS[name] for name in GOVERNMENT_YEAR},
     **dict.fromkeys(["n_lines", "n_rows_seen", *HEADLINE_AMOUNTS, "last_id"], "BIGINT"),
 }
-# ``line_key`` stands for ``codigo``, which may be null.
-_LINES: Schema = {**{name: kind for name, kind in TOTALS.items() if name != "n_lines"}, "line_key": "STRING"}
+_LINE_VERSIONS: Schema = {
+    **{name: FACTS[name] for name in [*GOVERNMENT_YEAR, "codigo"]},
+    **dict.fromkeys(["n_rows_seen", *HEADLINE_AMOUNTS, "last_id", "batch_id"], "BIGINT"),
+}
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,18 +43,23 @@ _STATE_ON_DISK = {
 _MERGE_SESSIONS_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
+def health_table(spark: SparkSession, path: str) -> ParquetTable:
+    """The table that ``fetch_health`` keeps."""
+    return ParquetTable(spark, path, HEALTH)
+
+
 def fetch_health(pages: DataFrame, table: ParquetTable) -> StreamJob:
-    """Keep a ``HEALTH`` table of fetch results per hour. The state is one row per hour."""
+    """Keep a table of fetch results per hour. At 8,760 rows a year, each batch simply replaces it."""
+    return StreamJob(crawl.hourly_health(pages), lambda hours, _: table.overwrite(hours), "complete")
 
-    def store(changed_hours: DataFrame, _: int) -> None:
-        with persisted(changed_hours) as hours:
-            table.upsert(hours, ["hour_start"])
 
-    return StreamJob(crawl.hourly_health(pages), store, "update")
+def sessions_table(spark: SparkSession, path: str) -> ParquetTable:
+    """The table that ``crawl_sessions`` keeps."""
+    return ParquetTable(spark, path, SESSIONS)
 
 
 def crawl_sessions(pages: DataFrame, table: ParquetTable, max_pause: str = "30 minutes") -> StreamJob:
-    """Keep a ``SESSIONS`` table of each department's runs of fetches without a longer pause.
+    """Keep a table of each department's runs of fetches without a longer pause.
 
     A late page can join two sessions, so each batch replaces the table. Table and state grow with
     the time covered, not with the number of pages, and a busy department's pages are merged into
@@ -60,7 +68,7 @@ def crawl_sessions(pages: DataFrame, table: ParquetTable, max_pause: str = "30 m
     fetches = project(
         pages,
         "fetched_at",
-        department=urls.parameter(urls.query_of("url"), "5"),
+        department=urls.parameter(urls.query_of("url"), "department"),
         has_no_body="html IS NULL OR html = ''",
     ).where("department <> ''")
     sessions = summarize(
@@ -75,39 +83,34 @@ def crawl_sessions(pages: DataFrame, table: ParquetTable, max_pause: str = "30 m
 
 
 def totals_table(spark: SparkSession, folder: str) -> ParquetTable:
-    """The ``TOTALS`` table that ``government_totals`` keeps under the folder."""
-    return ParquetTable(spark, f"{folder}/totals", TOTALS)
+    """The table that ``government_totals`` keeps under the folder."""
+    return ParquetTable(spark, f"{folder}/totals", TOTALS, cluster_by=["ubigeo"])
 
 
 def government_totals(facts: DataFrame, folder: str) -> StreamJob:
     """Keep each government's yearly totals current while loads append facts, counting no rerun twice.
 
-    The state holds each line's highest-id row. Changed lines are mirrored in ``<folder>/lines``,
-    from which only the totals that they belong to are summed again.
+    The state holds each line's highest-id row. Lines that changed are appended to
+    ``<folder>/line_versions``, and only the totals that they belong to are summed again, from each
+    line's latest version. A replayed batch appends the same versions, which changes no sum.
     """
     spark = facts.sparkSession
-    line_table, total_table = ParquetTable(spark, f"{folder}/lines", _LINES), totals_table(spark, folder)
-    line = [*GOVERNMENT_YEAR, "line_key"]
-
-    def store(batch: DataFrame, _: int) -> None:
-        with persisted(batch) as changed_lines:
-            line_table.upsert(changed_lines, line)
-            touched = broadcast_if_small(changed_lines.select(*GOVERNMENT_YEAR).distinct())
-            sums = summarize(
-                line_table.read().join(touched, GOVERNMENT_YEAR, "left_semi"),
-                GOVERNMENT_YEAR,
-                n_lines="count(*)",
-                last_id="max(last_id)",
-                **totals(["n_rows_seen", *HEADLINE_AMOUNTS]),
-            )
-            with persisted(sums) as changed_totals:
-                total_table.upsert(changed_totals, GOVERNMENT_YEAR)
-
-    lines = summarize(
-        project(facts.where(BY_FUNCTION), "*", line_key="coalesce(concat('=', codigo), '')"),
-        line,
-        n_rows_seen="count(*)",
-        last_id="max(id)",
-        **{name: f"max_by({name}, id)" for name in HEADLINE_AMOUNTS},
-    )
+    line = [*GOVERNMENT_YEAR, "codigo"]
+    versions, table = ParquetTable(spark, f"{folder}/line_versions", _LINE_VERSIONS), totals_table(spark, folder)
+
+    def store(changed_lines: DataFrame, batch_id: int) -> None:
+        versions.append(extend(changed_lines, batch_id=str(batch_id)))
+        stored = versions.read()
+        touched = KeySet.of(stored.where(f"batch_id = {batch_id}"), GOVERNMENT_YEAR)
+        latest = summarize(touched.matching(stored), line, n_rows_seen="max(n_rows_seen)", **_newest_row("last_id"))
+        sums = totals(["n_rows_seen", *HEADLINE_AMOUNTS])
+        changed = summarize(latest, GOVERNMENT_YEAR, n_lines="count(*)", last_id="max(last_id)", **sums)
+        with materialized(changed, "totals") as changed_totals:
+            table.upsert(changed_totals, GOVERNMENT_YEAR)
+
+    lines = summarize(facts.where(BY_FUNCTION), line, n_rows_seen="count(*)", **_newest_row("id"))
     return StreamJob(lines, store, "update", _STATE_ON_DISK)
+
+
+def _newest_row(row_id: str) -> dict[str, str]:
+    return {"last_id": f"max({row_id})", **{name: f"max_by({name}, {row_id})" for name in HEADLINE_AMOUNTS}}

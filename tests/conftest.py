@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from erario.session import build_session
+from erario.sources.warehouse import Warehouse
 from tests.awkward_data import write_awkward_data
 
 
@@ -50,3 +51,8 @@ def data_dir(request, data_root, tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_data(folder)
     return str(folder)
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse"))
