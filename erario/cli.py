@@ -50,7 +50,7 @@ OPTIONS = {
     "--landing": {"required": True, "help": "folder in which Parquet files land"},
     "--checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
     "--every": {"help": 'keep running at an interval such as "5 minutes", in place of catching up once'},
-    "name": {"choices": sorted(ready_made_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(ready_made_queries()), "metavar": "NAME", "help": "see the command queries"},
     "statement": {"help": "for example: SELECT * FROM place_spending('0731', 'c')"},
 }
 _GOVERNMENTS = ["--data", "--kinds", "--places", "--district-map"]
@@ -63,9 +63,12 @@ _STREAM = ["--landing", "--checkpoint", "--every"]
 class Run:
     """One invocation: its arguments, and the inputs and outputs that they name."""
 
-    spark: SparkSession
     args: argparse.Namespace
 
+    @cached_property
+    def spark(self) -> SparkSession:
+        return SparkSession.getActiveSession() or build_session()
+
     @property
     def data(self) -> Dataset:
         return Dataset(self.spark, self.args.data)
@@ -80,15 +83,18 @@ class Run:
 
     @property
     def request_grid(self) -> grid.RequestGrid:
-        governments = union(*map(self._governments, dict.fromkeys(self.args.kinds)))
-        if self.args.places:
-            governments = grid.within(governments, self.args.places)
-        return grid.RequestGrid(governments, sorted(set(self.args.years)) if "years" in self.args else [self.args.year])
+        return self.grid_of(*dict.fromkeys(self.args.kinds))
 
     @property
     def landing_pages(self) -> DataFrame:
         return file_stream(self.spark, self.args.landing, PAGES)
 
+    def grid_of(self, *kinds: str) -> grid.RequestGrid:
+        governments = union(*map(self._governments, kinds))
+        if self.args.places:
+            governments = grid.within(governments, self.args.places)
+        return grid.RequestGrid(governments, sorted(set(self.args.years)) if "years" in self.args else [self.args.year])
+
     def emit(self, result: DataFrame) -> None:
         if self.args.out:
             replace_table(result, self.args.out)
@@ -179,8 +185,8 @@ def salvage_rows(run: Run) -> None:
 @command("--data", "--places", "--years", "--warehouse", "--folder", "--append")
 def stage_csv(run: Run) -> None:
     """Stage the provinces' pages as CSV files."""
-    run.args.kinds = ["province"]
-    csv_route.stage_csv(run.request_grid, run.data.pages, run.args.folder, run.warehouse.quarantine, run.args.append)
+    provinces = run.grid_of("province")
+    csv_route.stage_csv(provinces, run.data.pages, run.args.folder, run.warehouse.quarantine, run.args.append)
 
 
 @command("--folder", "--warehouse", "--out")
@@ -288,6 +294,13 @@ def cluster(run: Run) -> None:
     run.emit(clustering.cluster_budgets(run.data.facts, run.args.folder))
 
 
+@command()
+def queries(_: Run) -> None:
+    """List the ready-made queries."""
+    for name, function in ready_made_queries().items():
+        print(f"{name:36}{function.__doc__}")
+
+
 @command("name", "--data", "--out")
 def query(run: Run) -> None:
     """Run a ready-made query."""
@@ -313,4 +326,4 @@ def main(argv: Sequence[str] | None = None) -> None:
         for option in options:
             subparser.add_argument(option, **OPTIONS[option])
     args = parser.parse_args(argv)
-    args.command(Run(SparkSession.getActiveSession() or build_session(), args))
+    args.command(Run(args))

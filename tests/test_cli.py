@@ -36,14 +36,19 @@ def test_a_load_keeps_to_the_places_and_years_given(spark, erario, data, tmp_pat
     assert_same_rows(stored, [row[:2] for row in everything if (row[3], row[6]) == (place, year)])
 
 
-def test_a_built_warehouse_serves_as_data_for_queries_and_sql(spark, erario, tmp_path, capsys):
+def test_a_built_warehouse_serves_as_data_for_queries_and_sql(spark, erario, data, tmp_path, capsys):
+    contents = loads.build_warehouse(tables_in(str(data)))
+    _, place, first_year, *_ = min(contents, key=lambda row: row[2])
+    both_types = " UNION ".join(f"SELECT * FROM place_spending('{place}', '{spend}')" for spend in "cf")
+
     erario("build --data DATA --warehouse TMP/warehouse --year 2025 --out TMP/contents")
     erario("query fact_table_counts --data TMP/warehouse --out TMP/counts")
-    erario("""sql "SELECT count(*) > 0 AS found FROM place_spending('0731', 'c')" --data TMP/warehouse""")
+    erario(f'sql "SELECT min(ano_eje) FROM ({both_types})" --data TMP/warehouse')
 
-    (n_rows,) = spark.read.parquet(str(tmp_path / "contents")).selectExpr("sum(n_rows)").first()
-    assert_same_rows(spark.read.parquet(str(tmp_path / "counts")).where("anio IS NULL").select("n_rows"), [(n_rows,)])
-    assert "true" in capsys.readouterr().out
+    assert_same_rows(spark.read.parquet(str(tmp_path / "contents")), contents)
+    n_rows = spark.read.parquet(str(tmp_path / "counts")).where("anio IS NULL").select("n_rows")
+    assert_same_rows(n_rows, [(sum(row[4] for row in contents),)])
+    assert f"{first_year}|" in capsys.readouterr().out
 
 
 def test_staged_csv_can_be_loaded(spark, erario, data, tmp_path):

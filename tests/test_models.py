@@ -119,5 +119,6 @@ class TestBothPredictors:
         assert before and np.allclose(before, after)
 
     def test_lines_without_any_history_get_a_prediction(self, spark, tmp_path, job, prediction):
-        ((value,),) = rows_of(job(frame(spark, schemas.FACTS, [fact(1, pia=None)]), 2024, str(tmp_path)).select(prediction))
+        only_line = frame(spark, schemas.FACTS, [fact(1, acti_proy="2", pia=None)])
+        ((value,),) = rows_of(job(only_line, 2024, str(tmp_path)).select(prediction))
         assert 0 <= value <= 1
