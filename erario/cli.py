@@ -4,7 +4,7 @@ import argparse
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from functools import cached_property
 from pathlib import Path
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from erario.functions.urls import DEFAULT_SITE
 from erario.models import clustering, forecasts
-from erario.operators import grid, lookup
+from erario.operators import crawl, grid, lookup
 from erario.operators.frames import summarize, union
 from erario.plans import csv_route, district_map, full_build, loads, publishing, salvage
 from erario.queries.catalog import ready_made_queries
@@ -40,13 +40,15 @@ OPTIONS = {
     "--years": {"nargs": "+", "type": int, "default": list(CLOSED_YEARS), "help": "default: 2016 to 2024"},
     "--year": {"type": int, "default": date.today().year, "help": "default: the current year"},
     "--run-name": {"default": "initial", "help": "stages that finished under this name are skipped"},
-    "--append": {"action": "store_true", "help": "keep the files that are there"},
+    "--append": {"action": "store_true", "help": "keep what is there, in place of replacing it"},
     "--site": {"default": DEFAULT_SITE, "help": "URL of the report page, without a query"},
     "--connections": {"type": int, "default": 4, "help": "how many connections to use at once"},
     "--pause": {"type": float, "default": 0.5, "help": "seconds that a connection waits before each request"},
     "--since": {"type": datetime.fromisoformat, "help": "fetch again what landed before this time"},
+    "--min-calls": {"type": int, "default": 0, "help": "only what the lookup was asked for this often"},
     "--for-documents": {"action": "store_true", "help": "fetch sorted reports and district listings"},
     "--connection": {"required": True, "help": 'JSON file like {"module": "psycopg", "settings": {"host": ...}}'},
+    "--jdbc": {"required": True, "help": 'JSON file like {"url": "jdbc:...", "table": ..., "properties": {...}}'},
     "--landing": {"required": True, "help": "folder in which Parquet files land"},
     "--checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
     "--every": {"help": 'keep running at an interval such as "5 minutes", in place of catching up once'},
@@ -136,6 +138,15 @@ def fetch(run: Run) -> None:
     site.fetch_pages(requests, args.landing, site.FetchPolicy(args.connections, args.pause), since=args.since)
 
 
+@command(*_GOVERNMENTS, "--years", "--landing", "--site", "--connections", "--pause", "--min-calls")
+def refetch(run: Run) -> None:
+    """Fetch again the requests that have no loadable page in --data."""
+    args = run.args
+    due = crawl.next_crawl(run.request_grid, run.data.pages, run.data.lookup_calls, args.site)
+    policy = site.FetchPolicy(args.connections, args.pause)
+    site.fetch_pages(due.where(due.n_calls >= args.min_calls), args.landing, policy, since=datetime.now(UTC))
+
+
 @command("--data", "--warehouse", "--years", "--year", "--run-name", "--out")
 def build(run: Run) -> None:
     """Rebuild the district map from the listings of --year, then load all levels."""
@@ -158,10 +169,18 @@ def import_facts(run: Run) -> None:
     run.warehouse.facts.import_rows(run.data.facts)
 
 
-@command(*_LOAD)
+@command("--jdbc", "--connections", "--warehouse")
+def import_database(run: Run) -> None:
+    """Start the warehouse's fact table as a copy of one in a relational database."""
+    stored = database.read_facts(run.spark, **_read_settings(run.args.jdbc), connections=run.args.connections)
+    run.warehouse.facts.import_rows(stored)
+
+
+@command(*_LOAD, "--append")
 def load(run: Run) -> None:
     """Load or refresh requests from their newest loadable pages."""
-    loads.load_facts(run.request_grid, run.data.pages, run.warehouse)
+    job = loads.append_load if run.args.append else loads.load_facts
+    job(run.request_grid, run.data.pages, run.warehouse)
 
 
 @command(*_LOAD, "--out")
@@ -201,6 +220,12 @@ def export_csv(run: Run) -> None:
     csv_route.export_facts(run.data.facts, run.args.folder)
 
 
+@command(*_LOAD, "--folder")
+def export_logs(run: Run) -> None:
+    """Write what loads stored and rejected as text logs."""
+    loads.export_logs(run.request_grid, run.warehouse, run.args.folder)
+
+
 @command("--folder", "--out")
 def import_logs(run: Run) -> None:
     """Turn log files into a table like run_log."""
@@ -234,8 +259,7 @@ def publish_history(run: Run) -> None:
 @command("--data", "--connection", "--connections", "--folder", "--out")
 def publish_database(run: Run) -> None:
     """Append the facts to a relational database, and write a receipt per page to --folder."""
-    connection = json.loads(Path(run.args.connection).read_text(encoding="utf-8"))
-    target = database.Database(**connection, connections=run.args.connections)
+    target = database.Database(**_read_settings(run.args.connection), connections=run.args.connections)
     receipts = database.publish_facts(run.data.facts, target, run.args.folder)
     run.emit(summarize(receipts, ["status"], n_pages="count(*)", n_rows="sum(n_rows)"))
 
@@ -315,6 +339,11 @@ def sql(run: Run) -> None:
     run.emit(run.spark.sql(run.args.statement))
 
 
+def _read_settings(path: str) -> dict:
+    """Connection settings come from a file, which keeps passwords off the command line."""
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in the active session, or else in a new one."""
     parser = argparse.ArgumentParser(prog="erario", description="From budget report pages to a warehouse.")

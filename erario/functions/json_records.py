@@ -24,6 +24,11 @@ def parse_records(body: str) -> str:
         ELSE {_array_of_objects(body, RECORD)} END"""
 
 
+def parse_mapping(body: str) -> str:
+    """The body as a map of texts; null unless it is a JSON object."""
+    return f"from_json({body}, 'MAP<STRING, STRING>', {_STRICT_JSON})"
+
+
 def record_json() -> str:
     """The ``RECORD`` columns of a row as one JSON object, with nulls spelt out."""
     return f"to_json(struct({', '.join(RECORD)}), map('ignoreNullFields', 'false'))"

@@ -8,9 +8,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def codes_of(profiles: pa.Array | pa.ChunkedArray) -> pa.Array:
-    """The distinct codes in the profiles."""
-    return pc.unique(pc.struct_field(pc.list_flatten(profiles), "codigo"))
+def codes_of(profiles: pa.Array | pa.ChunkedArray, min_profiles: int = 1) -> pa.Array:
+    """The distinct codes that occur in at least that many of the profiles."""
+    uses = pc.value_counts(pc.struct_field(pc.list_flatten(profiles), "codigo"))
+    return uses.field("values").filter(pc.greater_equal(uses.field("counts"), min_profiles))
 
 
 def unit_vectors(profiles: pa.Array | pa.ChunkedArray, codes: pa.Array) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Text expressions."""
 
 import unicodedata
+from collections.abc import Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -27,6 +28,12 @@ def extract(value: str, pattern: str, group: int = 1) -> str:
     return f"nullif(regexp_extract({value}, {literal(pattern)}, {group}), '')"
 
 
+def translate(value: str, meanings: Mapping[str, str]) -> str:
+    """What the value stands for; null if it is none of the keys."""
+    cases = " ".join(f"WHEN {literal(key)} THEN {literal(meaning)}" for key, meaning in meanings.items())
+    return f"CASE {value} {cases} END"
+
+
 def strip(value: str) -> str:
     """The value without outer Unicode white space."""
     outer = rf"\A{WHITE_SPACE}+|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z"

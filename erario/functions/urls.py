@@ -5,7 +5,7 @@ entity number, a province by its place code, and a district by its province plus
 site's own. ``code`` is empty for all but districts.
 """
 
-from erario.functions.text import literal, matches
+from erario.functions.text import literal, matches, translate
 from erario.schemas import PAGE_ROW_LIMIT
 
 DEFAULT_SITE = "https://budget.example/report"
@@ -104,12 +104,7 @@ def _government_url(site: str) -> str:
 
 
 def _report_url(site: str, keep_empty_ap: str, ending: str) -> str:
-    spend = _decode("tipo_gasto", SPEND_NAMES)
-    ap = _decode("acti_proy", AP_VALUES)
+    spend = translate("tipo_gasto", SPEND_NAMES)
+    ap = translate("acti_proy", AP_VALUES)
     return f"""concat({_government_url(site)}, '&', {spend}, '=&y=', string(anio),
         if({ap} <> '' OR {keep_empty_ap}, concat('&ap=', {ap}), ''), '{ending}')"""
-
-
-def _decode(column: str, values: dict[str, str]) -> str:
-    cases = " ".join(f"WHEN '{code}' THEN '{value}'" for code, value in values.items())
-    return f"CASE {column} {cases} END"

@@ -1,55 +1,73 @@
 """Types of yearly budgets, found by k-means over their shares per function."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import Normalizer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.text import literal
-from erario.operators.facts import BY_FUNCTION, current_rows
+from erario.operators.facts import BY_FUNCTION, current_figures
 from erario.operators.frames import extend, persisted, project, summarize
+from erario.operators.skew import Lookup
 from erario.schemas import GOVERNMENT_YEAR
 from erario.sources.scratch import materialize
 from erario.sources.tables import replace_table
 
-# There are a few dozen functions. Should damaged codes outnumber this, the rarest of them do not
-# steer the clustering, but still count in every mean and distance.
-_MAX_DIMENSIONS = 1_024
+# There are a few dozen functions, each with an axis of its own. Should damaged codes outnumber
+# these axes, the rarest of them are hashed onto a few shared ones.
+_OWN_AXES = 224
+_SHARED_AXES = 32
 
 
 def cluster_budgets(facts: DataFrame, means_path: str, k: int = 6, seed: int = 1) -> DataFrame:
     """Put each government's year into one of ``k`` clusters, with its distance to the cluster's mean.
 
-    The mean share of every cluster and function is written to ``means_path``.
+    Means and distances keep all codes apart. The mean share of every cluster and function is
+    written to ``means_path``.
     """
-    lines = current_rows(facts).where(f"{BY_FUNCTION} AND codigo IS NOT NULL AND pim > 0")
-    budgets = summarize(
-        lines, GOVERNMENT_YEAR, amounts="map_from_entries(collect_list(struct(codigo, pim)))", budget="sum(double(pim))"
-    )
-    points = project(budgets, *GOVERNMENT_YEAR, shares="transform_values(amounts, (code, pim) -> pim / budget)")
-    with persisted(points.sortWithinPartitions(*GOVERNMENT_YEAR)) as cached:
-        assigned = materialize(_assign(cached, k, seed), "clusters")
+    kept = current_figures(facts).where(f"{BY_FUNCTION} AND codigo IS NOT NULL AND pim > 0")
+    lines = materialize(project(kept, *GOVERNMENT_YEAR, "codigo", pim="double(pim)"), "function-budgets")
+    budgets = _assign(lines, k, seed)
+    shares = extend(budgets.join(lines, spread_by="codigo"), share="pim / budget")
 
-    shares = assigned.selectExpr(*GOVERNMENT_YEAR, "cluster", "posexplode(shares) AS (entry_no, codigo, share)")
-    sums = summarize(shares, ["cluster", "codigo"], share_sum="sum(share)", n_first="count_if(entry_no = 0)")
-    n_points = "sum(n_first) OVER (PARTITION BY cluster)"
-    means = replace_table(project(sums, "cluster", "codigo", mean_share=f"share_sum / {n_points}"), means_path)
+    # Both broadcasts have one row per cluster.
+    sizes = F.broadcast(summarize(budgets.entries, ["cluster"], n_budgets="count(*)"))
+    sums = summarize(shares, ["cluster", "codigo"], share_sum="sum(share)").join(sizes, "cluster")
+    means = replace_table(project(sums, "cluster", "codigo", mean_share="share_sum / n_budgets"), means_path)
+    lengths = F.broadcast(summarize(means, ["cluster"], mean_square="sum(mean_share * mean_share)"))
 
-    # |x - m|^2 = |m|^2 + sum of x * (x - 2m), so only a point's own codes need to be joined.
-    centres = extend(means, mean_square="sum(mean_share * mean_share) OVER (PARTITION BY cluster)")
-    return summarize(
-        shares.join(centres, ["cluster", "codigo"]),
+    # |x - m|^2 = |m|^2 + sum of x * (x - 2m), so only a budget's own codes need to be joined.
+    compared = summarize(
+        Lookup.of(means, ["cluster", "codigo"]).join(shares, spread_by="ubigeo, anio"),
         [*GOVERNMENT_YEAR, "cluster"],
-        distance="sqrt(greatest(0D, max(mean_square) + sum(share * (share - 2 * mean_share))))",
+        own_terms="sum(share * (share - 2 * mean_share))",
     )
+    distance = "sqrt(greatest(0D, mean_square + own_terms))"
+    return project(compared.join(lengths, "cluster"), *GOVERNMENT_YEAR, "cluster", distance=distance)
+
+
+def _assign(lines: DataFrame, k: int, seed: int) -> Lookup:
+    """The ``cluster`` and the whole ``budget`` of each government's year."""
+    points = _points(lines)
+    if points is None:
+        return Lookup.of(project(lines, *GOVERNMENT_YEAR, budget="pim", cluster="0"), GOVERNMENT_YEAR)
+    with persisted(points.sortWithinPartitions(*GOVERNMENT_YEAR)) as cached:
+        model = KMeans(k=k, seed=seed, initSteps=3, maxIter=60, tol=1e-3, predictionCol="cluster").fit(cached)
+        return Lookup.computed(model.transform(cached).drop("features"), GOVERNMENT_YEAR)
 
 
-def _assign(points: DataFrame, k: int, seed: int) -> DataFrame:
-    weights = summarize(points.selectExpr("explode(shares) AS (codigo, share)"), ["codigo"], weight="sum(share)")
-    codes = sorted(row.codigo for row in weights.orderBy(F.desc("weight")).limit(_MAX_DIMENSIONS).collect())
+def _points(lines: DataFrame) -> DataFrame | None:
+    """Each government's year with its ``budget`` and its shares as ``features``; None without lines."""
+    uses = summarize(lines, ["codigo"], n="count(*)").orderBy(F.desc("n"), "codigo")
+    codes = sorted(row.codigo for row in uses.limit(_OWN_AXES).collect())
     if not codes:
-        return extend(points, cluster="0")
-    coordinates = f"transform(array({', '.join(map(literal, codes))}), code -> coalesce(shares[code], 0D))"
-    vectors = points.withColumn("features", array_to_vector(F.expr(coordinates)))
-    model = KMeans(k=k, seed=seed, initSteps=3, maxIter=60, tol=1e-3, predictionCol="cluster").fit(vectors)
-    return model.transform(vectors).drop("features")
+        return None
+    axes = [str(axis) for axis in range(len(codes) + (_SHARED_AXES if len(codes) == _OWN_AXES else 0))]
+    own_axis = f"nullif(array_position(array({', '.join(map(literal, codes))}), codigo), 0) - 1"
+    placed = extend(lines, axis=f"string(coalesce({own_axis}, {_OWN_AXES} + pmod(hash(codigo), {_SHARED_AXES})))")
+
+    wide = placed.groupBy(*GOVERNMENT_YEAR).pivot("axis", axes).sum("pim").fillna(0.0, axes)
+    summed = wide.withColumn("budget", F.aggregate(F.array(*axes), F.lit(0.0), lambda so_far, pim: so_far + pim))
+    amounts = VectorAssembler(inputCols=axes, outputCol="amounts").transform(summed)
+    shares = Normalizer(p=1.0, inputCol="amounts", outputCol="features").transform(amounts)
+    return shares.select(*GOVERNMENT_YEAR, "budget", "features")

@@ -1,23 +1,23 @@
 """Telling a government's ability to carry out projects from the difficulty of its functions.
 
 The model is ``rate = mean + government effect + function effect``, with a ridge penalty that
-weighs like one more line of no effect. Governments are many, but given the function effects each
-has a closed form. Substituting it leaves one unknown per function, which conjugate gradients find
-in a handful of passes; only these few coefficients ever leave the cluster.
+weighs like one more line of no effect. Given the function effects, each government's has a closed
+form. Substituting it leaves one unknown per function, which conjugate gradients find in a handful
+of passes. Their vectors are columns of a table, so only single numbers ever leave the cluster.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from erario.operators.facts import PROJECTS_BY_FUNCTION, current_rows
-from erario.operators.frames import extend, persisted, project, summarize, union
+from erario.operators.facts import PROJECTS_BY_FUNCTION, current_figures
+from erario.operators.frames import extend, summarize, union
+from erario.operators.skew import Lookup
 from erario.schemas import GOVERNMENT
 from erario.sources.scratch import materialize
 
-_OWN_GOVERNMENT = f"OVER (PARTITION BY {', '.join(GOVERNMENT)})"
+# How far a function's effect is from the best one given all other effects.
+_GAP = "residual / (n_lines + 1)"
 
 
 def execution_effects(facts: DataFrame, tolerance: float = 0.005) -> DataFrame:
@@ -27,7 +27,7 @@ def execution_effects(facts: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """
     kept = f"{PROJECTS_BY_FUNCTION} AND codigo IS NOT NULL AND devengado IS NOT NULL AND pim > 0"
     cells = summarize(
-        current_rows(facts).where(kept),
+        current_figures(facts).where(kept),
         [*GOVERNMENT, "codigo"],
         n="count(*)",
         rate_sum="sum(least(100D, greatest(0D, 100D * devengado / pim)))",
@@ -38,48 +38,53 @@ def execution_effects(facts: DataFrame, tolerance: float = 0.005) -> DataFrame:
 
     functions = _function_effects(cells, tolerance)
     governments = summarize(
-        cells.join(project(functions, "codigo", function_effect="effect"), "codigo"),
+        functions.join(cells, spread_by="ubigeo"),
         GOVERNMENT,
         n_lines="sum(n)",
-        effect="sum(excess - n * function_effect) / (sum(n) + 1)",
+        effect=_best_effect("excess - n * effect"),
     )
     members = union(
         extend(governments, kind="'government'", member="concat(nivel_gobierno, ':', ubigeo)"),
-        extend(functions, kind="'function'", member="codigo"),
+        extend(functions.entries, kind="'function'", member="codigo"),
     )
     return members.selectExpr("kind", "member", "n_lines", f"{mean_rate!r}D AS mean_rate", "effect")
 
 
-def _function_effects(cells: DataFrame, tolerance: float) -> DataFrame:
-    spark = cells.sparkSession
-    with persisted(extend(cells, share=f"n / (sum(n) {_OWN_GOVERNMENT} + 1)")) as shared:
-        functions = _left_to_functions(shared, "excess")
+def _function_effects(cells: DataFrame, tolerance: float) -> Lookup:
+    """Conjugate gradients from zero effects, with the functions' numbers of lines as preconditioner."""
+    governments = Lookup.of(_absorbed(cells, "excess"), GOVERNMENT)
 
-        def apply(effects: np.ndarray) -> np.ndarray:
-            trial = spark.createDataFrame(pa.table({"codigo": functions["codigo"], "effect": effects}))
-            return effects + _left_to_functions(shared.join(trial, "codigo"), "n * effect")["left"].to_numpy()
+    def left_to_functions(rows: DataFrame, amount: str, function: Sequence[str]) -> DataFrame:
+        """Per function, the part of its cells' ``amount`` that government effects do not absorb."""
+        joined = governments.with_entries(_absorbed(rows, amount)).join(rows, spread_by="codigo")
+        sums = summarize(joined, function, n_lines="sum(n)", rest=f"sum({amount} - n * absorbed)")
+        return materialize(sums, "effects")
 
-        diagonal = functions["n_lines"].to_numpy() + 1.0
-        effects = _conjugate_gradients(apply, functions["left"].to_numpy(), diagonal, tolerance)
-    return spark.createDataFrame(functions.select(["codigo", "n_lines"]).append_column("effect", pa.array(effects)))
+    start = extend(left_to_functions(cells, "excess", ["codigo"]), effect="0D", residual="rest")
+    functions = Lookup.of(extend(start, direction=_GAP), ["codigo"])
+    worst_gap, energy = _distance_to_solution(start)
+    while worst_gap > tolerance:
+        vectors = ["codigo", "effect", "residual", "direction"]
+        tried = left_to_functions(functions.join(cells, spread_by="ubigeo"), "n * direction", vectors)
+        step = energy / tried.selectExpr("sum(direction * (direction + rest))").first()[0]
+        moved = extend(
+            tried, effect=f"effect + {step!r}D * direction", residual=f"residual - {step!r}D * (direction + rest)"
+        )
+        earlier_energy = energy
+        worst_gap, energy = _distance_to_solution(moved)
+        turned = extend(moved, direction=f"{_GAP} + {energy / earlier_energy!r}D * direction")
+        functions = functions.with_entries(turned)
+    return functions
 
 
-def _left_to_functions(cells: DataFrame, amount: str) -> pa.Table:
-    """Per function, the part of its cells' ``amount`` that government effects do not absorb."""
-    unabsorbed = extend(cells, unabsorbed=f"{amount} - share * sum({amount}) {_OWN_GOVERNMENT}")
-    return summarize(unabsorbed, ["codigo"], n_lines="sum(n)", left="sum(unabsorbed)").toArrow().sort_by("codigo")
+def _best_effect(amount: str) -> str:
+    return f"sum({amount}) / (sum(n) + 1)"
 
 
-def _conjugate_gradients(
-    apply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray, tolerance: float
-) -> np.ndarray:
-    """Solve ``apply(x) = target`` until no residual, divided by its ``diagonal``, exceeds the tolerance."""
-    solution, residual = np.zeros(len(target)), target
-    direction = residual / diagonal
-    while np.abs(residual / diagonal).max(initial=0) > tolerance:
-        energy = residual @ (residual / diagonal)
-        image = apply(direction)
-        step = energy / (direction @ image)
-        solution, residual = solution + step * direction, residual - step * image
-        direction = residual / diagonal + direction * (residual @ (residual / diagonal)) / energy
-    return solution
+def _absorbed(cells: DataFrame, amount: str) -> DataFrame:
+    return summarize(cells, GOVERNMENT, absorbed=_best_effect(amount))
+
+
+def _distance_to_solution(functions: DataFrame) -> tuple[float, float]:
+    """The largest gap, and the weighted square of the residuals."""
+    return functions.selectExpr(f"coalesce(max(abs({_GAP})), 0)", f"sum(residual * {_GAP})").first()

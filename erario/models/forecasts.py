@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.numbers import exact, total
-from erario.operators.facts import current_rows
+from erario.operators.facts import current_figures
 from erario.operators.frames import extend, persisted, project, summarize, union
 from erario.schemas import GOVERNMENT
 from erario.sources.folders import OutputFolder
@@ -75,7 +75,8 @@ def underspending_risk(facts: DataFrame, year: int, folder: str) -> DataFrame:
     examples = _examples(facts, year, ["2"])
     classifier = LogisticRegression(regParam=_REGULARIZATION, tol=1e-4)
     predicted = _predict(classifier, examples, "underspent", year, f"{folder}/model")
-    risks = predicted.select(*GOVERNMENT, "codigo", "pim", "underspent", vector_to_array("probability")[1].alias("risk"))
+    risk = vector_to_array("probability")[1]
+    risks = predicted.select(*GOVERNMENT, "codigo", "pim", "underspent", risk.alias("risk"))
 
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0)
     area_under_curve = evaluator.evaluate(extend(risks, label="double(underspent)"))
@@ -90,7 +91,7 @@ def _examples(facts: DataFrame, year: int, modes: list[str]) -> DataFrame:
     kept = f"""tipo_gasto = 'f' AND acti_proy IN ({", ".join(map(repr, modes))}) AND anio <= {year:d}
         AND codigo IS NOT NULL AND devengado IS NOT NULL AND pim > 0"""
     outcomes = project(
-        current_rows(facts).where(kept),
+        current_figures(facts).where(kept),
         *GOVERNMENT,
         "acti_proy",
         "anio",
@@ -102,6 +103,7 @@ def _examples(facts: DataFrame, year: int, modes: list[str]) -> DataFrame:
     )
     with persisted(outcomes) as lines:
         known = extend(lines, known_rate=f"if(anio < {year:d}, rate, NULL)")
+        # One row for each of the modes.
         baselines = summarize(known, ["acti_proy"], baseline="avg(known_rate)")
         deviating = extend(known.join(F.broadcast(baselines), "acti_proy"), deviation="known_rate - baseline")
         examples = deviating

@@ -8,7 +8,9 @@ from erario.operators import extraction, grid, loading
 from erario.operators.frames import extend, first_per_group, project, summarize, union
 from erario.operators.grid import RequestGrid
 from erario.operators.ordered import OrderedGroups
-from erario.schemas import HEADLINE_AMOUNTS, PAGE_ROW_LIMIT, ROW_WIDTH
+from erario.operators.skew import Lookup
+from erario.schemas import HEADLINE_AMOUNTS, PAGE_ROW_LIMIT, REQUEST, ROW_WIDTH
+from erario.sources.scratch import materialize
 
 # Pages carry all their rows, so a URL counts as hot with far fewer of them than a line with facts.
 HOT_URL_PAGES = 20_000
@@ -67,19 +69,50 @@ def coverage(request_grid: RequestGrid, pages: DataFrame) -> DataFrame:
     )
 
 
+def next_crawl(
+    request_grid: RequestGrid, pages: DataFrame, calls: DataFrame, site: str = urls.DEFAULT_SITE
+) -> DataFrame:
+    """The requests that still lack a loadable page, as a work list for the fetcher.
+
+    ``reason`` is ``unfetched`` or the fault of the newest of the request's ``n_pages``. ``n_calls``
+    says how often the lookup was asked for its place and spend type, and so how much it is missed.
+    """
+    judged = loading.judge_fact_pages(request_grid.answering(pages))
+    fetched = summarize(
+        judged,
+        REQUEST,
+        n_pages="count(*)",
+        is_loadable="any(reason IS NULL)",
+        fault="max_by(reason, struct(fetched_at, page_id))",
+    )
+    requests = request_grid.load_urls(site).where("url IS NOT NULL").join(fetched, REQUEST, "left")
+    arguments = ["ubigeo", "tipo_gasto"]
+    demand = summarize(project(calls, ubigeo="codigo_ubigeo", tipo_gasto="cp"), arguments, n_calls="count(*)")
+    return project(
+        requests.where("is_loadable IS NOT TRUE").join(demand, arguments, "left"),
+        *REQUEST,
+        "url",
+        reason="coalesce(fault, 'unfetched')",
+        n_pages="coalesce(n_pages, 0)",
+        n_calls="coalesce(n_calls, 0)",
+    )
+
+
 def refetch_queue(pages: DataFrame) -> DataFrame:
     """The URLs whose newest attempt brought no rows, and since when they have been failing.
 
     Pages with the same URL and time are one attempt, that of the highest ``page_id``.
     """
     attempts = summarize(extraction.with_cell_count(pages), ["url", "fetched_at"], n_cells="max_by(n_cells, page_id)")
+    attempts = materialize(attempts, "attempts")
     failing = summarize(
         attempts,
         ["url"],
         reason=extraction.emptiness("max_by(n_cells, fetched_at)"),
         last_good_at=f"max(fetched_at) FILTER (WHERE n_cells >= {ROW_WIDTH})",
     ).where("reason IS NOT NULL")
-    failures = attempts.where(f"coalesce(n_cells, 0) < {ROW_WIDTH}").join(failing, "url")
+    failed = attempts.where(f"coalesce(n_cells, 0) < {ROW_WIDTH}")
+    failures = Lookup.of(failing, ["url"]).join(failed, spread_by="fetched_at")
     return summarize(
         failures.where("last_good_at IS NULL OR fetched_at > last_good_at"),
         ["url", "reason", "last_good_at"],
@@ -141,7 +174,8 @@ def month_end_execution(pages: DataFrame, year: int) -> DataFrame:
             AS BIGINT)"""
         for name in ["pim", "devengado"]
     }
-    summed = project(sound, "url", "page_id", "fetched_at", first_month=f"if(year(day) < {year:d}, 1, month(day))", **sums)
+    first_month = f"if(year(day) < {year:d}, 1, month(day))"
+    summed = project(sound, "url", "page_id", "fetched_at", first_month=first_month, **sums)
     by_month = "OVER (PARTITION BY url ORDER BY first_month)"
     spans = extend(
         first_per_group(summed, ["url", "first_month"], extraction.NEWEST_FIRST),

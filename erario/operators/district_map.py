@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from erario.functions.text import extract
 from erario.operators import extraction, grid
-from erario.operators.frames import broadcast_if_small, extend, first_per_group, project, summarize
+from erario.operators.frames import extend, first_per_group, project, summarize
+from erario.operators.skew import Lookup
 from erario.schemas import REPORT_CELLS, ROW_WIDTH
 
 # A listing's item reads "ubigeo-code: name".
@@ -18,7 +19,7 @@ def from_listings(pages: DataFrame, places: DataFrame, year: int) -> DataFrame:
     Of a district listed several times, the last entry of the greatest province counts.
     """
     listings = grid.asking_for(pages, [year]).where("kind = 'listing'")
-    listed = listings.join(broadcast_if_small(grid.provinces(places).select("area")), "area", "left_semi")
+    listed = Lookup.of(grid.provinces(places).select("area"), ["area"]).join(listings, spread_by="page_id", how="semi")
     filled = extraction.with_cells(listed).where("size(cells) > 0")
     newest = first_per_group(filled, ["area"], extraction.NEWEST_FIRST)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from erario.functions import items
 from erario.functions.json_records import parse_records
 from erario.operators import extraction, loading
-from erario.operators.facts import current_rows
+from erario.operators.facts import current_figures
 from erario.operators.frames import extend, extend_once, project, summarize, union
 from erario.schemas import RECORD, REQUEST
 
@@ -22,6 +22,13 @@ MERGED_ORDER = ["t", "c", "is_new", "pos", "op", "fetched_at", "row_no"]
 # By acti_proy and code, then through the years.
 HISTORY_ORDER = ["t", "c", "a", "op"]
 
+# A history is named by level and place, since places repeat across levels.
+HISTORY_KEY = "concat(nivel_gobierno, '-', ubigeo)"
+
+# Of the merge candidates, all stored records stay, repeats too, and the first of each new record.
+SURVIVES_MERGE = f"""NOT is_new OR 1 = row_number() OVER (
+    PARTITION BY doc_key, {", ".join(RECORD)} ORDER BY is_new, fetched_at, row_no)"""
+
 _FIELD_SOURCES = {
     "a": "string(anio)",
     "g": "nivel_gobierno",
@@ -47,8 +54,8 @@ def page_records(judged: DataFrame) -> DataFrame:
 
 
 def history_records(facts: DataFrame) -> DataFrame:
-    """One record per budget line. A document is named ``<level>-<ubigeo>``, since places repeat across levels."""
-    return project(current_rows(facts), doc_key="concat(nivel_gobierno, '-', ubigeo)", **_FIELD_SOURCES)
+    """One record per budget line."""
+    return project(current_figures(facts), doc_key=HISTORY_KEY, **_FIELD_SOURCES)
 
 
 def history_place(records: DataFrame) -> DataFrame:
@@ -57,20 +64,14 @@ def history_place(records: DataFrame) -> DataFrame:
 
 
 def first_occurrences(records: DataFrame) -> DataFrame:
-    """Of the page records that are equal in all eight fields, the first; sortable by ``MERGED_ORDER``."""
-    distinct = summarize(records, ["doc_key", *RECORD], fetched_at="min(fetched_at)", row_no="min(row_no)")
-    return extend(distinct, is_new="true", pos="CAST(NULL AS INT)")
-
+    """Collapse page records that are equal in all eight fields, as those of a page fetched again and again are."""
+    return summarize(records, ["doc_key", *RECORD], fetched_at="min(fetched_at)", row_no="min(row_no)")
 
-def merge(stored: DataFrame, fetched: DataFrame) -> DataFrame:
-    """All stored records, repeats too, and each fetched record that its document lacks.
 
-    The stored records are read only once, where an anti join would read them twice. So a retried
-    task sees a document either before or after it was rewritten, and both give the same result.
-    """
-    both = union(extend(stored, is_new="false"), first_occurrences(fetched))
-    copy_no = f"row_number() OVER (PARTITION BY doc_key, {', '.join(RECORD)} ORDER BY is_new)"
-    return extend(both, copy_no=copy_no).where("NOT is_new OR copy_no = 1").drop("copy_no")
+def merge_candidates(fetched: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Page records and stored records together, to be sifted by ``SURVIVES_MERGE`` and put in ``MERGED_ORDER``."""
+    new = extend(fetched, is_new="true", pos="CAST(NULL AS INT)")
+    return new if stored is None else union(extend(stored, is_new="false"), new)
 
 
 def parse(documents: DataFrame) -> DataFrame:
@@ -79,9 +80,13 @@ def parse(documents: DataFrame) -> DataFrame:
 
 
 def records_of(documents: DataFrame) -> DataFrame:
-    """One row per record, with its position from 1. A corrupt document gives none."""
-    exploded = parse(documents).selectExpr("doc_key", "posexplode(records) AS (record_index, record)")
-    return exploded.selectExpr("doc_key", "record_index + 1 AS pos", "record.*")
+    """One row per record, with its position from 1. A corrupt document gives none.
+
+    Where a document comes in several bodies, the column ``n_earlier`` says how many records precede each.
+    """
+    n_earlier = "n_earlier" if "n_earlier" in documents.columns else "0"
+    exploded = parse(documents).selectExpr("*", "posexplode(records) AS (record_index, record)")
+    return exploded.selectExpr("doc_key", f"{n_earlier} + record_index + 1 AS pos", "record.*")
 
 
 def corrupt(documents: DataFrame) -> DataFrame:
@@ -135,7 +140,7 @@ def reconcile_with_facts(documents: DataFrame, entities: DataFrame, facts: DataF
     A line agrees if any of its versions in the document has the amounts of its current fact row.
     """
     owners = project(entities, "ubigeo", "pliego", nivel_gobierno="'R'")
-    owned = current_rows(facts).where(f"anio = {year:d}").join(owners, ["nivel_gobierno", "ubigeo"], "left")
+    owned = current_figures(facts).where(f"anio = {year:d}").join(owners, ["nivel_gobierno", "ubigeo"], "left")
     stored = project(owned, doc_key="if(nivel_gobierno = 'M', ubigeo, pliego)", is_fact="true", **_FIELD_SOURCES)
     published = extend(records_of(documents).where(f"a = '{year:d}'"), is_fact="false")
 

@@ -3,9 +3,19 @@
 from pyspark.sql import DataFrame
 
 from erario.functions.numbers import total
-from erario.operators.frames import project, summarize, union
-from erario.operators.ordered import HOT_GROUP_ROWS, OrderedGroups
-from erario.schemas import AMOUNTS, FACT_COLUMNS, FACTS, GOVERNMENT_YEAR, HEADLINE_AMOUNTS, LINE, NUMBERS, REQUEST
+from erario.operators.frames import first_per_group, project, summarize, union
+from erario.operators.ordered import OrderedGroups
+from erario.schemas import (
+    AMOUNTS,
+    FACT_COLUMNS,
+    FACTS,
+    GOVERNMENT_YEAR,
+    HEADLINE_AMOUNTS,
+    LINE,
+    NUMBERS,
+    PAGE_ROW_LIMIT,
+    REQUEST,
+)
 
 # Slices of the facts in which no money appears twice.
 BY_FUNCTION = "tipo_gasto = 'f' AND acti_proy = '1'"
@@ -15,16 +25,27 @@ DISTRICTS = "nivel_gobierno = 'M' AND length(ubigeo) = 6"
 
 
 def current_rows(facts: DataFrame) -> DataFrame:
-    """Each line's row with the highest ``id``, and in ``n_loads`` how many rows the line has.
+    """Each line's row with the highest ``id``.
 
-    An aggregate rather than a window: reloads collapse before the shuffle, filters on the line's
-    key reach the scan, and columns that the caller drops are never read.
+    Reloads collapse before the shuffle, filters on the line's key reach the scan, and columns that
+    the caller drops are never read.
     """
-    newest = {name: f"max_by({name}, id)" for name in ["descri", *NUMBERS]}
-    return summarize(facts, LINE, **newest, id="max(id)", n_loads="count(*)").selectExpr(*FACTS, "n_loads")
+    return first_per_group(facts, LINE, "id DESC")
 
 
-def line_history(facts: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def current_figures(facts: DataFrame) -> DataFrame:
+    """``current_rows`` without labels, which lets a hash aggregate find them without sorting."""
+    return summarize(facts, LINE, **{name: f"max_by({name}, id)" for name in NUMBERS}, id="max(id)")
+
+
+def compacted(facts: DataFrame) -> DataFrame:
+    """``current_rows``, and in ``n_loads`` how many rows each line has."""
+    values = ", ".join(name for name in FACTS if name not in LINE)
+    lines = summarize(facts, LINE, newest=f"max_by(struct({values}), id)", n_loads="count(*)")
+    return lines.selectExpr(*LINE, "newest.*", "n_loads").selectExpr(*FACTS, "n_loads")
+
+
+def line_history(facts: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """One row per version of a line: a run of consecutive loads with the same seven amounts."""
     loads = project(facts, "id", *LINE, amounts=f"struct({', '.join(AMOUNTS)})")
     versions = (
@@ -45,14 +66,15 @@ def line_history(facts: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     )
 
 
-def with_page_key(facts: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
-    """Add ``page_key``, which within a request tells apart the pages that its rows were loaded from.
+def with_page_start(facts: DataFrame) -> DataFrame:
+    """Add ``page_start``, the first ``id`` of the page that each row was loaded from.
 
     A page's rows have consecutive ids, so ``id`` minus the position in the request is constant
-    along a page.
+    along a page. A run beyond the site's row limit is several loads in a row, and is cut at the limit.
     """
-    numbered = OrderedGroups.cut_hot(facts, REQUEST, ["id"], hot_rows).sums(stored="1")
-    return project(numbered.rows, *facts.columns, page_key="id - running_stored")
+    numbered = OrderedGroups.cut_hot(facts, REQUEST, ["id"]).sums(stored="1").extend(run_key="id - running_stored")
+    placed = numbered.subdivide("run_key").sums(in_run="1")
+    return project(placed.rows, *facts.columns, page_start=f"id - (running_in_run - 1) % {PAGE_ROW_LIMIT}")
 
 
 def table_counts(facts: DataFrame) -> DataFrame:

@@ -8,9 +8,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups are a few short columns wide, so this many rows make a broadcast of roughly 200 MB.
-MAX_BROADCAST_ROWS = 2_000_000
-
 
 def project(rows: DataFrame, /, *kept: str, **computed: str) -> DataFrame:
     """The ``kept`` columns followed by the ``computed`` ones."""
@@ -55,15 +52,6 @@ def union(*frames: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a narrow lookup and mark it for broadcast if it is small enough.
-
-    A larger one is returned as it is. Its joins then shuffle, and adaptive execution splits the
-    partitions of hot keys.
-    """
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
-
-
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that feed several writes. Blocks lost with an executor are recomputed."""

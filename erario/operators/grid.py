@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 
 from erario.functions import urls
 from erario.functions.text import literal
-from erario.operators.frames import broadcast_if_small, extend, extend_once, project, summarize, union
+from erario.operators.frames import extend, extend_once, project, summarize, union
+from erario.operators.skew import Lookup
 from erario.schemas import CLOSED_YEARS, GOVERNMENT, REQUEST
 
 REQUESTS_PER_YEAR = len(urls.SPEND_NAMES) * len(urls.AP_VALUES)
@@ -103,11 +104,11 @@ class RequestGrid:
         The fixed dimensions are a filter, so only the governments need to be joined.
         """
         asked = asking_for(pages, self.years).where(f"acti_proy IN ({_quoted(urls.AP_VALUES)})")
-        return asked.drop("nivel_gobierno").join(self._lookup, urls.ADDRESS)
+        return self._lookup.join(asked.drop("nivel_gobierno"), spread_by="page_id")
 
     @cached_property
-    def _lookup(self) -> DataFrame:
-        return broadcast_if_small(self.mapped)
+    def _lookup(self) -> Lookup:
+        return Lookup.of(self.mapped, urls.ADDRESS)
 
 
 def with_request(pages: DataFrame) -> DataFrame:
@@ -129,9 +130,9 @@ def resolve_urls(pages: DataFrame, entities: DataFrame, district_codes: DataFram
         district_codes.where("code <> ''"), "ubigeo", "code", kind="'district'", area="substr(ubigeo, 1, 4)"
     )
     places = summarize(union(regions(entities), coded), urls.ADDRESS, place="min(ubigeo)")
-    asked = with_request(pages.select("page_id", "url")).join(broadcast_if_small(places), urls.ADDRESS, "left")
+    asked = with_request(pages.select("page_id", "url"))
     return project(
-        asked,
+        Lookup.of(places, urls.ADDRESS).join(asked, spread_by="page_id", how="left"),
         "page_id",
         "kind",
         nivel_gobierno="if(kind = 'other', NULL, nivel_gobierno)",

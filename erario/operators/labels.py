@@ -8,6 +8,7 @@ from erario.functions.text import folded, matches
 from erario.operators.components import lowest_connected
 from erario.operators.facts import current_rows
 from erario.operators.frames import extend, project, summarize
+from erario.operators.skew import Lookup
 from erario.schemas import GOVERNMENT
 from erario.sources.scratch import materialize
 
@@ -23,7 +24,8 @@ def catalog(facts: DataFrame) -> DataFrame:
 def repairs(facts: DataFrame, max_typos: int = 2) -> DataFrame:
     """The current rows that lack their code's agreed label, with that label and how theirs differs."""
     agreed = _elect_labels(facts).where("label IS NOT NULL").select(*CODE_YEAR, "label")
-    differing = current_rows(facts).join(agreed, CODE_YEAR).where("NOT descri <=> label")
+    labelled = Lookup.computed(agreed, CODE_YEAR).join(current_rows(facts), spread_by="id")
+    differing = labelled.where("NOT descri <=> label")
     return project(
         differing.withColumns({"folded_descri": folded("descri"), "folded_label": folded("label")}),
         "id",
@@ -57,6 +59,7 @@ def lineages(facts: DataFrame) -> DataFrame:
     codes = summarize(
         spellings, ["codigo"], first_year="min(first_year)", last_year="max(last_year)", spent="sum(spent)"
     )
+    # Codes have four digits, so a lineage's window never holds more than 10,000 rows.
     return extend(codes.join(roots, "codigo", "left"), lineage="coalesce(root, codigo)").selectExpr(
         "codigo",
         "lineage",

@@ -3,18 +3,24 @@
 from pyspark.sql import DataFrame
 
 from erario.functions import items
+from erario.functions.numbers import exact, total
 from erario.operators import extraction
-from erario.operators.frames import extend, first_per_group, project, summarize
-from erario.schemas import PAGE_ROW_LIMIT, REQUEST
+from erario.operators.facts import current_figures
+from erario.operators.frames import extend, first_per_group, project, summarize, union
+from erario.schemas import AMOUNTS, HEADLINE_AMOUNTS, LINE, PAGE_ROW_LIMIT, REQUEST
 
 # District amounts are rounded to whole units. At the other levels a decimal rejects the page.
 _ROUND_AMOUNTS = "kind = 'district'"
 
 
+def judge_fact_pages(answers: DataFrame) -> DataFrame:
+    """Type and judge pages, tagged with their request, by the rules of their kind of government."""
+    return extraction.with_typed_rows(answers, extraction.fact_parsers(_ROUND_AMOUNTS))
+
+
 def screen_fact_pages(answers: DataFrame) -> DataFrame:
     """Of pages tagged with their request, keep each request's newest loadable one and all rejected ones."""
-    judged = extraction.with_typed_rows(answers, extraction.fact_parsers(_ROUND_AMOUNTS))
-    return newest_and_rejected(judged, REQUEST)
+    return newest_and_rejected(judge_fact_pages(answers), REQUEST)
 
 
 def newest_and_rejected(judged: DataFrame, request: list[str]) -> DataFrame:
@@ -64,6 +70,37 @@ def load_metrics(screened: DataFrame) -> DataFrame:
     )
 
 
+def pending_changes(screened: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per request with a usable page, what replacing its stored rows by that page would change.
+
+    A line is revised if any of its seven amounts differs; of a code repeated on the page the last
+    row counts. The deltas are page minus table, and null beyond 64 bits.
+    """
+    amounts = f"struct({', '.join(AMOUNTS)})"
+    lines = summarize(
+        union(
+            project(fact_rows(screened), *LINE, "row_no", fetched=amounts),
+            project(current_figures(facts), *LINE, stored=amounts),
+        ),
+        LINE,
+        fetched="max_by(fetched, row_no)",
+        stored="max(stored)",
+    )
+    fetched, stored = (
+        {name: total(exact(f"{side}.{name}")) for name in HEADLINE_AMOUNTS} for side in ("fetched", "stored")
+    )
+    requests = summarize(
+        lines,
+        REQUEST,
+        n_added="count_if(stored IS NULL)",
+        n_removed="count_if(fetched IS NULL)",
+        n_revised="count_if(fetched <> stored)",
+        n_unchanged="count_if(fetched = stored)",
+        **{f"{name}_delta": f"try_cast({fetched[name]} - {stored[name]} AS BIGINT)" for name in HEADLINE_AMOUNTS},
+    )
+    return requests.where("n_added + n_revised + n_unchanged > 0")
+
+
 def newer_than_stored(screened: DataFrame, stored: DataFrame) -> DataFrame:
     """The pages that are newer than the page, if any, whose rows their request has in ``stored``."""
     sources = stored.where("page_id IS NOT NULL").select(*REQUEST, "fetched_at", "page_id").distinct()

@@ -1,23 +1,47 @@
-"""The text logs of earlier loads as a typed table, and what they reveal about the facts."""
+"""The text logs of loads: writing their lines, reading them as a typed table, and what they reveal."""
 
 from pyspark.sql import DataFrame
 
 from erario.functions import times, urls
-from erario.functions.text import extract, matches
+from erario.functions.text import extract, matches, translate
 from erario.operators import grid
 from erario.operators.frames import extend, extend_once, project, summarize
 from erario.schemas import REQUEST
 
-# What an error line can report, in alphabetical order. "no cells" is an empty report, not a failure.
-ERROR_KINDS = ["insert failed", "no cells", "no rows", "no table", "processing failed"]
-FAILURE_KINDS = [kind for kind in ERROR_KINDS if kind != "no cells"]
+# What an error line reports for each reason of the quarantine.
+ERROR_KINDS = {
+    "missing_table": "no table",
+    "missing_cells": "no cells",
+    "no_rows": "no rows",
+    "processing_error": "processing failed",
+    "insert_error": "insert failed",
+}
+# A table without cells is an empty report, not a failure.
+FAILURE_KINDS = sorted(kind for reason, kind in ERROR_KINDS.items() if reason != "missing_cells")
 
 # N rows stored: 'UBIGEO', TIME, URL
 _LOAD_LINE = rf"[0-9]+ rows stored: '[0-9]+', {times.LOG_TIME}, \S+"
 # WHAT [TIME] ('UBIGEO', 'SPEND', 'AP', 'YEAR') [MESSAGE,] URL
-_ERROR_LINE = rf"\A({'|'.join(ERROR_KINDS)}) (?:{times.LOG_TIME} )?\('[0-9]+'(?:, '[^']*'){{3}}\) (?s:.*, )?\S+\z"
+_WHAT = "|".join(ERROR_KINDS.values())
+_ERROR_LINE = rf"\A({_WHAT}) (?:{times.LOG_TIME} )?\('[0-9]+'(?:, '[^']*'){{3}}\) (?s:.*, )?\S+\z"
 _LINE_TIME = rf"\A(?:[a-z ]+|[0-9][^,]*, )({times.LOG_TIME})"
 _LINE_UBIGEO = r"'([0-9]+)'"
+_FETCH_TIME = times.format_log_time("fetched_at")
+
+
+def load_lines(loaded: DataFrame) -> DataFrame:
+    """``log_name`` and ``line`` for pages that have their request and ``n_rows``."""
+    line = f"""format_string("%d rows stored: '%s', %s, %s", n_rows, ubigeo, {_FETCH_TIME}, url)"""
+    return project(loaded, log_name="'loads.log'", line=line)
+
+
+def error_lines(rejected: DataFrame) -> DataFrame:
+    """``log_name`` and ``line`` for pages that have their request, a ``reason`` and a bad row's ``position``."""
+    spend, ap = translate("tipo_gasto", urls.SPEND_NAMES), translate("acti_proy", urls.AP_VALUES)
+    request = f"""format_string("('%s', '%s=', '%s', '%d')", ubigeo, {spend}, {ap}, anio)"""
+    message = "concat('bad number in row ', position, ',')"
+    line = f"concat_ws(' ', {translate('reason', ERROR_KINDS)}, {_FETCH_TIME}, {request}, {message}, url)"
+    return project(rejected, log_name="concat('errors_', kind, '.log')", line=line)
 
 
 def parse_log(log_lines: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ A place that exists at both levels of government shows both.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.operators.frames import broadcast_if_small, project
+from erario.operators.frames import extend, project, summarize
+from erario.operators.skew import Lookup
 from erario.schemas import LOOKUP_YEARS
 
 SQL_NAME = "place_spending"
@@ -23,6 +24,7 @@ _ANSWER = {
     "gir": "girado",
 }
 _ARGUMENTS = ["ubigeo", "tipo_gasto"]
+CALLS_PER_SHARE = 1_000
 
 
 def place_spending(
@@ -51,13 +53,49 @@ def register_sql_function(facts: DataFrame, name: str = SQL_NAME, years: range =
     """)
 
 
-def answer_calls(facts: DataFrame, calls: DataFrame, years: range = LOOKUP_YEARS) -> DataFrame:
-    """The lookup's rows for every call. Each distinct pair of arguments is worked out once."""
+def answer_calls(
+    facts: DataFrame, calls: DataFrame, years: range = LOOKUP_YEARS, calls_per_share: int = CALLS_PER_SHARE
+) -> DataFrame:
+    """The lookup's rows for every call. Each distinct pair of arguments is worked out once.
+
+    A popular place has both many calls and a long answer. Its calls are dealt into shares and its
+    answer is spread over the cores once per share, so that no task has to multiply the two.
+    """
     asked = project(calls, "call_id", ubigeo="codigo_ubigeo", tipo_gasto="cp")
-    wanted = broadcast_if_small(asked.select(*_ARGUMENTS).distinct())
-    matching = facts.where(_in(years)).join(wanted, _ARGUMENTS, "left_semi")
-    answers = project(matching, *_ARGUMENTS, **_ANSWER).distinct()
-    return answers.join(asked, _ARGUMENTS).selectExpr("call_id", *_ANSWER)
+    wanted = Lookup.of(summarize(asked, _ARGUMENTS, n_shares=f"count(*) div {calls_per_share:d} + 1"), _ARGUMENTS)
+    callers = extend(wanted.join(asked, spread_by="call_id"), share="pmod(xxhash64(call_id), n_shares)")
+
+    matching = wanted.join(facts.where(_in(years)), spread_by="id")
+    answers = project(matching, *_ARGUMENTS, "n_shares", **_ANSWER).distinct()
+    copies = extend(answers, share="explode(sequence(0, n_shares - 1))").drop("n_shares")
+    spread = copies.repartition(facts.sparkSession.sparkContext.defaultParallelism, *copies.columns)
+    answered = Lookup.of(callers, [*_ARGUMENTS, "share"]).join(spread, spread_by=", ".join(_ANSWER))
+    return answered.selectExpr("call_id", *_ANSWER)
+
+
+def unanswered_calls(facts: DataFrame, calls: DataFrame, years: range = LOOKUP_YEARS) -> DataFrame:
+    """The calls that get no row, with the reason.
+
+    A call is ``mistyped`` if it would get rows without outer spaces, with a lost leading zero put
+    back and with the spend type in lower case; those arguments are then suggested. Otherwise it has
+    a ``null_argument``, an ``unknown_spend_type``, or asks for a place with ``no_figures``.
+    """
+    served = Lookup.computed(extend(facts.where(_in(years)).select(*_ARGUMENTS).distinct(), found="true"), _ARGUMENTS)
+    missed = served.join(extend(calls, ubigeo="codigo_ubigeo", tipo_gasto="cp"), spread_by="call_id", how="anti")
+    mended = extend(
+        missed, ubigeo="concat(repeat('0', length(trim(ubigeo)) % 2), trim(ubigeo))", tipo_gasto="lower(trim(cp))"
+    )
+    return project(
+        served.join(mended, spread_by="call_id", how="left"),
+        *calls.columns,
+        reason="""CASE
+            WHEN found THEN 'mistyped'
+            WHEN codigo_ubigeo IS NULL OR cp IS NULL THEN 'null_argument'
+            WHEN tipo_gasto NOT IN ('c', 'f') THEN 'unknown_spend_type'
+            ELSE 'no_figures' END""",
+        suggested_ubigeo="if(found, ubigeo, NULL)",
+        suggested_cp="if(found, tipo_gasto, NULL)",
+    )
 
 
 def _in(years: range) -> str:

@@ -12,15 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.operators.frames import extend, project, summarize, union
+from erario.operators.skew import hot_key_condition
 from erario.sources.scratch import materialize
 
-HOT_GROUP_ROWS = 200_000
-
-# Groups are judged by a sample in which one of the threshold's size has this many rows.
-_SAMPLED_ROWS = 50
-# With more hot groups than this, none of the remaining ones is a notable share of the work.
-_MAX_HOT_GROUPS = 10_000
-
 
 @dataclass(frozen=True)
 class OrderedGroups:
@@ -50,28 +44,19 @@ class OrderedGroups:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
-        hot_rows: int = HOT_GROUP_ROWS,
+        hot_rows: int | None = None,
         sample_from: DataFrame | None = None,
     ) -> "OrderedGroups":
         """Cut only groups of about ``hot_rows`` rows or more; without any, windows are plain ones.
 
-        The sample decides how work is divided, never the result. ``sample_from`` names a cheaper
-        frame with the same keys to draw it from.
+        ``sample_from`` names a cheaper frame with the same keys in which to look for them.
         """
-        group = _as_struct(keys)
-        rate = min(1.0, _SAMPLED_ROWS / hot_rows)
-        sample = project(rows if sample_from is None else sample_from, group_key=group).sample(rate, seed=0)
-        sizes = summarize(sample, ["group_key"], n="count(*)").where(f"n >= {rate * hot_rows:.0f}")
-        largest = sizes.orderBy(F.desc("n")).limit(_MAX_HOT_GROUPS).select("group_key")
-        found = largest.collect()
+        is_hot = hot_key_condition(rows if sample_from is None else sample_from, keys, hot_rows)
         whole = extend(rows, slab="CAST(NULL AS INT)")
-        if not found:
+        if is_hot is None:
             return cls(whole, keys, order, has_slabs=False)
-
-        hot_keys = F.broadcast(rows.sparkSession.createDataFrame(found, largest.schema))
-        is_hot = F.expr(f"{group} = group_key")
-        cut = cls.cut_all(rows.join(hot_keys, is_hot, "left_semi"), keys, order)
-        return cut._with(union(whole.join(hot_keys, is_hot, "left_anti"), cut.rows))
+        cut = cls.cut_all(rows.where(is_hot), keys, order)
+        return cut._with(union(whole.where(f"NOT {is_hot}"), cut.rows))
 
     def extend(self, **computed: str) -> "OrderedGroups":
         """Add columns computed within each row."""
@@ -81,6 +66,10 @@ class OrderedGroups:
         """Keep the rows that meet the condition."""
         return self._with(self.rows.where(condition))
 
+    def subdivide(self, key: str) -> "OrderedGroups":
+        """Group by one more column, whose equal values stand together in the order."""
+        return OrderedGroups(self.rows, [*self.keys, key], self.order, self.has_slabs)
+
     def previous(self, name: str, value: str) -> "OrderedGroups":
         """Add the preceding row's ``value``, which is never null itself; null in a group's first row."""
         return self._neighbour(name, value, "lag", edge="max_by")
@@ -121,8 +110,9 @@ class OrderedGroups:
         group = _as_struct(self.keys)
         cut_rows = extend(self.rows.where("slab IS NOT NULL"), group_key=group)
         slabs = summarize(cut_rows, ["group_key", "slab"], **per_slab)
-        # One row per cut group plus one per range bound, so the summary is always small.
-        summary = F.broadcast(project(slabs, "group_key", "slab", **across))
+        related = project(slabs, "group_key", "slab", n_slabs="count(*) OVER (PARTITION BY group_key)", **across)
+        # Only a slab's first and last group can reach into another, so at most two rows per slab are left.
+        summary = F.broadcast(related.where("n_slabs > 1").drop("n_slabs"))
         joined = extend(rows, group_key=group).join(summary, ["group_key", "slab"], "left")
         return self._with(extend(joined, **combined).drop("group_key", *across))
 

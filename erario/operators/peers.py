@@ -14,21 +14,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from erario.functions.profiles import best_per_row, codes_of, unit_vectors
-from erario.operators.facts import BY_FUNCTION, DISTRICTS, current_rows
+from erario.operators.facts import BY_FUNCTION, DISTRICTS, current_figures
 from erario.operators.frames import extend, project, summarize, top_per_group, union
+from erario.operators.skew import Lookup
 from erario.sources.scratch import materialize
 
 TILE_SIDE = 2_000
 # Similarities that agree to this many decimals are ties, which go to the lower ubigeo.
 _TIE_DECIMALS = 9
+# Landmarks only steer the search. They go to every task, so their number and their entries are bounded.
 _MAX_LANDMARKS = 4_096
+_LANDMARK_ENTRIES = 64
 
 
 def provincial_peers(facts: DataFrame, count: int = 3, tile_side: int = TILE_SIDE) -> DataFrame:
     """For each district and year, exactly the most similar districts of its province that share a code."""
     profiles = extend(_profiles(_profile_lines(facts), ["ubigeo", "anio"]), province="substr(ubigeo, 1, 4)")
-    profiles = materialize(profiles, "profiles")
-    matches = _best_matches(profiles, profiles, ["province", "anio"], count, tile_side).where("similarity > 0")
+    members = extend(materialize(profiles, "profiles"), is_seeker="explode(array(true, false))")
+    matches = _best_matches(members, ["province", "anio"], count, tile_side).where("similarity > 0")
     return _ranked(matches, ["ubigeo", "anio"], count)
 
 
@@ -44,7 +47,9 @@ def national_peers(facts: DataFrame, count: int = 5, probes: int = 24, tile_side
 
     n_landmarks = min(2 * math.isqrt(profiles.count()) + 1, _MAX_LANDMARKS)
     shapes = _with_shape(profiles).dropDuplicates(["shape"])
-    landmarks = shapes.orderBy(F.xxhash64("shape")).limit(n_landmarks).select("profile").toArrow()["profile"]
+    largest_first = "array_sort(profile, (one, other) -> int(sign(other.pim - one.pim)))"
+    drawn = shapes.orderBy(F.xxhash64("shape")).limit(n_landmarks)
+    landmarks = project(drawn, profile=f"slice({largest_first}, 1, {_LANDMARK_ENTRIES})").toArrow()["profile"]
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def nearest(batch: pa.Array) -> pa.Array:
@@ -53,22 +58,20 @@ def national_peers(facts: DataFrame, count: int = 5, probes: int = 24, tile_side
 
     # Districts of the same shape are interchangeable as peers, so a crowd of them adds no work.
     candidates = top_per_group(_with_shape(profiles), ["shape"], "ubigeo", count + 1)
-    matches = _best_matches(
-        seekers=profiles.withColumn("landmark", F.explode(nearest("profile"))),
-        candidates=candidates.withColumn("landmark", nearest("profile")[0]),
-        cell=["landmark"],
-        count=count,
-        tile_side=tile_side,
-    )
-    return _ranked(matches, ["ubigeo"], count)
+    members = union(
+        project(profiles, "ubigeo", "profile", is_seeker="true"),
+        project(candidates, "ubigeo", "profile", is_seeker="false"),
+    ).withColumn("nearest", nearest("profile"))
+    filed = extend(materialize(members, "members"), landmark="explode(if(is_seeker, nearest, slice(nearest, 1, 1)))")
+    return _ranked(_best_matches(filed.drop("nearest"), ["landmark"], count, tile_side), ["ubigeo"], count)
 
 
 def _profile_lines(facts: DataFrame) -> DataFrame:
-    return current_rows(facts).where(f"{DISTRICTS} AND {BY_FUNCTION} AND codigo IS NOT NULL AND pim > 0")
+    return current_figures(facts).where(f"{DISTRICTS} AND {BY_FUNCTION} AND codigo IS NOT NULL AND pim > 0")
 
 
 def _profiles(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One entry per function of a district, of which there are a few dozen."""
+    """One entry per function of a district, however many rows it has. A function's code is two characters."""
     return summarize(lines, keys, profile="sort_array(collect_list(struct(codigo, double(pim) AS pim)))")
 
 
@@ -78,14 +81,11 @@ def _with_shape(profiles: DataFrame) -> DataFrame:
     return extend(summed, shape="transform(profile, entry -> struct(entry.codigo, round(entry.pim / budget, 3)))")
 
 
-def _best_matches(
-    seekers: DataFrame, candidates: DataFrame, cell: Sequence[str], count: int, tile_side: int
-) -> DataFrame:
-    """Each seeker's best candidates within every tile of its cell. A large cell is cut both ways."""
-    members = union(
-        project(seekers, *cell, "ubigeo", "profile", is_seeker="true"),
-        project(candidates, *cell, "ubigeo", "profile", is_seeker="false"),
-    )
+def _best_matches(members: DataFrame, cell: Sequence[str], count: int, tile_side: int) -> DataFrame:
+    """Each seeker's best candidates within every tile of its cell. A large cell is cut both ways.
+
+    ``is_seeker`` tells the members that look for peers from those that can be found.
+    """
     cuts = summarize(
         members,
         cell,
@@ -93,7 +93,7 @@ def _best_matches(
         n_down=f"count_if(NOT is_seeker) div {tile_side:d} + 1",
     )
     tiled = project(
-        members.join(cuts, list(cell)),
+        Lookup.of(cuts, cell).join(members, spread_by="ubigeo"),
         *members.columns,
         across="explode(if(is_seeker, array(pmod(xxhash64(ubigeo), n_across)), sequence(0, n_across - 1)))",
         down="explode(if(is_seeker, sequence(0, n_down - 1), array(pmod(xxhash64(ubigeo), n_down))))",
@@ -104,8 +104,10 @@ def _best_matches(
 
 def _search_tile(tile: pa.Table, cell: Sequence[str], count: int) -> pa.Table:
     tile = tile.sort_by("ubigeo")
-    vectors = unit_vectors(tile["profile"], codes_of(tile["profile"]))
     district = np.asarray(tile["ubigeo"].combine_chunks().dictionary_encode().indices)
+    # A code that only one district uses adds to its length but to no product, so it needs no column.
+    one_per_district = tile["profile"].take(np.unique(district, return_index=True)[1])
+    vectors = unit_vectors(tile["profile"], codes_of(one_per_district, min_profiles=2))
     is_seeker = tile["is_seeker"].to_numpy()
     seekers, candidates = np.flatnonzero(is_seeker), np.flatnonzero(~is_seeker)
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from erario.functions import items
 from erario.functions.numbers import exact, total
 from erario.functions.text import matches
-from erario.operators.facts import DISTRICTS, current_rows
-from erario.operators.frames import broadcast_if_small, extend, project, summarize, union
+from erario.operators.facts import DISTRICTS, current_figures
+from erario.operators.frames import extend, project, summarize, union
+from erario.operators.skew import Lookup
 from erario.schemas import AMOUNTS, GOVERNMENT, HEADLINE_AMOUNTS, NUMBERS, PAGE_ROW_LIMIT
 
 # Each rule with the condition that breaks it. A condition that is null does not.
@@ -29,7 +30,7 @@ RULES = {
 def rule_violations(facts: DataFrame, entities: DataFrame, places: DataFrame) -> DataFrame:
     """One row per stored row, superseded or not, and rule that it breaks."""
     known = union(project(entities, "ubigeo", nivel_gobierno="'R'"), project(places, "ubigeo", nivel_gobierno="'M'"))
-    rows = facts.join(broadcast_if_small(extend(known.distinct(), is_known="true")), GOVERNMENT, "left")
+    rows = Lookup.of(extend(known.distinct(), is_known="true"), GOVERNMENT).join(facts, spread_by="id", how="left")
     broken = ", ".join(f"if({condition}, '{rule}', NULL)" for rule, condition in RULES.items())
     return rows.selectExpr("id", f"explode(array({broken})) AS rule", "ubigeo", "anio").where("rule IS NOT NULL")
 
@@ -42,7 +43,7 @@ def activity_project_gaps(facts: DataFrame) -> DataFrame:
     modes = ["1", "2", "3"]
     present = ", ".join(f"if(any(acti_proy = '{mode}'), '{mode}', '')" for mode in modes)
     gaps = {f"{name}_gap": _gap(name, "acti_proy = '1'") for name in HEADLINE_AMOUNTS}
-    lines = current_rows(facts).where(f"acti_proy IN ({', '.join(map(repr, modes))})")
+    lines = current_figures(facts).where(f"acti_proy IN ({', '.join(map(repr, modes))})")
     codes = summarize(lines, [*GOVERNMENT, "tipo_gasto", "anio", "codigo"], modes=f"concat({present})", **gaps)
     return codes.where(" OR ".join(f"{gap} <> 0" for gap in gaps))
 
@@ -50,7 +51,7 @@ def activity_project_gaps(facts: DataFrame) -> DataFrame:
 def category_function_gaps(facts: DataFrame) -> DataFrame:
     """For each budget, whether its categories and its functions add up to the same money."""
     budgets = summarize(
-        current_rows(facts).where("tipo_gasto IN ('c', 'f')"),
+        current_figures(facts).where("tipo_gasto IN ('c', 'f')"),
         [*GOVERNMENT, "acti_proy", "anio"],
         n_categories="count_if(tipo_gasto = 'c')",
         n_functions="count_if(tipo_gasto = 'f')",
@@ -76,14 +77,15 @@ def progress_outliers(facts: DataFrame, min_peers: int = 10, max_deviations: int
     """
     peers = ["anio", "acti_proy", "codigo"]
     kept = f"{DISTRICTS} AND tipo_gasto = 'f' AND codigo IS NOT NULL AND avance IS NOT NULL AND pim > 0"
-    lines = extend(current_rows(facts).where(kept), tenths="int(avance * 10)")
+    lines = extend(current_figures(facts).where(kept), tenths="int(avance * 10)")
     histogram = summarize(lines, [*peers, "tenths"], n="count(*)")
     centred = extend(histogram, middle=f"percentile(tenths, 0.5, n) OVER (PARTITION BY {', '.join(peers)})")
     spreads = summarize(
         centred, [*peers, "middle"], n_peers="sum(n)", deviation="percentile(abs(tenths - middle), 0.5, n)"
     ).where(f"n_peers >= {min_peers:d} AND deviation > 0")
+    compared = Lookup.computed(spreads, peers).join(lines, spread_by="id")
     return project(
-        lines.join(spreads, peers).where(f"abs(tenths - middle) > {max_deviations:d} * deviation"),
+        compared.where(f"abs(tenths - middle) > {max_deviations:d} * deviation"),
         "id",
         "ubigeo",
         *peers,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from erario.functions.numbers import exact, percentage, total, totals
-from erario.operators.facts import BY_CATEGORY, DISTRICTS, PROJECTS_BY_FUNCTION, current_rows
+from erario.operators.facts import BY_CATEGORY, DISTRICTS, PROJECTS_BY_FUNCTION, current_figures
 from erario.operators.frames import extend, project, summarize
 from erario.operators.ordered import OrderedGroups
 from erario.schemas import GOVERNMENT
@@ -15,7 +15,7 @@ def project_execution(facts: DataFrame) -> DataFrame:
     Districts with the same whole per mille share a rank, so ranks are counted on a histogram of
     that figure and joined back.
     """
-    lines = current_rows(facts).where(f"{DISTRICTS} AND {PROJECTS_BY_FUNCTION}")
+    lines = current_figures(facts).where(f"{DISTRICTS} AND {PROJECTS_BY_FUNCTION}")
     budgets = summarize(lines, ["ubigeo", "anio"], **totals(["pim", "devengado"])).where("pim > 0")
     rounded = f"(2000 * abs({exact('devengado')}) + pim) div (2 * {exact('greatest(pim, 1)')})"
     districts = extend(
@@ -44,7 +44,7 @@ def project_execution(facts: DataFrame) -> DataFrame:
 def budget_inequality(facts: DataFrame) -> DataFrame:
     """Exact median, Gini coefficient and top tenth's share of district budgets, per year and activity."""
     group = ["anio", "acti_proy"]
-    lines = current_rows(facts).where(f"{DISTRICTS} AND tipo_gasto = 'f'")
+    lines = current_figures(facts).where(f"{DISTRICTS} AND tipo_gasto = 'f'")
     budgets = summarize(lines, [*group, "ubigeo"], budget=total("pim")).where("budget > 0")
     counted = OrderedGroups.cut_all(budgets, group, ["budget", "ubigeo"]).sums(budgets="1")
     ranked = counted.rows.withColumnsRenamed({"running_budgets": "k", "total_budgets": "n"})
@@ -66,7 +66,7 @@ def monetary_unit_sample(facts: DataFrame, points: int = 200) -> DataFrame:
     equal stretches. A line is drawn once for every mark that falls within its own spending.
     """
     kept = ["id", "anio", *GOVERNMENT, "codigo", "devengado"]
-    lines = current_rows(facts).where(f"{BY_CATEGORY} AND devengado > 0").select(*kept)
+    lines = current_figures(facts).where(f"{BY_CATEGORY} AND devengado > 0").select(*kept)
     summed = OrderedGroups.cut_all(lines, ["anio"], [*GOVERNMENT, "codigo"]).sums(spent="devengado")
 
     def marks_up_to(amount: str) -> str:

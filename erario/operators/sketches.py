@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from erario.functions.numbers import total
-from erario.operators.facts import current_rows
+from erario.operators.facts import current_figures
 from erario.operators.frames import project, summarize, union
 from erario.schemas import LINE
 
@@ -33,7 +33,7 @@ def progress_quantiles(facts: DataFrame) -> DataFrame:
     """Estimated 10th, 50th and 90th percentile of progress per year, level and kind of report."""
     group = ["anio", "nivel_gobierno", "tipo_gasto", "acti_proy"]
     spread = summarize(
-        current_rows(facts).where("pim > 0 AND avance IS NOT NULL"),
+        current_figures(facts).where("pim > 0 AND avance IS NOT NULL"),
         group,
         n_lines="count(*)",
         quantiles=f"percentile_approx(avance, array(0.1, 0.5, 0.9), {_QUANTILE_ACCURACY})",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.numbers import percentage, total, totals
-from erario.operators.facts import BY_CATEGORY, BY_FUNCTION, DISTRICTS, current_rows
+from erario.operators.facts import BY_CATEGORY, BY_FUNCTION, DISTRICTS, current_figures, current_rows
 from erario.operators.frames import extend, project, summarize, top_per_group
 from erario.schemas import AMOUNTS, GOVERNMENT_YEAR, HEADLINE_AMOUNTS
 
@@ -15,7 +15,7 @@ TIERS = {"district": 6, "province": 4, "department": 2, "country": 0}
 def government_years(facts: DataFrame) -> DataFrame:
     """Each government's year through all stages, with execution rate, unpaid balance and project share."""
     years = summarize(
-        current_rows(facts).where("tipo_gasto = 'f' AND acti_proy IN ('1', '2')"),
+        current_figures(facts).where("tipo_gasto = 'f' AND acti_proy IN ('1', '2')"),
         GOVERNMENT_YEAR,
         project_pim=total("pim", where="acti_proy = '2'"),
         has_totals="any(acti_proy = '1')",
@@ -34,7 +34,7 @@ def government_years(facts: DataFrame) -> DataFrame:
 def territory_rollup(facts: DataFrame) -> DataFrame:
     """District spending summed for every area of every tier, with each area's share of its parent."""
     districts = summarize(
-        current_rows(facts).where(f"{DISTRICTS} AND {BY_FUNCTION}"), ["anio", "ubigeo"], **totals(HEADLINE_AMOUNTS)
+        current_figures(facts).where(f"{DISTRICTS} AND {BY_FUNCTION}"), ["anio", "ubigeo"], **totals(HEADLINE_AMOUNTS)
     )
     enclosing = ", ".join(f"'{tier}', substr(ubigeo, 1, {length})" for tier, length in TIERS.items())
     areas = summarize(
@@ -60,7 +60,7 @@ def function_cube(facts: DataFrame) -> DataFrame:
     first; a government has one level and one department, so counting governments is then a sum.
     """
     kept = f"tipo_gasto = 'f' AND acti_proy IN ('2', '3') AND (nivel_gobierno = 'R' OR ({DISTRICTS}))"
-    lines = current_rows(facts).where(f"{kept} AND codigo IS NOT NULL")
+    lines = current_figures(facts).where(f"{kept} AND codigo IS NOT NULL")
     sums = totals(HEADLINE_AMOUNTS)
     spent_on = ["codigo", "acti_proy"]
     spent_by = ["nivel_gobierno", "department"]
@@ -73,11 +73,13 @@ def function_cube(facts: DataFrame) -> DataFrame:
 
 def top_categories(facts: DataFrame, count: int = 5) -> DataFrame:
     """Each government's largest categories of a year by accrued spending, with their share of all of it."""
-    lines = current_rows(facts).where(f"{BY_CATEGORY} AND devengado > 0")
+    kept = f"{BY_CATEGORY} AND devengado > 0"
+    spent = summarize(current_figures(facts).where(kept), GOVERNMENT_YEAR, spent="sum(devengado)")
+    lines = current_rows(facts).where(kept)
     largest = top_per_group(lines, GOVERNMENT_YEAR, "devengado DESC, codigo NULLS LAST", count)
     so_far = extend(largest, so_far=f"sum(devengado) OVER (PARTITION BY {', '.join(GOVERNMENT_YEAR)} ORDER BY pos)")
     return project(
-        so_far.join(summarize(lines, GOVERNMENT_YEAR, spent="sum(devengado)"), GOVERNMENT_YEAR),
+        so_far.join(spent, GOVERNMENT_YEAR),
         *GOVERNMENT_YEAR,
         "pos",
         "codigo",
@@ -90,7 +92,7 @@ def top_categories(facts: DataFrame, count: int = 5) -> DataFrame:
 
 def modifications(facts: DataFrame) -> DataFrame:
     """How far each budget was raised, cut and shifted between categories after it opened."""
-    lines = extend(current_rows(facts).where(BY_CATEGORY), opening="coalesce(pia, 0)", modified="coalesce(pim, 0)")
+    lines = extend(current_figures(facts).where(BY_CATEGORY), opening="coalesce(pia, 0)", modified="coalesce(pim, 0)")
     raised, cut = "sum(greatest(modified - opening, 0))", "sum(greatest(opening - modified, 0))"
     return summarize(
         lines,

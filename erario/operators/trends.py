@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from erario.functions.numbers import exact, percentage, total
-from erario.operators.facts import BY_FUNCTION, PROJECTS_BY_FUNCTION, current_rows
+from erario.operators.facts import BY_FUNCTION, PROJECTS_BY_FUNCTION, current_figures, current_rows
 from erario.operators.frames import extend, project, summarize
+from erario.operators.skew import Lookup
 from erario.schemas import GOVERNMENT, GOVERNMENT_YEAR, LOOKUP_YEARS
 
 
@@ -14,16 +15,17 @@ def year_over_year(facts: DataFrame) -> DataFrame:
     A year is compared only if the government has rows in both, so a missing page is not a cut.
     """
     rows = facts.where(f"{BY_FUNCTION} AND codigo IS NOT NULL")
-    comparable = summarize(_in_both_roles(rows), GOVERNMENT_YEAR, has_both="any(is_this) AND any(NOT is_this)")
+    years = summarize(_in_both_roles(rows), GOVERNMENT_YEAR, has_both="any(is_this) AND any(NOT is_this)")
+    comparable = Lookup.computed(years.where("has_both").drop("has_both"), GOVERNMENT_YEAR)
     paired = summarize(
-        _in_both_roles(current_rows(rows)),
+        _in_both_roles(current_figures(rows)),
         [*GOVERNMENT_YEAR, "codigo"],
         status="CASE WHEN every(is_this) THEN 'new' WHEN any(is_this) THEN 'continued' ELSE 'dropped' END",
         previous_devengado=total("devengado", where="NOT is_this"),
         devengado=total("devengado", where="is_this"),
     )
     return project(
-        paired.join(comparable.where("has_both"), GOVERNMENT_YEAR),
+        comparable.join(paired, spread_by="codigo", how="semi"),
         *GOVERNMENT,
         "smallint(anio) AS anio",
         "codigo",
@@ -49,7 +51,7 @@ def underspending_streaks(facts: DataFrame, min_years: int = 3) -> DataFrame:
     """Runs of consecutive years in which a government spent under half of a function's project budget."""
     series = [*GOVERNMENT, "codigo"]
     is_weak = f"pim > 0 AND 2 * {exact('devengado')} < pim"
-    weak = current_rows(facts).where(f"{PROJECTS_BY_FUNCTION} AND codigo IS NOT NULL AND {is_weak}")
+    weak = current_figures(facts).where(f"{PROJECTS_BY_FUNCTION} AND codigo IS NOT NULL AND {is_weak}")
     # Along a run of consecutive years, the year minus its position stays the same.
     runs = extend(weak, run=f"anio - row_number() OVER (PARTITION BY {', '.join(series)} ORDER BY anio)")
     streaks = summarize(

@@ -7,9 +7,11 @@ from erario.operators import staging
 from erario.operators.facts import current_rows
 from erario.operators.frames import extend, persisted, project, summarize
 from erario.operators.grid import RequestGrid
+from erario.operators.skew import Lookup
 from erario.schemas import FACT_COLUMNS, FACTS, STAGED_RECORD
+from erario.session import run_together
 from erario.sources.csv_files import read_csv, write_csv
-from erario.sources.scratch import materialize
+from erario.sources.scratch import materialize, materialized
 from erario.sources.warehouse import Quarantine, Warehouse
 
 
@@ -20,9 +22,12 @@ def stage_csv(
 
     The files replace the folder's content, or join it with ``append``.
     """
-    with persisted(staging.judge_pages(request_grid.answering(pages))) as judged:
-        quarantine.add("stage_csv", staging.rejections(judged))
-        write_csv(staging.records(judged), folder, keep_empty_text=False, append=append)
+    with materialized(staging.judge_pages(request_grid.answering(pages)), "pages") as judged:
+        run_together(
+            pages.sparkSession,
+            lambda: write_csv(staging.records(judged), folder, keep_empty_text=False, append=append),
+            lambda: quarantine.add("stage_csv", staging.rejections(judged)),
+        )
     return read_csv(pages.sparkSession, folder, STAGED_RECORD)
 
 
@@ -32,12 +37,17 @@ def bulk_load(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     One bad line keeps its file out. Fact rows remember their file, so none is loaded twice.
     Returns per file its verdict, what the table holds of it, and the table's row count.
     """
+    loaded_before = warehouse.facts.read().where("file_name IS NOT NULL").select("file_name").distinct()
     with persisted(staging.parse_lines(lines)) as parsed:
-        warehouse.quarantine.add("bulk_load", staging.bad_lines(parsed))
-        verdicts = materialize(staging.file_verdicts(lines, parsed), "file-verdicts")
-        loaded_before = warehouse.facts.read().where("file_name IS NOT NULL").select("file_name").distinct()
-        due = verdicts.where("first_bad_line IS NULL").join(loaded_before, "file_name", "left_anti")
-        warehouse.facts.append(extend(parsed.join(due, "file_name", "left_semi"), nivel_gobierno="'M'"))
+        verdicts = staging.file_verdicts(lines, parsed).join(extend(loaded_before, seen="true"), "file_name", "left")
+        verdicts = materialize(verdicts, "file-verdicts")
+        due = Lookup.of(verdicts.where("first_bad_line IS NULL AND seen IS NULL").select("file_name"), ["file_name"])
+        rows = extend(due.join(parsed, spread_by="line_no", how="semi"), nivel_gobierno="'M'")
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.facts.append(rows),
+            lambda: warehouse.quarantine.add("bulk_load", staging.bad_lines(parsed)),
+        )
 
     table = warehouse.facts.read()
     inserted = summarize(table.where("file_name IS NOT NULL"), ["file_name"], n_rows="count(*)", pim=total("pim"))

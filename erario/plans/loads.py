@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame
 
 from erario.functions.numbers import total
-from erario.operators import loading
-from erario.operators.frames import broadcast_if_small, first_per_group, project, summarize, union
+from erario.operators import loading, logs
+from erario.operators.facts import current_rows
+from erario.operators.frames import project, summarize, union
 from erario.operators.grid import RequestGrid
-from erario.schemas import LINE, REQUEST
+from erario.operators.skew import Lookup
+from erario.schemas import GOVERNMENT, REQUEST
 from erario.session import run_together
 from erario.sources.scratch import materialize, materialized
+from erario.sources.tables import KeySet
+from erario.sources.text_files import write_log_lines
 from erario.sources.warehouse import Warehouse
 
 STAGE = "load"
@@ -29,6 +33,19 @@ def load_facts(request_grid: RequestGrid, pages: DataFrame, warehouse: Warehouse
         )
 
 
+def append_load(request_grid: RequestGrid, pages: DataFrame, warehouse: Warehouse) -> None:
+    """Like ``load_facts``, but keep the stored rows, so that revised lines get a history.
+
+    A request gains rows only from a page newer than any that it was loaded from, so a rerun adds nothing.
+    """
+    with materialized(loading.screen_fact_pages(request_grid.answering(pages)), "pages") as screened:
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.facts.append(loading.fact_rows(newer_pages(screened, warehouse))),
+            lambda: _record(request_grid, screened, warehouse),
+        )
+
+
 def resume_load(request_grid: RequestGrid, pages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Load only the requests of which the fact table has no row; stored rows never change.
 
@@ -39,7 +56,7 @@ def resume_load(request_grid: RequestGrid, pages: DataFrame, warehouse: Warehous
     # Written down, because the table that they are worked out from is about to change.
     open_requests = materialize(planned.join(done, REQUEST, "left_anti"), "open-requests")
 
-    answers = request_grid.answering(pages).join(broadcast_if_small(open_requests), REQUEST, "left_semi")
+    answers = Lookup.of(open_requests, REQUEST).join(request_grid.answering(pages), spread_by="page_id", how="semi")
     with materialized(loading.screen_fact_pages(answers), "pages") as screened:
         # The facts go last: once they are stored, a restart no longer looks at these requests.
         _record(request_grid, screened, warehouse)
@@ -58,7 +75,25 @@ def resume_load(request_grid: RequestGrid, pages: DataFrame, warehouse: Warehous
 
 def compact(warehouse: Warehouse) -> None:
     """Rewrite the fact table in place with only the current row of each line."""
-    warehouse.facts.overwrite(first_per_group(warehouse.facts.read(), LINE, "id DESC"))
+    warehouse.facts.overwrite(current_rows(warehouse.facts.read()))
+
+
+def newer_pages(screened: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The usable pages that are newer than every page of their request in the fact table."""
+    usable = loading.usable(screened)
+    if not warehouse.facts.exists():
+        return usable
+    return loading.newer_than_stored(usable, KeySet.of(usable, REQUEST).matching(warehouse.facts.read()))
+
+
+def export_logs(request_grid: RequestGrid, warehouse: Warehouse, folder: str) -> None:
+    """Write what the grid's loads stored and rejected as text logs, for tools that watch log files."""
+    metrics = warehouse.load_metrics.read().where(request_grid.in_years)
+    governments = Lookup.of(request_grid.mapped.select(*GOVERNMENT), GOVERNMENT)
+    loaded = governments.join(metrics, spread_by="page_id", how="semi")
+    findings = warehouse.quarantine.read().where(f"stage = '{STAGE}'")
+    rejected = request_grid.answering(findings.select("page_id", "url", "fetched_at", "reason", "position"))
+    write_log_lines(union(logs.load_lines(loaded), logs.error_lines(rejected)), folder)
 
 
 def _record(request_grid: RequestGrid, screened: DataFrame, warehouse: Warehouse) -> None:

@@ -1,12 +1,13 @@
 """Publishing figures as one JSON document per government."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from erario.operators import documents, loading
 from erario.operators.frames import union
 from erario.operators.grid import RequestGrid
+from erario.operators.skew import hot_values
 from erario.session import run_together
 from erario.sources.document_folder import DocumentFolder
 from erario.sources.scratch import materialized
@@ -21,7 +22,7 @@ def export_documents(
     """Overwrite each government's document with the rows of its newest usable pages, as fetched."""
 
     def write(records: DataFrame) -> None:
-        folder.write_records(records, documents.PAGE_ORDER, request_grid.mapped)
+        folder.write_records(records, documents.PAGE_ORDER, keys=request_grid.mapped)
 
     _publish_pages(request_grid, pages, quarantine, write)
 
@@ -32,7 +33,7 @@ def rebuild_documents(
     """Replace the folder's whole content by documents of distinct, sorted records."""
 
     def write(records: DataFrame) -> None:
-        folder.replace_all(documents.first_occurrences(records), documents.MERGED_ORDER, request_grid.mapped)
+        folder.replace_all(lambda empty: _write_merged(empty, request_grid.mapped, documents.merge_candidates(records)))
 
     _publish_pages(request_grid, pages, quarantine, write)
 
@@ -44,31 +45,40 @@ def merge_documents(
     _publish_pages(request_grid, pages, quarantine, lambda records: merge_records(folder, request_grid.mapped, records))
 
 
-def merge_records(folder: DocumentFolder, keys: DataFrame, records: DataFrame) -> None:
+def merge_records(folder: DocumentFolder, keys: DataFrame, records: DataFrame, hot: Sequence[str] = ()) -> None:
     """Rewrite the documents named in ``keys`` with the absent records added, and touch no others.
 
-    A missing or corrupt document counts as empty.
+    A missing or corrupt document counts as empty. ``hot`` names documents that get very many records.
+    A task that is run again may find its document rewritten already, and then writes the same once more.
     """
-    merged = documents.merge(documents.records_of(folder.read(keys)), records)
-    folder.write_records(merged, documents.MERGED_ORDER, keys)
+    candidates = documents.merge_candidates(records, stored=documents.records_of(folder.read(keys)))
+    _write_merged(folder, keys, candidates, large=[*folder.large_keys(), *hot])
 
 
 def publish_history(facts: DataFrame, folder: DocumentFolder) -> None:
     """Replace the folder's content by one document per government with all its current lines."""
-    folder.replace_all(documents.history_records(facts), documents.HISTORY_ORDER)
+    records, large = documents.history_records(facts), hot_values(facts, documents.HISTORY_KEY)
+    folder.replace_all(lambda empty: empty.write_records(records, documents.HISTORY_ORDER, large=large))
 
 
 def read_documents(folder: DocumentFolder, entities: DataFrame, quarantine: Quarantine) -> DataFrame:
     """All records in the folder as one typed table. Corrupt documents go to the quarantine."""
-    stored = folder.read_all()
+    stored = folder.read()
     quarantine.add(STAGE, documents.corrupt(union(stored, folder.empty_files())))
     return documents.with_place(documents.records_of(stored), entities)
 
 
+def _write_merged(folder: DocumentFolder, keys: DataFrame, candidates: DataFrame, large: Sequence[str] = ()) -> None:
+    folder.write_records(candidates, documents.MERGED_ORDER, keys=keys, keep=documents.SURVIVES_MERGE, large=large)
+
+
 def _publish_pages(
     request_grid: RequestGrid, pages: DataFrame, quarantine: Quarantine, write: Callable[[DataFrame], None]
 ) -> None:
-    """Write the records of each request's newest usable page. A bad page costs a government only that page."""
+    """Write the records of each request's newest usable page, so of at most six pages per document.
+
+    A bad page costs a government only that page.
+    """
     judged = documents.judge_pages(request_grid.answering(pages))
     with materialized(loading.newest_and_rejected(judged, documents.DOCUMENT_REQUEST), "pages") as screened:
         run_together(

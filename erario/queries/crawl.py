@@ -13,12 +13,12 @@ from erario.sources.tables import replace_table
 
 def request_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request of a full load with its URL."""
-    return RequestGrid(_governments(Dataset(spark, data_dir))).load_urls()
+    return RequestGrid(Dataset(spark, data_dir).governments).load_urls()
 
 
 def document_request_grid(spark: SparkSession, data_dir: str, year: int = RUNNING_YEAR) -> DataFrame:
     """The URLs that the year's document refresh and the district map need."""
-    return RequestGrid(_governments(Dataset(spark, data_dir)), [year]).document_urls()
+    return RequestGrid(Dataset(spark, data_dir).governments, [year]).document_urls()
 
 
 def parse_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,13 @@ def district_map_changes(spark: SparkSession, data_dir: str, year: int = RUNNING
 def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the request grid has been fetched, by kind of government, department and year."""
     data = Dataset(spark, data_dir)
-    return crawl.coverage(RequestGrid(_governments(data)), data.pages)
+    return crawl.coverage(RequestGrid(data.governments), data.pages)
+
+
+def plan_next_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that still lack a loadable page, with the reason and how often readers ask for them."""
+    data = Dataset(spark, data_dir)
+    return crawl.next_crawl(RequestGrid(data.governments), data.pages, data.lookup_calls)
 
 
 def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +108,3 @@ def reconcile_log_with_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged against stored row counts per request, which shows lost commits."""
     data = Dataset(spark, data_dir)
     return logs.reconcile_with_facts(data.log_lines, data.facts)
-
-
-def _governments(data: Dataset) -> DataFrame:
-    return grid.all_governments(data.entities, data.places, data.district_codes)

@@ -15,7 +15,7 @@ def export_regional_documents(spark: SparkSession, data_dir: str, year: int = RU
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     regions = RequestGrid(grid.regions(data.entities), [year])
     publishing.export_documents(regions, data.pages, warehouse.documents, warehouse.quarantine)
-    return documents.records_of(warehouse.documents.read_all())
+    return documents.records_of(warehouse.documents.read())
 
 
 def rebuild_regional_documents(spark: SparkSession, data_dir: str, year: int = RUNNING_YEAR) -> DataFrame:
@@ -24,7 +24,7 @@ def rebuild_regional_documents(spark: SparkSession, data_dir: str, year: int = R
     warehouse.documents.write_bodies(data.documents.where("length(doc_key) = 3"))
     regions = RequestGrid(grid.regions(data.entities), [year])
     publishing.rebuild_documents(regions, data.pages, warehouse.documents, warehouse.quarantine)
-    return documents.records_of(warehouse.documents.read_all())
+    return documents.records_of(warehouse.documents.read())
 
 
 def merge_province_documents(spark: SparkSession, data_dir: str, year: int = RUNNING_YEAR) -> DataFrame:
@@ -43,7 +43,7 @@ def publish_fact_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the documents that hold each government's whole history."""
     folder = Warehouse.scratch(spark).documents
     publishing.publish_history(Dataset(spark, data_dir).facts, folder)
-    return documents.history_place(documents.records_of(folder.read_all()))
+    return documents.history_place(documents.records_of(folder.read()))
 
 
 def read_place_documents(spark: SparkSession, data_dir: str) -> DataFrame:

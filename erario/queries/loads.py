@@ -1,14 +1,17 @@
 """Filling the fact table from pages and CSV files."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from erario.operators import grid
+from erario.operators import grid, loading, logs
 from erario.operators.grid import RequestGrid
 from erario.plans import csv_route, district_map, full_build, loads
 from erario.queries import LAST_CLOSED_YEAR, RUNNING_YEAR
 from erario.schemas import CLOSED_YEARS, FACT_COLUMNS
 from erario.sources.dataset import Dataset
 from erario.sources.scratch import scratch_folder
+from erario.sources.text_files import read_log_lines
 from erario.sources.warehouse import Warehouse
 
 
@@ -54,12 +57,28 @@ def resume_district_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_year_facts(spark: SparkSession, data_dir: str, year: int = LAST_CLOSED_YEAR) -> DataFrame:
     """One year of the stored facts after refetched requests have had their rows replaced."""
+    return _load_year(Dataset(spark, data_dir), year, loads.load_facts)
+
+
+def append_year_facts(spark: SparkSession, data_dir: str, year: int = LAST_CLOSED_YEAR) -> DataFrame:
+    """One year of the stored facts after the rows of refetched requests have been added as new versions."""
+    return _load_year(Dataset(spark, data_dir), year, loads.append_load)
+
+
+def preview_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request, the lines and the money that loading its newest page would add, remove or revise."""
     data = Dataset(spark, data_dir)
-    warehouse = _copy_of_stored_facts(data)
-    one_year = RequestGrid(grid.all_governments(data.entities, data.places, data.district_codes), [year])
-    loads.load_facts(one_year, data.pages, warehouse)
-    rows = warehouse.facts.read().where(one_year.in_years)
-    return rows.selectExpr("if(page_id IS NULL, id, NULL) AS stored_id", "page_id", *FACT_COLUMNS)
+    answers = RequestGrid(data.governments).answering(data.pages)
+    return loading.pending_changes(loading.screen_fact_pages(answers), data.facts)
+
+
+def write_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text logs of a load of all levels, read back as a typed table."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    everything, folder = RequestGrid(data.governments), f"{warehouse.folder}/logs"
+    loads.load_facts(everything, data.pages, warehouse)
+    loads.export_logs(everything, warehouse, folder)
+    return logs.parse_log(read_log_lines(spark, folder))
 
 
 def stage_province_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +110,13 @@ def _load(data: Dataset, governments: DataFrame) -> DataFrame:
     return warehouse.facts.read().selectExpr("page_id", "row_no", *FACT_COLUMNS)
 
 
+def _load_year(data: Dataset, year: int, job: Callable[[RequestGrid, DataFrame, Warehouse], None]) -> DataFrame:
+    warehouse, one_year = _copy_of_stored_facts(data), RequestGrid(data.governments, [year])
+    job(one_year, data.pages, warehouse)
+    rows = warehouse.facts.read().where(one_year.in_years)
+    return rows.selectExpr("if(page_id IS NULL, id, NULL) AS stored_id", "page_id", *FACT_COLUMNS)
+
+
 def _copy_of_stored_facts(data: Dataset) -> Warehouse:
     warehouse = Warehouse.scratch(data.spark)
     warehouse.facts.import_rows(data.facts)

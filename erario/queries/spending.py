@@ -21,6 +21,12 @@ def place_spending_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup.answer_calls(data.facts, data.lookup_calls)
 
 
+def unanswered_lookup_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded calls that get no row: why, and what the caller probably meant."""
+    data = Dataset(spark, data_dir)
+    return lookup.unanswered_calls(data.facts, data.lookup_calls)
+
+
 def government_year_execution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written summary of each government's year."""
     summary = spending.government_years(Dataset(spark, data_dir).facts)

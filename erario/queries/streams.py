@@ -17,8 +17,7 @@ from erario.streaming.jobs import StreamJob, replay
 def stream_pages_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of all three levels once every page has landed."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    request_grid = RequestGrid(grid.all_governments(data.entities, data.places, data.district_codes))
-    _run(ingest.pages_to_facts(_landing_pages(data), request_grid, warehouse))
+    _run(ingest.pages_to_facts(_landing_pages(data), RequestGrid(data.governments), warehouse))
     return warehouse.facts.read().selectExpr("page_id", "row_no", *FACT_COLUMNS)
 
 

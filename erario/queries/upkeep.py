@@ -10,7 +10,7 @@ from erario.sources.tables import replace_table
 
 def compact_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table rewritten with only the current row of each line."""
-    current = facts.current_rows(Dataset(spark, data_dir).facts)
+    current = facts.compacted(Dataset(spark, data_dir).facts)
     return replace_table(current, scratch_folder(spark, "compacted"), partition_by=["anio"])
 
 

@@ -1,4 +1,4 @@
-"""Appending facts to a relational database, one transaction per page.
+"""Reading facts from a relational database, and appending them to one with a transaction per page.
 
 Spark's JDBC writer commits per task and repeats rows when a task is retried, so tasks write
 through a DB-API module instead. The statements suit PostgreSQL and SQLite.
@@ -15,12 +15,12 @@ from types import ModuleType
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from erario.operators.facts import with_page_key
-from erario.operators.frames import extend
+from erario.operators.facts import with_page_start
+from erario.operators.frames import extend, project
 from erario.schemas import FACTS, MAX_LENGTHS, REQUEST, Schema, ddl
 from erario.sources.tables import replace_table
 
@@ -32,9 +32,11 @@ RECEIPTS: Schema = {
     "error": "STRING",
 }
 
-_PAGE = [*REQUEST, "page_key"]
+_PAGE = [*REQUEST, "page_start"]
 _PLACEHOLDERS = {"qmark": "?", "format": "%s", "pyformat": "%s"}
 _RECEIPTS_PER_BATCH = 10_000
+# Left to itself, PostgreSQL's JDBC client loads a whole result into memory.
+_ROWS_PER_FETCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -52,8 +54,7 @@ class Database:
     session_sql: Sequence[str] = ()
 
     def __post_init__(self) -> None:
-        if not re.fullmatch(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", self.table):
-            raise ValueError(f"not a plain table name: {self.table!r}")
+        _check_name(self.table)
 
     @property
     def api(self) -> ModuleType:
@@ -75,6 +76,21 @@ class Database:
             connection.commit()
 
 
+def read_facts(
+    spark: SparkSession, url: str, table: str, properties: Mapping[str, str] | None = None, connections: int = 4
+) -> DataFrame:
+    """A fact table behind a JDBC URL, read in one range of ``id`` per connection.
+
+    ``properties`` holds the user, the password and other JDBC options.
+    """
+    _check_name(table)
+    properties = {"fetchsize": str(_ROWS_PER_FETCH), **(properties or {})}
+    id_range = f"(SELECT min(id) AS low, max(id) AS high FROM {table}) AS ids"
+    low, high = spark.read.jdbc(url, id_range, properties=properties).first()
+    rows = spark.read.jdbc(url, table, "id", low or 0, (high or 0) + 1, connections, properties=properties)
+    return project(rows, **{name: f"CAST({name} AS {kind})" for name, kind in FACTS.items()})
+
+
 def publish_facts(facts: DataFrame, database: Database, receipts_path: str) -> DataFrame:
     """Append the facts that the database lacks, and return one written receipt per page.
 
@@ -82,13 +98,18 @@ def publish_facts(facts: DataFrame, database: Database, receipts_path: str) -> D
     errors fail the task. Rows keep their ``id``, so neither its retry nor a rerun repeats any.
     """
     database.create_table()
-    rows = extend(with_page_key(facts.selectExpr(*FACTS)), avance="string(avance)")
+    rows = extend(with_page_start(facts.selectExpr(*FACTS)), avance="string(avance)")
     by_page = rows.repartition(database.connections, *_PAGE).sortWithinPartitions(*_PAGE, "id")
     schema = StructType.fromDDL(ddl(RECEIPTS))
     insert = partial(_insert_partition, database, to_arrow_schema(schema))
     return replace_table(by_page.mapInArrow(insert, schema), receipts_path)
 
 
+def _check_name(table: str) -> None:
+    if not re.fullmatch(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", table):
+        raise ValueError(f"not a plain table name: {table!r}")
+
+
 def _insert_partition(
     database: Database, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

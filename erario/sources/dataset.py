@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from erario import schemas
+from erario.operators.grid import all_governments
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,11 @@ class Dataset:
         """The map in use from districts to the site's codes."""
         return self._read("district_codes", schemas.DISTRICT_CODES)
 
+    @property
+    def governments(self) -> DataFrame:
+        """Regions, provinces and districts together, with their addresses on the site."""
+        return all_governments(self.entities, self.places, self.district_codes)
+
     @property
     def pages(self) -> DataFrame:
         """The landed report pages."""

@@ -1,31 +1,32 @@
-"""A folder of JSON documents, one ``<doc_key>.json`` file each.
+"""A folder of JSON documents, one ``<doc_key>.json`` file each, written with one entry per line.
 
-Spark's writers cannot name their files, so tasks write these themselves through Arrow's file
-systems (local, HDFS, S3, GCS, Azure). A document's records arrive sorted and are streamed into a
-hidden file that is then renamed, so no document is held in memory or ever seen half-written, and
-a repeated task merely writes the same file again.
+An ordinary document is sorted and written by one task, and read as one row. A large one is sorted
+and encoded in ranges by many tasks, so that one task only has to copy these pieces into the file.
+It is read in splits, line by line.
 """
 
-import uuid
-from collections.abc import Iterable, Iterator, Sequence
+import heapq
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import batched, groupby
-from operator import itemgetter
-from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.functions.json_records import record_json
-from erario.operators.frames import project, union
+from erario.functions.json_records import parse_mapping, parse_records, record_json
+from erario.operators.frames import extend, project, union
+from erario.operators.skew import MAX_HOT_GROUPS
 from erario.schemas import DOCUMENTS, ddl
+from erario.sources import document_files
+from erario.sources.document_files import SUFFIX
 from erario.sources.folders import FileSystem, OutputFolder
+from erario.sources.scratch import scratch_space
+from erario.sources.text_files import FILE_NAME, numbered_lines
 
-_SUFFIX = ".json"
-_READ_BATCH_BYTES = 16 * 2**20
-_ENTRIES_PER_WRITE = 5_000
+LARGE_DOCUMENT_BYTES = 32 * 2**20
+
+_ARRAY, _OBJECT = "[]", "{}"
+_PARSERS = {_ARRAY: parse_records, _OBJECT: parse_mapping}
 
 
 class DocumentFolder:
@@ -36,135 +37,137 @@ class DocumentFolder:
         self._files = FileSystem(spark, path)
         self.path = self._files.qualified(path)
 
-    def read_all(self) -> DataFrame:
-        """``doc_key`` and ``body`` of every document. Spark passes over empty files; see ``empty_files``."""
-        texts = self.spark.read.text(self.path, wholetext=True, pathGlobFilter=f"*{_SUFFIX}")
-        stem = f"left(_metadata.file_name, length(_metadata.file_name) - {len(_SUFFIX)})"
-        # Spark reports file names URL-encoded, on top of the encoding that makes keys safe as names.
-        return project(texts, doc_key=f"try_url_decode(url_decode({stem}))", body="value")
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """``doc_key`` and ``body`` of the documents named in ``keys``, or of all but the ``empty_files``.
+
+        An absent document has no body. A large one comes as many bodies, each a JSON array, and
+        ``n_earlier`` counts the records that precede each.
+        """
+        large = self.large_keys()
+        if keys is None:
+            return self._cut_into_lines(self._scan(self.path), large, _ARRAY)
+        wanted = keys.select("doc_key").repartition(self.spark.sparkContext.defaultParallelism, "doc_key").distinct()
+        if large:
+            large = _collect_keys(wanted.where(_is_one_of(large)))
+        reader = partial(document_files.read_documents, self.path)
+        return self._cut_into_lines(lambda kept: wanted.where(kept).mapInArrow(reader, ddl(DOCUMENTS)), large, _ARRAY)
 
     def empty_files(self) -> DataFrame:
-        """``doc_key`` and the empty ``body`` of the files that ``read_all`` passes over."""
-        files, folder = _arrow_location(self.path)
-        listing = files.get_file_info(fs.FileSelector(folder))
-        names = [entry.base_name for entry in listing if entry.size == 0 and entry.base_name.endswith(_SUFFIX)]
-        keys = [unquote(name.removesuffix(_SUFFIX)) for name in names]
-        return self.spark.createDataFrame(pa.Table.from_batches([_document_batch(keys, [""] * len(keys))]))
-
-    def read(self, keys: DataFrame) -> DataFrame:
-        """The documents with the given ``doc_key``, without listing the folder; absent ones have no body."""
-        tasks = self.spark.sparkContext.defaultParallelism
-        wanted = keys.select("doc_key").distinct().repartition(tasks)
-        return wanted.mapInArrow(partial(_read_documents, self.path), ddl(DOCUMENTS))
+        """``doc_key`` and the empty ``body`` of the files without a byte, which Spark's reader passes over."""
+        keys = [key for key, size in document_files.document_sizes(self.path).items() if size == 0]
+        return self.spark.createDataFrame(pa.table(document_files.document_batch(keys, [""] * len(keys))))
+
+    def large_keys(self) -> list[str]:
+        """The stored documents that should not be left to one task."""
+        sizes = document_files.document_sizes(self.path)
+        return heapq.nlargest(MAX_HOT_GROUPS, (key for key in sizes if sizes[key] > LARGE_DOCUMENT_BYTES), sizes.get)
 
     def write_bodies(self, documents: DataFrame) -> None:
         """Write each ``body`` as it is; a null one makes an empty file."""
-        self._write(project(documents, "doc_key", entry="body"), brackets="")
-
-    def write_records(self, records: DataFrame, order: Sequence[str], keys: DataFrame | None = None) -> None:
+        entries = project(documents, "doc_key", entry="body")
+        self._run(entries, partial(document_files.write_documents, self.path, ""))
+
+    def write_records(
+        self,
+        records: DataFrame,
+        order: Sequence[str],
+        *,
+        keys: DataFrame | None = None,
+        keep: str = "true",
+        large: Sequence[str] = (),
+    ) -> None:
         """Write each document's records as a JSON array in the given order.
 
-        ``keys`` names documents to write even if they have no record.
+        ``keys`` names documents to write even if they have no record. ``keep`` is a condition on
+        records; it may use windows within a document, which then cost no shuffle of their own.
+        ``large`` names the documents to sort in ranges.
         """
-        entries = project(records, "doc_key", *order, entry=record_json())
+        rows = extend(records, is_record="true")
         if keys is not None:
-            entries = union(entries, keys.select("doc_key"))
-        self._write(entries.repartition("doc_key").sortWithinPartitions("doc_key", *order), brackets="[]")
+            rows = union(rows, keys.select("doc_key"))
+        self._write(rows, f"if(is_record AND ({keep}), {record_json()}, NULL)", order, _ARRAY, large)
 
-    def replace_all(self, records: DataFrame, order: Sequence[str], keys: DataFrame | None = None) -> None:
-        """Like ``write_records``, but the new documents become the folder's whole content at once."""
-        OutputFolder(self.spark, self.path).replace(
-            lambda staged: DocumentFolder(self.spark, staged).write_records(records, order, keys)
-        )
+    def replace_all(self, write: Callable[["DocumentFolder"], None]) -> None:
+        """Make what ``write`` puts into an empty folder the whole content of this one, at once."""
+        OutputFolder(self.spark, self.path).replace(lambda staged: write(DocumentFolder(self.spark, staged)))
 
     def write_mapping(self, doc_key: str, pairs: DataFrame) -> None:
         """Write a frame of two text columns as one JSON object from the first to the second."""
         name, value = pairs.columns
-        single = project(pairs, name, as_object=f"to_json(map({name}, {value}))")
-        members = project(single, name, entry="substr(as_object, 2, length(as_object) - 2)")
         # The added blank row makes the file appear even if there are no pairs.
-        entries = union(members, self.spark.range(1, numPartitions=1).drop("id"))
-        self._write(entries.repartition(1).sortWithinPartitions(name).withColumn("doc_key", F.lit(doc_key)), "{}")
+        rows = union(pairs, self.spark.range(1, numPartitions=1).drop("id")).withColumn("doc_key", F.lit(doc_key))
+        member = f"CASE WHEN {name} IS NOT NULL THEN btrim(to_json(map({name}, {value})), '{_OBJECT}') END"
+        self._write_in_pieces(extend(rows, entry=member), [name], _OBJECT)
 
     def read_mapping(self, doc_key: str, name: str, value: str) -> DataFrame:
-        """The members of one JSON object of texts, as the two named columns."""
-        text = self.spark.read.text(f"{self.path}/{_file_name(doc_key)}", wholetext=True)
-        members = "from_json(value, 'MAP<STRING, STRING>', map('mode', 'FAILFAST'))"
-        return text.selectExpr(f"explode({members}) AS ({name}, {value})")
+        """The members of one JSON object of texts, as the two named columns. A damaged file is an error."""
+        large = [key for key in self.large_keys() if key == doc_key]
+        bodies = self._cut_into_lines(self._scan(self._file(doc_key)), large, _OBJECT)
+        members = f"coalesce({parse_mapping('body')}, raise_error(concat(doc_key, ' is no JSON object')))"
+        return bodies.selectExpr(f"explode({members}) AS ({name}, {value})")
+
+    def _file(self, doc_key: str) -> str:
+        return f"{self.path}/{document_files.file_name(doc_key)}"
+
+    def _scan(self, path: str) -> Callable[[Column], DataFrame]:
+        """A reader of the whole documents at the path whose key meets a condition; others are never opened."""
+        texts = self.spark.read.text(path, wholetext=True, pathGlobFilter=f"*{SUFFIX}")
+        return project(texts, doc_key=_key_of(FILE_NAME), body="value").where
+
+    def _cut_into_lines(self, read_whole: Callable[[Column], DataFrame], large: list[str], brackets: str) -> DataFrame:
+        """Bodies of one entry each for the ``large`` documents, and whole bodies for all others.
 
-    def _write(self, entries: DataFrame, brackets: str) -> None:
+        A large document that is damaged, or that another program laid out differently, is read whole too.
+        """
+        if not large:
+            return extend(read_whole(F.lit(True)), n_earlier="0")
+        opening, closing = brackets
+        lines = project(
+            numbered_lines(self.spark.read.text([self._file(key) for key in large])),
+            doc_key=_key_of("file_name"),
+            n_earlier="int(line_no - 2)",
+            n_expected="int(line_no NOT IN (1, n_lines))",
+            body=f"""CASE
+                WHEN n_lines = 1 THEN line
+                WHEN line_no = 1 THEN concat(line, '{closing}')
+                WHEN line_no = n_lines THEN concat('{opening}', line)
+                WHEN line_no = n_lines - 1 THEN concat('{opening}', line, '{closing}')
+                WHEN endswith(line, ',') THEN concat('{opening}', left(line, length(line) - 1), '{closing}') END""",
+        )
+        irregular = _collect_keys(lines.where(f"NOT size({_PARSERS[brackets]('body')}) <=> n_expected"))
+        is_cut = _is_one_of(sorted(set(large) - set(irregular)))
+        return union(extend(read_whole(~is_cut), n_earlier="0"), lines.where(is_cut).drop("n_expected"))
+
+    def _write(self, rows: DataFrame, entry: str, order: Sequence[str], brackets: str, large: Sequence[str]) -> None:
+        """Write the text ``entry`` of every row that has one."""
+        if large:
+            self._write_in_pieces(extend(rows.where(_is_one_of(large)), entry=entry), order, brackets)
+        gathered = extend(rows.where(~_is_one_of(large)).repartition("doc_key"), entry=entry)
+        entries = gathered.sortWithinPartitions("doc_key", *order).select("doc_key", "entry")
+        self._run(entries, partial(document_files.write_documents, self.path, brackets))
+
+    def _write_in_pieces(self, entries: DataFrame, order: Sequence[str], brackets: str) -> None:
+        with scratch_space(self.spark, "pieces") as folder:
+            entries.orderBy("doc_key", *order).select("doc_key", "entry").write.parquet(folder)
+            written = self.spark.read.schema("doc_key STRING").parquet(folder)
+            pieces = project(written, "doc_key", piece="_metadata.file_name").distinct()
+            # Spark numbers the files of a sorted frame in order: part-<task>-<job>-c<file of the task>.
+            numbers = [F.regexp_extract("piece", r"part-(\d+)-.*-c(\d+)\.", group).cast("int") for group in (1, 2)]
+            in_order = pieces.repartition("doc_key").sortWithinPartitions("doc_key", *numbers)
+            self._run(in_order, partial(document_files.join_pieces, folder, self.path, brackets))
+
+    def _run(self, rows: DataFrame, writer: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> None:
         self._files.make_folder(self.path)
-        writer = partial(write_partition, self.path, brackets)
-        written = entries.select("doc_key", "entry").mapInArrow(writer, "n_documents BIGINT")
-        written.write.format("noop").mode("append").save()
-
-
-def write_partition(path: str, brackets: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write one task's documents from batches of ``doc_key`` and ``entry`` that are sorted by key."""
-    files, folder = _arrow_location(path)
-    rows = (row for batch in batches for row in zip(batch["doc_key"].to_pylist(), batch["entry"].to_pylist()))
-    n_documents = 0
-    for key, document in groupby(rows, itemgetter(0)):
-        draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-        stream = files.open_output_stream(draft)
-        try:
-            with stream:
-                for text in _document_text((entry for _, entry in document if entry is not None), brackets):
-                    stream.write(text.encode())
-        except Exception:
-            files.delete_file(draft)
-            raise
-        files.move(draft, f"{folder}/{_file_name(key)}")
-        n_documents += 1
-    yield pa.record_batch({"n_documents": [n_documents]})
-
-
-def _arrow_location(path: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = path.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
-
-
-def _file_name(doc_key: str) -> str:
-    """Keys come from the data, so they may neither leave the folder nor make a hidden file."""
-    stem = quote(doc_key, safe="")
-    if stem.startswith((".", "_")):
-        stem = f"%{ord(stem[0]):02X}{stem[1:]}"
-    return stem + _SUFFIX
-
-
-def _document_batch(keys: list[str], bodies: list[str | None]) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(keys, pa.string()), pa.array(bodies, pa.string())], names=list(DOCUMENTS))
-
-
-def _read_documents(path: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, folder = _arrow_location(path)
-    keys, bodies, size = [], [], 0
-    for batch in batches:
-        for key in batch["doc_key"].to_pylist():
-            try:
-                with files.open_input_stream(f"{folder}/{_file_name(key)}") as stream:
-                    body = stream.read().decode(errors="replace")
-            except FileNotFoundError:
-                body = None
-            keys.append(key)
-            bodies.append(body)
-            size += len(body or key)
-            if size >= _READ_BATCH_BYTES:
-                yield _document_batch(keys, bodies)
-                keys, bodies, size = [], [], 0
-    yield _document_batch(keys, bodies)
-
-
-def _document_text(entries: Iterable[str], brackets: str) -> Iterator[str]:
-    """The entries between the brackets, one per line; without brackets, the entries as they are."""
-    if not brackets:
-        yield from entries
-        return
-    yield brackets[0]
-    separator = "\n"
-    for chunk in batched(entries, _ENTRIES_PER_WRITE):
-        yield separator + ",\n".join(chunk)
-        separator = ",\n"
-    yield f"\n{brackets[1]}\n"
+        rows.mapInArrow(writer, "n_documents BIGINT").write.format("noop").mode("append").save()
+
+
+def _key_of(file_name: str) -> str:
+    return f"try_url_decode(left({file_name}, length({file_name}) - {len(SUFFIX)}))"
+
+
+def _is_one_of(keys: Sequence[str]) -> Column:
+    return F.col("doc_key").isin(list(keys)).eqNullSafe(True)
+
+
+def _collect_keys(some_large_documents: DataFrame) -> list[str]:
+    return [row.doc_key for row in some_large_documents.select("doc_key").distinct().collect()]

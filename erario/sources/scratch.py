@@ -34,13 +34,21 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """Like ``materialize``, for rows needed only inside the block. The table made for them is then removed."""
-    path = scratch_folder(rows.sparkSession, purpose)
+def scratch_space(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new scratch folder, with its scheme, for use inside the block. What the block wrote there is then removed."""
+    path = scratch_folder(spark, purpose)
+    files = FileSystem(spark, path)
     try:
-        yield _round_trip(rows, path)
+        yield files.qualified(path)
     finally:
-        FileSystem(rows.sparkSession, path).remove(path)
+        files.remove(path)
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for rows needed only inside the block."""
+    with scratch_space(rows.sparkSession, purpose) as path:
+        yield _round_trip(rows, path)
 
 
 def _round_trip(rows: DataFrame, path: str) -> DataFrame:

@@ -9,7 +9,8 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from erario.operators.frames import MAX_BROADCAST_ROWS, project, summarize, union
+from erario.operators.frames import project, summarize, union
+from erario.operators.skew import fits_broadcast
 from erario.schemas import Schema, ddl
 from erario.sources.folders import OutputFolder
 
@@ -33,9 +34,9 @@ class KeySet:
         """One pass measures the keys: few enough are broadcast, and their ranges let scans skip files."""
         keys = rows.selectExpr(*columns).distinct()
         ranges = {name: f"array(min({name}), max({name}))" for name in columns}
-        (found,) = summarize(keys, [], n_keys="count(*)", **ranges).toArrow().to_pylist()
+        (found,) = summarize(keys, [], is_small=fits_broadcast(keys), **ranges).toArrow().to_pylist()
         bounds = reduce(and_, (F.col(name).between(*found[name]) for name in columns))
-        return cls(F.broadcast(keys) if found["n_keys"] <= MAX_BROADCAST_ROWS else keys, bounds)
+        return cls(F.broadcast(keys) if found["is_small"] else keys, bounds)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         return rows.where(self.bounds).join(self.keys, self.keys.columns, "left_semi")

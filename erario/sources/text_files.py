@@ -1,34 +1,51 @@
-"""Raw CSV and log files as the tables of lines that the operators take."""
+"""Text files as tables of lines: logs, staged CSV, and anything else whose lines need numbers."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from erario.operators.frames import project, summarize
+from erario.sources.folders import OutputFolder
 from erario.sources.scratch import materialize
 
 # Spark reports file names URL-encoded, but with plus signs as they are.
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+
+
+def write_log_lines(lines: DataFrame, folder: str) -> None:
+    """Replace the folder's content by text files of ``line``, in one subfolder per ``log_name``."""
+    writer = lines.select("log_name", "line").write.partitionBy("log_name")
+    OutputFolder(lines.sparkSession, folder).replace(writer.text)
 
 
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``log_name`` and ``line`` for every line of the files."""
-    return project(spark.read.text(path), log_name=_FILE_NAME, line="value")
+    """``log_name`` and ``line`` for every line of the logs, each a file or a subfolder from ``write_log_lines``."""
+    scan = spark.read.text(path)
+    return project(scan, log_name="log_name" if "log_name" in scan.columns else FILE_NAME, line="value")
 
 
 def read_staged_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``line_no`` from 1 and ``line`` for every line of the folder's CSV files.
+    """``file_name``, ``line_no`` from 1 and ``line`` for every line of the folder's CSV files."""
+    return numbered_lines(spark.read.text(folder, pathGlobFilter="*.csv")).drop("n_lines")
+
+
+def numbered_lines(text_scan: DataFrame) -> DataFrame:
+    """From a scan of text files: ``file_name``, ``line_no`` from 1, ``line`` and the file's ``n_lines``.
 
     A large file is still read in splits. Each split numbers its own lines, and the splits' sizes
     then turn those numbers into positions in the file.
     """
     split = ["file_name", "split_start"]
     scanned = project(
-        spark.read.text(folder, pathGlobFilter="*.csv"),
-        file_name=_FILE_NAME,
+        text_scan,
+        file_name=FILE_NAME,
         split_start="_metadata.file_block_start",
         serial="monotonically_increasing_id()",
         line="value",
     )
-    lines = materialize(scanned, "csv-lines")
-    sizes = summarize(lines, split, n_lines="count(*)", last_serial="max(serial)")
-    shifts = project(sizes, *split, shift="sum(n_lines) OVER (PARTITION BY file_name ORDER BY split_start) - last_serial")
-    return lines.join(shifts, split).selectExpr("file_name", "serial + shift AS line_no", "line")
+    lines = materialize(scanned, "lines")
+    shifts = project(
+        summarize(lines, split, size="count(*)", last_serial="max(serial)"),
+        *split,
+        shift="sum(size) OVER (PARTITION BY file_name ORDER BY split_start) - last_serial",
+        n_lines="sum(size) OVER (PARTITION BY file_name)",
+    )
+    return lines.join(shifts, split).selectExpr("file_name", "serial + shift AS line_no", "line", "n_lines")

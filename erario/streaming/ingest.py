@@ -1,21 +1,23 @@
 """Taking in pages as they land: into the fact table, the JSON documents and an archive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from erario.functions import times
 from erario.operators import documents, loading
-from erario.operators.frames import extend, persisted
+from erario.operators.frames import extend, persisted, project, summarize, union
 from erario.operators.grid import RequestGrid
+from erario.operators.skew import Lookup, hot_values
 from erario.plans import loads, publishing
 from erario.schemas import PAGES, REQUEST
 from erario.session import run_together
 from erario.sources.document_folder import DocumentFolder
 from erario.sources.scratch import materialized
-from erario.sources.tables import KeySet, ParquetTable
+from erario.sources.tables import ParquetTable
 from erario.sources.warehouse import Quarantine, Warehouse
 from erario.streaming.jobs import StreamJob
 
-_DELIVERY = ["url", "fetched_at", "html_sha256"]
+_DELIVERY = "concat_ws(' ', string(unix_micros(fetched_at)), coalesce(html_sha256, 'no-body'), url)"
 
 
 def pages_to_facts(pages: DataFrame, request_grid: RequestGrid, warehouse: Warehouse) -> StreamJob:
@@ -25,8 +27,7 @@ def pages_to_facts(pages: DataFrame, request_grid: RequestGrid, warehouse: Wareh
     """
 
     def replace_rows(screened: DataFrame) -> None:
-        stored = KeySet.of(screened, REQUEST).matching(warehouse.facts.read())
-        with persisted(loading.newer_than_stored(loading.usable(screened), stored)) as newer:
+        with persisted(loads.newer_pages(screened, warehouse)) as newer:
             warehouse.facts.upsert(loading.fact_rows(newer), REQUEST)
 
     def load(batch: DataFrame, _: int) -> None:
@@ -49,13 +50,17 @@ def pages_to_documents(
     they have records for.
     """
 
+    def add_records(screened: DataFrame, keys: DataFrame) -> None:
+        records = documents.page_records(screened)
+        publishing.merge_records(folder, keys, documents.first_occurrences(records), hot_values(records, "doc_key"))
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         judged = documents.judge_pages(request_grid.answering(batch))
         with materialized(loading.without_rejected_rows(judged, documents.DOCUMENT_REQUEST), "pages") as screened:
-            keys = request_grid.mapped if batch_id == 0 else loading.usable(screened)
+            keys = request_grid.mapped if batch_id == 0 else loading.usable(screened).select("doc_key").distinct()
             run_together(
                 folder.spark,
-                lambda: publishing.merge_records(folder, keys, documents.page_records(screened)),
+                lambda: add_records(screened, keys),
                 lambda: quarantine.add(publishing.STAGE, loading.rejections(screened)),
             )
 
@@ -72,7 +77,8 @@ def pages_to_archive(pages: DataFrame, archive: ParquetTable) -> StreamJob:
     """Archive each delivery (URL, time and body) once, however far apart its copies arrive.
 
     Copies are looked up in the archive's months that the batch touches, so no state store has to
-    hold every page ever seen.
+    hold every page ever seen. They are found by shuffling digests; the bodies then go from the
+    scan straight into the archive.
     """
 
     def store(batch: DataFrame, _: int) -> None:
@@ -82,8 +88,23 @@ def pages_to_archive(pages: DataFrame, archive: ParquetTable) -> StreamJob:
             html_bytes="octet_length(html)",
             month=f"trunc({times.utc_date('fetched_at')}, 'month')",
         )
-        first, last = described.selectExpr("string(min(month))", "string(max(month))").first()
-        if first is not None:
-            archive.append_absent(described, _DELIVERY, within=f"month BETWEEN DATE'{first}' AND DATE'{last}'")
+        arrived = extend(described, delivery=_DELIVERY)
+        with materialized(arrived.select("delivery", "page_id", "month"), "digests") as digests:
+            marked = _repeated_deliveries(digests, archive).join(arrived, spread_by="page_id", how="left")
+            archive.append(marked.where("first_id IS NULL OR (page_id = first_id AND NOT is_archived)"))
 
     return StreamJob(pages, store)
+
+
+def _repeated_deliveries(digests: DataFrame, archive: ParquetTable) -> Lookup:
+    """The deliveries that arrived and have a second copy, among the arrivals or in the archive."""
+    months = digests.selectExpr("min(month)", "max(month)").first()
+    archived = project(archive.read().where(F.col("month").between(*months)), delivery=_DELIVERY)
+    copies = summarize(
+        union(digests, archived),
+        ["delivery"],
+        first_id="min(page_id)",
+        is_archived="any(page_id IS NULL)",
+        n_copies="count(*)",
+    )
+    return Lookup.of(copies.where("first_id IS NOT NULL AND n_copies > 1").drop("n_copies"), ["delivery"])

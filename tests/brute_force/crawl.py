@@ -8,7 +8,16 @@ from itertools import pairwise, zip_longest
 
 from tests.brute_force import loads
 from tests.brute_force.tables import NUMBER_NAMES, Url, amount, plain_decimal, progress
-
+from tests.builders import report_url
+
+AP_VALUES = {"1": "", "2": "Proyecto", "3": "Actividad"}
+LOGGED_AS = {
+    "missing_table": "no table",
+    "missing_cells": "no cells",
+    "no_rows": "no rows",
+    "processing_error": "processing failed",
+    "insert_error": "insert failed",
+}
 TIME = r"(?P<time>\d\d/\d\d/\d{4} \d\d:\d\d)"
 LOAD_LINE = re.compile(rf"(?P<n>\d+) rows (?P<kind>stored): '(?P<ubigeo>\d+)', {TIME}, (?P<url>\S+)", re.ASCII)
 ERROR_LINE = re.compile(
@@ -59,6 +68,44 @@ def quarantine_pages(tables):
             yield page.page_id, page.url, page.fetched_at, *faults[0]
 
 
+def load_fault(government, page):
+    """Why the government's load rejects the page, and in which row; None if it does not."""
+    rows = list(enumerate(page.rows, 1))
+    faults = [(page.emptiness, None)] if page.emptiness else []
+    faults += [("processing_error", row_no) for row_no, row in rows if None in map(plain_decimal, row[2:])]
+    for row_no, row in rows:
+        if None in [*(amount(cell, government.kind == "district") for cell in row[2:9]), progress(row[9])]:
+            faults.append(("insert_error", row_no))
+    return faults[0] if faults else None
+
+
+def plan_next_crawl(tables):
+    n_calls = Counter((call.codigo_ubigeo, call.cp) for call in tables.rows("lookup_calls"))
+    for government, request, pages in tables.requests(tables.governments()):
+        faults = [load_fault(government, page) for page in pages]
+        if government.address and all(faults):
+            _, ubigeo, spend, mode, year = request
+            url = report_url(*government.address[1:], spend=spend, ap=AP_VALUES[mode], year=year)
+            if government.kind == "regional":
+                url = url.replace("&ap=&", "&")
+            yield *request, url, faults[0][0] if faults else "unfetched", len(pages), n_calls[ubigeo, spend]
+
+
+def write_run_log(tables):
+    lines = Counter()
+    for government, (_, ubigeo, spend, mode, year), pages in tables.requests(tables.governments()):
+        newest = next((page for page in pages if not load_fault(government, page)), None)
+        for page in pages:
+            time = page.fetched_at.strftime("%d/%m/%Y %H:%M")
+            if page is newest:
+                lines["loads.log", f"{len(page.rows)} rows stored: '{ubigeo}', {time}, {page.url}"] += 1
+            elif fault := load_fault(government, page):
+                asked = (ubigeo, "30=" if spend == "c" else "8=", AP_VALUES[mode], str(year))
+                message = f"bad number in row {fault[1]}, " if fault[1] else ""
+                lines[f"errors_{government.kind}.log", f"{LOGGED_AS[fault[0]]} {time} {asked} {message}{page.url}"] += 1
+    return [(name, line, n, *log_entry(line)) for (name, line), n in lines.items()]
+
+
 def page_load_metrics(tables):
     for page in tables.pages:
         if page.rows:

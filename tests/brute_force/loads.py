@@ -79,6 +79,27 @@ def refresh_year_facts(tables):
             yield fact.id, None, *fact.request, fact.codigo, fact.descri, *(vars(fact)[name] for name in NUMBER_NAMES)
 
 
+def append_year_facts(tables):
+    yield from ((None, row[0], *row[2:]) for row in load(tables, tables.governments(), [2024]))
+    for fact in tables.facts:
+        if fact.anio == 2024:
+            yield fact.id, None, *fact.request, fact.codigo, fact.descri, *(vars(fact)[name] for name in NUMBER_NAMES)
+
+
+def preview_refresh(tables):
+    fetched, stored = defaultdict(dict), defaultdict(dict)
+    for row in load(tables, tables.governments()):
+        fetched[row[2:7]][row[7]] = list(row[9:16])
+    for fact in tables.current:
+        stored[fact.request][fact.codigo] = [vars(fact)[name] for name in NUMBER_NAMES[:7]]
+    for request, new in fetched.items():
+        old = stored[request]
+        n_unchanged = sum(old.get(code) == amounts for code, amounts in new.items())
+        counts = len(new.keys() - old), len(old.keys() - new), len(new.keys() & old) - n_unchanged, n_unchanged
+        deltas = [sum(row[n] for row in new.values()) - sum(row[n] or 0 for row in old.values()) for n in (1, 5, 6)]
+        yield *request, *counts, *deltas
+
+
 def rowwise(page):
     for cells in page.table_rows[1:]:
         if len(cells) >= 10:

@@ -3,7 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from erario.session import build_session
+from erario.operators import skew
+from erario.session import build_session, temporary_settings
+from erario.sources import document_folder
 from erario.sources.warehouse import Warehouse
 from tests.awkward_data import write_awkward_data
 
@@ -45,14 +47,29 @@ def data_root():
 
 
 @pytest.fixture(scope="session")
-def data_dir(request, data_root, tmp_path_factory):
-    if request.param != "awkward":
-        return str(data_root / request.param)
+def awkward_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_data(folder)
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def data_dir(request, data_root, awkward_dir):
+    return awkward_dir if request.param == "awkward" else str(data_root / request.param)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def everything_is_large(spark, monkeypatch):
+    """Lower all size limits so far that small data is shuffled, salted and cut as large data would be."""
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 3)
+    monkeypatch.setattr(skew, "SALTS", 4)
+    monkeypatch.setattr(document_folder, "LARGE_DOCUMENT_BYTES", 10)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(spark, settings):
+        yield

@@ -1,16 +1,19 @@
 """The JSON documents as files. The damaged bodies are made up for the tests."""
 
 import json
+import random
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from erario import schemas
-from erario.operators import grid
+from erario.operators import documents, grid
 from erario.plans import publishing
-from erario.sources import document_folder
-from tests.builders import frame, page, report_row, report_url
-from tests.compare import assert_same_rows
+from erario.session import temporary_settings
+from erario.sources import document_files, document_folder
+from tests.builders import fact, frame, page, report_row, report_url
+from tests.compare import assert_same_rows, rows_of
 from tests.faults import Stopped
 
 
@@ -80,6 +83,54 @@ def test_reading_quarantines_corrupt_and_empty_files(spark, path, warehouse):
     assert len(list(path.glob("*.json"))) == len(bodies)
 
 
+@pytest.mark.usefixtures("everything_is_large")
+def test_a_large_document_is_written_in_pieces_and_read_in_splits(spark, path):
+    rows = [fact(n, ubigeo="a b+c" if n % 3 else "02", codigo=f'{n:04d}"}},\n{{', pim=n) for n in range(900)]
+    folder = document_folder.DocumentFolder(spark, str(path))
+    with temporary_settings(spark, {"spark.sql.files.maxRecordsPerFile": "9"}):
+        publishing.publish_history(frame(spark, schemas.FACTS, rows[::-1]), folder)
+
+    amounts = {"M-02": list(range(0, 900, 3)), "M-a b+c": [n for n in range(900) if n % 3]}
+    written = {name: [entry["p"] for entry in entries] for name, entries in contents(path).items()}
+    assert written == {document_files.file_name(key): pims for key, pims in amounts.items()}
+
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        bodies = folder.read()
+    assert bodies.where("length(body) > 200").isEmpty()
+    expected = [(key, pos, pim) for key, pims in amounts.items() for pos, pim in enumerate(pims, 1)]
+    assert_same_rows(documents.records_of(bodies).select("doc_key", "pos", "p"), expected)
+
+
+@pytest.mark.usefixtures("everything_is_large")
+def test_reading_by_line_never_changes_what_a_document_holds(spark, path):
+    one = json.dumps(record("01", 1))
+    lines = ["[", "]", one, f"{one},", f"{one},{one}", f"[{one},", f"{one}]", ",", ""]
+    rng = random.Random(4)
+    layouts = [["[", *rng.choices(lines, k=rng.randint(0, 2)), "]"] for _ in range(60)]
+    layouts += [rng.choices(lines, k=rng.randint(1, 3)) for _ in range(60)]
+    layouts += [["[", f"{one},", one, "]"], [f"[{one}]"], ["[]"], ["[", f"{one},", one]]
+    bodies = frame(spark, schemas.DOCUMENTS, [(str(n), " " * 10 + "\n".join(text)) for n, text in enumerate(layouts)])
+    folder = document_folder.DocumentFolder(spark, str(path))
+    folder.write_bodies(bodies)
+
+    stored = folder.read()
+    assert_same_rows(documents.records_of(stored), rows_of(documents.records_of(bodies)))
+    assert_same_rows(documents.corrupt(stored), rows_of(documents.corrupt(bodies)))
+
+
+@pytest.mark.usefixtures("everything_is_large")
+def test_a_large_mapping_survives_the_round_trip_and_a_damaged_one_is_an_error(spark, path):
+    pairs = [(f"{{{n}", f'"{n}}}') for n in range(200)]
+    folder = document_folder.DocumentFolder(spark, str(path))
+    folder.write_mapping("codes", frame(spark, schemas.DISTRICT_CODES, pairs))
+    assert list(contents(path)["codes.json"].items()) == sorted(pairs)
+    assert_same_rows(folder.read_mapping("codes", "ubigeo", "code"), pairs)
+
+    (path / "codes.json").write_text('{\n"010101":"500",\n"0101')
+    with pytest.raises(SparkRuntimeException, match="no JSON object"):
+        folder.read_mapping("codes", "ubigeo", "code").collect()
+
+
 def test_a_task_that_dies_mid_document_leaves_the_old_one(path):
     def dying_batches():
         yield pa.record_batch({"doc_key": ["0101"] * 10_000, "entry": ["{}"] * 10_000})
@@ -87,5 +138,5 @@ def test_a_task_that_dies_mid_document_leaves_the_old_one(path):
 
     (path / "0101.json").write_text("[]")
     with pytest.raises(Stopped):
-        list(document_folder.write_partition(f"file:{path}", "[]", dying_batches()))
+        list(document_files.write_documents(f"file:{path}", "[]", dying_batches()))
     assert contents(path) == {"0101.json": []}

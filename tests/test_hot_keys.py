@@ -1,14 +1,16 @@
 """Operators that cut hot groups must give what a single window over each group gives."""
 
 import random
+from itertools import product
 
 import pytest
 
 from erario import schemas
-from erario.operators import crawl, facts, peers
+from erario.operators import crawl, facts, lookup, peers, skew
 from erario.operators.components import lowest_connected
-from erario.operators.frames import broadcast_if_small, summarize
+from erario.operators.frames import summarize
 from erario.operators.ordered import OrderedGroups
+from erario.operators.skew import Lookup
 from erario.session import temporary_settings
 from erario.sources.dataset import Dataset
 from tests.builders import fact, frame, page, report_row, report_url
@@ -77,7 +79,45 @@ def test_components_of_a_long_shuffled_chain_and_a_large_star(spark):
     assert_same_rows(lowest_connected(frame(spark, {"one": "BIGINT", "other": "BIGINT"}, edges)), expected)
 
 
-def test_a_lookup_over_the_limit_is_not_marked_for_broadcast(spark):
-    lookup = spark.range(10)
-    assert broadcast_if_small(lookup, max_rows=9) is lookup
-    assert broadcast_if_small(lookup, max_rows=10) is not lookup
+def test_a_lookup_is_measured_in_bytes(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 5_000)
+    short, long = (spark.range(10).selectExpr("id", f"repeat('x', {length}) AS label") for length in (10, 500))
+    assert Lookup.of(short, ["id"]).is_small
+    assert not Lookup.of(long, ["id"]).is_small
+    assert not Lookup.of(spark.range(1_000), ["id"]).is_small
+
+
+@pytest.mark.usefixtures("everything_is_large")
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
+    entries = frame(spark, {"key": "STRING", "entry": "BIGINT"}, [("hot", 1), ("hot", 2), ("7", 3), (None, 4)])
+    joined = Lookup.of(entries, ["key"]).join(skewed, spread_by="position", how=how)
+    assert_same_rows(joined, rows_of(skewed.join(entries, "key", how)))
+
+
+def largest_task_share(rows):
+    sizes = [n for _, n in rows_of(summarize(rows.selectExpr("spark_partition_id() AS task"), ["task"], n="count(*)"))]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.mark.usefixtures("everything_is_large")
+def test_a_salted_join_spreads_a_hot_key(spark, skewed, monkeypatch):
+    monkeypatch.setattr(skew, "SALTS", 256)
+    only_hot = Lookup.of(frame(spark, {"key": "STRING"}, [("hot",)]), ["key"])
+    assert largest_task_share(only_hot.join(skewed, spread_by="position")) < 0.25
+
+
+def test_many_calls_for_one_long_answer_are_shared_out(spark):
+    stored = frame(spark, schemas.FACTS, [fact(n, anio=2020, pim=n) for n in range(40)])
+    calls = frame(spark, schemas.LOOKUP_CALLS, [(n, "010101", "f") for n in range(100)])
+    answered = lookup.answer_calls(stored, calls, calls_per_share=7)
+    assert_same_rows(answered.select("call_id", "pim"), product(range(100), range(40)))
+    assert largest_task_share(answered) < 2 / spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("hot_rows", [50, 10**6])
+def test_loads_in_a_row_are_cut_into_pages_at_the_row_limit(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", hot_rows)
+    stored = frame(spark, schemas.FACTS, [*map(fact, [1, 2, 3, *range(10, 910)]), fact(4, ubigeo="02")])
+    pages = summarize(facts.with_page_start(stored), ["page_start"], n="count(*)")
+    assert_same_rows(pages, [(1, 3), (4, 1), (10, 400), (410, 400), (810, 100)])

@@ -80,6 +80,16 @@ def test_new_rows_get_ids_that_make_the_last_row_of_a_line_current(spark, reques
     assert_same_rows(warehouse.facts.read().select("ubigeo", "descri"), current)
 
 
+def test_appending_keeps_stored_rows_and_adds_each_newer_page_once(spark, request_grid, pages, warehouse):
+    warehouse.facts.import_rows(frame(spark, schemas.FACTS, [fact(1, descri="STORED")]))
+    for landed in ["page_id = 1", "true", "true", "page_id = 1"]:
+        loads.append_load(request_grid, pages.where(landed), warehouse)
+
+    line = warehouse.facts.read().where("ubigeo = '010101' AND codigo = '01'").orderBy("id")
+    assert [row.descri for row in line.collect()] == ["STORED", "OLD", "FIRST", "AGAIN"]
+    assert_same_rows(rejected(warehouse), REJECTED)
+
+
 def test_a_stopped_refresh_loses_no_stored_row(spark, request_grid, pages, warehouse):
     stored = [fact(1, descri="STALE"), fact(2, descri="OTHER MODE", acti_proy="2"), fact(3, descri="EARLY", anio=2016)]
     warehouse.facts.import_rows(frame(spark, schemas.FACTS, stored))

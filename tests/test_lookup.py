@@ -11,7 +11,8 @@ from tests.compare import assert_same_rows, rows_of
 @pytest.fixture
 def stored(spark):
     variants = [{"anio": year} for year in (2015, 2016, 2016, 2024)]
-    variants += [{"anio": 2023, "nivel_gobierno": "R"}, {"anio": 2020, "acti_proy": "x"}, {"anio": 2020, "ubigeo": "731"}]
+    variants += [{"anio": 2023, "nivel_gobierno": "R"}, {"anio": 2020, "acti_proy": "x"}]
+    variants += [{"anio": 2020, "ubigeo": "731"}]
     facts = frame(spark, schemas.FACTS, [fact(n, **{"ubigeo": "0731", **values}) for n, values in enumerate(variants)])
     lookup.register_sql_function(facts)
     return facts

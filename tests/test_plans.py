@@ -1,11 +1,13 @@
 """Properties of physical plans that decide whether a query holds up on a large table."""
 
 import re
+from unittest import mock
 
 import pytest
 
 from erario.operators import crawl, grid, loading
 from erario.queries.catalog import ready_made_queries
+from erario.sources import scratch
 from erario.sources.dataset import Dataset
 
 QUERIES = ready_made_queries()
@@ -36,10 +38,14 @@ def scan_details(result):
         "page_revisions",
         "month_end_execution",
         "district_map_changes",
+        "plan_next_crawl",
+        "preview_refresh",
     ],
 )
 def test_pages_are_parsed_once_and_never_cross_joined(spark, data_root, name):
-    plan = final_plan(QUERIES[name](spark, str(data_root / "sf0.01")))
+    with mock.patch.object(scratch, "_round_trip", wraps=scratch._round_trip) as written:
+        result = QUERIES[name](spark, str(data_root / "sf0.01"))
+    plan = "".join(map(final_plan, [result, *(call.args[0] for call in written.call_args_list)]))
     assert plan.count("regexp_extract_all(concat(html") == 1
     assert plan.count("ArrowEvalPython") == 1
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)

@@ -19,25 +19,64 @@ BRUTE_FORCE = {
     if name in QUERIES
 }
 
+# The queries that work differently once a lookup, a key or a document is large.
+SIZE_DEPENDENT = [
+    "budget_line_history",
+    "execution_outliers",
+    "fact_rule_violations",
+    "label_repairs",
+    "load_staged_csv",
+    "merge_district_documents",
+    "parse_page_urls",
+    "peer_districts",
+    "place_spending_batch",
+    "publish_fact_documents",
+    "read_place_documents",
+    "refetch_queue",
+    "resume_district_load",
+    "stream_document_merge",
+    "stream_drop_redeliveries",
+    "unanswered_lookup_calls",
+    "year_over_year_change",
+]
 
-@pytest.mark.parametrize("name", sql.names())
-def test_query_matches_its_sql(spark, data_dir, name):
+
+def check_against_sql(name, result, folder):
     with duckdb.connect() as database:
-        for path in Path(data_dir).glob("*.parquet"):
+        for path in Path(folder).glob("*.parquet"):
             database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         expected = database.sql(sql.statement(name))
-        result = QUERIES[name](spark, data_dir)
         assert result.columns == expected.columns
         assert_same_rows(result, expected.fetchall())
 
 
-@pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_query_matches_brute_force(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), BRUTE_FORCE[name](tables_in(data_dir)))
+def check_against_brute_force(name, result, folder):
+    assert_same_rows(result, BRUTE_FORCE[name](tables_in(folder)))
 
 
-def test_archive_holds_one_copy_of_each_delivery(spark, data_dir):
-    copies = streams.deliveries(tables_in(data_dir))
-    archive = QUERIES["stream_drop_redeliveries"](spark, data_dir)
+def check_one_copy_of_each_delivery(_, archive, folder):
+    copies = streams.deliveries(tables_in(folder))
     assert_same_rows(archive.drop("page_id"), copies)
     assert all(page_id in copies[tuple(delivery)] for *delivery, page_id in rows_of(archive))
+
+
+CHECKS = {
+    **dict.fromkeys(sql.names(), check_against_sql),
+    **dict.fromkeys(BRUTE_FORCE, check_against_brute_force),
+    "stream_drop_redeliveries": check_one_copy_of_each_delivery,
+}
+
+
+def test_no_query_has_two_definitions():
+    assert not set(sql.names()) & set(BRUTE_FORCE)
+
+
+@pytest.mark.parametrize("name", CHECKS)
+def test_result(spark, data_dir, name):
+    CHECKS[name](name, QUERIES[name](spark, data_dir), data_dir)
+
+
+@pytest.mark.usefixtures("everything_is_large")
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_result_by_the_methods_for_large_data(spark, awkward_dir, name):
+    CHECKS[name](name, QUERIES[name](spark, awkward_dir), awkward_dir)

@@ -66,7 +66,7 @@ def test_documents_gain_every_version_once(landing, provinces, warehouse):
     landing.deliver(job, page(1, URL, report_row("02: B", pim=1)))
     landing.deliver(job, page(2, URL, report_row("02: B", pim=2), report_row("01: A", pim=3)), stop_once=True)
 
-    stored = warehouse.documents.read_all()
+    stored = warehouse.documents.read()
     assert_same_rows(stored.select("doc_key"), [("0101",), ("0102",)])
     assert_same_rows(documents.records_of(stored).select("pos", "c", "p"), [(1, "01", 3), (2, "02", 1), (3, "02", 2)])
 

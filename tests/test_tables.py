@@ -44,7 +44,7 @@ def test_upsert_rewrites_only_files_with_changed_keys(spark, tmp_path):
 def test_upsert_of_too_many_keys_to_broadcast(spark, tmp_path):
     table = open_table(spark, tmp_path / "table")
     table.append(frame(spark, SCHEMA, STORED))
-    with mock.patch("erario.sources.tables.MAX_BROADCAST_ROWS", 1):
+    with mock.patch("erario.operators.skew.MAX_BROADCAST_BYTES", 1):
         table.upsert(frame(spark, SCHEMA, FRESH), ["year", "key"])
     assert_same_rows(table.read(), UPSERTED)
 
