@@ -3,6 +3,7 @@
 import argparse
 import json
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import cached_property
@@ -21,6 +22,7 @@ from erario.session import build_session
 from erario.sources import database, site, text_files
 from erario.sources.dataset import Dataset
 from erario.sources.document_folder import DocumentFolder
+from erario.sources.scratch import scratch_scope
 from erario.sources.tables import replace_table
 from erario.sources.warehouse import Warehouse
 from erario.streaming import ingest, monitors
@@ -37,6 +39,7 @@ OPTIONS = {
     "--kinds": {"nargs": "+", "choices": KINDS, "default": KINDS, "help": "kinds of government (default: all)"},
     "--places": {"nargs": "+", "metavar": "UBIGEO", "help": "only governments in these places"},
     "--district-map": {"help": "JSON map file to use in place of the table district_codes"},
+    "--map-file": {"help": "JSON file to write (default: district_map.json in the warehouse)"},
     "--years": {"nargs": "+", "type": int, "default": list(CLOSED_YEARS), "help": "default: 2016 to 2024"},
     "--year": {"type": int, "default": date.today().year, "help": "default: the current year"},
     "--run-name": {"default": "initial", "help": "stages that finished under this name are skipped"},
@@ -66,10 +69,13 @@ class Run:
     """One invocation: its arguments, and the inputs and outputs that they name."""
 
     args: argparse.Namespace
+    at_end: ExitStack
 
     @cached_property
     def spark(self) -> SparkSession:
-        return SparkSession.getActiveSession() or build_session()
+        session = SparkSession.getActiveSession() or build_session()
+        self.at_end.enter_context(scratch_scope(session))
+        return session
 
     @property
     def data(self) -> Dataset:
@@ -157,10 +163,11 @@ def build(run: Run) -> None:
     run.emit(full_build.contents(run.warehouse.facts.read()))
 
 
-@command("--data", "--warehouse", "--year")
+@command("--data", "--warehouse", "--year", "--map-file")
 def map_districts(run: Run) -> None:
-    """Write the warehouse's district_map.json from the provinces' listings."""
-    district_map.build_district_map(run.data.pages, run.data.places, run.args.year, run.warehouse.district_map_path)
+    """Write the district code map from the provinces' listings."""
+    path = run.args.map_file or run.warehouse.district_map_path
+    district_map.build_district_map(run.data.pages, run.data.places, run.args.year, path, run.warehouse.quarantine)
 
 
 @command("--data", "--warehouse")
@@ -355,4 +362,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         for option in options:
             subparser.add_argument(option, **OPTIONS[option])
     args = parser.parse_args(argv)
-    args.command(Run(args))
+    with ExitStack() as at_end:
+        args.command(Run(args, at_end))

@@ -7,10 +7,9 @@ read back from there.
 """
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,10 +72,10 @@ def underspending_risk(facts: DataFrame, year: int, folder: str) -> DataFrame:
     underspent one has the higher risk.
     """
     examples = _examples(facts, year, ["2"])
-    classifier = LogisticRegression(regParam=_REGULARIZATION, tol=1e-4)
-    predicted = _predict(classifier, examples, "underspent", year, f"{folder}/model")
-    risk = vector_to_array("probability")[1]
-    risks = predicted.select(*GOVERNMENT, "codigo", "pim", "underspent", risk.alias("risk"))
+    # With so few features, this form of logistic regression takes the fewest passes over the data.
+    logistic = GeneralizedLinearRegression(family="binomial", regParam=_REGULARIZATION, tol=1e-4)
+    predicted = _predict(logistic, examples, "underspent", year, f"{folder}/model")
+    risks = project(predicted, *GOVERNMENT, "codigo", "pim", "underspent", risk="prediction")
 
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0)
     area_under_curve = evaluator.evaluate(extend(risks, label="double(underspent)"))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from erario.functions.text import extract
-from erario.operators import extraction, grid
-from erario.operators.frames import extend, first_per_group, project, summarize
+from erario.operators import extraction, grid, loading
+from erario.operators.frames import extend, project, summarize
 from erario.operators.skew import Lookup
 from erario.schemas import REPORT_CELLS, ROW_WIDTH
 
@@ -13,17 +13,20 @@ _LISTED_UBIGEO = r"\A([0-9]+)-"
 _LISTED_CODE = r"-([0-9]+):"
 
 
-def from_listings(pages: DataFrame, places: DataFrame, year: int) -> DataFrame:
-    """Build the map from each province's newest listing of the year that has cells.
-
-    Of a district listed several times, the last entry of the greatest province counts.
-    """
+def screen_listings(pages: DataFrame, places: DataFrame, year: int) -> DataFrame:
+    """Each province's newest listing of the year that has cells, and with a ``reason`` all that have none."""
     listings = grid.asking_for(pages, [year]).where("kind = 'listing'")
-    listed = Lookup.of(grid.provinces(places).select("area"), ["area"]).join(listings, spread_by="page_id", how="semi")
-    filled = extraction.with_cells(listed).where("size(cells) > 0")
-    newest = first_per_group(filled, ["area"], extraction.NEWEST_FIRST)
+    provinces = Lookup.of(grid.provinces(places).select("area"), ["area"])
+    judged = extend(
+        extraction.with_cells(provinces.join(listings, spread_by="page_id", how="semi")),
+        reason=f"nullif({extraction.emptiness('array_size(cells)')}, 'no_rows')",
+    )
+    return loading.drop_superseded(judged.select("area", "page_id", "url", "fetched_at", "reason", "cells"), ["area"])
+
 
-    cells = newest.selectExpr("area", "posexplode(cells) AS (cell_index, item)")
+def from_listings(screened: DataFrame) -> DataFrame:
+    """Build the map. Of a district listed several times, the last entry of the greatest province counts."""
+    cells = screened.selectExpr("area", "posexplode(cells) AS (cell_index, item)")
     entries = project(
         cells.where(f"cell_index % {ROW_WIDTH} = {REPORT_CELLS.index('item')}"),
         "area",

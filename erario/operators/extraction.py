@@ -32,8 +32,8 @@ def fact_parsers(round_amounts: str = "true") -> Parsers:
 def with_cells(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by ``cells``: the text of the report table's cells, null without the table."""
     scanned = extend(pages, scanned=markup.scan_cells("html"))
-    decoded = extend(scanned, decoded=markup.decode_cells(markup.table_pieces("scanned")))
-    routed = _split_off_untidy(decoded, "forall(decoded, cell -> cell IS NOT NULL)")
+    decoded = extend(scanned, reading=markup.decode_cells(markup.table_pieces("scanned")))
+    routed = _split_off_untidy(decoded, "forall(reading, cell -> cell IS NOT NULL)")
     parsed = routed.withColumn("parsed", html_tables.parsed_cells("untidy"))
     return extend_once(parsed, cells="coalesce(plain, parsed)").drop("plain", "untidy", "parsed")
 
@@ -42,8 +42,8 @@ def with_table_rows(pages: DataFrame) -> DataFrame:
     """Like ``with_cells``, and add ``table_rows``: for each ``tr`` the cells inside it."""
     row_cells = markup.decode_cells(markup.cells_of_row("row_markup"))
     scanned = extend(pages, scanned=markup.scan_rows("html"))
-    decoded = extend(scanned, decoded=f"transform({markup.table_pieces('scanned')}, row_markup -> {row_cells})")
-    routed = _split_off_untidy(decoded, "forall(flatten(decoded), cell -> cell IS NOT NULL)")
+    decoded = extend(scanned, reading=f"transform({markup.table_pieces('scanned')}, row_markup -> {row_cells})")
+    routed = _split_off_untidy(decoded, "forall(flatten(reading), cell -> cell IS NOT NULL)")
     parsed = routed.withColumns(
         {"parsed_cells": html_tables.parsed_cells("untidy"), "parsed_rows": html_tables.parsed_rows("untidy")}
     )
@@ -53,8 +53,11 @@ def with_table_rows(pages: DataFrame) -> DataFrame:
 
 
 def with_cell_count(pages: DataFrame) -> DataFrame:
-    """Replace ``html`` by ``n_cells``, null without a report table."""
-    return extend(with_cells(pages), n_cells="array_size(cells)").drop("cells")
+    """Replace ``html`` by ``n_cells``, null without a report table. No text is decoded for this."""
+    scanned = extend(pages, scanned=markup.scan_cells("html"))
+    counted = extend(scanned, reading=f"array_size({markup.table_pieces('scanned')})")
+    parsed = _split_off_untidy(counted, "reading IS NOT NULL").withColumn("parsed", html_tables.parsed_cells("untidy"))
+    return extend_once(parsed, n_cells="coalesce(plain, array_size(parsed))").drop("plain", "untidy", "parsed")
 
 
 def with_typed_rows(pages: DataFrame, parsers: Parsers) -> DataFrame:
@@ -149,8 +152,8 @@ def _first_true(flags: str) -> str:
 
 
 def _split_off_untidy(pages: DataFrame, is_plain: str) -> DataFrame:
-    """Keep either the ``plain`` result or the ``untidy`` body of each page, never both."""
+    """Of each page keep either the JVM's ``reading`` as ``plain``, or the body as ``untidy``, never both."""
     routed = extend_once(
-        extend(pages, is_plain=is_plain), plain="if(is_plain, decoded, NULL)", untidy="if(is_plain, NULL, html)"
+        extend(pages, is_plain=is_plain), plain="if(is_plain, reading, NULL)", untidy="if(is_plain, NULL, html)"
     )
-    return routed.drop("html", "scanned", "decoded", "is_plain")
+    return routed.drop("html", "scanned", "reading", "is_plain")

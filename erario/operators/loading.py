@@ -24,12 +24,17 @@ def screen_fact_pages(answers: DataFrame) -> DataFrame:
 
 
 def newest_and_rejected(judged: DataFrame, request: list[str]) -> DataFrame:
+    """Each request's newest usable page with its rows, and every rejected page without."""
+    return drop_superseded(without_rejected_rows(judged, request), request)
+
+
+def drop_superseded(judged: DataFrame, request: list[str]) -> DataFrame:
     """Drop the usable pages that a newer usable page of the same request supersedes.
 
     Every rejected page forms a group of its own, so one pass yields both what to store and what
     to quarantine.
     """
-    ranked = extend(without_rejected_rows(judged, request), rejected_id="if(reason IS NULL, NULL, page_id)")
+    ranked = extend(judged, rejected_id="if(reason IS NULL, NULL, page_id)")
     return first_per_group(ranked, [*request, "rejected_id"], extraction.NEWEST_FIRST).drop("rejected_id")
 
 

@@ -49,13 +49,15 @@ class OrderedGroups:
     ) -> "OrderedGroups":
         """Cut only groups of about ``hot_rows`` rows or more; without any, windows are plain ones.
 
-        ``sample_from`` names a cheaper frame with the same keys in which to look for them.
+        For rows that are costly to compute, ``sample_from`` names a cheap frame with the same keys in
+        which to look for such groups. Each row is then computed only once.
         """
         is_hot = hot_key_condition(rows if sample_from is None else sample_from, keys, hot_rows)
         whole = extend(rows, slab="CAST(NULL AS INT)")
         if is_hot is None:
             return cls(whole, keys, order, has_slabs=False)
-        cut = cls.cut_all(rows.where(is_hot), keys, order)
+        hot = rows.where(is_hot)
+        cut = cls.cut_all(hot if sample_from is None else materialize(hot, "hot-groups"), keys, order)
         return cut._with(union(whole.where(f"NOT {is_hot}"), cut.rows))
 
     def extend(self, **computed: str) -> "OrderedGroups":

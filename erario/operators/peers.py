@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 from erario.functions.profiles import best_per_row, codes_of, unit_vectors
 from erario.operators.facts import BY_FUNCTION, DISTRICTS, current_figures
-from erario.operators.frames import extend, project, summarize, top_per_group, union
+from erario.operators.frames import extend, first_per_group, project, summarize, top_per_group, union
 from erario.operators.skew import Lookup
 from erario.sources.scratch import materialize
 
@@ -43,12 +43,11 @@ def national_peers(facts: DataFrame, count: int = 5, probes: int = 24, tile_side
     with those filed under its ``probes`` nearest.
     """
     summed = summarize(_profile_lines(facts), ["ubigeo", "codigo"], pim="sum(pim)")
-    profiles = materialize(_profiles(summed, ["ubigeo"]), "profiles")
+    profiles = materialize(_with_shape(_profiles(summed, ["ubigeo"])), "profiles")
 
     n_landmarks = min(2 * math.isqrt(profiles.count()) + 1, _MAX_LANDMARKS)
-    shapes = _with_shape(profiles).dropDuplicates(["shape"])
     largest_first = "array_sort(profile, (one, other) -> int(sign(other.pim - one.pim)))"
-    drawn = shapes.orderBy(F.xxhash64("shape")).limit(n_landmarks)
+    drawn = first_per_group(profiles, ["shape"], "ubigeo").orderBy("shape").limit(n_landmarks)
     landmarks = project(drawn, profile=f"slice({largest_first}, 1, {_LANDMARK_ENTRIES})").toArrow()["profile"]
 
     @F.arrow_udf(ArrayType(IntegerType()))
@@ -57,7 +56,7 @@ def national_peers(facts: DataFrame, count: int = 5, probes: int = 24, tile_side
         return _nearest_landmarks(batch, landmarks, max(probes, count + 1))
 
     # Districts of the same shape are interchangeable as peers, so a crowd of them adds no work.
-    candidates = top_per_group(_with_shape(profiles), ["shape"], "ubigeo", count + 1)
+    candidates = top_per_group(profiles, ["shape"], "ubigeo", count + 1)
     members = union(
         project(profiles, "ubigeo", "profile", is_seeker="true"),
         project(candidates, "ubigeo", "profile", is_seeker="false"),
@@ -72,13 +71,14 @@ def _profile_lines(facts: DataFrame) -> DataFrame:
 
 def _profiles(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One entry per function of a district, however many rows it has. A function's code is two characters."""
-    return summarize(lines, keys, profile="sort_array(collect_list(struct(codigo, double(pim) AS pim)))")
+    entries = "sort_array(collect_list(struct(codigo, double(pim) AS pim)))"
+    return summarize(lines, keys, profile=entries, budget="sum(double(pim))")
 
 
 def _with_shape(profiles: DataFrame) -> DataFrame:
-    """Add the profile's shares to three decimals, which scaled and near copies have in common."""
-    summed = extend(profiles, budget="aggregate(profile, 0D, (so_far, entry) -> so_far + entry.pim)")
-    return extend(summed, shape="transform(profile, entry -> struct(entry.codigo, round(entry.pim / budget, 3)))")
+    """Add a digest of the profile's shares to three decimals, which scaled and near copies have in common."""
+    shares = "transform(profile, entry -> struct(entry.codigo, rint(1000 * entry.pim / budget)))"
+    return extend(profiles, shape=f"xxhash64({shares})")
 
 
 def _best_matches(members: DataFrame, cell: Sequence[str], count: int, tile_side: int) -> DataFrame:

@@ -6,13 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from erario.operators import district_map
 from erario.schemas import DISTRICT_CODES
+from erario.session import run_together
 from erario.sources.document_folder import DocumentFolder
+from erario.sources.scratch import materialized
+from erario.sources.warehouse import Quarantine
 
+STAGE = "district_map"
 
-def build_district_map(pages: DataFrame, places: DataFrame, year: int, path: str) -> None:
-    """Write the map that the provinces' listings of the year give."""
+
+def build_district_map(pages: DataFrame, places: DataFrame, year: int, path: str, quarantine: Quarantine) -> None:
+    """Write the map that the provinces' listings of the year give. Listings without cells are quarantined."""
     folder, name = _locate(pages.sparkSession, path)
-    folder.write_mapping(name, district_map.from_listings(pages, places, year))
+    with materialized(district_map.screen_listings(pages, places, year), "listings") as screened:
+        run_together(
+            pages.sparkSession,
+            lambda: folder.write_mapping(name, district_map.from_listings(screened)),
+            lambda: quarantine.add(STAGE, screened.where("reason IS NOT NULL")),
+        )
 
 
 def read_district_map(spark: SparkSession, path: str) -> DataFrame:

@@ -33,12 +33,15 @@ def build_warehouse(
     spark = warehouse.spark
     run = f"{warehouse.folder}/runs/{quote(run_name, safe='')}-{listing_year}"
 
+    def map_districts() -> None:
+        build_district_map(pages, places, listing_year, warehouse.district_map_path, warehouse.quarantine)
+
     def load_all_levels() -> None:
         codes = read_district_map(spark, warehouse.district_map_path)
         load_facts(grid.RequestGrid(grid.all_governments(entities, places, codes), years), pages, warehouse)
 
     stages: dict[str, Callable[[], None]] = {
-        "district-map": lambda: build_district_map(pages, places, listing_year, warehouse.district_map_path),
+        "district-map": map_districts,
         "facts-" + "-".join(map(str, sorted(years))): load_all_levels,
     }
     files = FileSystem(spark, warehouse.folder)

@@ -4,18 +4,27 @@ from pyspark.sql import DataFrame
 
 from erario.operators import extraction
 from erario.operators.frames import extend
-from erario.sources.tables import replace_table
+from erario.sources.folders import FileSystem, OutputFolder
+
+GOOD, QUARANTINED = "good_rows.parquet", "quarantined_rows.parquet"
 
 
 def salvage_rows(pages: DataFrame, folder: str) -> DataFrame:
     """Type all report rows and write them, in one pass, as two tables under the folder.
 
-    ``verdict=good`` holds the sound rows. ``verdict=quarantined`` holds the others with their URL
-    and raw cell text. Returns both tables together.
+    ``GOOD`` holds the sound rows. ``QUARANTINED`` holds the others with their URL and raw cell
+    text. Returns both tables together.
     """
-    rows = extend(
-        extraction.typed_rows(pages),
-        url="if(bad_column IS NULL, NULL, url)",
-        verdict="if(bad_column IS NULL, 'good', 'quarantined')",
-    )
-    return replace_table(rows, folder, partition_by=["verdict"])
+    spark = pages.sparkSession
+    rows = extend(extraction.typed_rows(pages), url="if(bad_column IS NULL, NULL, url)")
+
+    def write_both(staged: str) -> None:
+        routed = extend(rows, target=f"if(bad_column IS NULL, '{GOOD}', '{QUARANTINED}')")
+        routed.write.partitionBy("target").parquet(staged)
+        files = FileSystem(spark, staged)
+        for table in (GOOD, QUARANTINED):
+            files.make_folder(f"{staged}/target={table}")
+            files.move(f"{staged}/target={table}", f"{staged}/{table}")
+
+    OutputFolder(spark, folder).replace(write_both)
+    return spark.read.schema(rows.schema).parquet(f"{folder}/{GOOD}", f"{folder}/{QUARANTINED}")

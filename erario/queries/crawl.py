@@ -57,7 +57,7 @@ def district_code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def district_map_changes(spark: SparkSession, data_dir: str, year: int = RUNNING_YEAR) -> DataFrame:
     """How a map built from the year's listings differs from the one in use."""
     data = Dataset(spark, data_dir)
-    fresh = district_map.from_listings(data.pages, data.places, year)
+    fresh = district_map.from_listings(district_map.screen_listings(data.pages, data.places, year))
     return district_map.changes(data.district_codes, fresh, data.facts)
 
 

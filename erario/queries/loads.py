@@ -33,11 +33,11 @@ def load_district_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(data, grid.districts(data.places, data.district_codes))
 
 
-def build_district_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The district code map built from the running year's listings, read back from its JSON file."""
-    data = Dataset(spark, data_dir)
-    path = Warehouse.scratch(spark).district_map_path
-    district_map.build_district_map(data.pages, data.places, RUNNING_YEAR, path)
+def build_district_map(spark: SparkSession, data_dir: str, year: int = RUNNING_YEAR) -> DataFrame:
+    """The district code map built from the year's listings, read back from its JSON file."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    path = warehouse.district_map_path
+    district_map.build_district_map(data.pages, data.places, year, path, warehouse.quarantine)
     return district_map.read_district_map(spark, path)
 
 

@@ -6,6 +6,7 @@ renamed. So none is held in memory or ever seen half-written, and a repeated tas
 the same file again.
 """
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
@@ -17,12 +18,18 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
 
-from erario.schemas import DOCUMENTS
-
 SUFFIX = ".json"
+ARRAY, OBJECT = "[]", "{}"
 
 _READ_BATCH_BYTES = 16 * 2**20
 _ENTRY_SEPARATOR = ",\n"
+# JSON strings hold no line breaks, so such a comma is never part of a value's text.
+_COMMA_BETWEEN_ENTRIES = {ARRAY: re.compile(rb"(?<=}),\r?\n"), OBJECT: re.compile(rb",\r?\n")}
+_CUT_SEARCH_BYTES = 2**16
+
+
+class _NoPlaceToCut(Exception):
+    """The document is not laid out in lines."""
 
 
 def file_name(doc_key: str) -> str:
@@ -41,29 +48,27 @@ def document_sizes(path: str) -> dict[str, int]:
     return {key: entry.size for key, entry in zip(keys, listing) if entry.is_file and file_name(key) == entry.base_name}
 
 
-def document_batch(keys: list[str], bodies: list[str | None]) -> pa.RecordBatch:
-    """The keys and bodies as rows of ``DOCUMENTS``."""
-    return pa.record_batch([pa.array(keys, pa.string()), pa.array(bodies, pa.string())], names=list(DOCUMENTS))
+def read_documents(path: str, brackets: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``body`` to batches of ``doc_key``, ``start`` and ``end``; null for an absent document.
 
-
-def read_documents(path: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For batches of ``doc_key``, the documents' bodies; null for an absent one."""
+    With ``start`` and ``end`` null, the body is the whole text. Otherwise it is a JSON text of the
+    entries that begin in about that range of bytes, or null if the document cannot be cut there.
+    """
     files, folder = _arrow_location(path)
-    keys, bodies, size = [], [], 0
     for batch in batches:
-        for key in batch["doc_key"].to_pylist():
+        bodies, size = [], 0
+        for n_read, wanted in enumerate(batch.to_pylist(), 1):
             try:
-                with files.open_input_stream(f"{folder}/{file_name(key)}") as stream:
-                    body = stream.read().decode(errors="replace")
-            except FileNotFoundError:
-                body = None
-            keys.append(key)
-            bodies.append(body)
-            size += len(body or key)
-            if size >= _READ_BATCH_BYTES:
-                yield document_batch(keys, bodies)
-                keys, bodies, size = [], [], 0
-    yield document_batch(keys, bodies)
+                with files.open_input_file(f"{folder}/{file_name(wanted['doc_key'])}") as file:
+                    is_whole = wanted["start"] is None
+                    body = file.read() if is_whole else _read_range(file, wanted["start"], wanted["end"], brackets)
+                bodies.append(body.decode(errors="replace"))
+                size += len(body)
+            except (FileNotFoundError, _NoPlaceToCut):
+                bodies.append(None)
+            if size >= _READ_BATCH_BYTES or n_read == len(batch):
+                yield batch[n_read - len(bodies) : n_read].append_column("body", pa.array(bodies, pa.string()))
+                bodies, size = [], 0
 
 
 def write_documents(path: str, brackets: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,6 +103,26 @@ def _read_pieces(path: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
                 yield entries.filter(pc.equal(entries["doc_key"], wanted["doc_key"]))
 
 
+def _read_range(file: pa.NativeFile, start: int, end: int, brackets: str) -> bytes:
+    """What lies between the cuts that follow the two offsets, closed with brackets; empty if they are the same cut."""
+    first, last = _next_cut(file, start, brackets) if start else -1, _next_cut(file, end, brackets)
+    if first == last:
+        return b""
+    opening, closing = brackets[0] if start else "", brackets[1] if last < file.size() else ""
+    return opening.encode() + file.read_at(last - first - 1, first + 1) + closing.encode()
+
+
+def _next_cut(file: pa.NativeFile, offset: int, brackets: str) -> int:
+    """Where the next comma between entries stands, or else the end of the file."""
+    n_left = file.size() - offset
+    ahead = file.read_at(min(n_left, _CUT_SEARCH_BYTES), offset) if n_left > 0 else b""
+    if comma := _COMMA_BETWEEN_ENTRIES[brackets].search(ahead):
+        return offset + comma.start()
+    if n_left > _CUT_SEARCH_BYTES:
+        raise _NoPlaceToCut
+    return file.size()
+
+
 def _arrow_location(path: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = path.partition(":")
     if scheme == "file":

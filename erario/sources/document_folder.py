@@ -2,31 +2,31 @@
 
 An ordinary document is sorted and written by one task, and read as one row. A large one is sorted
 and encoded in ranges by many tasks, so that one task only has to copy these pieces into the file.
-It is read in splits, line by line.
+It is read in ranges of bytes, each cut between two entries.
 """
 
-import heapq
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from erario.functions.json_records import parse_mapping, parse_records, record_json
 from erario.operators.frames import extend, project, union
 from erario.operators.skew import MAX_HOT_GROUPS
-from erario.schemas import DOCUMENTS, ddl
 from erario.sources import document_files
-from erario.sources.document_files import SUFFIX
+from erario.sources.document_files import ARRAY, OBJECT, SUFFIX
 from erario.sources.folders import FileSystem, OutputFolder
-from erario.sources.scratch import scratch_space
-from erario.sources.text_files import FILE_NAME, numbered_lines
+from erario.sources.scratch import materialize, scratch_space
+from erario.sources.text_files import FILE_NAME
 
-LARGE_DOCUMENT_BYTES = 32 * 2**20
+# A document beyond this size is large, and is read in ranges of this size.
+LARGE_DOCUMENT_BYTES = 8 * 2**20
 
-_ARRAY, _OBJECT = "[]", "{}"
-_PARSERS = {_ARRAY: parse_records, _OBJECT: parse_mapping}
+_PARSERS = {ARRAY: parse_records, OBJECT: parse_mapping}
 
 
 class DocumentFolder:
@@ -43,24 +43,23 @@ class DocumentFolder:
         An absent document has no body. A large one comes as many bodies, each a JSON array, and
         ``n_earlier`` counts the records that precede each.
         """
-        large = self.large_keys()
+        large = self._large_sizes()
         if keys is None:
-            return self._cut_into_lines(self._scan(self.path), large, _ARRAY)
-        wanted = keys.select("doc_key").repartition(self.spark.sparkContext.defaultParallelism, "doc_key").distinct()
+            return self._with_ranges(self._scan(self.path).where(~_is_one_of(large)), large, ARRAY)
+        wanted = keys.select("doc_key").repartition(self._cores, "doc_key").distinct()
         if large:
-            large = _collect_keys(wanted.where(_is_one_of(large)))
-        reader = partial(document_files.read_documents, self.path)
-        return self._cut_into_lines(lambda kept: wanted.where(kept).mapInArrow(reader, ddl(DOCUMENTS)), large, _ARRAY)
+            large = {row.doc_key: large[row.doc_key] for row in wanted.where(_is_one_of(large)).collect()}
+        whole = extend(wanted.where(~_is_one_of(large)), start="bigint(NULL)", end="bigint(NULL)")
+        return self._with_ranges(self._with_body(whole, ARRAY), large, ARRAY)
 
     def empty_files(self) -> DataFrame:
         """``doc_key`` and the empty ``body`` of the files without a byte, which Spark's reader passes over."""
         keys = [key for key, size in document_files.document_sizes(self.path).items() if size == 0]
-        return self.spark.createDataFrame(pa.table(document_files.document_batch(keys, [""] * len(keys))))
+        return extend(self.spark.createDataFrame(pa.table({"doc_key": pa.array(keys, pa.string())})), body="''")
 
     def large_keys(self) -> list[str]:
         """The stored documents that should not be left to one task."""
-        sizes = document_files.document_sizes(self.path)
-        return heapq.nlargest(MAX_HOT_GROUPS, (key for key in sizes if sizes[key] > LARGE_DOCUMENT_BYTES), sizes.get)
+        return list(self._large_sizes())
 
     def write_bodies(self, documents: DataFrame) -> None:
         """Write each ``body`` as it is; a null one makes an empty file."""
@@ -85,7 +84,7 @@ class DocumentFolder:
         rows = extend(records, is_record="true")
         if keys is not None:
             rows = union(rows, keys.select("doc_key"))
-        self._write(rows, f"if(is_record AND ({keep}), {record_json()}, NULL)", order, _ARRAY, large)
+        self._write(rows, f"if(is_record AND ({keep}), {record_json()}, NULL)", order, ARRAY, large)
 
     def replace_all(self, write: Callable[["DocumentFolder"], None]) -> None:
         """Make what ``write`` puts into an empty folder the whole content of this one, at once."""
@@ -96,47 +95,66 @@ class DocumentFolder:
         name, value = pairs.columns
         # The added blank row makes the file appear even if there are no pairs.
         rows = union(pairs, self.spark.range(1, numPartitions=1).drop("id")).withColumn("doc_key", F.lit(doc_key))
-        member = f"CASE WHEN {name} IS NOT NULL THEN btrim(to_json(map({name}, {value})), '{_OBJECT}') END"
-        self._write_in_pieces(extend(rows, entry=member), [name], _OBJECT)
+        member = f"CASE WHEN {name} IS NOT NULL THEN btrim(to_json(map({name}, {value})), '{OBJECT}') END"
+        self._write_in_pieces(extend(rows, entry=member), [name], OBJECT)
 
     def read_mapping(self, doc_key: str, name: str, value: str) -> DataFrame:
         """The members of one JSON object of texts, as the two named columns. A damaged file is an error."""
-        large = [key for key in self.large_keys() if key == doc_key]
-        bodies = self._cut_into_lines(self._scan(self._file(doc_key)), large, _OBJECT)
+        large = {key: size for key, size in self._large_sizes().items() if key == doc_key}
+        whole = self._scan(f"{self.path}/{document_files.file_name(doc_key)}").where(~_is_one_of(large))
+        bodies = self._with_ranges(whole, large, OBJECT)
         members = f"coalesce({parse_mapping('body')}, raise_error(concat(doc_key, ' is no JSON object')))"
         return bodies.selectExpr(f"explode({members}) AS ({name}, {value})")
 
-    def _file(self, doc_key: str) -> str:
-        return f"{self.path}/{document_files.file_name(doc_key)}"
+    @property
+    def _cores(self) -> int:
+        return self.spark.sparkContext.defaultParallelism
 
-    def _scan(self, path: str) -> Callable[[Column], DataFrame]:
-        """A reader of the whole documents at the path whose key meets a condition; others are never opened."""
+    def _large_sizes(self) -> dict[str, int]:
+        largest = Counter(document_files.document_sizes(self.path)).most_common(MAX_HOT_GROUPS)
+        return {key: size for key, size in largest if size > LARGE_DOCUMENT_BYTES}
+
+    def _scan(self, path: str) -> DataFrame:
+        """Whole documents. Those that a filter on ``doc_key`` rules out are never opened."""
         texts = self.spark.read.text(path, wholetext=True, pathGlobFilter=f"*{SUFFIX}")
-        return project(texts, doc_key=_key_of(FILE_NAME), body="value").where
+        stem = f"left({FILE_NAME}, length({FILE_NAME}) - {len(SUFFIX)})"
+        return project(texts, doc_key=f"try_url_decode({stem})", body="value")
 
-    def _cut_into_lines(self, read_whole: Callable[[Column], DataFrame], large: list[str], brackets: str) -> DataFrame:
-        """Bodies of one entry each for the ``large`` documents, and whole bodies for all others.
+    def _with_body(self, ranges: DataFrame, brackets: str) -> DataFrame:
+        schema = StructType([*ranges.schema, StructField("body", StringType())])
+        return ranges.mapInArrow(partial(document_files.read_documents, self.path, brackets), schema)
 
-        A large document that is damaged, or that another program laid out differently, is read whole too.
-        """
+    def _with_ranges(self, whole: DataFrame, large: dict[str, int], brackets: str) -> DataFrame:
+        """The ``whole`` documents, and the ``large`` ones as one body per range."""
+        bodies = project(whole, "doc_key", "body", n_earlier="0")
         if not large:
-            return extend(read_whole(F.lit(True)), n_earlier="0")
-        opening, closing = brackets
-        lines = project(
-            numbered_lines(self.spark.read.text([self._file(key) for key in large])),
-            doc_key=_key_of("file_name"),
-            n_earlier="int(line_no - 2)",
-            n_expected="int(line_no NOT IN (1, n_lines))",
-            body=f"""CASE
-                WHEN n_lines = 1 THEN line
-                WHEN line_no = 1 THEN concat(line, '{closing}')
-                WHEN line_no = n_lines THEN concat('{opening}', line)
-                WHEN line_no = n_lines - 1 THEN concat('{opening}', line, '{closing}')
-                WHEN endswith(line, ',') THEN concat('{opening}', left(line, length(line) - 1), '{closing}') END""",
+            return bodies
+        ranges = self._plan_ranges(large, brackets).repartition(self._cores)
+        return union(bodies, self._with_body(ranges, brackets).select(*bodies.columns))
+
+    def _plan_ranges(self, sizes: dict[str, int], brackets: str) -> DataFrame:
+        """The ranges to read, each with the number of entries before it.
+
+        A first pass parses every range. If one fails, the document is damaged or was not cut between
+        entries; only reading it whole can tell which, so that is what is planned for it.
+        """
+        files = self.spark.createDataFrame(pa.table({"doc_key": list(sizes), "size": list(sizes.values())}))
+        starts = project(files, "doc_key", start=f"explode(sequence(0, size - 1, {LARGE_DOCUMENT_BYTES}))")
+        ranges = extend(starts, end=f"start + {LARGE_DOCUMENT_BYTES}").repartition(self._cores)
+        filled = self._with_body(ranges, brackets).where("NOT body <=> ''")
+        counted = project(filled, *ranges.columns, n=f"coalesce(size({_PARSERS[brackets]('body')}), 0)")
+        judged = extend(
+            materialize(counted, "ranges"),
+            is_cut="every(n > 0) OVER (PARTITION BY doc_key)",
+            n_earlier="int(sum(n) OVER (PARTITION BY doc_key ORDER BY start) - n)",
+        )
+        return project(
+            judged.where("is_cut OR start = 0"),
+            "doc_key",
+            start="if(is_cut, start, NULL)",
+            end="if(is_cut, `end`, NULL)",
+            n_earlier="n_earlier",
         )
-        irregular = _collect_keys(lines.where(f"NOT size({_PARSERS[brackets]('body')}) <=> n_expected"))
-        is_cut = _is_one_of(sorted(set(large) - set(irregular)))
-        return union(extend(read_whole(~is_cut), n_earlier="0"), lines.where(is_cut).drop("n_expected"))
 
     def _write(self, rows: DataFrame, entry: str, order: Sequence[str], brackets: str, large: Sequence[str]) -> None:
         """Write the text ``entry`` of every row that has one."""
@@ -161,13 +179,5 @@ class DocumentFolder:
         rows.mapInArrow(writer, "n_documents BIGINT").write.format("noop").mode("append").save()
 
 
-def _key_of(file_name: str) -> str:
-    return f"try_url_decode(left({file_name}, length({file_name}) - {len(SUFFIX)}))"
-
-
-def _is_one_of(keys: Sequence[str]) -> Column:
+def _is_one_of(keys: Iterable[str]) -> Column:
     return F.col("doc_key").isin(list(keys)).eqNullSafe(True)
-
-
-def _collect_keys(some_large_documents: DataFrame) -> list[str]:
-    return [row.doc_key for row in some_large_documents.select("doc_key").distinct().collect()]

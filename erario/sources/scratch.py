@@ -8,9 +8,12 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from erario.session import temporary_settings
 from erario.sources.folders import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# The subfolder of it that ``scratch_scope`` has opened, if any.
+_SCOPE_SETTING = "erario.scratch.scope"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -20,7 +23,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     long as the Python process.
     """
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    root = spark.conf.get(_SCOPE_SETTING, shared)
     if not root:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
@@ -44,6 +48,13 @@ def scratch_space(spark: SparkSession, purpose: str) -> Iterator[str]:
         files.remove(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, all scratch folders made in it. Frames that read them must be used by then."""
+    with scratch_space(spark, "run") as root, temporary_settings(spark, {_SCOPE_SETTING: root}):
+        yield
+
+
 @contextmanager
 def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like ``materialize``, for rows needed only inside the block."""

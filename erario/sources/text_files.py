@@ -1,4 +1,4 @@
-"""Text files as tables of lines: logs, staged CSV, and anything else whose lines need numbers."""
+"""Log files and raw CSV files as tables of lines."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,29 +23,21 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_staged_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``line_no`` from 1 and ``line`` for every line of the folder's CSV files."""
-    return numbered_lines(spark.read.text(folder, pathGlobFilter="*.csv")).drop("n_lines")
-
-
-def numbered_lines(text_scan: DataFrame) -> DataFrame:
-    """From a scan of text files: ``file_name``, ``line_no`` from 1, ``line`` and the file's ``n_lines``.
+    """``file_name``, ``line_no`` from 1 and ``line`` for every line of the folder's CSV files.
 
     A large file is still read in splits. Each split numbers its own lines, and the splits' sizes
     then turn those numbers into positions in the file.
     """
     split = ["file_name", "split_start"]
     scanned = project(
-        text_scan,
+        spark.read.text(folder, pathGlobFilter="*.csv"),
         file_name=FILE_NAME,
         split_start="_metadata.file_block_start",
         serial="monotonically_increasing_id()",
         line="value",
     )
-    lines = materialize(scanned, "lines")
-    shifts = project(
-        summarize(lines, split, size="count(*)", last_serial="max(serial)"),
-        *split,
-        shift="sum(size) OVER (PARTITION BY file_name ORDER BY split_start) - last_serial",
-        n_lines="sum(size) OVER (PARTITION BY file_name)",
-    )
-    return lines.join(shifts, split).selectExpr("file_name", "serial + shift AS line_no", "line", "n_lines")
+    lines = materialize(scanned, "csv-lines")
+    sizes = summarize(lines, split, n_lines="count(*)", last_serial="max(serial)")
+    last_line_no = "sum(n_lines) OVER (PARTITION BY file_name ORDER BY split_start)"
+    shifts = project(sizes, *split, shift=f"{last_line_no} - last_serial")
+    return lines.join(shifts, split).selectExpr("file_name", "serial + shift AS line_no", "line")

@@ -40,7 +40,9 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_MERGE_SESSIONS_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+# Every partition of a state commits files in every batch, so a state that grows only with time gets few.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+_SESSION_STATE = {**_SMALL_STATE, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
 def health_table(spark: SparkSession, path: str) -> ParquetTable:
@@ -50,7 +52,7 @@ def health_table(spark: SparkSession, path: str) -> ParquetTable:
 
 def fetch_health(pages: DataFrame, table: ParquetTable) -> StreamJob:
     """Keep a table of fetch results per hour. At 8,760 rows a year, each batch simply replaces it."""
-    return StreamJob(crawl.hourly_health(pages), lambda hours, _: table.overwrite(hours), "complete")
+    return StreamJob(crawl.hourly_health(pages), lambda hours, _: table.overwrite(hours), "complete", _SMALL_STATE)
 
 
 def sessions_table(spark: SparkSession, path: str) -> ParquetTable:
@@ -79,7 +81,7 @@ def crawl_sessions(pages: DataFrame, table: ParquetTable, max_pause: str = "30 m
         n_pages="count(*)",
         n_no_body="count_if(has_no_body)",
     )
-    return StreamJob(sessions, lambda batch, _: table.overwrite(batch), "complete", _MERGE_SESSIONS_BEFORE_SHUFFLE)
+    return StreamJob(sessions, lambda batch, _: table.overwrite(batch), "complete", _SESSION_STATE)
 
 
 def totals_table(spark: SparkSession, folder: str) -> ParquetTable:

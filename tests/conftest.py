@@ -69,7 +69,7 @@ def everything_is_large(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 3)
     monkeypatch.setattr(skew, "SALTS", 4)
-    monkeypatch.setattr(document_folder, "LARGE_DOCUMENT_BYTES", 10)
+    monkeypatch.setattr(document_folder, "LARGE_DOCUMENT_BYTES", 100)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with temporary_settings(spark, settings):
         yield

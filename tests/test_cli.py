@@ -3,11 +3,15 @@
 import json
 import shlex
 import shutil
+from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from erario import cli
-from tests.brute_force import documents, loads
+from erario.sources import site
+from erario.sources.scratch import materialize
+from tests.brute_force import crawl, documents, loads
 from tests.brute_force.tables import tables_in
 from tests.compare import assert_same_rows
 
@@ -20,7 +24,11 @@ def data(data_root):
 @pytest.fixture
 def erario(spark, data, tmp_path):
     """Runs a command line in which DATA and TMP stand for the input and the test's folder."""
-    return lambda line: cli.main([word.replace("DATA", str(data)).replace("TMP", str(tmp_path)) for word in shlex.split(line)])
+
+    def run(line):
+        cli.main([word.replace("DATA", str(data)).replace("TMP", str(tmp_path)) for word in shlex.split(line)])
+
+    return run
 
 
 def test_a_load_keeps_to_the_places_and_years_given(spark, erario, data, tmp_path):
@@ -73,6 +81,31 @@ def test_a_stream_catches_up_and_returns(spark, erario, data, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "health")).selectExpr("sum(n_pages)"), [(n_pages,)])
 
 
+def test_exported_logs_match_the_facts_that_were_appended(spark, erario, tmp_path):
+    regions = "--data DATA --kinds regional --warehouse TMP"
+    erario(f"load {regions} --append")
+    erario(f"export-logs {regions} --folder TMP/logs")
+    erario("import-logs --folder TMP/logs --out TMP/run_log.parquet")
+    erario("query reconcile_log_with_facts --data TMP --out TMP/check")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "check")).select("status").distinct(), [("match",)])
+
+
+def test_refetching_asks_for_what_readers_miss(erario, data):
+    wanted = [(row[5],) for row in crawl.plan_next_crawl(tables_in(str(data))) if row[-1] >= 1]
+    with mock.patch.object(site, "fetch_pages") as fetch:
+        erario("refetch --data DATA --landing TMP/landing --min-calls 1")
+    assert wanted
+    assert_same_rows(fetch.call_args.args[0].select("url"), wanted)
+
+
+def test_a_command_removes_its_own_scratch_tables_and_no_others(spark, erario, tmp_path):
+    kept = materialize(spark.range(3), "earlier")
+    before = set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir())
+    erario("query code_lineage --data DATA --out TMP/lineage")
+    assert set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir()) == before
+    assert kept.count() == 3 and not spark.read.parquet(str(tmp_path / "lineage")).isEmpty()
+
+
 @pytest.mark.parametrize("command", cli.COMMANDS, ids=lambda command: command.__name__)
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):

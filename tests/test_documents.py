@@ -84,7 +84,7 @@ def test_reading_quarantines_corrupt_and_empty_files(spark, path, warehouse):
 
 
 @pytest.mark.usefixtures("everything_is_large")
-def test_a_large_document_is_written_in_pieces_and_read_in_splits(spark, path):
+def test_a_large_document_is_written_in_pieces_and_read_in_ranges(spark, path):
     rows = [fact(n, ubigeo="a b+c" if n % 3 else "02", codigo=f'{n:04d}"}},\n{{', pim=n) for n in range(900)]
     folder = document_folder.DocumentFolder(spark, str(path))
     with temporary_settings(spark, {"spark.sql.files.maxRecordsPerFile": "9"}):
@@ -94,22 +94,25 @@ def test_a_large_document_is_written_in_pieces_and_read_in_splits(spark, path):
     written = {name: [entry["p"] for entry in entries] for name, entries in contents(path).items()}
     assert written == {document_files.file_name(key): pims for key, pims in amounts.items()}
 
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
-        bodies = folder.read()
+    bodies = folder.read()
     assert bodies.where("length(body) > 200").isEmpty()
     expected = [(key, pos, pim) for key, pims in amounts.items() for pos, pim in enumerate(pims, 1)]
     assert_same_rows(documents.records_of(bodies).select("doc_key", "pos", "p"), expected)
 
 
 @pytest.mark.usefixtures("everything_is_large")
-def test_reading_by_line_never_changes_what_a_document_holds(spark, path):
+def test_reading_in_ranges_never_changes_what_a_document_holds(spark, path):
     one = json.dumps(record("01", 1))
     lines = ["[", "]", one, f"{one},", f"{one},{one}", f"[{one},", f"{one}]", ",", ""]
     rng = random.Random(4)
     layouts = [["[", *rng.choices(lines, k=rng.randint(0, 2)), "]"] for _ in range(60)]
     layouts += [rng.choices(lines, k=rng.randint(1, 3)) for _ in range(60)]
     layouts += [["[", f"{one},", one, "]"], [f"[{one}]"], ["[]"], ["[", f"{one},", one]]
-    bodies = frame(spark, schemas.DOCUMENTS, [(str(n), " " * 10 + "\n".join(text)) for n, text in enumerate(layouts)])
+    texts = [" " * rng.randrange(100, 200) + rng.choice(["\n", "\r\n"]).join(layout) for layout in layouts]
+    nested = [{"extra": {"in": [{}, {}]}, **record("Ñ", n)} for n in range(20)]
+    texts += [json.dumps(nested, indent=indent, ensure_ascii=False) for indent in (0, 4)]
+    texts += [json.dumps([record("01", n) for n in range(1_000)], indent=indent) for indent in (None, 4)]
+    bodies = frame(spark, schemas.DOCUMENTS, [(str(n), text) for n, text in enumerate(texts)])
     folder = document_folder.DocumentFolder(spark, str(path))
     folder.write_bodies(bodies)
 

@@ -21,6 +21,7 @@ PAGES = [
     page(5, report_url("601", year=2023), report_row("03: REGION")),
     page(6, listing_url("0101"), report_row("010101-500: A"), report_row("010102-500: B")),
     (7, report_url("0909"), NEW_YEAR, None),
+    page(8, listing_url("0101")),
 ]
 LOADED = [
     *[(place, 2, *row) for place in ("010101", "010102") for row in [("FIRST", 11), ("AGAIN", 20)]],
@@ -127,20 +128,21 @@ def test_a_restarted_build_skips_finished_stages(spark, entities, places, pages,
             build()
 
     assert_same_rows(loaded(warehouse), LOADED)
-    assert_same_rows(rejected(warehouse), REJECTED)
+    assert_same_rows(rejected(warehouse), [*REJECTED, ("missing_cells", None, 8, None)])
     assert_same_rows(spark.sql("SELECT descr FROM place_spending('01', 'f')"), [("REGION",)])
 
 
 @pytest.mark.parametrize(("year", "text"), [(2025, '{\n"010101":"500",\n"010102":"500"\n}\n'), (2019, "{\n}\n")])
-def test_the_district_map_is_one_json_object(spark, places, pages, tmp_path, year, text):
+def test_the_district_map_is_one_json_object(spark, places, pages, warehouse, tmp_path, year, text):
     path = tmp_path / "codes.json"
-    district_map.build_district_map(pages, places, year, str(path))
+    district_map.build_district_map(pages, places, year, str(path), warehouse.quarantine)
     assert path.read_text() == text
     assert district_map.read_district_map(spark, str(path)).count() == text.count(":")
 
 
 def test_salvaged_rows_are_two_tables(spark, pages, tmp_path):
     salvage.salvage_rows(pages.where("page_id = 3"), str(tmp_path / "rows"))
-    assert_same_rows(spark.read.parquet(str(tmp_path / "rows/verdict=good")).select("descri"), [("FINE",)])
-    bad = spark.read.parquet(str(tmp_path / "rows/verdict=quarantined"))
-    assert_same_rows(bad.selectExpr("url", "bad_column", "get_json_object(raw, '$.pim')"), [(PAGES[2][1], "pia", "n/a")])
+    good, bad = (spark.read.parquet(str(tmp_path / "rows" / table)) for table in (salvage.GOOD, salvage.QUARANTINED))
+    assert_same_rows(good.select("descri"), [("FINE",)])
+    findings = bad.selectExpr("url", "bad_column", "get_json_object(raw, '$.pim')")
+    assert_same_rows(findings, [(PAGES[2][1], "pia", "n/a")])
