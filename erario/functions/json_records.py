@@ -4,11 +4,11 @@ from erario.functions.text import literal
 from erario.schemas import RECORD, Schema
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_TEXT_FIELDS = "|".join(name for name, data_type in RECORD.items() if data_type == "STRING")
-_NUMBER_FIELDS = "|".join(name for name, data_type in RECORD.items() if data_type == "DOUBLE")
+_TEXT_FIELD = "|".join(f'"{name}":' for name, data_type in RECORD.items() if data_type == "STRING")
+_NUMBER_FIELD = "|".join(f'"{name}":' for name, data_type in RECORD.items() if data_type == "DOUBLE")
 
-# A field whose value starts like another type, or an escape that could spell a field's name.
-_MAYBE_MISTYPED = rf'"(?:(?:{_TEXT_FIELDS})"\s*+:\s*+[^"n]|(?:{_NUMBER_FIELDS})"\s*+:\s*+[^-0-9n]|o?\\u00[67])'
+# The colon of any member but a plainly named field whose value starts like its own type or like null.
+_MAYBE_MISTYPED = rf':(?!(?=\s*+["n])(?<={_TEXT_FIELD})|(?<={_NUMBER_FIELD})\s*+[-0-9n])(?<=["\s]:)'
 
 
 def parse_records(body: str) -> str:

@@ -12,12 +12,15 @@ from html.entities import name2codepoint
 
 from erario.functions.text import WHITE_SPACE, literal, matches
 
+# The rest of a tag after its name. Quoted values may hold ">".
 _ATTRIBUTE = r"""\s+[\w:-]+(?:="[^"]*"|='[^']*'|=[^\s"'<>]+)?"""
 _TAG_END = rf"(?:{_ATTRIBUTE})*+\s*/?>"
 
+# The start tag of the report table. Only a tag's first class attribute counts.
 _DATA_CLASS = r"""\s+class=(?-i:"(?:[^"]*\s)?Data(?:\s[^"]*)?"|'(?:[^']*\s)?Data(?:\s[^']*)?'|Data(?=[\s>]))"""
 _REPORT_TABLE = rf"<table(?:(?!\s+class[\s=>]){_ATTRIBUTE})*+{_DATA_CLASS}{_TAG_END}"
 
+# The way from the start of the page to that tag, past comments and scripts that may hold lookalikes.
 _RAW_TEXT_NAMES = ["script", "style", "title", "textarea"]
 _RAW_TEXT = "|".join(rf"<{name}{_TAG_END}(?:[^<]+|<(?!/{name}))*+</{name}\s*>" for name in _RAW_TEXT_NAMES)
 _COMMENT = r"<!--(?!-?>)(?:[^-]+|-(?!-!?>))*+-->"
@@ -25,13 +28,15 @@ _OTHER_TAG = rf"(?!{_REPORT_TABLE}|<(?:{'|'.join(_RAW_TEXT_NAMES)})\b)</?[a-z][\
 _UP_TO_TABLE = rf"\A(?:[^<]+|{_OTHER_TAG}|<!doctype[^>]*>|{_COMMENT}|{_RAW_TEXT})*+{_REPORT_TABLE}"
 _INSIDE_TABLE = rf"(?:(?!\A)|{_UP_TO_TABLE})"
 
+# What a plainly written table is made of.
 _CELL_START = rf"<td{_TAG_END}(?:\s*<input{_TAG_END})*+"
 _STRIPPED_TEXT = rf"[^<]*[^<{WHITE_SPACE}]|"
 _BETWEEN_CELLS = rf"</t[dh]>|\s+|<th{_TAG_END}[^<]*"
 _BETWEEN_ROWS = rf"</tr>|\s+|</?t(?:head|body|foot){_TAG_END}"
 _AFTER_TABLE = r"(?<=(?i:</table>)).*"
 
-# The first alternative is only a shortcut for the commonest step from one cell to the next.
+# The links of the chains. Each captures the next cell or row, or after </table> the rest of the page.
+# "</td><td>" is only a shortcut for the commonest step from one cell to the next.
 _NEXT_CELL = (
     rf"(?s)\G(?:</td><td>|(?i:{_INSIDE_TABLE}(?:{_BETWEEN_CELLS}|<tr{_TAG_END}|{_BETWEEN_ROWS})*+"
     rf"(?:{_CELL_START}|</table>)))"

@@ -158,11 +158,12 @@ class DocumentFolder:
 
     def _write(self, rows: DataFrame, entry: str, order: Sequence[str], brackets: str, large: Sequence[str]) -> None:
         """Write the text ``entry`` of every row that has one."""
-        if large:
-            self._write_in_pieces(extend(rows.where(_is_one_of(large)), entry=entry), order, brackets)
         gathered = extend(rows.where(~_is_one_of(large)).repartition("doc_key"), entry=entry)
         entries = gathered.sortWithinPartitions("doc_key", *order).select("doc_key", "entry")
         self._run(entries, partial(document_files.write_documents, self.path, brackets))
+        # These go last: rows may come from this folder, and must not meet a document that has become large.
+        if large:
+            self._write_in_pieces(extend(rows.where(_is_one_of(large)), entry=entry), order, brackets)
 
     def _write_in_pieces(self, entries: DataFrame, order: Sequence[str], brackets: str) -> None:
         with scratch_space(self.spark, "pieces") as folder:

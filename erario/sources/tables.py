@@ -65,6 +65,7 @@ class ParquetTable:
         self._partition_by = list(partition_by)
         self._cluster_by = list(cluster_by)
         self._folder = OutputFolder(spark, path)
+        self._highest: dict[str, int] = {}
 
     def exists(self) -> bool:
         return self._folder.exists()
@@ -76,9 +77,15 @@ class ParquetTable:
         return self._reader().parquet(self._folder.path).selectExpr(*self.schema)
 
     def next_serial(self, column: str) -> int:
-        """A number above every stored value of the column."""
-        highest = self.read().selectExpr(f"max({column})").first()[0] if self.exists() else None
-        return (highest or 0) + 1
+        """A positive number above every stored value of the column.
+
+        Later calls look only above the last result, so Parquet's statistics spare them the older files.
+        """
+        highest = self._highest.get(column, 0)
+        if self.exists():
+            highest = self.read().where(f"{column} > {highest}").selectExpr(f"max({column})").first()[0] or highest
+        self._highest[column] = highest
+        return highest + 1
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all stored rows. The new ones may be derived from them."""

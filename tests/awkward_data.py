@@ -155,7 +155,8 @@ def _documents(rng: random.Random) -> list[tuple]:
 
     sound = ["601", "602", "999", "0731", "073101", "073103", "090101", "_hidden", "../up", "100% a+b"]
     bodies = {key: json.dumps([record() for _ in range(90)], indent=rng.choice([None, 2])) for key in sound}
-    broken = [None, "", "[]", " [ {} ] ", '{"a": "2024"}', '[{"a": "2024"}, {"a"', "[{}, null]", "[1]", "[{}] x", "null"]
+    broken = [None, "", "[]", " [ {} ] ", '{"a": "2024"}', '[{"a": "2024"}, {"a"']
+    broken += ["[{}, null]", "[1]", "[{}] x", "null"]
     return [*bodies.items(), *zip(["603", "0901", "0902", "073102", "090102", *DISTRICTS[5:]], broken)]
 
 

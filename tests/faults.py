@@ -1,10 +1,12 @@
 """Stopping a job part-way, as a lost machine would."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 from unittest import mock
 
+from pyspark import TaskContext
+
 from erario.sources.folders import FileSystem
 
 
@@ -12,6 +14,17 @@ class Stopped(Exception):
     """The made-up end of a job."""
 
 
+def dying_once(task_function: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """The function, but the first attempt of every task dies after doing all of its work."""
+
+    def attempt(*arguments: object) -> Iterator:
+        yield from task_function(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made-up loss of an executor")
+
+    return attempt
+
+
 @contextmanager
 def stopping_at_move(number: int) -> Iterator[None]:
     """Let the renames before this one, counted from 0, succeed and all others fail."""

@@ -42,7 +42,7 @@ def test_staged_files_are_plain_csv_that_the_bulk_load_takes(spark, warehouse, t
 
 
 def test_a_file_is_loaded_whole_or_not_at_all_and_never_twice(spark, warehouse):
-    files = {"good.csv": [GOOD.format(10), GOOD.format(20)], "bad.csv": [GOOD.format(1), GOOD.format("x")], "bare.csv": []}
+    files = {"good.csv": map(GOOD.format, [10, 20]), "bad.csv": map(GOOD.format, [1, "x"]), "bare.csv": []}
     lines = [(name, n, line) for name, records in files.items() for n, line in enumerate(["header", *records], 1)]
     for _ in range(2):
         report = csv_route.bulk_load(frame(spark, schemas.STAGED_LINES, lines[::-1]), warehouse)

@@ -14,7 +14,7 @@ from erario.session import temporary_settings
 from erario.sources import document_files, document_folder
 from tests.builders import fact, frame, page, report_row, report_url
 from tests.compare import assert_same_rows, rows_of
-from tests.faults import Stopped
+from tests.faults import Stopped, dying_once
 
 
 def record(code, pim, **others):
@@ -72,6 +72,16 @@ def test_merging_twice_equals_merging_once(run, path):
     assert (path / "9999.json").read_text() == '{ "not": "ours" }'
 
 
+@pytest.mark.parametrize("large_bytes", [10, 10**6])
+def test_a_merge_whose_tasks_run_twice_adds_each_record_once(run, path, monkeypatch, large_bytes):
+    monkeypatch.setattr(document_folder, "LARGE_DOCUMENT_BYTES", large_bytes)
+    monkeypatch.setattr(document_files, "write_documents", dying_once(document_files.write_documents))
+    (path / "0101.json").write_text(json.dumps([record("02", 7), record("02", 7)], indent=1))
+    run(publishing.merge_documents)
+    merged = [record("01", 1), record("02", 7), record("02", 7), record("02", 2)]
+    assert contents(path) == {"0101.json": merged, "0102.json": []}
+
+
 def test_reading_quarantines_corrupt_and_empty_files(spark, path, warehouse):
     folder = document_folder.DocumentFolder(spark, str(path))
     bodies = [("601", json.dumps([record("01", 1)])), ("../outside", "{}"), ("_none", None), ("0102", "[]")]

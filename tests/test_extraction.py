@@ -44,7 +44,10 @@ CELLS = {
     "bracket in a value": (table('<tr><td title="a > b">1</td></tr>'), ["1"]),
     "brackets in text": (table("<tr><td>> 1 < 2</td></tr>"), ["> 1 < 2"]),
     "inline markup": (table("<tr><td> <b>0</b>1: <!-- <td> --><i>A</i> </td></tr>"), ["01: A"]),
-    "references": (table("<tr><td>&Aacute;&#211;&#xD1; &lt;td&gt; &amp;amp; a & b</td></tr>"), ["ÁÓÑ <td> &amp; a & b"]),
+    "references": (
+        table("<tr><td>&Aacute;&#211;&#xD1; &lt;td&gt; &amp;amp; a & b</td></tr>"),
+        ["ÁÓÑ <td> &amp; a & b"],
+    ),
     "rare references": (table("<tr><td>&euro;&#8364;&#128;&copy</td></tr>"), ["€€€©"]),
     "white space": (table("<tr><td>\r\n&nbsp;a&nbsp;b&#160;\N{EM SPACE}</td><td>&nbsp;</td></tr>"), ["a\xa0b", ""]),
 }
@@ -72,11 +75,13 @@ def test_patterns_and_tokenizer_agree_wherever_the_patterns_give_an_answer(spark
     cut_off = [html[: rng.randrange(len(html))] for html in reports if html]
     pages = texts(spark, "html", soups + reports + cut_off).selectExpr("*", "html AS original")
 
-    compared = extraction.with_table_rows(pages).withColumnsRenamed({"cells": "flat_rows"}).selectExpr("*", "original html")
-    compared = extraction.with_cells(compared).withColumns(
+    compared = extraction.with_table_rows(pages).withColumnsRenamed({"cells": "flat_rows"})
+    compared = extraction.with_cell_count(compared.selectExpr("*", "original AS html"))
+    compared = extraction.with_cells(compared.selectExpr("*", "original AS html")).withColumns(
         {"slow_cells": html_tables.parsed_cells("original"), "slow_rows": html_tables.parsed_rows("original")}
     )
-    differing = compared.where("NOT (cells <=> slow_cells AND flat_rows <=> slow_cells AND table_rows <=> slow_rows)")
+    differing = compared.where("""NOT (cells <=> slow_cells AND flat_rows <=> slow_cells
+        AND table_rows <=> slow_rows AND n_cells <=> array_size(slow_cells))""")
     assert differing.take(3) == []
 
 

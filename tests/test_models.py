@@ -82,6 +82,14 @@ def test_every_distinct_budget_gets_a_cluster_when_there_are_few(spark, tmp_path
     assert max(row[4] for row in result) < 1e-12
 
 
+def test_codes_beyond_the_axes_still_tell_budgets_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(clustering, "_OWN_AXES", 1)
+    rows = [fact(n, ubigeo=f"{n:06d}") for n in range(40)]
+    rows += [fact(-n - 1, ubigeo=f"{n:06d}", codigo=f"rare {n % 2}") for n in range(40)]
+    result = rows_of(clustering.cluster_budgets(frame(spark, schemas.FACTS, rows), str(tmp_path / "means"), k=2))
+    assert len({row[3] for row in result}) == 2 and max(row[4] for row in result) < 1e-12
+
+
 def test_the_forecast_beats_the_earlier_mean(spark, realistic, tmp_path):
     lines = rates(realistic, ["2", "3"])
     baseline = {mode: mean(rate for row, rate in lines if row.anio < 2024 and row.acti_proy == mode) for mode in "23"}
@@ -97,7 +105,8 @@ def test_the_forecast_beats_the_earlier_mean(spark, realistic, tmp_path):
 
 
 def test_risk_orders_underspent_projects_first(spark, realistic, tmp_path):
-    actual = {(*row.request[:2], row.codigo, row.pim, rate < 0.5) for row, rate in rates(realistic, ["2"]) if row.anio == 2024}
+    lines = rates(realistic, ["2"])
+    actual = {(*row.request[:2], row.codigo, row.pim, rate < 0.5) for row, rate in lines if row.anio == 2024}
     result = rows_of(forecasts.underspending_risk(Dataset(spark, realistic).facts, 2024, str(tmp_path)))
     assert sorted(row[:5] for row in result) == sorted(actual)
 
@@ -115,7 +124,8 @@ class TestBothPredictors:
         stored = Dataset(spark, data_dir).facts
         outcomes = [name for name in schemas.NUMBERS if name not in ("pia", "pim")]
         erased = extend(stored, **{name: f"if(anio >= 2024, 0 * {name}, {name})" for name in outcomes})
-        before, after = (sorted(rows_of(job(rows, 2024, str(tmp_path)).select(prediction))) for rows in (stored, erased))
+        results = (job(rows, 2024, str(tmp_path)).select(prediction) for rows in (stored, erased))
+        before, after = (sorted(rows_of(result)) for result in results)
         assert before and np.allclose(before, after)
 
     def test_lines_without_any_history_get_a_prediction(self, spark, tmp_path, job, prediction):

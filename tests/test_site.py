@@ -35,7 +35,8 @@ def test_pauses_and_retries(answers, body, waits):
 def test_a_refusal_is_an_answer_with_its_own_charset_and_wait():
     headers = Message()
     headers["Content-Type"], headers["Retry-After"] = "text/html; charset=latin-1", "7"
-    refusal = urllib.error.HTTPError("https://budget.example", 503, "busy", headers, io.BytesIO("año".encode("latin-1")))
+    body = io.BytesIO("año".encode("latin-1"))
+    refusal = urllib.error.HTTPError("https://budget.example", 503, "busy", headers, body)
     with mock.patch("urllib.request.urlopen", side_effect=refusal):
         assert http_get("https://budget.example") == Response(503, "año", 7)
 

@@ -70,6 +70,15 @@ def test_a_stop_at_any_step_leaves_the_old_rows_or_the_new(spark, tmp_path, chan
     assert step > 3
 
 
+def test_serials_stay_above_all_that_were_ever_seen(spark, tmp_path):
+    table = open_table(spark, tmp_path / "table")
+    serials = [table.next_serial("value")]
+    for change, rows in [(table.append, STORED), (table.append, FRESH), (table.overwrite, STORED)]:
+        change(frame(spark, SCHEMA, rows))
+        serials.append(table.next_serial("value"))
+    assert serials == [1, 6, 13, 13]
+
+
 def test_append_absent_treats_nulls_as_equal(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path / "table"), SCHEMA)
     table.append_absent(frame(spark, SCHEMA, [(2023, None, 1), (2023, None, 1)]), ["year", "key"])
