@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from erario.functions.text import literal
 from erario.operators.facts import BY_FUNCTION, current_figures
-from erario.operators.frames import extend, persisted, project, summarize
+from erario.operators.frames import extend, project, summarize
 from erario.operators.skew import Lookup
 from erario.schemas import GOVERNMENT_YEAR
-from erario.sources.scratch import materialize
+from erario.sources.scratch import materialize, materialized
 from erario.sources.tables import replace_table
 
 # There are a few dozen functions, each with an axis of its own. Should damaged codes outnumber
@@ -51,9 +51,9 @@ def _assign(lines: DataFrame, k: int, seed: int) -> Lookup:
     points = _points(lines)
     if points is None:
         return Lookup.of(project(lines, *GOVERNMENT_YEAR, budget="pim", cluster="0"), GOVERNMENT_YEAR)
-    with persisted(points.sortWithinPartitions(*GOVERNMENT_YEAR)) as cached:
-        model = KMeans(k=k, seed=seed, initSteps=3, maxIter=60, tol=1e-3, predictionCol="cluster").fit(cached)
-        return Lookup.computed(model.transform(cached).drop("features"), GOVERNMENT_YEAR)
+    with materialized(points.sortWithinPartitions(*GOVERNMENT_YEAR), "points") as stored:
+        model = KMeans(k=k, seed=seed, initSteps=3, maxIter=60, tol=1e-3, predictionCol="cluster").fit(stored)
+        return Lookup.computed(model.transform(stored).drop("features"), GOVERNMENT_YEAR)
 
 
 def _points(lines: DataFrame) -> DataFrame | None:

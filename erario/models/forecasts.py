@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from erario.functions.numbers import exact, total
 from erario.operators.facts import current_figures
-from erario.operators.frames import extend, persisted, project, summarize, union
+from erario.operators.frames import extend, project, summarize, union
 from erario.schemas import GOVERNMENT
 from erario.sources.folders import OutputFolder
-from erario.sources.scratch import materialize
+from erario.sources.scratch import materialize, materialized
 from erario.sources.tables import replace_table
 
 # Every feature is zero for an unremarkable line.
@@ -100,7 +100,7 @@ def _examples(facts: DataFrame, year: int, modes: list[str]) -> DataFrame:
         rate="least(1D, greatest(0D, devengado / pim))",
         underspent=f"2 * {exact('devengado')} < pim",
     )
-    with persisted(outcomes) as lines:
+    with materialized(outcomes, "outcomes") as lines:
         known = extend(lines, known_rate=f"if(anio < {year:d}, rate, NULL)")
         # One row for each of the modes.
         baselines = summarize(known, ["acti_proy"], baseline="avg(known_rate)")

@@ -7,6 +7,7 @@ from erario.operators.frames import union
 from erario.operators.grid import RequestGrid
 from erario.queries import RUNNING_YEAR
 from erario.schemas import FACT_COLUMNS, FACTS, PAGES
+from erario.session import temporary_settings
 from erario.sources.dataset import Dataset
 from erario.sources.scratch import scratch_folder
 from erario.sources.warehouse import Warehouse
@@ -66,4 +67,7 @@ def _landing_pages(data: Dataset) -> DataFrame:
 
 
 def _run(job: StreamJob) -> None:
-    job.catch_up(scratch_folder(job.stream.sparkSession, "stream-checkpoint"))
+    """The state lasts only for this run, so it needs no more partitions than there are cores now."""
+    spark = job.stream.sparkSession
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
+        job.catch_up(scratch_folder(spark, "stream-checkpoint"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from erario.functions import times
 from erario.operators import documents, loading
-from erario.operators.frames import extend, persisted, project, summarize, union
+from erario.operators.frames import extend, project, summarize, union
 from erario.operators.grid import RequestGrid
 from erario.operators.skew import Lookup, hot_values
 from erario.plans import loads, publishing
@@ -27,7 +27,7 @@ def pages_to_facts(pages: DataFrame, request_grid: RequestGrid, warehouse: Wareh
     """
 
     def replace_rows(screened: DataFrame) -> None:
-        with persisted(loads.newer_pages(screened, warehouse)) as newer:
+        with materialized(loads.newer_pages(screened, warehouse), "newer-pages") as newer:
             warehouse.facts.upsert(loading.fact_rows(newer), REQUEST)
 
     def load(batch: DataFrame, _: int) -> None:
