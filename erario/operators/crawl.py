@@ -7,7 +7,7 @@ from erario.functions.numbers import total
 from erario.operators import extraction, grid, loading
 from erario.operators.frames import extend, first_per_group, project, summarize, union
 from erario.operators.grid import RequestGrid
-from erario.operators.ordered import OrderedGroups
+from erario.operators.ordered import OrderedGroups, previous
 from erario.operators.skew import Lookup
 from erario.schemas import HEADLINE_AMOUNTS, PAGE_ROW_LIMIT, REQUEST, ROW_WIDTH
 from erario.sources.scratch import materialize
@@ -133,7 +133,7 @@ def revisions(pages: DataFrame, hot_pages: int = HOT_URL_PAGES) -> DataFrame:
     figures = f"transform(report_rows, typed -> struct({items.fixed_code('typed.item')} AS codigo, {amounts}))"
     sound = project(loading.usable(judged), "url", "fetched_at", "page_id", figures=figures)
     fetches = OrderedGroups.cut_hot(sound, ["url"], ["fetched_at", "page_id"], hot_pages, sample_from=pages)
-    changed = fetches.previous("earlier", "struct(page_id, figures)").rows.where("figures <> earlier.figures")
+    changed = fetches.calculate(earlier=previous("struct(page_id, figures)")).rows.where("figures <> earlier.figures")
 
     pair = ["page_id", "previous_page_id", "fetched_at"]
     rows = changed.selectExpr(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from erario.functions.numbers import total
 from erario.operators.frames import first_per_group, project, summarize, union
-from erario.operators.ordered import OrderedGroups
+from erario.operators.ordered import GROUP_SIZE, POSITION, OrderedGroups, following, previous
 from erario.schemas import (
     AMOUNTS,
     FACT_COLUMNS,
@@ -50,18 +50,16 @@ def line_history(facts: DataFrame, hot_rows: int | None = None) -> DataFrame:
     loads = project(facts, "id", *LINE, amounts=f"struct({', '.join(AMOUNTS)})")
     versions = (
         OrderedGroups.cut_hot(loads, LINE, ["id"], hot_rows)
-        .previous("earlier_amounts", "amounts")
-        .extend(is_change="NOT amounts <=> earlier_amounts")
-        .sums(changes="int(is_change)", loads="1")
-        .where("is_change")
-        .following("successor", "struct(id, running_loads)")
+        .calculate(earlier_amounts=previous("amounts"), load_no=POSITION, n_line_loads=GROUP_SIZE)
+        .where("NOT amounts <=> earlier_amounts")
+        .calculate(version=POSITION, successor=following("struct(id, load_no)"))
     )
     return versions.rows.selectExpr(
         "id AS from_id",
         "successor.id AS to_id",
         *LINE,
-        "int(running_changes) AS version",
-        "coalesce(successor.running_loads, total_loads + 1) - running_loads AS n_loads",
+        "int(version) AS version",
+        "coalesce(successor.load_no, n_line_loads + 1) - load_no AS n_loads",
         *(f"amounts.{name}" for name in HEADLINE_AMOUNTS),
     )
 
@@ -72,9 +70,13 @@ def with_page_start(facts: DataFrame) -> DataFrame:
     A page's rows have consecutive ids, so ``id`` minus the position in the request is constant
     along a page. A run beyond the site's row limit is several loads in a row, and is cut at the limit.
     """
-    numbered = OrderedGroups.cut_hot(facts, REQUEST, ["id"]).sums(stored="1").extend(run_key="id - running_stored")
-    placed = numbered.subdivide("run_key").sums(in_run="1")
-    return project(placed.rows, *facts.columns, page_start=f"id - (running_in_run - 1) % {PAGE_ROW_LIMIT}")
+    runs = (
+        OrderedGroups.cut_hot(facts, REQUEST, ["id"])
+        .calculate(in_request=POSITION)
+        .subdivide(run="id - in_request")
+        .calculate(in_run=POSITION)
+    )
+    return project(runs.rows, *facts.columns, page_start=f"id - (in_run - 1) % {PAGE_ROW_LIMIT}")
 
 
 def table_counts(facts: DataFrame) -> DataFrame:

@@ -106,6 +106,13 @@ def pending_changes(screened: DataFrame, facts: DataFrame) -> DataFrame:
     return requests.where("n_added + n_revised + n_unchanged > 0")
 
 
+def differing_from_stored(screened: DataFrame, stored: DataFrame) -> DataFrame:
+    """The pages, but for those whose request has in ``stored`` their rows and no others."""
+    is_sole = "count(page_id) = count(*) AND min(page_id) = max(page_id)"
+    sources = summarize(stored, REQUEST, is_sole=is_sole, page_id="max(page_id)")
+    return screened.join(sources.where("is_sole"), [*REQUEST, "page_id"], "left_anti")
+
+
 def newer_than_stored(screened: DataFrame, stored: DataFrame) -> DataFrame:
     """The pages that are newer than the page, if any, whose rows their request has in ``stored``."""
     sources = stored.where("page_id IS NOT NULL").select(*REQUEST, "fetched_at", "page_id").distinct()

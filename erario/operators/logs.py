@@ -51,7 +51,8 @@ def parse_log(log_lines: DataFrame) -> DataFrame:
 
 def retry_list(log_lines: DataFrame, facts: DataFrame) -> DataFrame:
     """The requests that failed according to the logs and still have no row in the facts."""
-    failures = _with_request(_parsed(log_lines).where(f"kind IN ({', '.join(map(repr, FAILURE_KINDS))})"))
+    begin_like_one = log_lines.where(" OR ".join(f"startswith(line, '{kind}')" for kind in FAILURE_KINDS))
+    failures = _with_request(_parsed(begin_like_one).where("kind <> 'other'"))
     kinds_seen = ", ".join(f"if(any(kind = '{kind}'), '{kind}', NULL)" for kind in FAILURE_KINDS)
     failed = summarize(failures, REQUEST, n_errors="count(*)", kinds=f"concat_ws(',', {kinds_seen})", url="min(url)")
     return failed.join(facts.select(*REQUEST).distinct(), REQUEST, "left_anti")

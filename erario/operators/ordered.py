@@ -6,7 +6,7 @@ neighbours comes from a summary with one row per slab.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,69 @@ from erario.operators.skew import hot_key_condition
 from erario.sources.scratch import materialize
 
 
+@dataclass(frozen=True)
+class Calculation:
+    """A window function of ``value``, taken apart so that it can run slab by slab. The parts are templates.
+
+    ``own`` runs over the ``{rows}`` of a slab. ``summary`` aggregates a slab, ``carried`` runs over
+    those summaries of a group's ``{slabs}``, and ``combined`` corrects a row's own result by it.
+    """
+
+    value: str
+    own: str
+    summary: str
+    carried: str
+    combined: str
+
+
+def previous(value: str) -> Calculation:
+    """The preceding row's ``value``, which is never null itself; null in a group's first row."""
+    return Calculation(
+        value,
+        own="lag({value}) OVER ({rows})",
+        summary="max_by({value}, {order})",
+        carried="lag({summary}) OVER ({slabs})",
+        combined="coalesce({own}, {carried})",
+    )
+
+
+def following(value: str) -> Calculation:
+    """The next row's ``value``, which is never null itself; null in a group's last row."""
+    return Calculation(
+        value,
+        own="lead({value}) OVER ({rows})",
+        summary="min_by({value}, {order})",
+        carried="lead({summary}) OVER ({slabs})",
+        combined="coalesce({own}, {carried})",
+    )
+
+
+def running_sum(value: str) -> Calculation:
+    """The sum of ``value`` up to and including the row."""
+    return Calculation(
+        value,
+        own="sum({value}) OVER ({rows} ROWS UNBOUNDED PRECEDING)",
+        summary="sum({value})",
+        carried="sum({summary}) OVER ({slabs} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
+        combined="{own} + coalesce({carried}, 0)",
+    )
+
+
+def group_sum(value: str) -> Calculation:
+    """The sum of ``value`` over the whole group."""
+    return Calculation(
+        value,
+        own="sum({value}) OVER ({rows} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
+        summary="sum({value})",
+        carried="sum({summary}) OVER ({slabs} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
+        combined="coalesce({carried}, {own})",
+    )
+
+
+POSITION = running_sum("1")
+GROUP_SIZE = group_sum("1")
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by ``keys`` and ascending in ``order``, which is unique within a group.
@@ -58,76 +121,42 @@ class OrderedGroups:
             return cls(whole, keys, order, has_slabs=False)
         hot = rows.where(is_hot)
         cut = cls.cut_all(hot if sample_from is None else materialize(hot, "hot-groups"), keys, order)
-        return cut._with(union(whole.where(f"NOT {is_hot}"), cut.rows))
-
-    def extend(self, **computed: str) -> "OrderedGroups":
-        """Add columns computed within each row."""
-        return self._with(extend(self.rows, **computed))
+        return replace(cut, rows=union(whole.where(f"NOT {is_hot}"), cut.rows))
 
     def where(self, condition: str) -> "OrderedGroups":
         """Keep the rows that meet the condition."""
-        return self._with(self.rows.where(condition))
-
-    def subdivide(self, key: str) -> "OrderedGroups":
-        """Group by one more column, whose equal values stand together in the order."""
-        return OrderedGroups(self.rows, [*self.keys, key], self.order, self.has_slabs)
-
-    def previous(self, name: str, value: str) -> "OrderedGroups":
-        """Add the preceding row's ``value``, which is never null itself; null in a group's first row."""
-        return self._neighbour(name, value, "lag", edge="max_by")
-
-    def following(self, name: str, value: str) -> "OrderedGroups":
-        """Add the next row's ``value``, which is never null itself; null in a group's last row."""
-        return self._neighbour(name, value, "lead", edge="min_by")
-
-    def sums(self, **values: str) -> "OrderedGroups":
-        """Add ``running_<name>``, the sum up to and including each row, and the group's ``total_<name>``."""
-        so_far, whole = "UNBOUNDED PRECEDING AND CURRENT ROW", "UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-        local, across, combined = {}, {}, {}
-        for name, value in values.items():
-            local[f"running_{name}"] = f"sum({value}) OVER ({self._in_slab} ROWS BETWEEN {so_far})"
-            local[f"total_{name}"] = f"sum({value}) OVER ({self._in_slab} ROWS BETWEEN {whole})"
-            across[f"earlier_{name}"] = f"sum({name}) OVER ({self._across_slabs} ROWS BETWEEN {so_far}) - {name}"
-            across[f"overall_{name}"] = f"sum({name}) OVER ({self._across_slabs} ROWS BETWEEN {whole})"
-            combined[f"running_{name}"] = f"running_{name} + coalesce(earlier_{name}, 0)"
-            combined[f"total_{name}"] = f"coalesce(overall_{name}, total_{name})"
-        per_slab = {name: f"sum({value})" for name, value in values.items()}
-        return self._calculate(local, per_slab, across, combined)
-
-    def _neighbour(self, name: str, value: str, offset: str, edge: str) -> "OrderedGroups":
-        return self._calculate(
-            local={name: f"{offset}({value}) OVER ({self._in_slab})"},
-            per_slab={"edge": f"{edge}({value}, {_as_struct(self.order)})"},
-            across={"adjacent": f"{offset}(edge) OVER ({self._across_slabs})"},
-            combined={name: f"coalesce({name}, adjacent)"},
-        )
-
-    def _calculate(
-        self, local: dict[str, str], per_slab: dict[str, str], across: dict[str, str], combined: dict[str, str]
-    ) -> "OrderedGroups":
-        """Run the ``local`` windows, then correct them by windows ``across`` the ``per_slab`` aggregates."""
-        rows = project(self.rows, "*", **local)
+        return replace(self, rows=self.rows.where(condition))
+
+    def subdivide(self, **keys: str) -> "OrderedGroups":
+        """Group by further computed columns, whose equal values stand together in the order."""
+        return replace(self, rows=extend(self.rows, **keys), keys=[*self.keys, *keys])
+
+    def calculate(self, **calculations: Calculation) -> "OrderedGroups":
+        """Add a column for each calculation. Together they take one pass over the rows."""
+        keys, order = ", ".join(self.keys), ", ".join(self.order)
+        shared = {
+            "rows": f"PARTITION BY {keys}, slab ORDER BY {order}",
+            "slabs": "PARTITION BY group_key ORDER BY slab",
+            "order": f"struct({order})",
+        }
+        own, summaries, carried, combined = {}, {}, {}, {}
+        for name, parts in calculations.items():
+            terms = {**shared, "value": parts.value, "own": name, "summary": name, "carried": f"carried_{name}"}
+            own[name] = parts.own.format(**terms)
+            summaries[name] = parts.summary.format(**terms)
+            carried[terms["carried"]] = parts.carried.format(**terms)
+            combined[name] = parts.combined.format(**terms)
+
+        rows = project(self.rows, "*", **own)
         if not self.has_slabs:
-            return self._with(rows)
-        group = _as_struct(self.keys)
+            return replace(self, rows=rows)
+
+        # Structs compare field by field with nulls equal, as grouping does.
+        group = f"struct({keys})"
         cut_rows = extend(self.rows.where("slab IS NOT NULL"), group_key=group)
-        slabs = summarize(cut_rows, ["group_key", "slab"], **per_slab)
-        related = project(slabs, "group_key", "slab", n_slabs="count(*) OVER (PARTITION BY group_key)", **across)
+        slabs = summarize(cut_rows, ["group_key", "slab"], **summaries)
+        related = project(slabs, "group_key", "slab", n_slabs="count(*) OVER (PARTITION BY group_key)", **carried)
         # Only a slab's first and last group can reach into another, so at most two rows per slab are left.
-        summary = F.broadcast(related.where("n_slabs > 1").drop("n_slabs"))
-        joined = extend(rows, group_key=group).join(summary, ["group_key", "slab"], "left")
-        return self._with(extend(joined, **combined).drop("group_key", *across))
-
-    def _with(self, rows: DataFrame) -> "OrderedGroups":
-        return OrderedGroups(rows, self.keys, self.order, self.has_slabs)
-
-    @property
-    def _in_slab(self) -> str:
-        return f"PARTITION BY {', '.join(self.keys)}, slab ORDER BY {', '.join(self.order)}"
-
-    _across_slabs = "PARTITION BY group_key ORDER BY slab"
-
-
-def _as_struct(columns: Sequence[str]) -> str:
-    """Structs compare field by field with nulls equal, as grouping does."""
-    return f"struct({', '.join(columns)})"
+        corrections = F.broadcast(related.where("n_slabs > 1").drop("n_slabs"))
+        joined = extend(rows, group_key=group).join(corrections, ["group_key", "slab"], "left")
+        return replace(self, rows=extend(joined, **combined).drop("group_key", *carried))

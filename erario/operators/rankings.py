@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from erario.functions.numbers import exact, percentage, total, totals
 from erario.operators.facts import BY_CATEGORY, DISTRICTS, PROJECTS_BY_FUNCTION, current_figures
 from erario.operators.frames import extend, project, summarize
-from erario.operators.ordered import OrderedGroups
+from erario.operators.ordered import GROUP_SIZE, POSITION, OrderedGroups, group_sum, running_sum
 from erario.schemas import GOVERNMENT
 
 
@@ -46,10 +46,9 @@ def budget_inequality(facts: DataFrame) -> DataFrame:
     group = ["anio", "acti_proy"]
     lines = current_figures(facts).where(f"{DISTRICTS} AND tipo_gasto = 'f'")
     budgets = summarize(lines, [*group, "ubigeo"], budget=total("pim")).where("budget > 0")
-    counted = OrderedGroups.cut_all(budgets, group, ["budget", "ubigeo"]).sums(budgets="1")
-    ranked = counted.rows.withColumnsRenamed({"running_budgets": "k", "total_budgets": "n"})
+    ranked = OrderedGroups.cut_all(budgets, group, ["budget", "ubigeo"]).calculate(k=POSITION, n=GROUP_SIZE)
     return summarize(
-        ranked,
+        ranked.rows,
         group,
         n_districts="count(*)",
         total_pim="sum(budget)",
@@ -67,7 +66,8 @@ def monetary_unit_sample(facts: DataFrame, points: int = 200) -> DataFrame:
     """
     kept = ["id", "anio", *GOVERNMENT, "codigo", "devengado"]
     lines = current_figures(facts).where(f"{BY_CATEGORY} AND devengado > 0").select(*kept)
-    summed = OrderedGroups.cut_all(lines, ["anio"], [*GOVERNMENT, "codigo"]).sums(spent="devengado")
+    years = OrderedGroups.cut_all(lines, ["anio"], [*GOVERNMENT, "codigo"])
+    summed = years.calculate(running_spent=running_sum("devengado"), total_spent=group_sum("devengado"))
 
     def marks_up_to(amount: str) -> str:
         # Mark k lies at floor((2k - 1) * total / (2 * points)) + 1; this solves "mark <= amount" for k.

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from erario.functions.numbers import total
 from erario.operators import staging
 from erario.operators.facts import current_rows
-from erario.operators.frames import extend, persisted, project, summarize
+from erario.operators.frames import extend, project, summarize
 from erario.operators.grid import RequestGrid
 from erario.operators.skew import Lookup
 from erario.schemas import FACT_COLUMNS, FACTS, STAGED_RECORD
@@ -38,7 +38,7 @@ def bulk_load(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     Returns per file its verdict, what the table holds of it, and the table's row count.
     """
     loaded_before = warehouse.facts.read().where("file_name IS NOT NULL").select("file_name").distinct()
-    with persisted(staging.parse_lines(lines)) as parsed:
+    with materialized(staging.parse_lines(lines), "staged-lines") as parsed:
         verdicts = staging.file_verdicts(lines, parsed).join(extend(loaded_before, seen="true"), "file_name", "left")
         verdicts = materialize(verdicts, "file-verdicts")
         due = Lookup.of(verdicts.where("first_bad_line IS NULL AND seen IS NULL").select("file_name"), ["file_name"])

@@ -1,5 +1,7 @@
 """Loading landed pages into the fact table, and keeping that table lean."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from erario.functions.numbers import total
@@ -13,22 +15,25 @@ from erario.session import run_together
 from erario.sources.scratch import materialize, materialized
 from erario.sources.tables import KeySet
 from erario.sources.text_files import write_log_lines
-from erario.sources.warehouse import Warehouse
+from erario.sources.warehouse import FactTable, Warehouse
 
 STAGE = "load"
 
+# From usable pages and the stored rows of their requests, the pages to load.
+PageChoice = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def load_facts(request_grid: RequestGrid, pages: DataFrame, warehouse: Warehouse) -> None:
     """Give every request of the grid the rows of its newest loadable page.
 
     They take the place of whatever the request had before, so the same job serves a first load, a
-    rerun and the refresh of a year. Requests without a loadable page keep their stored rows.
-    Rejected pages and districts without a code go to the quarantine.
+    rerun and the refresh of a year. Requests without a loadable page, and those that have its rows
+    already, are left as they are. Rejected pages and districts without a code go to the quarantine.
     """
     with materialized(loading.screen_fact_pages(request_grid.answering(pages)), "pages") as screened:
         run_together(
             warehouse.spark,
-            lambda: warehouse.facts.upsert(loading.fact_rows(screened), REQUEST),
+            lambda: replace_requests(screened, warehouse.facts, loading.differing_from_stored),
             lambda: _record(request_grid, screened, warehouse),
         )
 
@@ -39,9 +44,10 @@ def append_load(request_grid: RequestGrid, pages: DataFrame, warehouse: Warehous
     A request gains rows only from a page newer than any that it was loaded from, so a rerun adds nothing.
     """
     with materialized(loading.screen_fact_pages(request_grid.answering(pages)), "pages") as screened:
+        newer = loading.newer_than_stored(screened, warehouse.facts.read().where(request_grid.in_years))
         run_together(
             warehouse.spark,
-            lambda: warehouse.facts.append(loading.fact_rows(newer_pages(screened, warehouse))),
+            lambda: warehouse.facts.append(loading.fact_rows(newer)),
             lambda: _record(request_grid, screened, warehouse),
         )
 
@@ -78,12 +84,15 @@ def compact(warehouse: Warehouse) -> None:
     warehouse.facts.overwrite(current_rows(warehouse.facts.read()))
 
 
-def newer_pages(screened: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The usable pages that are newer than every page of their request in the fact table."""
+def replace_requests(screened: DataFrame, table: FactTable, choose: PageChoice) -> None:
+    """Let the rows of the chosen usable pages take the place of their requests' stored rows."""
     usable = loading.usable(screened)
-    if not warehouse.facts.exists():
-        return usable
-    return loading.newer_than_stored(usable, KeySet.of(usable, REQUEST).matching(warehouse.facts.read()))
+    if not table.exists():
+        table.overwrite(loading.fact_rows(usable))
+        return
+    stored = KeySet.of(usable, REQUEST).matching(table.read())
+    with materialized(choose(usable, stored), "chosen-pages") as chosen:
+        table.upsert(loading.fact_rows(chosen), REQUEST)
 
 
 def export_logs(request_grid: RequestGrid, warehouse: Warehouse, folder: str) -> None:

@@ -68,7 +68,7 @@ class Database:
         return connection
 
     def create_table(self) -> None:
-        """Create the table unless it exists. An existing one needs a unique index on ``id``."""
+        """Create the table unless it exists. An existing one needs a 64-bit ``id`` with a unique index."""
         types = {name: "TEXT" if kind == "STRING" else kind for name, kind in FACTS.items()}
         types |= {name: f"VARCHAR({length})" for name, length in MAX_LENGTHS.items()}
         with closing(self.connect()) as connection:

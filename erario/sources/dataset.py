@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from erario import schemas
 from erario.operators.grid import all_governments
+from erario.sources.folders import FileSystem
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """A folder with one ``<table>.parquet`` file or directory per input table."""
+    """A folder with one ``<table>.parquet`` file or directory per input table.
+
+    The three lists that people keep by hand may be ``<table>.csv`` instead, with semicolons and a header.
+    """
 
     spark: SparkSession
     folder: str
@@ -18,17 +22,17 @@ class Dataset:
     @property
     def entities(self) -> DataFrame:
         """The regional governments and the site's numbers for them."""
-        return self._read("regional_entities", schemas.ENTITIES)
+        return self._read_list("regional_entities", schemas.ENTITIES)
 
     @property
     def places(self) -> DataFrame:
         """The provinces and districts to fetch."""
-        return self._read("places", schemas.PLACES)
+        return self._read_list("places", schemas.PLACES)
 
     @property
     def district_codes(self) -> DataFrame:
         """The map in use from districts to the site's codes."""
-        return self._read("district_codes", schemas.DISTRICT_CODES)
+        return self._read_list("district_codes", schemas.DISTRICT_CODES)
 
     @property
     def governments(self) -> DataFrame:
@@ -65,6 +69,12 @@ class Dataset:
         """The arguments of calls to the spending lookup."""
         return self._read("lookup_calls", schemas.LOOKUP_CALLS)
 
+    def _read_list(self, table: str, schema: schemas.Schema) -> DataFrame:
+        by_hand = f"{self.folder}/{table}.csv"
+        if FileSystem(self.spark, self.folder).exists(by_hand):
+            return self.spark.read.csv(by_hand, schemas.ddl(schema), sep=";", header=True, mode="FAILFAST").distinct()
+        return self._read(table, schema)
+
     def _read(self, table: str, schema: schemas.Schema) -> DataFrame:
         return self.spark.read.schema(schemas.ddl(schema)).parquet(f"{self.folder}/{table}.parquet")
 

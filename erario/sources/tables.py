@@ -28,15 +28,16 @@ class KeySet:
 
     keys: DataFrame
     bounds: Column
+    is_empty: bool
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> "KeySet":
         """One pass measures the keys: few enough are broadcast, and their ranges let scans skip files."""
         keys = rows.selectExpr(*columns).distinct()
         ranges = {name: f"array(min({name}), max({name}))" for name in columns}
-        (found,) = summarize(keys, [], is_small=fits_broadcast(keys), **ranges).toArrow().to_pylist()
+        (found,) = summarize(keys, [], n_keys="count(*)", is_small=fits_broadcast(keys), **ranges).toArrow().to_pylist()
         bounds = reduce(and_, (F.col(name).between(*found[name]) for name in columns))
-        return cls(F.broadcast(keys) if found["is_small"] else keys, bounds)
+        return cls(F.broadcast(keys) if found["is_small"] else keys, bounds, found["n_keys"] == 0)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         return rows.where(self.bounds).join(self.keys, self.keys.columns, "left_semi")
@@ -107,12 +108,14 @@ class ParquetTable:
         """Let the rows take the place of all stored rows with the same keys, which are never null.
 
         Only the files that hold such keys are rewritten. The rows are read more than once, so they
-        should be cached or come from a table.
+        should come from a table.
         """
         rows = self._conform(rows)
         touched: list[str] = []
         if self.exists():
             changed = KeySet.of(rows, keys)
+            if changed.is_empty:
+                return
             touched = self._files_holding(changed)
             if touched:
                 stored = self._reader().parquet(*(f"{self._folder.path}/{name}" for name in touched))

@@ -9,7 +9,7 @@ from erario.operators.frames import extend, project, summarize, union
 from erario.operators.grid import RequestGrid
 from erario.operators.skew import Lookup, hot_values
 from erario.plans import loads, publishing
-from erario.schemas import PAGES, REQUEST
+from erario.schemas import PAGES
 from erario.session import run_together
 from erario.sources.document_folder import DocumentFolder
 from erario.sources.scratch import materialized
@@ -26,15 +26,11 @@ def pages_to_facts(pages: DataFrame, request_grid: RequestGrid, warehouse: Wareh
     Fact rows name their page, so the table itself is the job's state.
     """
 
-    def replace_rows(screened: DataFrame) -> None:
-        with materialized(loads.newer_pages(screened, warehouse), "newer-pages") as newer:
-            warehouse.facts.upsert(loading.fact_rows(newer), REQUEST)
-
     def load(batch: DataFrame, _: int) -> None:
         with materialized(loading.screen_fact_pages(request_grid.answering(batch)), "pages") as screened:
             run_together(
                 warehouse.spark,
-                lambda: replace_rows(screened),
+                lambda: loads.replace_requests(screened, warehouse.facts, loading.newer_than_stored),
                 lambda: warehouse.quarantine.add(loads.STAGE, loading.rejections(screened)),
             )
 

@@ -59,6 +59,15 @@ def test_a_built_warehouse_serves_as_data_for_queries_and_sql(spark, erario, dat
     assert f"{first_year}|" in capsys.readouterr().out
 
 
+def test_governments_can_be_listed_by_hand(spark, erario, tmp_path):
+    (tmp_path / "regional_entities.csv").write_bytes(b"pliego;ubigeo\r\n601;01\r\n")
+    (tmp_path / "places.csv").write_bytes(b"ubigeo\n0101\n010101\n0101\n")
+    (tmp_path / "district_codes.csv").write_bytes(b"ubigeo;code\n010101;007")
+    erario("query request_grid --data TMP --out TMP/grid")
+    requests = spark.read.parquet(str(tmp_path / "grid")).where("url IS NOT NULL")
+    assert_same_rows(requests.groupBy("ubigeo").count(), [("01", 54), ("0101", 54), ("010101", 54)])
+
+
 def test_staged_csv_can_be_loaded(spark, erario, data, tmp_path):
     erario("stage-csv --data DATA --warehouse TMP --folder TMP/csv")
     erario("load-csv --folder TMP/csv --warehouse TMP --out TMP/report")

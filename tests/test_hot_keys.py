@@ -9,7 +9,7 @@ from erario import schemas
 from erario.operators import crawl, facts, lookup, peers, skew
 from erario.operators.components import lowest_connected
 from erario.operators.frames import summarize
-from erario.operators.ordered import OrderedGroups
+from erario.operators.ordered import OrderedGroups, following, group_sum, previous, running_sum
 from erario.operators.skew import Lookup
 from erario.session import temporary_settings
 from erario.sources.dataset import Dataset
@@ -36,7 +36,8 @@ def test_ordered_groups_equal_plain_windows(skewed, hot_rows):
         groups = OrderedGroups.cut_hot(skewed, ["key"], ["position"], hot_rows)
     else:
         groups = OrderedGroups.cut_all(skewed, ["key"], ["position"])
-    result = groups.previous("before", "value").sums(value="value").following("after", "value").rows
+    groups = groups.calculate(before=previous("value"), so_far=running_sum("value"), whole=group_sum("value"))
+    result = groups.calculate(after=following("value")).rows
 
     window = "OVER (PARTITION BY key ORDER BY position)"
     windows = [f"lag(value) {window}", f"sum(value) {window}", "sum(value) OVER (PARTITION BY key)"]

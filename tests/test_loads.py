@@ -68,6 +68,17 @@ def test_loading_twice_equals_loading_once(request_grid, pages, warehouse):
         assert_same_rows(metrics, [("010101", 2, 2), ("010102", 2, 2), ("01", 5, 1)])
 
 
+def test_a_rerun_rewrites_nothing_but_clears_what_was_appended(request_grid, pages, warehouse):
+    for landed in ["page_id = 1", "true"]:
+        loads.append_load(request_grid, pages.where(landed), warehouse)
+    loads.load_facts(request_grid, pages, warehouse)
+    assert_same_rows(loaded(warehouse), LOADED)
+
+    files = set(warehouse.facts.read().inputFiles())
+    loads.load_facts(request_grid, pages, warehouse)
+    assert set(warehouse.facts.read().inputFiles()) == files
+
+
 def test_new_rows_get_ids_that_make_the_last_row_of_a_line_current(spark, request_grid, pages, warehouse):
     warehouse.facts.import_rows(frame(spark, schemas.FACTS, [fact(900, ubigeo="020202")]))
     loads.load_facts(request_grid, pages, warehouse)
