@@ -13,8 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-# Unicode's White_Space property: what Python counts as space, less the four ASCII separators.
-_WHITE_SPACE = "".join(chr(point) for point in range(0x3001) if chr(point).isspace() and not 0x1C <= point <= 0x1F)
+from erario.functions.text import WHITE_SPACE_CHARACTERS
+
 _SECTIONS = ("thead", "tbody", "tfoot")
 
 
@@ -40,7 +40,7 @@ def _rows_of_pages(pages: pa.Array) -> pa.Array:
 
 
 def _texts(cells: list[list[str]]) -> list[str]:
-    return ["".join(fragments).strip(_WHITE_SPACE) for fragments in cells]
+    return ["".join(fragments).strip(WHITE_SPACE_CHARACTERS) for fragments in cells]
 
 
 def _read(html: str | None) -> "_ReportTable | None":

@@ -3,7 +3,7 @@
 They agree on regular items and differ when a code has an odd width or the separator is missing.
 """
 
-from erario.functions.text import strip
+from erario.functions.text import matches, strip
 
 SEPARATOR = ": "
 CATEGORY_CODE_WIDTH = 4
@@ -30,6 +30,13 @@ def delimited_label(item: str) -> str:
     return strip(f"substr({item}, length({_head(item)}) + {len(SEPARATOR) + 1})")
 
 
+def is_sound_code(code: str = "codigo", spend_type: str = "tipo_gasto") -> str:
+    """Whether the code is exactly the digits of a category or function; null for a null code or another type."""
+    return f"""CASE {spend_type}
+        WHEN 'c' THEN {matches(code, "[0-9]" * CATEGORY_CODE_WIDTH)}
+        WHEN 'f' THEN {matches(code, "[0-9]" * FUNCTION_CODE_WIDTH)} END"""
+
+
 def _code_width(spend_type: str) -> str:
     return f"if({spend_type} = 'c', {CATEGORY_CODE_WIDTH}, {FUNCTION_CODE_WIDTH})"
 

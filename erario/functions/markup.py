@@ -10,7 +10,7 @@ are for ``erario.functions.html_tables``.
 
 from html.entities import name2codepoint
 
-from erario.functions.text import WHITE_SPACE, literal, matches
+from erario.functions.text import WHITE_SPACE, WHITE_SPACE_CHARACTERS, literal, matches
 
 # The rest of a tag after its name. Quoted values may hold ">".
 _ATTRIBUTE = r"""\s+[\w:-]+(?:="[^"]*"|='[^']*'|=[^\s"'<>]+)?"""
@@ -54,10 +54,11 @@ _NEXT_CELL_OF_ROW = (
 _END_MARK = "</table><"
 
 # References to printable Latin-1 characters, which is all that Spanish text needs.
-_NAMED_REFERENCES = ",".join(f"&{name};:{point}" for name, point in name2codepoint.items() if point < 256)
+_CODE_POINTS = {"&": ord("&"), **{f"&{name};": point for name, point in name2codepoint.items() if point < 256}}
+_NAMED_REFERENCES = ",".join(f"{reference}:{point}" for reference, point in _CODE_POINTS.items())
 _DECIMAL_REFERENCE = r"&#(?:3[2-9]|[4-9][0-9]|1[016-9][0-9]|2[0-4][0-9]|25[0-5]);"
 _HEX_REFERENCE = r"(?i)&#x[2-6a-f][0-9a-f];"
-_REFERENCE_OR_TEXT = r"&[#\w]+;?|&[^&]*|[^&]+"
+_REFERENCE_OR_TEXT = r"[^&]+|&(?:[#\w]+;?)?"
 _UNDECODED = chr(0xFFFF)
 
 
@@ -86,18 +87,17 @@ def decode_cells(cells: str) -> str:
     """The cells with their character references decoded; null for a cell with a rare one."""
     character = f"""CASE
         WHEN NOT startswith(piece, '&') THEN piece
-        WHEN {matches("piece", _DECIMAL_REFERENCE)} THEN chr(int(substr(piece, 3, length(piece) - 3)))
-        WHEN {matches("piece", _HEX_REFERENCE)} THEN chr(int(conv(substr(piece, 4, 2), 16, 10)))
-        WHEN piece RLIKE {literal(r"\A&[#\w]")}
-            THEN chr(int(try_element_at(str_to_map('{_NAMED_REFERENCES}'), piece)))
-        ELSE piece END"""
+        WHEN startswith(piece, '&#') THEN CASE
+            WHEN {matches("piece", _DECIMAL_REFERENCE)} THEN chr(int(substr(piece, 3, length(piece) - 3)))
+            WHEN {matches("piece", _HEX_REFERENCE)} THEN chr(int(conv(substr(piece, 4, 2), 16, 10))) END
+        ELSE chr(int(try_element_at(str_to_map('{_NAMED_REFERENCES}'), piece))) END"""
     pieces = f"regexp_extract_all(cell, {literal(_REFERENCE_OR_TEXT)}, 0)"
     decoded = f"array_join(transform({pieces}, piece -> {character}), '', '{_UNDECODED}')"
-    stripped_if_whole = rf"(?s)\A(?![^{_UNDECODED}]*+{_UNDECODED}){WHITE_SPACE}*+(.*[^{WHITE_SPACE}]|)"
+    stripped_if_whole = f"if(contains(text, '{_UNDECODED}'), NULL, btrim(text, {literal(WHITE_SPACE_CHARACTERS)}))"
     return f"""transform({cells}, cell -> CASE
         WHEN NOT contains(cell, '&') THEN cell
         WHEN cell = '&nbsp;' THEN ''
-        ELSE get(regexp_extract_all({decoded}, {literal(stripped_if_whole)}, 1), 0) END)"""
+        ELSE transform(array({decoded}), text -> {stripped_if_whole})[0] END)"""
 
 
 def _scan(html: str, pattern: str) -> str:

@@ -10,6 +10,8 @@ from pyspark.sql.types import StringType
 
 # Unlike \s, this class includes no-break spaces.
 WHITE_SPACE = r"\p{IsWhite_Space}"
+# The same characters as text: what Python counts as space, less the four ASCII separators.
+WHITE_SPACE_CHARACTERS = "".join(chr(n) for n in range(0x3001) if chr(n).isspace() and not 0x1C <= n <= 0x1F)
 
 
 def literal(text: str) -> str:

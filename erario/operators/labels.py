@@ -1,10 +1,10 @@
-"""Codes and their labels: agreeing on one label, repairing the others, following renumberings."""
+"""Codes and their labels: agreeing on one label, repairing labels and codes, following renumberings."""
 
 from pyspark.sql import DataFrame
 
 from erario.functions import items
 from erario.functions.numbers import total
-from erario.functions.text import folded, matches
+from erario.functions.text import folded, strip
 from erario.operators.components import lowest_connected
 from erario.operators.facts import current_rows
 from erario.operators.frames import extend, project, summarize
@@ -39,9 +39,31 @@ def repairs(facts: DataFrame, max_typos: int = 2) -> DataFrame:
     )
 
 
+def code_repairs(facts: DataFrame) -> DataFrame:
+    """The current rows whose code is null, empty or shifted, each with the code that its label points to.
+
+    Candidates are the sound codes of the same type and year that carry the same stripped label and
+    begin with what is left of the damaged code. The one on the most lines wins, then the lowest.
+    """
+    clue = ["tipo_gasto", "anio", "wording", "stem"]
+    rows = current_rows(facts).where("tipo_gasto IN ('c', 'f')")
+    spellings = summarize(rows.where(items.is_sound_code()), [*CODE_YEAR, "descri"], n="count(*)")
+    votes = summarize(extend(spellings, wording=strip("descri")), [*CODE_YEAR, "wording"], n="sum(n)")
+    stems = "explode(transform(sequence(0, length(codigo)), width -> left(codigo, width)))"
+    winners = summarize(
+        extend(votes.where("wording <> ''"), stem=stems),
+        clue,
+        repaired_code="min_by(codigo, struct(-n, codigo))",
+        n_candidates="count(*)",
+    )
+    damaged = extend(rows.where(f"{items.is_sound_code()} IS NOT TRUE"), wording=strip("descri"), stem=strip("codigo"))
+    matched = Lookup.computed(winners, clue).join(damaged.fillna("", ["stem"]), spread_by="id", how="left")
+    return project(matched, "id", "codigo", "descri", "repaired_code", n_candidates="coalesce(n_candidates, 0)")
+
+
 def lineages(facts: DataFrame) -> DataFrame:
     """Group category codes into lineages: codes joined by any chain of exactly shared labels."""
-    is_category = f"tipo_gasto = 'c' AND {matches('codigo', '[0-9]' * items.CATEGORY_CODE_WIDTH)}"
+    is_category = f"tipo_gasto = 'c' AND {items.is_sound_code()}"
     spellings = summarize(
         current_rows(facts).where(is_category),
         ["codigo", "descri"],

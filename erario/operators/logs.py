@@ -1,8 +1,10 @@
 """The text logs of loads: writing their lines, reading them as a typed table, and what they reveal."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from erario.functions import times, urls
+from erario.functions.numbers import totals
 from erario.functions.text import extract, matches, translate
 from erario.operators import grid
 from erario.operators.frames import extend, extend_once, project, summarize
@@ -75,6 +77,30 @@ def reconcile_with_facts(log_lines: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
+def load_runs(log_lines: DataFrame, max_pause: str = "30 minutes") -> DataFrame:
+    """The runs that the logs record for each kind of government: when, for how long, and with what outcome.
+
+    A run goes on while timed lines follow each other within ``max_pause``; identical lines count once.
+    Lines are first summed per minute, so finding runs takes work for the time covered, not for the lines.
+    """
+    timed = _parsed(log_lines.select("line").distinct()).where("logged_at IS NOT NULL")
+    minutes = summarize(
+        grid.with_request(project(timed, "url", "logged_at", "n_rows", is_load="kind = 'stored'")),
+        ["kind", "logged_at"],
+        n_loads="count_if(is_load)",
+        n_errors="count_if(NOT is_load)",
+        n_rows="sum(n_rows)",
+    )
+    return summarize(
+        minutes,
+        ["kind", F.session_window("logged_at", max_pause)],
+        started_at="min(logged_at)",
+        ended_at="max(logged_at)",
+        n_minutes="(unix_seconds(max(logged_at)) - unix_seconds(min(logged_at))) div 60 + 1",
+        **totals(["n_loads", "n_errors", "n_rows"]),
+    ).drop("session_window")
+
+
 def _parsed(lines: DataFrame) -> DataFrame:
     kind = f"if({matches('line', _LOAD_LINE)}, 'stored', coalesce({extract('line', _ERROR_LINE)}, 'other'))"
     known = extend(extend_once(lines, kind=kind), entry="if(kind = 'other', NULL, line)")

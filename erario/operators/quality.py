@@ -6,18 +6,15 @@ from pyspark.sql import DataFrame
 
 from erario.functions import items
 from erario.functions.numbers import exact, total
-from erario.functions.text import matches
 from erario.operators.facts import DISTRICTS, current_figures
 from erario.operators.frames import extend, project, summarize, union
 from erario.operators.skew import Lookup
-from erario.schemas import AMOUNTS, GOVERNMENT, HEADLINE_AMOUNTS, NUMBERS, PAGE_ROW_LIMIT
+from erario.schemas import AMOUNTS, GOVERNMENT, HEADLINE_AMOUNTS, LINE, NUMBERS, PAGE_ROW_LIMIT
 
 # Each rule with the condition that breaks it. A condition that is null does not.
 RULES = {
     "unknown_place": "is_known IS NULL",
-    "bad_code": f"""codigo IS NULL OR NOT CASE tipo_gasto
-        WHEN 'c' THEN {matches("codigo", "[0-9]" * items.CATEGORY_CODE_WIDTH)}
-        WHEN 'f' THEN {matches("codigo", "[0-9]" * items.FUNCTION_CODE_WIDTH)} END""",
+    "bad_code": f"codigo IS NULL OR NOT {items.is_sound_code()}",
     "no_label": "descri IS NULL OR descri = ''",
     "null_number": " OR ".join(f"{name} IS NULL" for name in NUMBERS),
     "negative_amount": f"least({', '.join(AMOUNTS)}) < 0",
@@ -26,6 +23,12 @@ RULES = {
     "wrong_progress": f"pim > 0 AND 20 * abs(avance * {exact('pim')} - 100 * {exact('devengado')}) > pim",
 }
 
+# A budget is reported three times: whole (1), its projects (2) and its activities (3).
+_BUDGET = [*GOVERNMENT, "tipo_gasto", "anio"]
+_MODES = "123"
+_HAS_MODE = f"acti_proy IN {tuple(_MODES)}"
+_MODES_PRESENT = " || ".join(f"if(any(acti_proy = '{mode}'), '{mode}', '')" for mode in _MODES)
+
 
 def rule_violations(facts: DataFrame, entities: DataFrame, places: DataFrame) -> DataFrame:
     """One row per stored row, superseded or not, and rule that it breaks."""
@@ -40,14 +43,28 @@ def activity_project_gaps(facts: DataFrame) -> DataFrame:
 
     ``modes`` lists the reports present, which tells a missing page from a real mismatch.
     """
-    modes = ["1", "2", "3"]
-    present = ", ".join(f"if(any(acti_proy = '{mode}'), '{mode}', '')" for mode in modes)
     gaps = {f"{name}_gap": _gap(name, "acti_proy = '1'") for name in HEADLINE_AMOUNTS}
-    lines = current_figures(facts).where(f"acti_proy IN ({', '.join(map(repr, modes))})")
-    codes = summarize(lines, [*GOVERNMENT, "tipo_gasto", "anio", "codigo"], modes=f"concat({present})", **gaps)
+    codes = summarize(current_figures(facts).where(_HAS_MODE), [*_BUDGET, "codigo"], modes=_MODES_PRESENT, **gaps)
     return codes.where(" OR ".join(f"{gap} <> 0" for gap in gaps))
 
 
+def missing_reports(facts: DataFrame) -> DataFrame:
+    """Where just one of a budget's three reports was never loaded, its lines as the other two imply them.
+
+    The whole is its projects plus its activities; null amounts count as 0. Codes left with nothing
+    get no line. A line with a negative amount is not ``is_plausible``: the two reports disagree.
+    """
+    budgets = summarize(facts.where(_HAS_MODE), _BUDGET, missing=f"translate('{_MODES}', {_MODES_PRESENT}, '')")
+    lacking_one = Lookup.computed(budgets.where("length(missing) = 1"), _BUDGET)
+    stored = current_figures(lacking_one.join(facts.where(_HAS_MODE), spread_by="id", how="semi"))
+    signed = extend(
+        lacking_one.join(stored, spread_by="id"), sign="if('1' IN (missing, acti_proy), 1, -1)", acti_proy="missing"
+    )
+    derived = summarize(signed, LINE, **{name: total(f"sign * {name}") for name in AMOUNTS})
+    filled = derived.where(" OR ".join(f"{name} <> 0" for name in AMOUNTS))
+    return extend(filled, is_plausible=f"NOT ({RULES['negative_amount']})")
+
+
 def category_function_gaps(facts: DataFrame) -> DataFrame:
     """For each budget, whether its categories and its functions add up to the same money."""
     budgets = summarize(

@@ -98,6 +98,11 @@ def parse_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.parse_log(Dataset(spark, data_dir).log_lines)
 
 
+def summarize_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earlier runs according to their logs: start, duration, pages stored and errors."""
+    return logs.load_runs(Dataset(spark, data_dir).log_lines)
+
+
 def retry_list_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that failed in earlier runs and are still missing from the facts."""
     data = Dataset(spark, data_dir)

@@ -29,6 +29,11 @@ def reconcile_activity_project_split(spark: SparkSession, data_dir: str) -> Data
     return quality.activity_project_gaps(Dataset(spark, data_dir).facts)
 
 
+def derive_missing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of reports that were never loaded, worked out from the whole being projects plus activities."""
+    return quality.missing_reports(Dataset(spark, data_dir).facts)
+
+
 def reconcile_category_function_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the category view and the function view of each budget add up alike."""
     return quality.category_function_gaps(Dataset(spark, data_dir).facts)
@@ -56,6 +61,11 @@ def label_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.repairs(Dataset(spark, data_dir).facts)
 
 
+def code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely code of every line whose own is missing or shifted."""
+    return labels.code_repairs(Dataset(spark, data_dir).facts)
+
+
 def code_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories linked across renumberings and renamings."""
     return labels.lineages(Dataset(spark, data_dir).facts)

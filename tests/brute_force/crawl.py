@@ -3,7 +3,7 @@
 import calendar
 import re
 from collections import Counter, defaultdict
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from itertools import pairwise, zip_longest
 
 from tests.brute_force import loads
@@ -209,6 +209,21 @@ def parse_run_log(tables):
     return [(name, line, n, *log_entry(line)) for (name, line), n in copies.items()]
 
 
+def summarize_load_runs(tables):
+    entries = [entry for entry in map(log_entry, {row.line for row in tables.rows("run_log")}) if entry[4]]
+    runs = defaultdict(list)
+    for _, _, url, n_rows, time in sorted(entries, key=lambda entry: entry[4]):
+        of_kind = runs[Url(url).address[0]]
+        if not of_kind or time - of_kind[-1][-1][0] > timedelta(minutes=30):
+            of_kind.append([])
+        of_kind[-1].append((time, n_rows))
+    for kind, of_kind in runs.items():
+        for run in of_kind:
+            start, end, stored = run[0][0], run[-1][0], [n_rows for _, n_rows in run if n_rows is not None]
+            n_minutes = (end - start) // timedelta(minutes=1) + 1
+            yield kind, start, end, n_minutes, len(stored), len(run) - len(stored), sum(stored)
+
+
 def entries_by_request(lines, kinds):
     grouped = defaultdict(list)
     for kind, ubigeo, url, n_rows, _ in map(log_entry, lines):

@@ -34,3 +34,17 @@ def label_repairs(tables):
                 own, agreed = fold(fact.descri), fold(label)
                 kind = "formatting" if own == agreed else "typo" if within_edits(own, agreed, 2) else "different"
                 yield fact.id, fact.descri, label, kind
+
+
+def code_repairs(tables):
+    votes, damaged = defaultdict(Counter), []
+    for row in tables.current:
+        if width := {"c": 4, "f": 2}.get(row.tipo_gasto):
+            code, clue = row.codigo or "", (row.tipo_gasto, row.anio, (row.descri or "").strip())
+            if len(code) != width or set(code) - set("0123456789"):
+                damaged.append((row, code.strip(), clue))
+            elif clue[2]:
+                votes[clue][code] += 1
+    for row, stem, clue in damaged:
+        candidates = sorted((-n, code) for code, n in votes[clue].items() if code.startswith(stem))
+        yield row.id, row.codigo, row.descri, candidates[0][1] if candidates else None, len(candidates)
