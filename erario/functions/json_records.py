@@ -30,8 +30,15 @@ def parse_mapping(body: str) -> str:
 
 
 def record_json() -> str:
-    """The ``RECORD`` columns of a row as one JSON object, with nulls spelt out."""
-    return f"to_json(struct({', '.join(RECORD)}), map('ignoreNullFields', 'false'))"
+    """The ``RECORD`` columns of a row as one JSON object, with nulls spelt out and whole amounts as integers."""
+    fields = ", ".join(f"'{name}', {_readable(name) if kind == 'DOUBLE' else name}" for name, kind in RECORD.items())
+    return f"to_json(named_struct({fields}), map('ignoreNullFields', 'false'))"
+
+
+def _readable(amount: str) -> str:
+    """As a double, ten million would be written 1.0E7."""
+    whole = f"try_cast({amount} AS BIGINT)"
+    return f"if({whole} = {amount}, CAST({whole} AS VARIANT), CAST({amount} AS VARIANT))"
 
 
 def _array_of_objects(body: str, fields: Schema) -> str:

@@ -81,6 +81,8 @@ def resume_load(request_grid: RequestGrid, pages: DataFrame, warehouse: Warehous
 
 def compact(warehouse: Warehouse) -> None:
     """Rewrite the fact table in place with only the current row of each line."""
+    if not warehouse.facts.exists():
+        raise FileNotFoundError(f"there is no fact table in {warehouse.folder}")
     warehouse.facts.overwrite(current_rows(warehouse.facts.read()))
 
 

@@ -50,6 +50,17 @@ def test_export_overwrites_its_documents_in_page_order(run, path, warehouse):
     assert_same_rows(warehouse.quarantine.read().select("page_id", "reason"), [(2, "processing_error")])
 
 
+def test_amounts_are_written_plainly_and_read_back_exactly(spark, path):
+    amounts = [0.0, -5.0, 113_490_899.0, 2.0**62, 2.0**63, 1e30, 0.1, 12_345_678.5, None]
+    rows = [("0101", n, *record("01", amount, d=0.0, i=0.0).values()) for n, amount in enumerate(amounts)]
+    folder = document_folder.DocumentFolder(spark, str(path))
+    folder.write_records(spark.createDataFrame(rows, f"doc_key STRING, n INT, {schemas.ddl(schemas.RECORD)}"), ["n"])
+
+    assert '"p":113490899,' in (path / "0101.json").read_text()
+    assert [entry["p"] and float(entry["p"]) for entry in contents(path)["0101.json"]] == amounts
+    assert [row.p for row in documents.records_of(folder.read()).collect()] == amounts
+
+
 def test_rebuild_leaves_nothing_else_in_the_folder(run, path):
     (path / "9999.json").write_text("[]")
     run(publishing.rebuild_documents)

@@ -92,6 +92,11 @@ def test_new_rows_get_ids_that_make_the_last_row_of_a_line_current(spark, reques
     assert_same_rows(warehouse.facts.read().select("ubigeo", "descri"), current)
 
 
+def test_compacting_needs_a_fact_table(warehouse):
+    with pytest.raises(FileNotFoundError):
+        loads.compact(warehouse)
+
+
 def test_appending_keeps_stored_rows_and_adds_each_newer_page_once(spark, request_grid, pages, warehouse):
     warehouse.facts.import_rows(frame(spark, schemas.FACTS, [fact(1, descri="STORED")]))
     for landed in ["page_id = 1", "true", "true", "page_id = 1"]:
