@@ -3,9 +3,9 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from erario import schemas
+from erario.functions.text import literal
 from erario.operators.frames import extend
 from erario.sources.document_folder import DocumentFolder
 from erario.sources.scratch import scratch_folder
@@ -83,9 +83,16 @@ class Quarantine(ParquetTable):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, QUARANTINE)
 
-    def add(self, stage: str, rejected: DataFrame) -> None:
+    def add(self, stage: str, rejected: DataFrame, within: str = "true") -> None:
         """List rejected things under the name of the stage; they may have any of the table's columns."""
-        self.append_absent(rejected.withColumn("stage", F.lit(stage)), self._FINDING)
+        findings = extend(rejected, stage=literal(stage))
+        self.append_absent(findings, self._FINDING, within=f"stage = {literal(stage)} AND {within}")
+
+    def add_batch(self, stage: str, rejected_pages: DataFrame) -> None:
+        """Like ``add``, for pages that landed together. Their ids lie close, so older files need no search."""
+        first, last = rejected_pages.selectExpr("min(page_id)", "max(page_id)").first()
+        if first is not None:
+            self.add(stage, rejected_pages, within=f"page_id BETWEEN {first} AND {last}")
 
 
 class Warehouse:

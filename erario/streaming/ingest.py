@@ -1,7 +1,6 @@
 """Taking in pages as they land: into the fact table, the JSON documents and an archive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from erario.functions import times
 from erario.operators import documents, loading
@@ -13,7 +12,7 @@ from erario.schemas import PAGES
 from erario.session import run_together
 from erario.sources.document_folder import DocumentFolder
 from erario.sources.scratch import materialized
-from erario.sources.tables import ParquetTable
+from erario.sources.tables import KeySet, ParquetTable
 from erario.sources.warehouse import Quarantine, Warehouse
 from erario.streaming.jobs import StreamJob
 
@@ -31,7 +30,7 @@ def pages_to_facts(pages: DataFrame, request_grid: RequestGrid, warehouse: Wareh
             run_together(
                 warehouse.spark,
                 lambda: loads.replace_requests(screened, warehouse.facts, loading.newer_than_stored),
-                lambda: warehouse.quarantine.add(loads.STAGE, loading.rejections(screened)),
+                lambda: warehouse.quarantine.add_batch(loads.STAGE, loading.rejections(screened)),
             )
 
     return StreamJob(pages, load)
@@ -57,7 +56,7 @@ def pages_to_documents(
             run_together(
                 folder.spark,
                 lambda: add_records(screened, keys),
-                lambda: quarantine.add(publishing.STAGE, loading.rejections(screened)),
+                lambda: quarantine.add_batch(publishing.STAGE, loading.rejections(screened)),
             )
 
     return StreamJob(pages, merge)
@@ -72,7 +71,7 @@ def archive_table(spark: SparkSession, path: str) -> ParquetTable:
 def pages_to_archive(pages: DataFrame, archive: ParquetTable) -> StreamJob:
     """Archive each delivery (URL, time and body) once, however far apart its copies arrive.
 
-    Copies are looked up in the archive's months that the batch touches, so no state store has to
+    Copies are looked up among the archived pages of the batch's times, so no state store has to
     hold every page ever seen. They are found by shuffling digests; the bodies then go from the
     scan straight into the archive.
     """
@@ -85,7 +84,7 @@ def pages_to_archive(pages: DataFrame, archive: ParquetTable) -> StreamJob:
             month=f"trunc({times.utc_date('fetched_at')}, 'month')",
         )
         arrived = extend(described, delivery=_DELIVERY)
-        with materialized(arrived.select("delivery", "page_id", "month"), "digests") as digests:
+        with materialized(arrived.select("delivery", "page_id", "month", "fetched_at"), "digests") as digests:
             marked = _repeated_deliveries(digests, archive).join(arrived, spread_by="page_id", how="left")
             archive.append(marked.where("first_id IS NULL OR (page_id = first_id AND NOT is_archived)"))
 
@@ -94,10 +93,9 @@ def pages_to_archive(pages: DataFrame, archive: ParquetTable) -> StreamJob:
 
 def _repeated_deliveries(digests: DataFrame, archive: ParquetTable) -> Lookup:
     """The deliveries that arrived and have a second copy, among the arrivals or in the archive."""
-    months = digests.selectExpr("min(month)", "max(month)").first()
-    archived = project(archive.read().where(F.col("month").between(*months)), delivery=_DELIVERY)
+    same_times = KeySet.of(digests, ["month", "fetched_at"]).matching(archive.read())
     copies = summarize(
-        union(digests, archived),
+        union(digests, project(same_times, delivery=_DELIVERY)),
         ["delivery"],
         first_id="min(page_id)",
         is_archived="any(page_id IS NULL)",

@@ -1,9 +1,13 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from erario.operators import skew
+from erario.queries.catalog import ready_made_queries
 from erario.session import build_session, temporary_settings
 from erario.sources import document_folder
 from erario.sources.warehouse import Warehouse
@@ -19,8 +23,9 @@ def pytest_addoption(parser):
 
 
 def pytest_generate_tests(metafunc):
-    if "data_dir" in metafunc.fixturenames:
-        metafunc.parametrize("data_dir", metafunc.config.getoption("datasets").split(","), indirect=True)
+    if "dataset" in metafunc.fixturenames:
+        chosen = metafunc.config.getoption("datasets").split(",")
+        metafunc.parametrize("dataset", getattr(metafunc.module, "DATASETS", chosen))
 
 
 @pytest.fixture(scope="session")
@@ -48,15 +53,36 @@ def data_root():
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_data(folder)
-    return str(folder)
+def folder_of(data_root, tmp_path_factory):
+    """Finds a dataset by name. The tests make two of their own: ``awkward``, and ``empty`` without any row."""
+    own = {name: tmp_path_factory.mktemp(name) for name in ("awkward", "empty")}
+    write_awkward_data(own["awkward"])
+    for path in own["awkward"].iterdir():
+        pq.write_table(pq.read_schema(path).empty_table(), own["empty"] / path.name)
+    return lambda dataset: str(own.get(dataset, data_root / dataset))
+
+
+@pytest.fixture
+def data_dir(folder_of, dataset):
+    return folder_of(dataset)
 
 
 @pytest.fixture(scope="session")
-def data_dir(request, data_root, awkward_dir):
-    return awkward_dir if request.param == "awkward" else str(data_root / request.param)
+def finished_queries(request, spark, folder_of):
+    """Small queries leave most cores idle, so all those that the chosen tests need are run side by side."""
+
+    def run(name, dataset):
+        return ready_made_queries()[name](spark.newSession(), folder_of(dataset)).toArrow()
+
+    needed = [item.callspec.params for item in request.session.items if "result" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(run, *case) for case in map(itemgetter("name", "dataset"), needed)}
+
+
+@pytest.fixture
+def result(spark, finished_queries, name, dataset):
+    """What the ready-made query of this name returns for the dataset."""
+    return spark.createDataFrame(finished_queries[name, dataset].result())
 
 
 @pytest.fixture

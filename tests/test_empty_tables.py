@@ -1,25 +1,14 @@
 """Every query has to cope with a day on which there is no data at all."""
 
-import pyarrow.parquet as pq
 import pytest
 
 from erario.queries.catalog import ready_made_queries
-from tests.awkward_data import write_awkward_data
 from tests.compare import rows_of
 
-QUERIES = ready_made_queries()
+DATASETS = ["empty"]
 GRAND_TOTALS = {"fact_table_counts": [(None, None, *[0] * 7)], "approx_fact_cardinalities": [(None, 0, 0, 0, 0)]}
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    write_awkward_data(folder)
-    for path in folder.iterdir():
-        pq.write_table(pq.read_schema(path).empty_table(), path)
-    return str(folder)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_rows_in_no_rows_out(spark, empty_dir, name):
-    assert rows_of(QUERIES[name](spark, empty_dir)) == GRAND_TOTALS.get(name, [])
+@pytest.mark.parametrize("name", ready_made_queries())
+def test_no_rows_in_no_rows_out(result, name):
+    assert rows_of(result) == GRAND_TOTALS.get(name, [])

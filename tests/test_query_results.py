@@ -22,6 +22,8 @@ BRUTE_FORCE = {
 # The queries that work differently once a lookup, a key or a document is large.
 SIZE_DEPENDENT = [
     "budget_line_history",
+    "code_repairs",
+    "derive_missing_reports",
     "execution_outliers",
     "fact_rule_violations",
     "label_repairs",
@@ -72,11 +74,12 @@ def test_no_query_has_two_definitions():
 
 
 @pytest.mark.parametrize("name", CHECKS)
-def test_result(spark, data_dir, name):
-    CHECKS[name](name, QUERIES[name](spark, data_dir), data_dir)
+def test_result(result, data_dir, name):
+    CHECKS[name](name, result, data_dir)
 
 
 @pytest.mark.usefixtures("everything_is_large")
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_result_by_the_methods_for_large_data(spark, awkward_dir, name):
-    CHECKS[name](name, QUERIES[name](spark, awkward_dir), awkward_dir)
+def test_result_by_the_methods_for_large_data(spark, folder_of, name):
+    folder = folder_of("awkward")
+    CHECKS[name](name, QUERIES[name](spark, folder), folder)
