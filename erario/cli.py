@@ -16,7 +16,7 @@ from erario.models import clustering, forecasts
 from erario.operators import crawl, grid, lookup
 from erario.operators.frames import summarize, union
 from erario.plans import csv_route, district_map, full_build, loads, publishing, salvage
-from erario.queries.catalog import ready_made_queries
+from erario.queries.catalog import parameters_of, ready_made_queries
 from erario.schemas import CLOSED_YEARS, FACTS, PAGES
 from erario.session import build_session
 from erario.sources import database, site, text_files
@@ -55,6 +55,7 @@ OPTIONS = {
     "--landing": {"required": True, "help": "folder in which Parquet files land"},
     "--checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
     "--every": {"help": 'keep running at an interval such as "5 minutes", in place of catching up once'},
+    "--set": {"nargs": "+", "default": [], "metavar": "NAME=VALUE", "help": "parameters of the query"},
     "name": {"choices": sorted(ready_made_queries()), "metavar": "NAME", "help": "see the command queries"},
     "statement": {"help": "for example: SELECT * FROM place_spending('0731', 'c')"},
 }
@@ -329,20 +330,29 @@ def cluster(run: Run) -> None:
 def queries(_: Run) -> None:
     """List the ready-made queries."""
     for name, function in ready_made_queries().items():
-        print(f"{name:36}{function.__doc__}")
+        settings = "".join(f" [{parameter}={value}]" for parameter, value in parameters_of(function).items())
+        print(f"{name:36}{function.__doc__}{settings}")
 
 
-@command("name", "--data", "--out")
+@command("name", "--data", "--set", "--out")
 def query(run: Run) -> None:
     """Run a ready-made query."""
-    run.emit(ready_made_queries()[run.args.name](run.spark, run.args.data))
+    function = ready_made_queries()[run.args.name]
+    chosen = parameters_of(function)
+    for name, _, value in (setting.partition("=") for setting in run.args.set):
+        if name not in chosen:
+            raise SystemExit(f"{run.args.name} has no parameter {name}")
+        chosen[name] = type(chosen[name])(value)
+    run.emit(function(run.spark, run.args.data, **chosen))
 
 
 @command("statement", "--data", "--out")
 def sql(run: Run) -> None:
-    """Run SQL over the view budget_facts and the table function place_spending."""
-    run.data.facts.createOrReplaceTempView("budget_facts")
-    lookup.register_sql_function(run.data.facts)
+    """Run SQL over the folder's tables and the table function place_spending."""
+    for name, table in run.data.tables().items():
+        table.createOrReplaceTempView(name)
+        if name == "budget_facts":
+            lookup.register_sql_function(table)
     run.emit(run.spark.sql(run.args.statement))
 
 

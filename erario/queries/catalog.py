@@ -18,3 +18,9 @@ def ready_made_queries() -> dict[str, Query]:
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def parameters_of(query: Query) -> dict[str, object]:
+    """What a query takes besides the session and the folder, with the usual values."""
+    _, _, *further = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in further}

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from erario import schemas
 from erario.operators.grid import all_governments
 from erario.sources.folders import FileSystem
+from erario.sources.warehouse import LINEAGE
 
 
 @dataclass(frozen=True)
@@ -69,6 +70,17 @@ class Dataset:
         """The arguments of calls to the spending lookup."""
         return self._read("lookup_calls", schemas.LOOKUP_CALLS)
 
+    def tables(self) -> dict[str, DataFrame]:
+        """Every Parquet table in the folder by name. The facts come with the page or file of each row, if known."""
+        found = {}
+        for entry in FileSystem(self.spark, self.folder).names_in(self.folder):
+            name, _, extension = entry.partition(".")
+            if extension == "parquet" and name == "budget_facts":
+                found[name] = self._read(name, {**schemas.FACTS, **LINEAGE})
+            elif extension == "parquet" and name.isidentifier():
+                found[name] = self.spark.read.parquet(f"{self.folder}/{entry}")
+        return found
+
     def _read_list(self, table: str, schema: schemas.Schema) -> DataFrame:
         by_hand = f"{self.folder}/{table}.csv"
         if FileSystem(self.spark, self.folder).exists(by_hand):

@@ -9,6 +9,7 @@ from unittest import mock
 import pytest
 
 from erario import cli
+from erario.queries.catalog import ready_made_queries
 from erario.sources import site
 from erario.sources.scratch import materialize
 from tests.brute_force import crawl, documents, loads
@@ -58,6 +59,24 @@ def test_a_built_warehouse_serves_as_data_for_queries_and_sql(spark, erario, dat
     assert_same_rows(n_rows, [(sum(row[4] for row in contents),)])
     assert f"{first_year}|" in capsys.readouterr().out
 
+    unlogged = "SELECT page_id FROM budget_facts EXCEPT SELECT page_id FROM load_metrics"
+    erario(f'sql "{unlogged}" --data TMP/warehouse --out TMP/unlogged')
+    assert spark.read.parquet(str(tmp_path / "unlogged")).isEmpty()
+
+
+def test_a_query_takes_its_parameters_and_no_others(spark, erario, tmp_path):
+    erario("query document_request_grid --data DATA --set year=2031 --out TMP/grid")
+    assert spark.read.parquet(str(tmp_path / "grid")).selectExpr("every(contains(url, '&y=2031&'))").first()[0]
+    with pytest.raises(SystemExit, match="no parameter month"):
+        erario("query document_request_grid --data DATA --set month=1")
+
+
+def test_every_query_and_command_is_documented():
+    root = Path(__file__).parent.parent
+    queries, commands = ((root / name).read_text(encoding="utf-8") for name in ("docs/queries.md", "README.md"))
+    assert [name for name in ready_made_queries() if f"`{name}`" not in queries] == []
+    assert [command for command in cli.COMMANDS if f"{command.__name__.replace('_', '-')}`" not in commands] == []
+
 
 def test_governments_can_be_listed_by_hand(spark, erario, tmp_path):
     (tmp_path / "regional_entities.csv").write_bytes(b"pliego;ubigeo\r\n601;01\r\n")
