@@ -45,7 +45,9 @@ def query_of(url: str) -> str:
 
 def parameter(query: str, meaning: str) -> str:
     """The first value of one of the ``PARAMETERS``, exactly as written; null if it is absent."""
-    return f"get(regexp_extract_all({query}, '&{PARAMETERS[meaning]}=([^&]*)', 1), 0)"
+    name = f"'&{PARAMETERS[meaning]}='"
+    up_to_repeat = f"substring_index({query}, {name}, 2)"
+    return f"if(contains({query}, {name}), substring_index(substring_index({up_to_repeat}, {name}, -1), '&', 1), NULL)"
 
 
 def spend_type(query: str) -> str:

@@ -99,7 +99,8 @@ def publish_facts(facts: DataFrame, database: Database, receipts_path: str) -> D
     """
     database.create_table()
     rows = extend(with_page_start(facts.selectExpr(*FACTS)), avance="string(avance)")
-    by_page = rows.repartition(database.connections, *_PAGE).sortWithinPartitions(*_PAGE, "id")
+    # A page's ids are consecutive, so this keeps pages together and fills the database's index in order.
+    by_page = rows.repartition(database.connections, "page_start").sortWithinPartitions("id")
     schema = StructType.fromDDL(ddl(RECEIPTS))
     insert = partial(_insert_partition, database, to_arrow_schema(schema))
     return replace_table(by_page.mapInArrow(insert, schema), receipts_path)

@@ -47,6 +47,7 @@ class FileSystem:
             raise OSError(f"could not move {source} to {target}")
 
     def remove(self, path: str) -> None:
+        """Only for a scratch folder that the caller made itself."""
         self._hadoop.delete(self._path(path), True)
 
     def write_text(self, path: str, text: str) -> None:

@@ -1,6 +1,8 @@
 """The models, held to their defining equations and to held-out accuracy."""
 
+import random
 from collections import defaultdict
+from itertools import product
 from statistics import mean
 
 import numpy as np
@@ -128,6 +130,24 @@ class TestBothPredictors:
         before, after = (sorted(rows_of(result)) for result in results)
         assert before and np.allclose(before, after)
 
+    def test_abilities_and_difficulties_are_learnt_despite_odd_rows(self, spark, tmp_path, job, prediction):
+        def true_rate(place, code):
+            return 0.1 + 0.1 * (int(place) % 6) + 0.06 * int(code)
+
+        rng = random.Random(6)
+        lines = [
+            {"ubigeo": f"{place:06d}", "codigo": f"{code:02d}", "anio": year, "acti_proy": "2"}
+            | {"devengado": round(100 * rng.gauss(true_rate(place, code), 0.08))}
+            for place, code, year in product(range(30), range(6), range(2020, 2025))
+        ]
+        odd = [{"pim": 0}, {"pim": None}, {"devengado": None}, {"devengado": -5}, {"devengado": 10**15}, {"pia": None}]
+        reloads = [rng.choice(lines) | values for values in [*odd, {"codigo": None}, {}] * 3]
+        stored = frame(spark, schemas.FACTS, [fact(n, **values) for n, values in enumerate(lines + reloads)])
+
+        result = rows_of(job(stored, 2024, str(tmp_path)).select("ubigeo", "codigo", prediction))
+        agreement = np.corrcoef([true_rate(*row[:2]) for row in result], [row[2] for row in result])[0, 1]
+        assert (-agreement if prediction == "risk" else agreement) > 0.9
+
     def test_lines_without_any_history_get_a_prediction(self, spark, tmp_path, job, prediction):
         only_line = frame(spark, schemas.FACTS, [fact(1, acti_proy="2", pia=None)])
         ((value,),) = rows_of(job(only_line, 2024, str(tmp_path)).select(prediction))
