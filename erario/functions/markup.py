@@ -17,7 +17,8 @@ _ATTRIBUTE = r"""\s+[\w:-]+(?:="[^"]*"|='[^']*'|=[^\s"'<>]+)?"""
 _TAG_END = rf"(?:{_ATTRIBUTE})*+\s*/?>"
 
 # The start tag of the report table. Only a tag's first class attribute counts.
-_DATA_CLASS = r"""\s+class=(?-i:"(?:[^"]*\s)?Data(?:\s[^"]*)?"|'(?:[^']*\s)?Data(?:\s[^']*)?'|Data(?=[\s>]))"""
+_QUOTED_CLASSES = "|".join(rf"{mark}(?>(?:[^{mark}]*\s)?Data(?=[\s{mark}]))[^{mark}]*{mark}" for mark in "\"'")
+_DATA_CLASS = rf"\s+class=(?-i:{_QUOTED_CLASSES}|Data(?=[\s>]))"
 _REPORT_TABLE = rf"<table(?:(?!\s+class[\s=>]){_ATTRIBUTE})*+{_DATA_CLASS}{_TAG_END}"
 
 # The way from the start of the page to that tag, past comments and scripts that may hold lookalikes.

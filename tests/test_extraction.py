@@ -1,6 +1,7 @@
 """Reading report tables. The markup here is made up, much of it broken on purpose."""
 
 import random
+import time
 from decimal import Decimal
 
 import pytest
@@ -100,6 +101,13 @@ def test_huge_pages_are_read_whole(spark):
     assert tuple(found.selectExpr("count(*)", "max(length(item))").first()) == (5_001, 6 + 4 * 50_000 + 1)
 
 
+def test_a_long_unclosed_class_list_is_given_up_on_quickly(spark):
+    pages = texts(spark, "html", ['<table class="' + "Data " * 100_000])
+    start = time.monotonic()
+    assert rows_of(extraction.with_cell_count(pages)) == [(0, None)]
+    assert time.monotonic() - start < 60
+
+
 NUMBERS = {
     "": (0, 0, "0.0"),
     "1,234,567": (1_234_567, 1_234_567, None),
