@@ -29,10 +29,12 @@ _OTHER_TAG = rf"(?!{_REPORT_TABLE}|<(?:{'|'.join(_RAW_TEXT_NAMES)})\b)</?[a-z][\
 _UP_TO_TABLE = rf"\A(?:[^<]+|{_OTHER_TAG}|<!doctype[^>]*>|{_COMMENT}|{_RAW_TEXT})*+{_REPORT_TABLE}"
 _INSIDE_TABLE = rf"(?:(?!\A)|{_UP_TO_TABLE})"
 
-# What a plainly written table is made of.
-_CELL_START = rf"<td{_TAG_END}(?:\s*<input{_TAG_END})*+"
+# What a plainly written table is made of. Inline elements may stand around a cell's text, but not within it.
+_INLINE = "(?:input|img|a|b|i|em|strong|font|span|div)"
+_INLINE_STARTS = rf"(?:\s*+<{_INLINE}{_TAG_END})*+"
+_CELL_START = rf"<td{_TAG_END}{_INLINE_STARTS}"
 _STRIPPED_TEXT = rf"[^<]*[^<{WHITE_SPACE}]|"
-_BETWEEN_CELLS = rf"</t[dh]>|\s+|<th{_TAG_END}[^<]*"
+_BETWEEN_CELLS = rf"</(?:t[dh]|{_INLINE})>|\s+|<th{_TAG_END}{_INLINE_STARTS}[^<]*"
 _BETWEEN_ROWS = rf"</tr>|\s+|</?t(?:head|body|foot){_TAG_END}"
 _AFTER_TABLE = r"(?<=(?i:</table>)).*"
 

@@ -23,13 +23,13 @@ ARRAY, OBJECT = "[]", "{}"
 
 _READ_BATCH_BYTES = 16 * 2**20
 _ENTRY_SEPARATOR = ",\n"
-# JSON strings hold no line breaks, so such a comma is never part of a value's text.
-_COMMA_BETWEEN_ENTRIES = {ARRAY: re.compile(rb"(?<=}),\r?\n"), OBJECT: re.compile(rb",\r?\n")}
+# A cut at a lookalike within a value does no harm: the text before it then fails to parse.
+_COMMA_BETWEEN_ENTRIES = {ARRAY: re.compile(rb"(?<=}),\s*{"), OBJECT: re.compile(rb'(?<="),\s*"')}
 _CUT_SEARCH_BYTES = 2**16
 
 
 class _NoPlaceToCut(Exception):
-    """The document is not laid out in lines."""
+    """No entry begins anywhere near an offset."""
 
 
 def file_name(doc_key: str) -> str:

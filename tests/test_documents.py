@@ -133,6 +133,7 @@ def test_reading_in_ranges_never_changes_what_a_document_holds(spark, path):
     nested = [{"extra": {"in": [{}, {}]}, **record("Ñ", n)} for n in range(20)]
     texts += [json.dumps(nested, indent=indent, ensure_ascii=False) for indent in (0, 4)]
     texts += [json.dumps([record("01", n) for n in range(1_000)], indent=indent) for indent in (None, 4)]
+    texts += [json.dumps([record("},{" * n, n) for n in range(40)]), json.dumps([record("x" * 100_000, 1)] * 2)]
     bodies = frame(spark, schemas.DOCUMENTS, [(str(n), text) for n, text in enumerate(texts)])
     folder = document_folder.DocumentFolder(spark, str(path))
     folder.write_bodies(bodies)
@@ -140,6 +141,7 @@ def test_reading_in_ranges_never_changes_what_a_document_holds(spark, path):
     stored = folder.read()
     assert_same_rows(documents.records_of(stored), rows_of(documents.records_of(bodies)))
     assert_same_rows(documents.corrupt(stored), rows_of(documents.corrupt(bodies)))
+    assert stored.where("length(body) > 50000").count() == 1
 
 
 @pytest.mark.usefixtures("everything_is_large")

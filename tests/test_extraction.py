@@ -71,7 +71,8 @@ def test_patterns_and_tokenizer_agree_wherever_the_patterns_give_an_answer(spark
     rng = random.Random(3)
     pieces = ["<td>", "</td>", "<tr>", "</tr>", "<th>", "</th>", "</td><td>", "<tbody>", "</tbody>", "</thead>"]
     pieces += ["</table>", "<input>", "<TD a='>'>", " ", "\xa0", "x", "1", ">", "&amp;", "&", ";", "&#65;", "&nbsp;"]
-    soups = ['<table class="Data"><tr>' + "".join(rng.choices(pieces, k=rng.randint(0, 9))) for _ in range(20_000)]
+    pieces += ["<td>", "<b>", "</b>", "<A href='x'>", "</a>", "<br>"]
+    soups = ['<table class="Data"><tr>' + "".join(rng.choices(pieces, k=rng.randint(0, 9))) for _ in range(40_000)]
     reports = [untidy_html(rng) for _ in range(1_000)]
     cut_off = [html[: rng.randrange(len(html))] for html in reports if html]
     pages = texts(spark, "html", soups + reports + cut_off).selectExpr("*", "html AS original")
@@ -93,6 +94,12 @@ def test_nearly_all_real_reports_stay_in_the_jvm(spark, data_root):
         assert share > 0.97
 
 
+def test_cells_wrapped_in_inline_elements_stay_in_the_jvm(spark):
+    html = table("<tr><th><a href='#'>A</a></th></tr><tr><td> <span><b> 1 </b></span> </td><td><i></i></td></tr>")
+    pages = texts(spark, "html", [html])
+    assert rows_of(pages.selectExpr(markup.table_pieces(markup.scan_cells("html")))) == [(["1", ""],)]
+
+
 def test_huge_pages_are_read_whole(spark):
     rows = [report_row(f"{code:04d}: " + "&Ntilde;  " * 20) for code in range(5_000)]
     long_label = report_row("9999: " + "A &amp; " * 50_000 + "Z")
