@@ -1,6 +1,6 @@
 """Matrix helpers for spending profiles. Unlike the rest of this package, they work on Arrow batches.
 
-A profile is a list of ``(codigo, pim)`` with positive amounts; absent codes are zero.
+A profile is a list of ``(codigo, weight)``; absent codes are zero.
 """
 
 import numpy as np
@@ -8,23 +8,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def codes_of(profiles: pa.Array | pa.ChunkedArray, min_profiles: int = 1) -> pa.Array:
-    """The distinct codes that occur in at least that many of the profiles."""
-    uses = pc.value_counts(pc.struct_field(pc.list_flatten(profiles), "codigo"))
-    return uses.field("values").filter(pc.greater_equal(uses.field("counts"), min_profiles))
+def codes_of(profiles: pa.Array | pa.ChunkedArray) -> pa.Array:
+    """The distinct codes in the profiles."""
+    return pc.unique(pc.struct_field(pc.list_flatten(profiles), "codigo"))
 
 
-def unit_vectors(profiles: pa.Array | pa.ChunkedArray, codes: pa.Array) -> np.ndarray:
-    """One row per profile and one column per code, scaled so that dot products are cosines."""
+def as_matrix(profiles: pa.Array | pa.ChunkedArray, codes: pa.Array) -> np.ndarray:
+    """The weights, with one row per profile and one column for each of the codes."""
     entries = pc.list_flatten(profiles)
     rows = np.repeat(np.arange(len(profiles)), np.asarray(pc.list_value_length(profiles)))
-    amounts = np.asarray(pc.struct_field(entries, "pim"), dtype=float)
     columns = np.asarray(pc.index_in(pc.struct_field(entries, "codigo"), codes).fill_null(-1))
-    scaled = amounts / np.sqrt(np.bincount(rows, amounts**2))[rows]
-    vectors = np.zeros((len(profiles), len(codes)))
+    weights = np.asarray(pc.struct_field(entries, "weight"), dtype=float)
+    matrix = np.zeros((len(profiles), len(codes)))
     known = columns >= 0
-    vectors[rows[known], columns[known]] = scaled[known]
-    return vectors
+    matrix[rows[known], columns[known]] = weights[known]
+    return matrix
 
 
 def best_per_row(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:

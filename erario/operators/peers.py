@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from erario.functions.profiles import best_per_row, codes_of, unit_vectors
+from erario.functions.profiles import as_matrix, best_per_row, codes_of
 from erario.operators.facts import BY_FUNCTION, DISTRICTS, current_figures
 from erario.operators.frames import extend, first_per_group, project, summarize, top_per_group, union
 from erario.operators.skew import Lookup
@@ -29,7 +29,7 @@ _LANDMARK_ENTRIES = 64
 
 def provincial_peers(facts: DataFrame, count: int = 3, tile_side: int = TILE_SIDE) -> DataFrame:
     """For each district and year, exactly the most similar districts of its province that share a code."""
-    profiles = extend(_profiles(_profile_lines(facts), ["ubigeo", "anio"]), province="substr(ubigeo, 1, 4)")
+    profiles = extend(_profiles(facts, ["ubigeo", "anio"]), province="substr(ubigeo, 1, 4)")
     members = extend(materialize(profiles, "profiles"), is_seeker="explode(array(true, false))")
     matches = _best_matches(members, ["province", "anio"], count, tile_side).where("similarity > 0")
     return _ranked(matches, ["ubigeo", "anio"], count)
@@ -42,11 +42,10 @@ def national_peers(facts: DataFrame, count: int = 5, probes: int = 24, tile_side
     districts serve as landmarks. Every district is filed under its nearest landmark and compared
     with those filed under its ``probes`` nearest.
     """
-    summed = summarize(_profile_lines(facts), ["ubigeo", "codigo"], pim="sum(pim)")
-    profiles = materialize(_with_shape(_profiles(summed, ["ubigeo"])), "profiles")
+    profiles = materialize(_with_shape(_profiles(facts, ["ubigeo"])), "profiles")
 
     n_landmarks = min(2 * math.isqrt(profiles.count()) + 1, _MAX_LANDMARKS)
-    largest_first = "array_sort(profile, (one, other) -> int(sign(other.pim - one.pim)))"
+    largest_first = "array_sort(profile, (one, other) -> int(sign(other.weight - one.weight)))"
     drawn = first_per_group(profiles, ["shape"], "ubigeo").orderBy("shape").limit(n_landmarks)
     landmarks = project(drawn, profile=f"slice({largest_first}, 1, {_LANDMARK_ENTRIES})").toArrow()["profile"]
 
@@ -65,20 +64,30 @@ def national_peers(facts: DataFrame, count: int = 5, probes: int = 24, tile_side
     return _ranked(_best_matches(filed.drop("nearest"), ["landmark"], count, tile_side), ["ubigeo"], count)
 
 
-def _profile_lines(facts: DataFrame) -> DataFrame:
-    return current_figures(facts).where(f"{DISTRICTS} AND {BY_FUNCTION} AND codigo IS NOT NULL AND pim > 0")
+def _profiles(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The budget per function for each combination of ``keys``, scaled so that products are cosines.
 
-
-def _profiles(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One entry per function of a district, however many rows it has. A function's code is two characters."""
-    entries = "sort_array(collect_list(struct(codigo, double(pim) AS pim)))"
-    return summarize(lines, keys, profile=entries, budget="sum(double(pim))")
+    A code that only one district uses counts towards the length but can be part of no product.
+    So a profile lists shared functions only, however many rows and codes its district has.
+    """
+    rows = facts.where(f"{DISTRICTS} AND {BY_FUNCTION} AND codigo IS NOT NULL")
+    users = summarize(rows, ["codigo"], is_shared="count(DISTINCT ubigeo) > 1")
+    shared = Lookup.computed(users.where("is_shared"), ["codigo"])
+    budgets = summarize(current_figures(rows).where("pim > 0"), [*keys, "codigo"], pim="sum(double(pim))")
+    listed = summarize(
+        shared.join(budgets, spread_by="ubigeo", how="left"),
+        keys,
+        entries="sort_array(collect_list(struct(codigo, pim)) FILTER (WHERE is_shared))",
+        length="sqrt(sum(pim * pim))",
+    )
+    weights = "transform(entries, entry -> struct(entry.codigo, entry.pim / length AS weight))"
+    return project(listed, *keys, profile=weights)
 
 
 def _with_shape(profiles: DataFrame) -> DataFrame:
-    """Add a digest of the profile's shares to three decimals, which scaled and near copies have in common."""
-    shares = "transform(profile, entry -> struct(entry.codigo, rint(1000 * entry.pim / budget)))"
-    return extend(profiles, shape=f"xxhash64({shares})")
+    """Add a digest of the profile's weights to three decimals, which scaled and near copies have in common."""
+    rounded = "transform(profile, entry -> struct(entry.codigo, rint(1000 * entry.weight)))"
+    return extend(profiles, shape=f"xxhash64({rounded})")
 
 
 def _best_matches(members: DataFrame, cell: Sequence[str], count: int, tile_side: int) -> DataFrame:
@@ -105,9 +114,7 @@ def _best_matches(members: DataFrame, cell: Sequence[str], count: int, tile_side
 def _search_tile(tile: pa.Table, cell: Sequence[str], count: int) -> pa.Table:
     tile = tile.sort_by("ubigeo")
     district = np.asarray(tile["ubigeo"].combine_chunks().dictionary_encode().indices)
-    # A code that only one district uses adds to its length but to no product, so it needs no column.
-    one_per_district = tile["profile"].take(np.unique(district, return_index=True)[1])
-    vectors = unit_vectors(tile["profile"], codes_of(one_per_district, min_profiles=2))
+    vectors = as_matrix(tile["profile"], codes_of(tile["profile"]))
     is_seeker = tile["is_seeker"].to_numpy()
     seekers, candidates = np.flatnonzero(is_seeker), np.flatnonzero(~is_seeker)
 
@@ -122,11 +129,12 @@ def _search_tile(tile: pa.Table, cell: Sequence[str], count: int) -> pa.Table:
 
 def _nearest_landmarks(profiles: pa.Array, landmarks: pa.ChunkedArray, probes: int) -> pa.Array:
     codes = codes_of(landmarks)
-    directions = unit_vectors(landmarks, codes).T
+    directions = as_matrix(landmarks, codes).T
+    directions /= np.linalg.norm(directions, axis=0).clip(min=np.finfo(float).tiny)
     nearest = []
     for start in range(0, len(profiles), TILE_SIDE):
-        cosines = unit_vectors(profiles[start : start + TILE_SIDE], codes) @ directions
-        nearest.extend(np.argsort(-cosines, axis=1)[:, :probes].tolist())
+        cosines = as_matrix(profiles[start : start + TILE_SIDE], codes) @ directions
+        nearest.extend(np.argsort(-cosines.round(_TIE_DECIMALS), axis=1, kind="stable")[:, :probes].tolist())
     return pa.array(nearest, pa.list_(pa.int32()))
 
 

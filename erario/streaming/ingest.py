@@ -73,7 +73,7 @@ def pages_to_archive(pages: DataFrame, archive: ParquetTable) -> StreamJob:
 
     Copies are looked up among the archived pages of the batch's times, so no state store has to
     hold every page ever seen. They are found by shuffling digests; the bodies then go from the
-    scan straight into the archive.
+    scan straight into the archive. Copies have to differ in ``page_id``, as landed pages do.
     """
 
     def store(batch: DataFrame, _: int) -> None:

@@ -29,8 +29,9 @@ TOTALS: Schema = {
     **{name: FACTS[name] for name in GOVERNMENT_YEAR},
     **dict.fromkeys(["n_lines", "n_rows_seen", *HEADLINE_AMOUNTS, "last_id"], "BIGINT"),
 }
+_LINE = [*GOVERNMENT_YEAR, "codigo"]
 _LINE_VERSIONS: Schema = {
-    **{name: FACTS[name] for name in [*GOVERNMENT_YEAR, "codigo"]},
+    **{name: FACTS[name] for name in _LINE},
     **dict.fromkeys(["n_rows_seen", *HEADLINE_AMOUNTS, "last_id", "batch_id"], "BIGINT"),
 }
 
@@ -89,30 +90,40 @@ def totals_table(spark: SparkSession, folder: str) -> ParquetTable:
     return ParquetTable(spark, f"{folder}/totals", TOTALS, cluster_by=["ubigeo"])
 
 
-def government_totals(facts: DataFrame, folder: str) -> StreamJob:
+def government_totals(facts: DataFrame, folder: str, compact_every: int = 50) -> StreamJob:
     """Keep each government's yearly totals current while loads append facts, counting no rerun twice.
 
     The state holds each line's highest-id row. Lines that changed are appended to
     ``<folder>/line_versions``, and only the totals that they belong to are summed again, from each
-    line's latest version. A replayed batch appends the same versions, which changes no sum.
+    line's latest version. A replayed batch appends the same versions, which changes no sum. Older
+    versions are dropped every ``compact_every`` batches.
     """
     spark = facts.sparkSession
-    line = [*GOVERNMENT_YEAR, "codigo"]
     versions, table = ParquetTable(spark, f"{folder}/line_versions", _LINE_VERSIONS), totals_table(spark, folder)
 
     def store(changed_lines: DataFrame, batch_id: int) -> None:
         versions.append(extend(changed_lines, batch_id=str(batch_id)))
         stored = versions.read()
         touched = KeySet.of(stored.where(f"batch_id = {batch_id}"), GOVERNMENT_YEAR)
-        latest = summarize(touched.matching(stored), line, n_rows_seen="max(n_rows_seen)", **_newest_row("last_id"))
-        sums = totals(["n_rows_seen", *HEADLINE_AMOUNTS])
-        changed = summarize(latest, GOVERNMENT_YEAR, n_lines="count(*)", last_id="max(last_id)", **sums)
+        changed = summarize(
+            _latest_versions(touched.matching(stored)),
+            GOVERNMENT_YEAR,
+            n_lines="count(*)",
+            last_id="max(last_id)",
+            **totals(["n_rows_seen", *HEADLINE_AMOUNTS]),
+        )
         with materialized(changed, "totals") as changed_totals:
             table.upsert(changed_totals, GOVERNMENT_YEAR)
+        if (batch_id + 1) % compact_every == 0:
+            versions.overwrite(_latest_versions(stored))
 
-    lines = summarize(facts.where(BY_FUNCTION), line, n_rows_seen="count(*)", **_newest_row("id"))
+    lines = summarize(facts.where(BY_FUNCTION), _LINE, n_rows_seen="count(*)", **_newest_row("id"))
     return StreamJob(lines, store, "update", _STATE_ON_DISK)
 
 
+def _latest_versions(versions: DataFrame) -> DataFrame:
+    return summarize(versions, _LINE, n_rows_seen="max(n_rows_seen)", **_newest_row("last_id"))
+
+
 def _newest_row(row_id: str) -> dict[str, str]:
     return {"last_id": f"max({row_id})", **{name: f"max_by({name}, {row_id})" for name in HEADLINE_AMOUNTS}}

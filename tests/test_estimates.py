@@ -88,3 +88,12 @@ def test_national_peers_without_any_clusters_and_with_a_third_alike(spark, n_dis
     budgets = {(f"{place:06d}", f"{code:02d}"): int(pim) for (place, code), pim in np.ndenumerate(amounts) if pim}
     rows = [fact(n, ubigeo=place, codigo=code, pim=pim) for n, ((place, code), pim) in enumerate(budgets.items())]
     assert share_of_good_peers(peers.national_peers(frame(spark, schemas.FACTS, rows)), budgets) >= 0.9
+
+
+@pytest.mark.parametrize("n_sharing", [0, 250])
+def test_national_peers_of_districts_with_codes_of_their_own(spark, n_sharing):
+    budgets = {(f"{place:06d}", f"own {place}"): 100 + place for place in range(300)}
+    budgets |= {(f"{place:06d}", f"0{place % 2}"): 300 for place in range(n_sharing)}
+    budgets |= {("000000", f"many {code}"): 1 for code in range(500)}
+    rows = [fact(n, ubigeo=place, codigo=code, pim=pim) for n, ((place, code), pim) in enumerate(budgets.items())]
+    assert share_of_good_peers(peers.national_peers(frame(spark, schemas.FACTS, rows)), budgets) >= 0.9

@@ -99,14 +99,16 @@ def test_a_late_page_joins_two_sessions(spark, landing, tmp_path):
     assert_same_rows(sessions.read().select("n_pages"), [(3,), (1,)])
 
 
-def test_a_lower_id_arriving_later_changes_no_total(spark, tmp_path):
+@pytest.mark.parametrize(("compact_every", "n_versions"), [(50, 7), (1, 3)])
+def test_a_lower_id_arriving_later_changes_no_total(spark, tmp_path, compact_every, n_versions):
     landing, folder = Landing(spark, tmp_path, schemas.FACTS), str(tmp_path / "totals")
-    job = monitors.government_totals(landing.stream, folder)
+    job = monitors.government_totals(landing.stream, folder, compact_every)
     landing.deliver(job, fact(5, pim=50), fact(6, codigo=None, pim=7), fact(7, ubigeo="02"))
     landing.deliver(job, fact(1, pim=999), fact(8, codigo=None, pim=None), stop_once=True)
 
     totals = monitors.totals_table(spark, folder).read().select("ubigeo", "n_lines", "n_rows_seen", "pim", "last_id")
     assert_same_rows(totals, [("010101", 2, 4, 50, 8), ("02", 1, 1, 100, 7)])
+    assert spark.read.parquet(f"{folder}/line_versions").count() == n_versions
 
 
 def test_replay_streams_a_whole_table_in_several_batches(spark, tmp_path):
