@@ -3,6 +3,7 @@
 import json
 import shlex
 import shutil
+from functools import partial
 from pathlib import Path
 from unittest import mock
 
@@ -14,6 +15,7 @@ from erario.sources import site
 from erario.sources.scratch import materialize
 from tests.brute_force import crawl, documents, loads
 from tests.brute_force.tables import tables_in
+from tests.builders import report_html, report_row
 from tests.compare import assert_same_rows
 
 
@@ -87,6 +89,24 @@ def test_governments_can_be_listed_by_hand(spark, erario, tmp_path):
     assert_same_rows(requests.groupBy("ubigeo").count(), [("01", 54), ("0101", 54), ("010101", 54)])
 
 
+def test_from_two_lists_and_a_site_to_a_warehouse(spark, erario, tmp_path, monkeypatch):
+    # The site and its two answers are made up for the test.
+    listing, report = report_html(report_row("010101-007: A")), report_html(report_row("01: HEALTH"))
+    offline = partial(site.fetch_pages, transport=lambda url: site.Response(200, listing if "&7=&" in url else report))
+    monkeypatch.setattr(site, "fetch_pages", offline)
+    (tmp_path / "regional_entities.csv").write_text("pliego;ubigeo\n601;01\n")
+    (tmp_path / "places.csv").write_text("ubigeo\n0101\n010101\n")
+
+    fetch = "fetch --data TMP --landing TMP/report_pages.parquet --pause 0"
+    erario(f"{fetch} --kinds province --for-documents --years 2025")
+    erario("map-districts --data TMP --warehouse TMP/warehouse --year 2025")
+    erario(f"{fetch} --district-map TMP/warehouse/district_map.json")
+    erario("build --data TMP --warehouse TMP/warehouse --year 2025 --out TMP/contents")
+
+    per_place = spark.read.parquet(str(tmp_path / "contents")).groupBy("ubigeo").sum("n_rows")
+    assert_same_rows(per_place, [("01", 54), ("0101", 54), ("010101", 54)])
+
+
 def test_staged_csv_can_be_loaded(spark, erario, data, tmp_path):
     erario("stage-csv --data DATA --warehouse TMP --folder TMP/csv")
     erario("load-csv --folder TMP/csv --warehouse TMP --out TMP/report")
