@@ -5,12 +5,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from erario.functions.numbers import total
 from erario.operators.frames import extend, project, summarize
 from erario.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 256 * 2**20
+# A broadcast is built in one JVM, so it may also take no more than this share of that JVM's heap.
+MAX_BROADCAST_HEAP_SHARE = 1 / 16
 HOT_GROUP_ROWS = 200_000
 # With more hot groups than this, none of the remaining ones is a notable share of the work.
 MAX_HOT_GROUPS = 10_000
@@ -43,10 +46,24 @@ def hot_key_condition(rows: DataFrame, keys: Sequence[str], hot_rows: int | None
 
 
 def fits_broadcast(rows: DataFrame) -> str:
-    """An aggregate that tells whether rows of numbers and text are small enough to broadcast."""
-    texts = [f"coalesce(octet_length({name}), 0)" for name, data_type in rows.dtypes if data_type == "string"]
-    row_bytes = " + ".join([f"{_ROW_BYTES + _COLUMN_BYTES * len(rows.columns)}L", *texts])
-    return f"{total(row_bytes)} <= {MAX_BROADCAST_BYTES}"
+    """An aggregate that tells whether the rows are small enough to broadcast."""
+    heap_bytes = rows.sparkSession.sparkContext._jvm.Runtime.getRuntime().maxMemory()
+    limit = min(MAX_BROADCAST_BYTES, int(heap_bytes * MAX_BROADCAST_HEAP_SHARE))
+    row_bytes = " + ".join([f"{_ROW_BYTES}L", *(_bytes_of(field.name, field.dataType) for field in rows.schema)])
+    return f"{total(row_bytes)} <= {limit}"
+
+
+def _bytes_of(value: str, data_type: DataType) -> str:
+    match data_type:
+        case StringType() | BinaryType():
+            content = f"octet_length({value})"
+        case StructType():
+            content = " + ".join(_bytes_of(f"{value}.{field.name}", field.dataType) for field in data_type)
+        case ArrayType():
+            content = f"aggregate({value}, 0L, (bytes, item) -> bytes + {_bytes_of('item', data_type.elementType)})"
+        case _:
+            return str(_COLUMN_BYTES)
+    return f"{_COLUMN_BYTES} + coalesce({content}, 0)"
 
 
 @dataclass(frozen=True)

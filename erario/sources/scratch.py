@@ -2,8 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +62,13 @@ def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         yield _round_trip(rows, path)
 
 
+@contextmanager
+def working_tables() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function like ``materialize`` whose tables are all removed at the end of the block."""
+    with ExitStack() as tables:
+        yield lambda rows, purpose: tables.enter_context(materialized(rows, purpose))
+
+
 def _round_trip(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
