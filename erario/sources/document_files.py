@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
 
+from erario.sources.folders import arrow_location
+
 SUFFIX = ".json"
 ARRAY, OBJECT = "[]", "{}"
 
@@ -42,7 +44,7 @@ def file_name(doc_key: str) -> str:
 
 def document_sizes(path: str) -> dict[str, int]:
     """The bytes of each document in a folder, which need not exist."""
-    files, folder = _arrow_location(path)
+    files, folder = arrow_location(path)
     listing = files.get_file_info(fs.FileSelector(folder, allow_not_found=True))
     keys = [unquote(entry.base_name.removesuffix(SUFFIX)) for entry in listing]
     return {key: entry.size for key, entry in zip(keys, listing) if entry.is_file and file_name(key) == entry.base_name}
@@ -54,7 +56,7 @@ def read_documents(path: str, brackets: str, batches: Iterable[pa.RecordBatch])
     With ``start`` and ``end`` null, the body is the whole text. Otherwise it is a JSON text of the
     entries that begin in about that range of bytes, or null if the document cannot be cut there.
     """
-    files, folder = _arrow_location(path)
+    files, folder = arrow_location(path)
     for batch in batches:
         bodies, size = [], 0
         for n_read, wanted in enumerate(batch.to_pylist(), 1):
@@ -73,7 +75,7 @@ def read_documents(path: str, brackets: str, batches: Iterable[pa.RecordBatch])
 
 def write_documents(path: str, brackets: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write one task's documents from batches of ``doc_key`` and ``entry`` that are sorted by key."""
-    files, folder = _arrow_location(path)
+    files, folder = arrow_location(path)
     n_documents = 0
     for key, runs in groupby(_runs_of_entries(batches), itemgetter(0)):
         draft = f"{folder}/.{uuid.uuid4().hex}.draft"
@@ -96,7 +98,7 @@ def join_pieces(source: str, path: str, brackets: str, batches: Iterable[pa.Reco
 
 
 def _read_pieces(path: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, folder = _arrow_location(path)
+    files, folder = arrow_location(path)
     for wanted in (row for batch in batches for row in batch.to_pylist()):
         with pq.ParquetFile(f"{folder}/{wanted['piece']}", filesystem=files) as piece:
             for entries in piece.iter_batches():
@@ -123,13 +125,6 @@ def _next_cut(file: pa.NativeFile, offset: int, brackets: str) -> int:
     return file.size()
 
 
-def _arrow_location(path: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = path.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
-
-
 def _runs_of_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
     for batch in batches:
         runs = pc.run_end_encode(batch["doc_key"])

@@ -14,11 +14,20 @@ import time
 import uuid
 from collections.abc import Callable, Sequence
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 _WHOLE_FOLDER = ""
 
 
+def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a path with its scheme, and the path within it. This is how tasks reach files."""
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+
+
 class FileSystem:
     """The few operations on Spark's own file system that its readers and writers do not offer."""
 
