@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, StringType
 from erario.functions.text import WHITE_SPACE_CHARACTERS
 
 _SECTIONS = ("thead", "tbody", "tfoot")
+_TEXTS = pa.list_(pa.string())
 
 
 def parsed_cells(html: str) -> Column:
@@ -23,20 +24,19 @@ def parsed_cells(html: str) -> Column:
     return F.arrow_udf(_cells_of_pages, ArrayType(StringType()))(html)
 
 
-def parsed_rows(html: str) -> Column:
-    """For every ``tr`` in the report table, the text of each ``td`` inside it."""
-    return F.arrow_udf(_rows_of_pages, ArrayType(ArrayType(StringType())))(html)
+def parsed_table(html: str) -> Column:
+    """A struct of the ``cells`` as above, and ``table_rows``: for every ``tr`` the text of each ``td`` inside it."""
+    return F.arrow_udf(_tables_of_pages, "cells ARRAY<STRING>, table_rows ARRAY<ARRAY<STRING>>")(html)
 
 
 def _cells_of_pages(pages: pa.Array) -> pa.Array:
-    tables = map(_read, pages.to_pylist())
-    return pa.array([table and _texts(table.cells) for table in tables], pa.list_(pa.string()))
+    return pa.array([table and _texts(table.cells) for table in map(_read, pages.to_pylist())], _TEXTS)
 
 
-def _rows_of_pages(pages: pa.Array) -> pa.Array:
+def _tables_of_pages(pages: pa.Array) -> pa.Array:
     tables = map(_read, pages.to_pylist())
-    rows = [table and [_texts(row) for row in table.rows] for table in tables]
-    return pa.array(rows, pa.list_(pa.list_(pa.string())))
+    readings = [table and (_texts(table.cells), list(map(_texts, table.rows))) for table in tables]
+    return pa.array(readings, pa.struct({"cells": _TEXTS, "table_rows": pa.list_(_TEXTS)}))
 
 
 def _texts(cells: list[list[str]]) -> list[str]:

@@ -41,7 +41,7 @@ _AFTER_TABLE = r"(?<=(?i:</table>)).*"
 # The links of the chains. Each captures the next cell or row, or after </table> the rest of the page.
 # "</td><td>" is only a shortcut for the commonest step from one cell to the next.
 _NEXT_CELL = (
-    rf"(?s)\G(?:</td><td>|(?i:{_INSIDE_TABLE}(?:{_BETWEEN_CELLS}|<tr{_TAG_END}|{_BETWEEN_ROWS})*+"
+    rf"(?s)\G(?:(?!\A)</td><td>|(?i:{_INSIDE_TABLE}(?:{_BETWEEN_CELLS}|<tr{_TAG_END}|{_BETWEEN_ROWS})*+"
     rf"(?:{_CELL_START}|</table>)))"
     rf"(?:(?<!(?i:</table>)){WHITE_SPACE}+)?+({_AFTER_TABLE}|{_STRIPPED_TEXT}){WHITE_SPACE}*"
 )

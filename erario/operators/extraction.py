@@ -44,12 +44,10 @@ def with_table_rows(pages: DataFrame) -> DataFrame:
     scanned = extend(pages, scanned=markup.scan_rows("html"))
     decoded = extend(scanned, reading=f"transform({markup.table_pieces('scanned')}, row_markup -> {row_cells})")
     routed = _split_off_untidy(decoded, "forall(flatten(reading), cell -> cell IS NOT NULL)")
-    parsed = routed.withColumns(
-        {"parsed_cells": html_tables.parsed_cells("untidy"), "parsed_rows": html_tables.parsed_rows("untidy")}
-    )
+    parsed = routed.withColumn("parsed", html_tables.parsed_table("untidy"))
     return extend_once(
-        parsed, cells="coalesce(flatten(plain), parsed_cells)", table_rows="coalesce(plain, parsed_rows)"
-    ).drop("plain", "untidy", "parsed_cells", "parsed_rows")
+        parsed, cells="coalesce(flatten(plain), parsed.cells)", table_rows="coalesce(plain, parsed.table_rows)"
+    ).drop("plain", "untidy", "parsed")
 
 
 def with_cell_count(pages: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ def table(content):
 CELLS = {
     "no body": (None, None),
     "no table": ("<p>Data</p>", None),
+    "cells before any table": ("</td><td>1</td><td>2</td></tr></table>", None),
+    "cells before the table": ("</td><td>0</td></tr></table>" + table("<tr><td>1</td></tr>"), ["1"]),
     "no cells": (table("<tr><th>a</th></tr>"), []),
     "class token": ("<table class='a Data b'><tr><td>1</td></tr></table>", ["1"]),
     "longer class": ('<table class="Database" id="Data"><tr><td>1</td></tr></table>', None),
@@ -75,15 +77,17 @@ def test_patterns_and_tokenizer_agree_wherever_the_patterns_give_an_answer(spark
     soups = ['<table class="Data"><tr>' + "".join(rng.choices(pieces, k=rng.randint(0, 9))) for _ in range(40_000)]
     reports = [untidy_html(rng) for _ in range(1_000)]
     cut_off = [html[: rng.randrange(len(html))] for html in reports if html]
+    cut_off += [html[rng.randrange(len(html)) :] for html in reports if html]
+    cut_off += [html[html.find("</td><td>") :] for html in soups[:2_000] + reports if html]
     pages = texts(spark, "html", soups + reports + cut_off).selectExpr("*", "html AS original")
 
     compared = extraction.with_table_rows(pages).withColumnsRenamed({"cells": "flat_rows"})
     compared = extraction.with_cell_count(compared.selectExpr("*", "original AS html"))
     compared = extraction.with_cells(compared.selectExpr("*", "original AS html")).withColumns(
-        {"slow_cells": html_tables.parsed_cells("original"), "slow_rows": html_tables.parsed_rows("original")}
+        {"slow_cells": html_tables.parsed_cells("original"), "slow": html_tables.parsed_table("original")}
     )
     differing = compared.where("""NOT (cells <=> slow_cells AND flat_rows <=> slow_cells
-        AND table_rows <=> slow_rows AND n_cells <=> array_size(slow_cells))""")
+        AND table_rows <=> slow.table_rows AND n_cells <=> array_size(slow_cells))""")
     assert differing.take(3) == []
 
 
