@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from erario import schemas
 from erario.operators.grid import all_governments
-from erario.sources.folders import FileSystem
+from erario.sources.folders import FileSystem, settled
 from erario.sources.warehouse import LINEAGE
 
 
@@ -78,7 +78,7 @@ class Dataset:
             if extension == "parquet" and name == "budget_facts":
                 found[name] = self._read(name, {**schemas.FACTS, **LINEAGE})
             elif extension == "parquet" and name.isidentifier():
-                found[name] = self.spark.read.parquet(f"{self.folder}/{entry}")
+                found[name] = self._read(name)
         return found
 
     def _read_list(self, table: str, schema: schemas.Schema) -> DataFrame:
@@ -87,8 +87,10 @@ class Dataset:
             return self.spark.read.csv(by_hand, schemas.ddl(schema), sep=";", header=True, mode="FAILFAST").distinct()
         return self._read(table, schema)
 
-    def _read(self, table: str, schema: schemas.Schema) -> DataFrame:
-        return self.spark.read.schema(schemas.ddl(schema)).parquet(f"{self.folder}/{table}.parquet")
+    def _read(self, table: str, schema: schemas.Schema | None = None) -> DataFrame:
+        path = f"{self.folder}/{table}.parquet"
+        with settled(self.spark, path):
+            return self.spark.read.load(path, "parquet", schema and schemas.ddl(schema))
 
 
 def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Spark's overwrite mode deletes the old files before the new ones are safe. Here new files are
 written next to the folder, and one rename to ``<folder>.pending`` commits them. Then the files
-they replace are moved out and the new ones in; whoever opens the folder next finishes those moves
-if they were interrupted. Nothing is deleted: replaced files end up in ``<folder>.history``.
+they replace are moved out and the new ones in. The next writer finishes those moves if they were
+interrupted, and readers refuse the folder until then. Nothing is deleted: replaced files end up in
+``<folder>.history``.
 
 One job at a time may change a folder, and the file system has to rename atomically.
 """
@@ -12,7 +13,8 @@ import json
 import posixpath
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -74,6 +76,20 @@ class FileSystem:
             stream.close()
 
 
+@contextmanager
+def settled(spark: SparkSession, path: str) -> Iterator[None]:
+    """For a block that lists a folder in order to read it. Fails if the folder is in the middle of a change."""
+    files = FileSystem(spark, path)
+
+    def check() -> None:
+        if files.exists(f"{path}.pending"):
+            raise OSError(f"{path} is half changed; let the job that writes it finish, or run that job again")
+
+    check()
+    yield
+    check()
+
+
 class OutputFolder:
     """A writer's handle on a folder. Opening it completes a change that was interrupted."""
 

@@ -1,14 +1,18 @@
 """Output folders and tables: changes are whole, survive a stop, and delete nothing."""
 
+from contextlib import suppress
 from itertools import count
 from pathlib import Path
 from unittest import mock
 
 import pytest
 
+from erario.schemas import FACTS, REQUEST
 from erario.sources import scratch
+from erario.sources.dataset import Dataset
 from erario.sources.tables import ParquetTable, replace_table
-from tests.builders import frame
+from erario.sources.warehouse import Warehouse
+from tests.builders import fact, frame
 from tests.compare import assert_same_rows, rows_of
 from tests.faults import Stopped, stopping_at_move
 
@@ -70,6 +74,22 @@ def test_a_stop_at_any_step_leaves_the_old_rows_or_the_new(spark, tmp_path, chan
     assert step > 3
 
 
+@pytest.mark.parametrize("replace", [lambda table, rows: table.upsert(rows, REQUEST), ParquetTable.overwrite])
+def test_a_reader_gets_the_old_rows_or_the_new_or_an_error(spark, tmp_path, replace):
+    old, new = (frame(spark, FACTS, [fact(n, anio=2023 + n, pim=pim) for n in range(2)]) for pim in (1, 2))
+    seen = []
+    while not seen or seen[-1] != [(2,), (2,)]:
+        warehouse = Warehouse(spark, str(tmp_path / str(len(seen))))
+        warehouse.facts.import_rows(old)
+        with suppress(Stopped), stopping_at_move(len(seen)):
+            replace(warehouse.facts, new)
+        try:
+            seen.append(rows_of(Dataset(spark, warehouse.folder).facts.select("pim")))
+        except OSError as refusal:
+            seen.append("half changed" in str(refusal))
+    assert seen[:-1] == [[(1,), (1,)], *[True] * (len(seen) - 2)]
+
+
 def test_serials_stay_above_all_that_were_ever_seen(spark, tmp_path):
     table = open_table(spark, tmp_path / "table")
     serials = [table.next_serial("value")]
