@@ -47,19 +47,25 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
+    return _data_root()
 
 
 @pytest.fixture(scope="session")
-def folder_of(data_root, tmp_path_factory):
+def folder_of(tmp_path_factory):
     """Finds a dataset by name. The tests make two of their own: ``awkward``, and ``empty`` without any row."""
     own = {name: tmp_path_factory.mktemp(name) for name in ("awkward", "empty")}
     write_awkward_data(own["awkward"])
     for path in own["awkward"].iterdir():
         pq.write_table(pq.read_schema(path).empty_table(), own["empty"] / path.name)
-    return lambda dataset: str(own.get(dataset, data_root / dataset))
+    return lambda dataset: str(own.get(dataset) or _data_root() / dataset)
 
 
 @pytest.fixture
