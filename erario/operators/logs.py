@@ -28,21 +28,22 @@ _WHAT = "|".join(ERROR_KINDS.values())
 _ERROR_LINE = rf"\A({_WHAT}) (?:{times.LOG_TIME} )?\('[0-9]+'(?:, '[^']*'){{3}}\) (?s:.*, )?\S+\z"
 _LINE_TIME = rf"\A(?:[a-z ]+|[0-9][^,]*, )({times.LOG_TIME})"
 _LINE_UBIGEO = r"'([0-9]+)'"
-_FETCH_TIME = times.format_log_time("fetched_at")
 
 
 def load_lines(loaded: DataFrame) -> DataFrame:
-    """``log_name`` and ``line`` for pages that have their request and ``n_rows``."""
-    line = f"""format_string("%d rows stored: '%s', %s, %s", n_rows, ubigeo, {_FETCH_TIME}, url)"""
+    """``log_name`` and ``line`` for pages that have their request, ``n_rows`` and ``loaded_at``."""
+    time = times.format_log_time("loaded_at")
+    line = f"""format_string("%d rows stored: '%s', %s, %s", n_rows, ubigeo, {time}, url)"""
     return project(loaded, log_name="'loads.log'", line=line)
 
 
 def error_lines(rejected: DataFrame) -> DataFrame:
-    """``log_name`` and ``line`` for pages that have their request, a ``reason`` and a bad row's ``position``."""
+    """``log_name`` and ``line`` for findings of the quarantine that have their page's request."""
+    time = times.format_log_time("found_at")
     spend, ap = translate("tipo_gasto", urls.SPEND_NAMES), translate("acti_proy", urls.AP_VALUES)
     request = f"""format_string("('%s', '%s=', '%s', '%d')", ubigeo, {spend}, {ap}, anio)"""
     message = "concat('bad number in row ', position, ',')"
-    line = f"concat_ws(' ', {translate('reason', ERROR_KINDS)}, {_FETCH_TIME}, {request}, {message}, url)"
+    line = f"concat_ws(' ', {translate('reason', ERROR_KINDS)}, {time}, {request}, {message}, url)"
     return project(rejected, log_name="concat('errors_', kind, '.log')", line=line)
 
 
@@ -81,24 +82,27 @@ def load_runs(log_lines: DataFrame, max_pause: str = "30 minutes") -> DataFrame:
     """The runs that the logs record for each kind of government: when, for how long, and with what outcome.
 
     A run goes on while timed lines follow each other within ``max_pause``; identical lines count once.
+    Lines without a valid time belong to no run that can be told, and get one row for each kind with null times.
     Lines are first summed per minute, so finding runs takes work for the time covered, not for the lines.
     """
-    timed = _parsed(log_lines.select("line").distinct()).where("logged_at IS NOT NULL")
+    entries = _parsed(log_lines.select("line").distinct()).where("kind <> 'other'")
     minutes = summarize(
-        grid.with_request(project(timed, "url", "logged_at", "n_rows", is_load="kind = 'stored'")),
+        grid.with_request(project(entries, "url", "logged_at", "n_rows", is_load="kind = 'stored'")),
         ["kind", "logged_at"],
         n_loads="count_if(is_load)",
         n_errors="count_if(NOT is_load)",
         n_rows="sum(n_rows)",
     )
+    # A session window drops null times, so those lines stand at a made-up moment of their own.
+    placed = extend(minutes, is_timed="logged_at IS NOT NULL", moment="coalesce(logged_at, timestamp_seconds(0))")
     return summarize(
-        minutes,
-        ["kind", F.session_window("logged_at", max_pause)],
+        placed,
+        ["kind", "is_timed", F.session_window("moment", max_pause)],
         started_at="min(logged_at)",
         ended_at="max(logged_at)",
         n_minutes="(unix_seconds(max(logged_at)) - unix_seconds(min(logged_at))) div 60 + 1",
         **totals(["n_loads", "n_errors", "n_rows"]),
-    ).drop("session_window")
+    ).drop("is_timed", "session_window")
 
 
 def _parsed(lines: DataFrame) -> DataFrame:

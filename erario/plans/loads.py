@@ -103,7 +103,7 @@ def export_logs(request_grid: RequestGrid, warehouse: Warehouse, folder: str) ->
     governments = Lookup.of(request_grid.mapped.select(*GOVERNMENT), GOVERNMENT)
     loaded = governments.join(metrics, spread_by="page_id", how="semi")
     findings = warehouse.quarantine.read().where(f"stage = '{STAGE}'")
-    rejected = request_grid.answering(findings.select("page_id", "url", "fetched_at", "reason", "position"))
+    rejected = request_grid.answering(findings.select("page_id", "url", "found_at", "reason", "position"))
     write_log_lines(union(logs.load_lines(loaded), logs.error_lines(rejected)), folder)
 
 

@@ -31,6 +31,7 @@ QUARANTINE: schemas.Schema = {
     "source": "STRING",
     "position": "BIGINT",
     "raw": "STRING",
+    "found_at": "TIMESTAMP",
 }
 
 LOAD_METRICS: schemas.Schema = {
@@ -85,7 +86,7 @@ class Quarantine(ParquetTable):
 
     def add(self, stage: str, rejected: DataFrame, within: str = "true") -> None:
         """List rejected things under the name of the stage; they may have any of the table's columns."""
-        findings = extend(rejected, stage=literal(stage))
+        findings = extend(rejected, stage=literal(stage), found_at="current_timestamp()")
         self.append_absent(findings, self._FINDING, within=f"stage = {literal(stage)} AND {within}")
 
     def add_batch(self, stage: str, rejected_pages: DataFrame) -> None:

@@ -91,12 +91,11 @@ def plan_next_crawl(tables):
             yield *request, url, faults[0][0] if faults else "unfetched", len(pages), n_calls[ubigeo, spend]
 
 
-def write_run_log(tables):
+def log_of_a_load(tables, time):
     lines = Counter()
     for government, (_, ubigeo, spend, mode, year), pages in tables.requests(tables.governments()):
         newest = next((page for page in pages if not load_fault(government, page)), None)
         for page in pages:
-            time = page.fetched_at.strftime("%d/%m/%Y %H:%M")
             if page is newest:
                 lines["loads.log", f"{len(page.rows)} rows stored: '{ubigeo}', {time}, {page.url}"] += 1
             elif fault := load_fault(government, page):
@@ -210,9 +209,13 @@ def parse_run_log(tables):
 
 
 def summarize_load_runs(tables):
-    entries = [entry for entry in map(log_entry, {row.line for row in tables.rows("run_log")}) if entry[4]]
-    runs = defaultdict(list)
-    for _, _, url, n_rows, time in sorted(entries, key=lambda entry: entry[4]):
+    entries = [entry for entry in map(log_entry, {row.line for row in tables.rows("run_log")}) if entry[0] != "other"]
+    untimed, runs = defaultdict(list), defaultdict(list)
+    for _, _, url, n_rows, _ in (entry for entry in entries if not entry[4]):
+        untimed[Url(url).address[0]].append(n_rows)
+    for kind, counts in untimed.items():
+        yield kind, None, None, None, len(counts) - counts.count(None), counts.count(None), sum(filter(None, counts))
+    for _, _, url, n_rows, time in sorted((entry for entry in entries if entry[4]), key=lambda entry: entry[4]):
         of_kind = runs[Url(url).address[0]]
         if not of_kind or time - of_kind[-1][-1][0] > timedelta(minutes=30):
             of_kind.append([])

@@ -1,5 +1,7 @@
 """Every query with an exact result, held to its SQL statement or to a brute-force version."""
 
+from collections import Counter
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
@@ -11,6 +13,7 @@ from tests.brute_force import crawl, documents, labels, loads, streams
 from tests.brute_force.tables import tables_in
 from tests.compare import assert_same_rows, rows_of
 
+STARTED_AT = datetime.now(UTC).replace(second=0, microsecond=0)
 QUERIES = ready_made_queries()
 BRUTE_FORCE = {
     name: function
@@ -62,10 +65,22 @@ def check_one_copy_of_each_delivery(_, archive, folder):
     assert all(page_id in copies[tuple(delivery)] for *delivery, page_id in rows_of(archive))
 
 
+def check_log_with_the_time_of_the_load(_, log, folder):
+    earliest, latest = rows_of(log.selectExpr("min(logged_at)", "max(logged_at)"))[0]
+    assert STARTED_AT <= earliest and latest <= datetime.now(UTC)
+    first_minute = f"{earliest:%d/%m/%Y %H:%M}"
+    as_if_at_once = [
+        (name, line.replace(f"{time:%d/%m/%Y %H:%M}", first_minute), *rest, earliest)
+        for name, line, *rest, time in rows_of(log)
+    ]
+    assert Counter(as_if_at_once) == Counter(crawl.log_of_a_load(tables_in(folder), first_minute))
+
+
 CHECKS = {
     **dict.fromkeys(sql.names(), check_against_sql),
     **dict.fromkeys(BRUTE_FORCE, check_against_brute_force),
     "stream_drop_redeliveries": check_one_copy_of_each_delivery,
+    "write_run_log": check_log_with_the_time_of_the_load,
 }
 
 
