@@ -1,29 +1,23 @@
 """Types of yearly budgets, found by k-means over their shares per function."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer, VectorAssembler
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.functions.text import literal
 from erario.operators.facts import BY_FUNCTION, current_figures
 from erario.operators.frames import extend, project, summarize
+from erario.operators.ordered import POSITION, OrderedGroups
 from erario.operators.skew import Lookup
 from erario.schemas import GOVERNMENT_YEAR
-from erario.sources.scratch import materialize, materialized
+from erario.sources.scratch import materialize, scratch_space
 from erario.sources.tables import replace_table
 
-# There are a few dozen functions, each with an axis of its own. Should damaged codes outnumber
-# these axes, the rarest of them are hashed onto a few shared ones.
-_OWN_AXES = 224
-_SHARED_AXES = 32
-
 
 def cluster_budgets(facts: DataFrame, means_path: str, k: int = 6, seed: int = 1) -> DataFrame:
     """Put each government's year into one of ``k`` clusters, with its distance to the cluster's mean.
 
-    Means and distances keep all codes apart. The mean share of every cluster and function is
-    written to ``means_path``.
+    The mean share of every cluster and function is written to ``means_path``.
     """
     kept = current_figures(facts).where(f"{BY_FUNCTION} AND codigo IS NOT NULL AND pim > 0")
     lines = materialize(project(kept, *GOVERNMENT_YEAR, "codigo", pim="double(pim)"), "function-budgets")
@@ -48,26 +42,41 @@ def cluster_budgets(facts: DataFrame, means_path: str, k: int = 6, seed: int = 1
 
 def _assign(lines: DataFrame, k: int, seed: int) -> Lookup:
     """The ``cluster`` and the whole ``budget`` of each government's year."""
-    points = _points(lines)
-    if points is None:
+    if lines.isEmpty():
         return Lookup.of(project(lines, *GOVERNMENT_YEAR, budget="pim", cluster="0"), GOVERNMENT_YEAR)
-    with materialized(points.sortWithinPartitions(*GOVERNMENT_YEAR), "points") as stored:
-        model = KMeans(k=k, seed=seed, initSteps=3, maxIter=60, tol=1e-3, predictionCol="cluster").fit(stored)
-        return Lookup.computed(model.transform(stored).drop("features"), GOVERNMENT_YEAR)
+    spark, points = lines.sparkSession, _points(lines)
+    with scratch_space(spark, "points") as path:
+        points.sortWithinPartitions(*GOVERNMENT_YEAR).write.parquet(path)
+        stored = spark.read.schema(points.drop("features").schema.add("features", VectorUDT())).parquet(path)
+        # The block solver fails on fewer than k distinct points.
+        k_means = KMeans(k=k, seed=seed, initSteps=3, maxIter=60, tol=1e-3, solver="row", predictionCol="cluster")
+        return Lookup.computed(k_means.fit(stored).transform(stored).drop("features"), GOVERNMENT_YEAR)
 
 
-def _points(lines: DataFrame) -> DataFrame | None:
-    """Each government's year with its ``budget`` and its shares as ``features``; None without lines."""
-    uses = summarize(lines, ["codigo"], n="count(*)").orderBy(F.desc("n"), "codigo")
-    codes = sorted(row.codigo for row in uses.limit(_OWN_AXES).collect())
-    if not codes:
-        return None
-    axes = [str(axis) for axis in range(len(codes) + (_SHARED_AXES if len(codes) == _OWN_AXES else 0))]
-    own_axis = f"nullif(array_position(array({', '.join(map(literal, codes))}), codigo), 0) - 1"
-    placed = extend(lines, axis=f"string(coalesce({own_axis}, {_OWN_AXES} + pmod(hash(codigo), {_SHARED_AXES})))")
+def _points(lines: DataFrame) -> DataFrame:
+    """Each government's year with its ``budget``, and its shares as ``features``: a sparse vector as Parquet holds it.
 
-    wide = placed.groupBy(*GOVERNMENT_YEAR).pivot("axis", axes).sum("pim").fillna(0.0, axes)
-    summed = wide.withColumn("budget", F.aggregate(F.array(*axes), F.lit(0.0), lambda so_far, pim: so_far + pim))
-    amounts = VectorAssembler(inputCols=axes, outputCol="amounts").transform(summed)
-    shares = Normalizer(p=1.0, inputCol="amounts", outputCol="features").transform(amounts)
-    return shares.select(*GOVERNMENT_YEAR, "budget", "features")
+    Every code that two budgets use has an axis. The codes that only one uses are folded into a single axis
+    of its own, which keeps all distances and leaves a point small however many damaged codes it has.
+    """
+    uses = summarize(lines, ["codigo"], is_shared="count(*) > 1").where("is_shared")
+    marked = Lookup.computed(uses, ["codigo"]).join(lines, spread_by="ubigeo, anio", how="left")
+    owner = f"to_json(struct({', '.join(GOVERNMENT_YEAR)}))"
+    entries = summarize(
+        extend(marked, axis=f"if(is_shared, concat('code ', codigo), {owner})"),
+        [*GOVERNMENT_YEAR, "axis"],
+        pim="sum(pim)",
+        extent="sqrt(sum(pim * pim))",
+    )
+    entries = materialize(entries, "point-entries")
+    axes = OrderedGroups.cut_all(project(entries, "axis", space="0").distinct(), ["space"], ["axis"])
+    numbered = project(axes.calculate(position=POSITION).rows, "axis", index="int(position - 1)")
+    budgets = summarize(
+        Lookup.computed(numbered, ["axis"]).join(entries, spread_by="ubigeo, anio"),
+        GOVERNMENT_YEAR,
+        budget="sum(pim)",
+        entries="sort_array(collect_list(struct(index, extent)))",
+    )
+    shares = "transform(entries, entry -> entry.extent / budget)"
+    vector = f"named_struct('type', 0Y, 'size', {axes.rows.count()}, 'indices', entries.index, 'values', {shares})"
+    return project(budgets, *GOVERNMENT_YEAR, "budget", features=vector)

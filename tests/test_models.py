@@ -84,12 +84,21 @@ def test_every_distinct_budget_gets_a_cluster_when_there_are_few(spark, tmp_path
     assert max(row[4] for row in result) < 1e-12
 
 
-def test_codes_beyond_the_axes_still_tell_budgets_apart(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(clustering, "_OWN_AXES", 1)
-    rows = [fact(n, ubigeo=f"{n:06d}") for n in range(40)]
-    rows += [fact(-n - 1, ubigeo=f"{n:06d}", codigo=f"rare {n % 2}") for n in range(40)]
-    result = rows_of(clustering.cluster_budgets(frame(spark, schemas.FACTS, rows), str(tmp_path / "means"), k=2))
-    assert len({row[3] for row in result}) == 2 and max(row[4] for row in result) < 1e-12
+def test_fewer_budgets_than_clusters_with_many_functions(spark, tmp_path):
+    lines = enumerate(product(range(3), range(25)))
+    rows = [fact(n, ubigeo=f"{place:06d}", codigo=f"{code:02d}", pim=1 + place * code) for n, (place, code) in lines]
+    result = rows_of(clustering.cluster_budgets(frame(spark, schemas.FACTS, rows), str(tmp_path / "means")))
+    assert len(result) == len({row[3] for row in result}) == 3
+
+
+def test_groups_that_differ_only_in_rare_codes_among_hundreds_get_a_cluster_each(spark, tmp_path):
+    # These six codes would share an axis if codes were hashed onto a few.
+    rare = [row.code for row in spark.range(999).selectExpr("string(id) AS code").where("hash(code) % 32 = 0").take(6)]
+    lines = [(place, f"c{code}", 1) for place, code in product(range(24), range(300))]
+    lines += [(place, rare[place % 6], 10_000) for place in range(24)]
+    rows = [fact(n, ubigeo=f"{place:06d}", codigo=code, pim=pim) for n, (place, code, pim) in enumerate(lines)]
+    result = rows_of(clustering.cluster_budgets(frame(spark, schemas.FACTS, rows), str(tmp_path / "means")))
+    assert len({row[3] for row in result}) == len({(int(row[1]) % 6, row[3]) for row in result}) == 6
 
 
 def test_the_forecast_beats_the_earlier_mean(spark, realistic, tmp_path):
