@@ -1,30 +1,32 @@
 """Districts that divide their budget alike, by the cosine of their budgets per function.
 
-Pairs of districts never become rows. Districts meet in *tiles* of bounded size, each one matrix
-product that returns only every district's best few; the tiles' winners are then merged.
+Pairs of districts never become rows. Districts meet in *tiles* of bounded size, each a matrix
+product that returns only every district's best few; the tiles' winners are then merged. Codes are
+hashed into *parts* of bounded size too. A profile has a row for each, and a tile adds up its product
+part by part, so neither a row nor a matrix grows with the number of codes.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 
+from erario.functions.batches import groups
 from erario.functions.profiles import as_matrix, best_per_row, codes_of
 from erario.operators.facts import BY_FUNCTION, DISTRICTS, current_figures
-from erario.operators.frames import extend, first_per_group, project, summarize, top_per_group, union
+from erario.operators.frames import extend, project, summarize, top_per_group, union
 from erario.operators.skew import Lookup
 from erario.sources.scratch import materialize
 
 TILE_SIDE = 2_000
+CODES_PER_PART = 256
 # Similarities that agree to this many decimals are ties, which go to the lower ubigeo.
 _TIE_DECIMALS = 9
-# Landmarks only steer the search. They go to every task, so their number and their entries are bounded.
-_MAX_LANDMARKS = 4_096
-_LANDMARK_ENTRIES = 64
 
 
 def provincial_peers(facts: DataFrame, count: int = 3, tile_side: int = TILE_SIDE) -> DataFrame:
@@ -42,52 +44,55 @@ def national_peers(facts: DataFrame, count: int = 5, probes: int = 24, tile_side
     districts serve as landmarks. Every district is filed under its nearest landmark and compared
     with those filed under its ``probes`` nearest.
     """
-    profiles = materialize(_with_shape(_profiles(facts, ["ubigeo"])), "profiles")
+    shaped = extend(_profiles(facts, ["ubigeo"]), shape="bit_xor(xxhash64(profile)) OVER (PARTITION BY ubigeo)")
+    profiles = materialize(shaped, "profiles")
+    # Districts with exactly the same profile are interchangeable as peers, so a crowd of them adds no work.
+    findable = top_per_group(profiles.where("part = 0").select("ubigeo", "shape"), ["shape"], "ubigeo", count + 1)
+    findable = materialize(findable, "findable")
 
-    n_landmarks = min(2 * math.isqrt(profiles.count()) + 1, _MAX_LANDMARKS)
-    largest_first = "array_sort(profile, (one, other) -> int(sign(other.weight - one.weight)))"
-    drawn = first_per_group(profiles, ["shape"], "ubigeo").orderBy("shape").limit(n_landmarks)
-    landmarks = project(drawn, profile=f"slice({largest_first}, 1, {_LANDMARK_ENTRIES})").toArrow()["profile"]
+    # A landmark is filed under itself, so probing count + 1 of them always finds enough peers.
+    n_landmarks, probes = max(2 * math.isqrt(findable.count()), count) + 1, max(probes, count + 1)
+    landmarks = materialize(findable.where("pos = 1").orderBy("shape").limit(n_landmarks).select("ubigeo"), "landmarks")
+    nearest = materialize(_nearest_landmarks(profiles, landmarks, probes, tile_side), "nearest-landmarks")
 
-    @F.arrow_udf(ArrayType(IntegerType()))
-    def nearest(batch: pa.Array) -> pa.Array:
-        # A landmark is filed under itself, so probing count + 1 of them always finds enough peers.
-        return _nearest_landmarks(batch, landmarks, max(probes, count + 1))
-
-    # Districts of the same shape are interchangeable as peers, so a crowd of them adds no work.
-    candidates = top_per_group(profiles, ["shape"], "ubigeo", count + 1)
-    members = union(
-        project(profiles, "ubigeo", "profile", is_seeker="true"),
-        project(candidates, "ubigeo", "profile", is_seeker="false"),
-    ).withColumn("nearest", nearest("profile"))
-    filed = extend(materialize(members, "members"), landmark="explode(if(is_seeker, nearest, slice(nearest, 1, 1)))")
-    return _ranked(_best_matches(filed.drop("nearest"), ["landmark"], count, tile_side), ["ubigeo"], count)
+    filed = nearest.where("pos = 1").join(findable, "ubigeo", "semi")
+    visits = union(extend(nearest, is_seeker="true"), extend(filed, is_seeker="false")).drop("pos")
+    members = visits.join(profiles.drop("shape"), "ubigeo")
+    return _ranked(_best_matches(members, ["landmark"], count, tile_side), ["ubigeo"], count)
 
 
 def _profiles(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The budget per function for each combination of ``keys``, scaled so that products are cosines.
+    """The budget per function for each combination of ``keys`` and ``part``, scaled so that products are cosines.
 
-    A code that only one district uses counts towards the length but can be part of no product.
-    So a profile lists shared functions only, however many rows and codes its district has.
+    A code that only one district uses counts towards the length but can be part of no product, so it is not
+    listed. Every profile has a part 0, even if that is empty.
     """
     rows = facts.where(f"{DISTRICTS} AND {BY_FUNCTION} AND codigo IS NOT NULL")
-    users = summarize(rows, ["codigo"], is_shared="count(DISTINCT ubigeo) > 1")
+    users = summarize(rows, ["codigo"], is_shared="min(ubigeo) < max(ubigeo)")
     shared = Lookup.computed(users.where("is_shared"), ["codigo"])
     budgets = summarize(current_figures(rows).where("pim > 0"), [*keys, "codigo"], pim="sum(double(pim))")
-    listed = summarize(
-        shared.join(budgets, spread_by="ubigeo", how="left"),
-        keys,
-        entries="sort_array(collect_list(struct(codigo, pim)) FILTER (WHERE is_shared))",
-        length="sqrt(sum(pim * pim))",
+    n_parts = shared.entries.count() // CODES_PER_PART + 1
+    placed = extend(
+        shared.join(budgets, spread_by="ubigeo", how="left"), home=f"if(is_shared, pmod(hash(codigo), {n_parts}), 0)"
+    )
+    parts = summarize(
+        extend(placed, part="explode(array_distinct(array(0, home)))"),
+        [*keys, "part"],
+        entries="sort_array(collect_list(struct(codigo, pim)) FILTER (WHERE is_shared AND part = home))",
+        square="sum(if(part = home, pim * pim, 0))",
     )
+    measured = extend(parts, length=f"sqrt(sum(square) OVER (PARTITION BY {', '.join(keys)}))")
     weights = "transform(entries, entry -> struct(entry.codigo, entry.pim / length AS weight))"
-    return project(listed, *keys, profile=weights)
+    return project(measured, *keys, "part", profile=weights)
 
 
-def _with_shape(profiles: DataFrame) -> DataFrame:
-    """Add a digest of the profile's weights to three decimals, which scaled and near copies have in common."""
-    rounded = "transform(profile, entry -> struct(entry.codigo, rint(1000 * entry.weight)))"
-    return extend(profiles, shape=f"xxhash64({rounded})")
+def _nearest_landmarks(profiles: DataFrame, landmarks: DataFrame, probes: int, tile_side: int) -> DataFrame:
+    """For each ``ubigeo``, its nearest districts among the landmarks as ``landmark``, by ``pos``."""
+    everyone = project(profiles, "ubigeo", "part", "profile", country="0", is_seeker="true")
+    chosen = extend(everyone.join(landmarks, "ubigeo", "semi"), is_seeker="false")
+    others = _best_matches(union(everyone, chosen), ["country"], probes, tile_side)
+    themselves = project(landmarks, "ubigeo", peer_ubigeo="ubigeo", similarity="double('infinity')")
+    return project(_ranked(union(others, themselves), ["ubigeo"], probes), "ubigeo", "pos", landmark="peer_ubigeo")
 
 
 def _best_matches(members: DataFrame, cell: Sequence[str], count: int, tile_side: int) -> DataFrame:
@@ -96,7 +101,7 @@ def _best_matches(members: DataFrame, cell: Sequence[str], count: int, tile_side
     ``is_seeker`` tells the members that look for peers from those that can be found.
     """
     cuts = summarize(
-        members,
+        members.where("part = 0"),
         cell,
         n_across=f"count_if(is_seeker) div {tile_side:d} + 1",
         n_down=f"count_if(NOT is_seeker) div {tile_side:d} + 1",
@@ -107,35 +112,41 @@ def _best_matches(members: DataFrame, cell: Sequence[str], count: int, tile_side
         across="explode(if(is_seeker, array(pmod(xxhash64(ubigeo), n_across)), sequence(0, n_across - 1)))",
         down="explode(if(is_seeker, sequence(0, n_down - 1), array(pmod(xxhash64(ubigeo), n_down))))",
     )
-    schema = project(members, *cell, "ubigeo", peer_ubigeo="ubigeo", similarity="double(NULL)").schema
-    return tiled.groupBy(*cell, "across", "down").applyInArrow(lambda tile: _search_tile(tile, cell, count), schema)
+    tile = [*cell, "across", "down"]
+    schema = project(members, *cell, "ubigeo", peer_ubigeo="ubigeo", similarity="double(NULL)").schema.toNullable()
+    in_order = tiled.repartition(*tile).sortWithinPartitions(*tile, "part", "ubigeo")
+    return in_order.mapInArrow(partial(_search_tiles, cell, count), schema)
+
 
+def _search_tiles(cell: Sequence[str], count: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, parts in groupby(groups(batches, *cell, "across", "down", "part"), lambda group: group[0][:-1]):
+        yield from _search_tile((rows for _, rows in parts), cell, count).to_batches()
 
-def _search_tile(tile: pa.Table, cell: Sequence[str], count: int) -> pa.Table:
-    tile = tile.sort_by("ubigeo")
-    district = np.asarray(tile["ubigeo"].combine_chunks().dictionary_encode().indices)
-    vectors = as_matrix(tile["profile"], codes_of(tile["profile"]))
-    is_seeker = tile["is_seeker"].to_numpy()
-    seekers, candidates = np.flatnonzero(is_seeker), np.flatnonzero(~is_seeker)
 
-    cosines = vectors[seekers] @ vectors[candidates].T
+def _search_tile(parts: Iterator[pa.Table], cell: Sequence[str], count: int) -> pa.Table:
+    everyone = next(parts)
+    seekers, candidates = _sides(everyone)
+    cosines = np.zeros((len(seekers), len(candidates)))
+    for part in chain([everyone], parts):
+        (asking, asked), codes = _sides(part), codes_of(part["profile"])
+        products = as_matrix(asking["profile"], codes) @ as_matrix(asked["profile"], codes).T
+        cosines[np.ix_(_places(asking, seekers), _places(asked, candidates))] += products
+
     scores = cosines.round(_TIE_DECIMALS)
-    scores[district[seekers, None] == district[candidates]] = -np.inf
+    scores[_places(seekers, candidates)[:, None] == np.arange(len(candidates))] = -np.inf
     rows, columns = best_per_row(scores, count)
-    found = tile.select([*cell, "ubigeo"]).take(seekers[rows])
-    peers = {"peer_ubigeo": tile["ubigeo"].take(candidates[columns]), "similarity": cosines[rows, columns]}
+    found = seekers.select([*cell, "ubigeo"]).take(rows)
+    peers = {"peer_ubigeo": candidates["ubigeo"].take(columns), "similarity": cosines[rows, columns]}
     return pa.table({**dict(zip(found.column_names, found.columns)), **peers})
 
 
-def _nearest_landmarks(profiles: pa.Array, landmarks: pa.ChunkedArray, probes: int) -> pa.Array:
-    codes = codes_of(landmarks)
-    directions = as_matrix(landmarks, codes).T
-    directions /= np.linalg.norm(directions, axis=0).clip(min=np.finfo(float).tiny)
-    nearest = []
-    for start in range(0, len(profiles), TILE_SIDE):
-        cosines = as_matrix(profiles[start : start + TILE_SIDE], codes) @ directions
-        nearest.extend(np.argsort(-cosines.round(_TIE_DECIMALS), axis=1, kind="stable")[:, :probes].tolist())
-    return pa.array(nearest, pa.list_(pa.int32()))
+def _sides(members: pa.Table) -> tuple[pa.Table, pa.Table]:
+    return members.filter(members["is_seeker"]), members.filter(pc.invert(members["is_seeker"]))
+
+
+def _places(members: pa.Table, among: pa.Table) -> np.ndarray:
+    """The row of ``among`` that has each member's district, or -1."""
+    return np.asarray(pc.index_in(members["ubigeo"], among["ubigeo"]).fill_null(-1))
 
 
 def _ranked(matches: DataFrame, seeker: Sequence[str], count: int) -> DataFrame:

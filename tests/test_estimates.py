@@ -10,7 +10,7 @@ from erario.operators import peers
 from erario.queries import spending, upkeep
 from tests.brute_force.tables import tables_in
 from tests.builders import fact, frame
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 
 
 def test_cardinalities_are_within_five_percent(spark, data_dir):
@@ -86,8 +86,38 @@ def test_national_peers_without_any_clusters_and_with_a_third_alike(spark, n_dis
     amounts[:, 0] += 1
     amounts[::3] = amounts[0] * rng.integers(1, 9, (len(amounts[::3]), 1))
     budgets = {(f"{place:06d}", f"{code:02d}"): int(pim) for (place, code), pim in np.ndenumerate(amounts) if pim}
+    assert share_of_good_peers(peers.national_peers(districts_frame(spark, budgets)), budgets) >= 0.9
+
+
+def districts_frame(spark, budgets):
     rows = [fact(n, ubigeo=place, codigo=code, pim=pim) for n, ((place, code), pim) in enumerate(budgets.items())]
-    assert share_of_good_peers(peers.national_peers(frame(spark, schemas.FACTS, rows)), budgets) >= 0.9
+    return frame(spark, schemas.FACTS, rows)
+
+
+def test_both_peer_searches_with_hundreds_of_shared_codes(spark):
+    rng = np.random.default_rng(6)
+    kinds = rng.random((30, 700)) < 0.3
+    amounts = rng.integers(50, 100, (300, 700)) * kinds.repeat(10, axis=0)
+    # The largest entries are the same everywhere, so only the many small ones tell districts apart.
+    amounts[:, :80] = 120
+    budgets = {(f"01{place:04d}", f"{code:03d}"): int(pim) for (place, code), pim in np.ndenumerate(amounts) if pim}
+    stored = districts_frame(spark, budgets)
+    assert share_of_good_peers(peers.national_peers(stored, probes=6, tile_side=70), budgets) >= 0.9
+
+    vectors = amounts / np.linalg.norm(amounts, axis=1, keepdims=True)
+    cosines = vectors @ vectors.T * (np.arange(300)[:, None] // 100 == np.arange(300) // 100) * (1 - np.eye(300))
+    expected = [
+        (f"01{place:04d}", 2024, pos, f"01{peer:04d}", float(row[peer]))
+        for place, row in enumerate(cosines)
+        for pos, peer in enumerate(np.argsort(-row)[:3], 1)
+    ]
+    assert_same_rows(peers.provincial_peers(stored, tile_side=40), expected)
+
+
+def test_national_peers_tell_apart_profiles_that_are_almost_equal(spark):
+    budgets = {(f"{place:06d}", code): 10**6 + 50 * place * (code == "01") for place in range(20) for code in ("01", "02")}
+    found = peers.national_peers(districts_frame(spark, budgets)).where("ubigeo = '000019'")
+    assert_same_rows(found.select("peer_ubigeo"), [(f"{place:06d}",) for place in range(14, 19)])
 
 
 @pytest.mark.parametrize("n_sharing", [0, 250])
@@ -95,5 +125,4 @@ def test_national_peers_of_districts_with_codes_of_their_own(spark, n_sharing):
     budgets = {(f"{place:06d}", f"own {place}"): 100 + place for place in range(300)}
     budgets |= {(f"{place:06d}", f"0{place % 2}"): 300 for place in range(n_sharing)}
     budgets |= {("000000", f"many {code}"): 1 for code in range(500)}
-    rows = [fact(n, ubigeo=place, codigo=code, pim=pim) for n, ((place, code), pim) in enumerate(budgets.items())]
-    assert share_of_good_peers(peers.national_peers(frame(spark, schemas.FACTS, rows)), budgets) >= 0.9
+    assert share_of_good_peers(peers.national_peers(districts_frame(spark, budgets)), budgets) >= 0.9
