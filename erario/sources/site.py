@@ -17,12 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.operators.frames import extend
-from erario.schemas import PAGES
-from erario.sources.scratch import materialize
+from erario.operators.frames import extend, project
+from erario.operators.ordered import POSITION, OrderedGroups
+from erario.schemas import PAGES, ddl
+from erario.sources.scratch import scratch_space
 from erario.sources.tables import ParquetTable
 
 _PAGES_PER_BATCH = 100
+# Besides server errors, the answers that say nothing about the page itself.
+_TRY_AGAIN = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_EARLY, HTTPStatus.TOO_MANY_REQUESTS)
 
 
 class Response(NamedTuple):
@@ -73,25 +76,32 @@ def fetch_pages(
 
     With ``since``, older pages do not count, which refreshes them. A URL whose attempts all fail
     lands without a body and is due again in the next run. Pages are committed in waves, so a stop
-    costs at most one wave.
+    costs at most one wave. Each wave reads only its own part of the work list, where its ids are fixed.
     """
-    landing = ParquetTable(requests.sparkSession, landing_path, PAGES)
+    spark = requests.sparkSession
+    landing = ParquetTable(spark, landing_path, PAGES)
     landed = landing.read().where("html IS NOT NULL")
     if since is not None:
         landed = landed.where(F.col("fetched_at") >= since)
     wanted = requests.select("url").where("url IS NOT NULL").distinct()
-    due = materialize(wanted.join(landed.select("url").distinct(), "url", "left_anti"), "due-urls")
-
-    n_waves = math.ceil(due.count() / policy.urls_per_commit)
-    for wave in range(n_waves):
-        urls = due.where(f"pmod(xxhash64(url), {n_waves}) = {wave}").repartition(policy.connections, "url")
-        pages = urls.mapInArrow(partial(_fetch_all, policy, transport), "url STRING, fetched_at TIMESTAMP, html STRING")
-        landing.append(extend(pages, page_id=f"{landing.next_serial('page_id')}L + monotonically_increasing_id()"))
+    due = extend(wanted.join(landed.select("url").distinct(), "url", "left_anti"), crawl="0")
+    work_list = project(
+        OrderedGroups.cut_all(due, ["crawl"], ["url"]).calculate(position=POSITION).rows,
+        "url",
+        page_id=f"{landing.next_serial('page_id')}L + position - 1",
+        wave=f"(position - 1) DIV {policy.urls_per_commit:d}",
+    )
+    with scratch_space(spark, "work-list") as folder:
+        work_list.write.partitionBy("wave").parquet(folder)
+        for wave in range(math.ceil(work_list.count() / policy.urls_per_commit)):
+            urls = spark.read.schema("url STRING, page_id BIGINT").parquet(f"{folder}/wave={wave}")
+            by_connection = urls.repartition(policy.connections, "url")
+            landing.append(by_connection.mapInArrow(partial(_fetch_all, policy, transport), ddl(PAGES)))
     return landing.read()
 
 
 def fetch_body(url: str, policy: FetchPolicy, transport: Transport) -> str | None:
-    """The body of the first answer that is neither a server error nor a request to slow down."""
+    """The body of the first answer that is no server error, timeout or request to slow down."""
     wait = 0.0
     for attempt in range(policy.attempts):
         time.sleep(max(policy.pause_seconds, min(wait, policy.max_wait_seconds)))
@@ -100,7 +110,7 @@ def fetch_body(url: str, policy: FetchPolicy, transport: Transport) -> str | Non
             response = transport(url)
         except (OSError, HTTPException):
             continue
-        if response.status < HTTPStatus.INTERNAL_SERVER_ERROR and response.status != HTTPStatus.TOO_MANY_REQUESTS:
+        if response.status < HTTPStatus.INTERNAL_SERVER_ERROR and response.status not in _TRY_AGAIN:
             return response.body
         wait = max(wait, response.retry_after)
     return None
@@ -109,10 +119,8 @@ def fetch_body(url: str, policy: FetchPolicy, transport: Transport) -> str | Non
 def _fetch_all(
     policy: FetchPolicy, transport: Transport, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"url": pa.string(), "fetched_at": pa.timestamp("us", "UTC"), "html": pa.string()})
-    urls = (url for batch in batches for url in batch["url"].to_pylist())
-    for chunk in batched(urls, _PAGES_PER_BATCH):
-        pages = [
-            {"url": url, "html": fetch_body(url, policy, transport), "fetched_at": datetime.now(UTC)} for url in chunk
-        ]
-        yield pa.RecordBatch.from_pylist(pages, schema)
+    schema = pa.schema(zip(PAGES, [pa.int64(), pa.string(), pa.timestamp("us", "UTC"), pa.string()]))
+    for chunk in batched((row for batch in batches for row in batch.to_pylist()), _PAGES_PER_BATCH):
+        for page in chunk:
+            page.update(html=fetch_body(page["url"], policy, transport), fetched_at=datetime.now(UTC))
+        yield pa.RecordBatch.from_pylist(chunk, schema)

@@ -9,6 +9,7 @@ from unittest import mock
 import pytest
 
 from erario.sources.site import FetchPolicy, Response, fetch_body, fetch_pages, http_get
+from erario.sources.tables import ParquetTable
 from tests.builders import texts
 from tests.compare import assert_same_rows
 from tests.faults import Stopped, stopping_at_move
@@ -23,6 +24,8 @@ HURRIED = FetchPolicy(connections=2, pause_seconds=0, backoff_seconds=0, urls_pe
         ([Response(404, "gone")], "gone", [0.5]),
         ([TimeoutError(), Response(503, "busy"), Response(200, "page")], "page", [0.5, 2, 4]),
         ([Response(429, "", 30), Response(429, "", 9_999), Response(200, "page")], "page", [0.5, 30, 300]),
+        ([Response(408, "timed out"), Response(200, "page")], "page", [0.5, 2]),
+        ([Response(408, "timed out")] * 4, None, [0.5, 2, 4, 8]),
         ([ConnectionResetError()] * 4, None, [0.5, 2, 4, 8]),
     ],
 )
@@ -41,6 +44,22 @@ def test_a_refusal_is_an_answer_with_its_own_charset_and_wait():
         assert http_get("https://budget.example") == Response(503, "año", 7)
 
 
+def test_each_wave_reads_only_its_own_urls_and_timeouts_stay_due(spark, tmp_path):
+    requests, landing = texts(spark, "url", [f"page {n}" for n in range(25)]), str(tmp_path / "landing")
+    n_read, append = [], ParquetTable.append
+
+    def counting_append(table, pages):
+        n_read.append(spark.read.parquet(*pages.inputFiles()).count())
+        append(table, pages)
+
+    with mock.patch.object(ParquetTable, "append", counting_append):
+        fetch_pages(requests, landing, HURRIED, lambda url: Response(408 if url == "page 7" else 200, url))
+        landed = fetch_pages(requests, landing, HURRIED, lambda url: Response(200, url))
+    assert n_read == [10, 10, 5, 1]
+    assert_same_rows(landed.select("page_id"), [(n,) for n in range(1, 27)])
+    assert_same_rows(landed.where("url = 'page 7'").select("html"), [(None,), ("page 7",)])
+
+
 def test_a_stopped_crawl_goes_on_where_it_left_off(spark, tmp_path):
     files = [tmp_path / f"{n}.html" for n in range(30)]
     for file in files[1:]:
