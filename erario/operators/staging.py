@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from erario.functions import csv_values, items, numbers
 from erario.operators import extraction, loading
-from erario.operators.frames import extend, extend_once, first_per_group, project, summarize, union
+from erario.operators.frames import extend, extend_once, project, summarize, union
 from erario.schemas import AMOUNTS, FACTS, MAX_LENGTHS, NUMBERS, REPORT_CELLS, REQUEST, ROW_WIDTH, STAGED_RECORD
 
 # Staged records carry this constant where facts have the level of government.
@@ -49,11 +49,20 @@ def judge_pages(answers: DataFrame) -> DataFrame:
     )
 
 
-def records(judged: DataFrame) -> DataFrame:
-    """The CSV records of each request's newest usable page."""
-    newest = first_per_group(loading.usable(judged), REQUEST, extraction.NEWEST_FIRST)
+def screen_pages(answers: DataFrame) -> DataFrame:
+    """Each request's newest usable page with its rows, and every rejected page without.
+
+    A page with short rows comes once more, with the reason ``short_row``, even if it is superseded.
+    """
+    verdicts = "if(size(short_rows) > 0, array(reason, 'short_row'), array(reason))"
+    repeated = extend(judge_pages(answers), reason=f"explode({verdicts})")
+    return loading.drop_superseded(extend(repeated, report_rows="if(reason IS NULL, report_rows, NULL)"), REQUEST)
+
+
+def records(screened: DataFrame) -> DataFrame:
+    """The CSV records of the usable pages."""
     rows = extend(
-        extraction.explode_rows(newest, *REQUEST),
+        extraction.explode_rows(loading.usable(screened), *REQUEST),
         codigo=items.delimited_code("item"),
         descri=items.delimited_label("item"),
         sector=str(SECTOR),
@@ -61,10 +70,9 @@ def records(judged: DataFrame) -> DataFrame:
     return rows.selectExpr(*STAGED_RECORD)
 
 
-def rejections(judged: DataFrame) -> DataFrame:
+def rejections(screened: DataFrame) -> DataFrame:
     """Rejected pages and skipped short rows, as findings for the quarantine."""
-    short = project(judged, "page_id", "url", "fetched_at", reason="'short_row'", position="explode(short_rows)")
-    return union(loading.rejections(judged), short)
+    return loading.rejections(extend(screened, bad_row="explode(if(reason = 'short_row', short_rows, array(bad_row)))"))
 
 
 def disagreements(pages: DataFrame) -> DataFrame:
@@ -116,14 +124,26 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 
 
 def file_verdicts(lines: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Per file, header-only ones too: its number of records and its first bad line, if any."""
+    """Per file, header-only ones too: its number of records, its first bad line, and what loading it inserts.
+
+    ``digest`` has 128 bits and tells files with other records apart.
+    """
     headers = lines.where("line_no = 1").select("file_name")
-    return summarize(
-        union(parsed.select("file_name", "line_no", "status"), headers),
+    record = f"to_json(struct(line_no, {', '.join(STAGED_VALUES)}))"
+    halves = ", ".join(f"lpad(hex(bit_xor(xxhash64({seed}, record))), 16, '0')" for seed in range(2))
+    files = summarize(
+        union(project(parsed, "file_name", "line_no", "status", "pim", record=record), headers),
         ["file_name"],
         n_records="count(status)",
         first_bad_line="min(line_no) FILTER (WHERE status <> 'ok')",
+        pim=numbers.total(numbers.exact("pim")),
+        digest=f"concat({halves})",
     )
+    return extend(
+        files,
+        n_inserted="if(first_bad_line IS NULL, n_records, 0)",
+        pim_inserted="if(first_bad_line IS NULL, try_cast(pim AS BIGINT), 0)",
+    ).drop("pim")
 
 
 def _cell(name: str) -> str:

@@ -2,17 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from erario.functions.numbers import total
 from erario.operators import staging
 from erario.operators.facts import current_rows
-from erario.operators.frames import extend, project, summarize
+from erario.operators.frames import extend, project
 from erario.operators.grid import RequestGrid
 from erario.operators.skew import Lookup
 from erario.schemas import FACT_COLUMNS, FACTS, STAGED_RECORD
 from erario.session import run_together
 from erario.sources.csv_files import read_csv, write_csv
 from erario.sources.scratch import materialize, materialized
-from erario.sources.warehouse import Quarantine, Warehouse
+from erario.sources.warehouse import LOADED_FILES, Quarantine, Warehouse
 
 
 def stage_csv(
@@ -22,11 +21,11 @@ def stage_csv(
 
     The files replace the folder's content, or join it with ``append``.
     """
-    with materialized(staging.judge_pages(request_grid.answering(pages)), "pages") as judged:
+    with materialized(staging.screen_pages(request_grid.answering(pages)), "pages") as screened:
         run_together(
             pages.sparkSession,
-            lambda: write_csv(staging.records(judged), folder, keep_empty_text=False, append=append),
-            lambda: quarantine.add("stage_csv", staging.rejections(judged)),
+            lambda: write_csv(staging.records(screened), folder, keep_empty_text=False, append=append),
+            lambda: quarantine.add("stage_csv", staging.rejections(screened)),
         )
     return read_csv(pages.sparkSession, folder, STAGED_RECORD)
 
@@ -34,32 +33,29 @@ def stage_csv(
 def bulk_load(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append staged files to the fact table at the municipal level, each whole or not at all.
 
-    One bad line keeps its file out. Fact rows remember their file, so none is loaded twice.
-    Returns per file its verdict, what the table holds of it, and the table's row count.
+    One bad line keeps its file out. The table's ledger knows each loaded file by name and content, so none is
+    loaded twice, and new content under an old name is. Returns per file its verdict, what loading it inserted,
+    now or earlier, and the table's row count.
     """
-    loaded_before = warehouse.facts.read().where("file_name IS NOT NULL").select("file_name").distinct()
     with materialized(staging.parse_lines(lines), "staged-lines") as parsed:
-        verdicts = staging.file_verdicts(lines, parsed).join(extend(loaded_before, seen="true"), "file_name", "left")
+        ledger = project(warehouse.facts.loaded_files(), "file_name", "digest", seen="true")
+        verdicts = staging.file_verdicts(lines, parsed).join(ledger, ["file_name", "digest"], "left")
         verdicts = materialize(verdicts, "file-verdicts")
-        due = Lookup.of(verdicts.where("first_bad_line IS NULL AND seen IS NULL").select("file_name"), ["file_name"])
-        rows = extend(due.join(parsed, spread_by="line_no", how="semi"), nivel_gobierno="'M'")
+        due = verdicts.where("first_bad_line IS NULL AND seen IS NULL").select(*LOADED_FILES)
+        rows = Lookup.of(due.select("file_name"), ["file_name"]).join(parsed, spread_by="line_no", how="semi")
         run_together(
             warehouse.spark,
-            lambda: warehouse.facts.append(rows),
+            lambda: warehouse.facts.append(extend(rows, nivel_gobierno="'M'"), from_files=due),
             lambda: warehouse.quarantine.add("bulk_load", staging.bad_lines(parsed)),
         )
-
-    table = warehouse.facts.read()
-    inserted = summarize(table.where("file_name IS NOT NULL"), ["file_name"], n_rows="count(*)", pim=total("pim"))
-    return project(
-        verdicts.join(inserted, "file_name", "left"),
+    return verdicts.selectExpr(
         "file_name",
-        status="if(first_bad_line IS NULL, 'loaded', 'rolled_back')",
-        n_records="n_records",
-        first_bad_line="first_bad_line",
-        n_inserted="coalesce(n_rows, 0)",
-        pim_inserted="coalesce(pim, 0)",
-        table_rows=f"{table.count()}L",
+        "if(first_bad_line IS NULL, 'loaded', 'rolled_back') AS status",
+        "n_records",
+        "first_bad_line",
+        "n_inserted",
+        "pim_inserted",
+        f"{warehouse.facts.read().count()}L AS table_rows",
     )
 
 

@@ -41,6 +41,15 @@ FACTS: Schema = {
 # The longest text that a fact's columns may hold.
 MAX_LENGTHS = {"nivel_gobierno": 1, "ubigeo": 6, "tipo_gasto": 1, "acti_proy": 1, "codigo": 10}
 
+# Where a fact row came from: a row of a page, or a line of a CSV file. Null for imported rows.
+LINEAGE: Schema = {
+    "page_id": "BIGINT",
+    "fetched_at": "TIMESTAMP",
+    "row_no": "INT",
+    "file_name": "STRING",
+    "line_no": "BIGINT",
+}
+
 PAGES: Schema = {"page_id": "BIGINT", "url": "STRING", "fetched_at": "TIMESTAMP", "html": "STRING"}
 ENTITIES: Schema = {"pliego": "STRING", "ubigeo": "STRING"}
 PLACES: Schema = {"ubigeo": "STRING"}

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from erario import schemas
 from erario.operators.grid import all_governments
 from erario.sources.folders import FileSystem, settled
-from erario.sources.warehouse import LINEAGE
 
 
 @dataclass(frozen=True)
@@ -50,6 +49,11 @@ class Dataset:
         """The append-only fact table that earlier loads left behind."""
         return self._read("budget_facts", schemas.FACTS)
 
+    @property
+    def facts_with_lineage(self) -> DataFrame:
+        """The facts with the page or file of each row, which is null unless a warehouse recorded it."""
+        return self._read("budget_facts", {**schemas.FACTS, **schemas.LINEAGE})
+
     @property
     def staged_lines(self) -> DataFrame:
         """The lines of CSV files that wait for a bulk load."""
@@ -76,7 +80,7 @@ class Dataset:
         for entry in FileSystem(self.spark, self.folder).names_in(self.folder):
             name, _, extension = entry.partition(".")
             if extension == "parquet" and name == "budget_facts":
-                found[name] = self._read(name, {**schemas.FACTS, **LINEAGE})
+                found[name] = self.facts_with_lineage
             elif extension == "parquet" and name.isidentifier():
                 found[name] = self._read(name)
         return found

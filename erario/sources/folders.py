@@ -19,6 +19,9 @@ from contextlib import contextmanager
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# Writes files into the new folder that it is given.
+Writer = Callable[[str], None]
+
 _WHOLE_FOLDER = ""
 
 
@@ -96,6 +99,7 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._files = FileSystem(spark, path)
         self.path = self._files.qualified(path)
+        self.ledger_path = f"{self.path}.ledger"
         self._pending = f"{self.path}.pending"
         if self._files.exists(self._pending):
             self._apply_pending()
@@ -103,17 +107,20 @@ class OutputFolder:
     def exists(self) -> bool:
         return self._files.exists(self.path)
 
-    def replace(self, write: Callable[[str], None]) -> None:
+    def replace(self, write: Writer) -> None:
         """Replace the whole content by what ``write`` puts into the new folder that it is given."""
         self.change(write, replaced=[_WHOLE_FOLDER])
 
-    def change(self, write: Callable[[str], None], replaced: Sequence[str] = ()) -> None:
+    def change(self, write: Writer, replaced: Sequence[str] = (), write_ledger: Writer | None = None) -> None:
         """Add the files that ``write`` makes and retire the ``replaced`` ones, all or nothing.
 
-        ``replaced`` holds paths relative to the folder. ``write`` may still read them.
+        ``replaced`` holds paths relative to the folder. ``write`` may still read them. The files of
+        ``write_ledger`` are committed with the change, to ``ledger_path``, where no later change retires them.
         """
         staged = f"{self.path}.staged-{uuid.uuid4().hex}"
-        if not self.exists():
+        if write_ledger:
+            write_ledger(f"{staged}/ledger")
+        elif not self.exists():
             write(staged)
             self._files.move(staged, self.path)
             return
@@ -127,8 +134,9 @@ class OutputFolder:
             retired = f"{self._pending}/old/{name}".rstrip("/")
             if not self._files.exists(retired):
                 self._files.move(f"{self.path}/{name}", retired)
-        if self._files.exists(f"{self._pending}/new"):
-            self._move_into(f"{self._pending}/new", self.path)
+        for name, target in ("new", self.path), ("ledger", self.ledger_path):
+            if self._files.exists(f"{self._pending}/{name}"):
+                self._move_into(f"{self._pending}/{name}", target)
         stamp = time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())
         self._files.move(self._pending, f"{self.path}.history/{stamp}-{uuid.uuid4().hex[:8]}")
 

@@ -129,8 +129,9 @@ class ParquetTable:
         cluster = f"xxhash64({', '.join([*self._partition_by, *self._cluster_by])})"
         return project(rows, "*", cluster=cluster).hint("rebalance", "cluster").drop("cluster")
 
-    def _write(self, rows: DataFrame, replaced: Sequence[str] = ()) -> None:
-        self._folder.change(rows.write.partitionBy(*self._partition_by).parquet, replaced)
+    def _write(self, rows: DataFrame, replaced: Sequence[str] = (), ledger: DataFrame | None = None) -> None:
+        write_ledger = None if ledger is None else ledger.write.parquet
+        self._folder.change(rows.write.partitionBy(*self._partition_by).parquet, replaced, write_ledger)
 
     def _files_holding(self, changed: KeySet) -> list[str]:
         """Names relative to the table; never more than Spark lists anyway in order to read it."""

@@ -11,13 +11,11 @@ from erario.sources.document_folder import DocumentFolder
 from erario.sources.scratch import scratch_folder
 from erario.sources.tables import ParquetTable
 
-# Where a fact row came from: a row of a page, or a line of a CSV file. Null for imported rows.
-LINEAGE: schemas.Schema = {
-    "page_id": "BIGINT",
-    "fetched_at": "TIMESTAMP",
-    "row_no": "INT",
+LOADED_FILES: schemas.Schema = {
     "file_name": "STRING",
-    "line_no": "BIGINT",
+    "digest": "STRING",
+    "n_inserted": "BIGINT",
+    "pim_inserted": "BIGINT",
 }
 
 # ``source`` names a file or document, ``position`` a row or line in it, ``raw`` the rejected text.
@@ -44,6 +42,15 @@ LOAD_METRICS: schemas.Schema = {
     "loaded_at": "TIMESTAMP",
 }
 
+_TYPED_ROW = ", ".join(f"{name}: {schemas.FACTS.get(name, 'STRING')}" for name in schemas.REPORT_CELLS[1:])
+WAITING_PAGES: schemas.Schema = {
+    **{name: schemas.FACTS[name] for name in schemas.REQUEST},
+    "page_id": "BIGINT",
+    "fetched_at": "TIMESTAMP",
+    "reason": "STRING",
+    "report_rows": f"ARRAY<STRUCT<{_TYPED_ROW}>>",
+}
+
 
 class FactTable(ParquetTable):
     """The fact table: one folder per year, with files sorted by place.
@@ -57,16 +64,21 @@ class FactTable(ParquetTable):
     def __init__(self, spark: SparkSession, path: str) -> None:
         # Loads go province by province, so keeping provinces together limits what a reload rewrites.
         province = "substr(ubigeo, 1, 4)"
-        super().__init__(spark, path, {**schemas.FACTS, **LINEAGE}, partition_by=["anio"], cluster_by=[province])
+        super().__init__(spark, path, {**schemas.FACTS, **schemas.LINEAGE}, ["anio"], cluster_by=[province])
 
     def import_rows(self, facts: DataFrame) -> None:
         """Start the table as a copy of facts that have their ids. An existing table stays as it is."""
         if not self.exists():
             self._write(facts.selectExpr(*schemas.FACTS))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, from_files: DataFrame | None = None) -> None:
+        """Add the rows, and in the same commit the entries ``from_files`` to ``loaded_files``."""
         # Repeats of a line can come from different tasks here; only ranges keep them in order.
-        self._write(self._numbered(self._conform(rows).repartitionByRange(*self._ORDER)))
+        self._write(self._numbered(self._conform(rows).repartitionByRange(*self._ORDER)), ledger=from_files)
+
+    def loaded_files(self) -> DataFrame:
+        """Every file that was ever appended, even if none of its rows is left."""
+        return ParquetTable(self.spark, self._folder.ledger_path, LOADED_FILES).read()
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         return self._numbered(super()._arrange(rows))
@@ -121,6 +133,11 @@ class Warehouse:
         """One row per government and page that was loaded, with its number of rows."""
         return ParquetTable(self.spark, f"{self.folder}/load_metrics.parquet", LOAD_METRICS)
 
+    @cached_property
+    def waiting_pages(self) -> ParquetTable:
+        """Typed pages that a stream has taken in but not yet folded into the facts."""
+        return ParquetTable(self.spark, f"{self.folder}/waiting_pages.parquet", WAITING_PAGES)
+
     @cached_property
     def documents(self) -> DocumentFolder:
         return DocumentFolder(self.spark, f"{self.folder}/documents")

@@ -1,14 +1,18 @@
 """CSV files in and out. The damaged lines are made up for the tests."""
 
 import csv
+from itertools import count
+from unittest import mock
 
 from erario import schemas
 from erario.operators import grid
-from erario.plans import csv_route
+from erario.plans import csv_route, loads
 from erario.session import temporary_settings
 from erario.sources.text_files import read_staged_lines
+from erario.sources.warehouse import Quarantine, Warehouse
 from tests.builders import fact, frame, page, report_row, report_url
 from tests.compare import assert_same_rows, rows_of
+from tests.faults import Stopped, stopping_at_move
 
 GOOD = "01;HEALTH;1;{};3;4;5;6;7;50.0;99;0101;f;1;2024"
 
@@ -59,6 +63,33 @@ def test_a_file_is_loaded_whole_or_not_at_all_and_never_twice(spark, warehouse):
     assert rows_of(warehouse.facts.read().orderBy("id").select("pim")) == [(10,), (20,)]
 
 
+def load_file(warehouse, name, pim):
+    lines = frame(warehouse.spark, schemas.STAGED_LINES, [(name, 1, "header"), (name, 2, GOOD.format(pim))])
+    return csv_route.bulk_load(lines, warehouse).first()
+
+
+def test_a_file_stays_loaded_after_compaction_and_new_content_under_its_name_is_loaded(warehouse):
+    load_file(warehouse, "a.csv", 5)
+    load_file(warehouse, "b.csv", 500)
+    loads.compact(warehouse)
+    assert load_file(warehouse, "a.csv", 5).table_rows == 1
+    assert load_file(warehouse, "a.csv", 7).pim_inserted == 7
+    assert rows_of(warehouse.facts.read().orderBy("id").select("pim")) == [(500,), (7,)]
+
+
+def test_a_load_stopped_at_any_step_repeats_nothing(spark, tmp_path):
+    for step in count():
+        folder = str(tmp_path / str(step))
+        try:
+            with stopping_at_move(step), mock.patch.object(Quarantine, "add"):
+                load_file(Warehouse(spark, folder), "a.csv", 5)
+        except Stopped:
+            assert load_file(Warehouse(spark, folder), "a.csv", 5).table_rows == 1
+        else:
+            break
+    assert step > 3
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path):
     sizes = {"a b+c.csv": 700, "small.csv": 2}
     for name, size in sizes.items():
