@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from erario.functions.numbers import total
-from erario.operators.frames import first_per_group, project, summarize, union
+from erario.operators.frames import extend, first_per_group, project, summarize, union
 from erario.operators.ordered import GROUP_SIZE, POSITION, OrderedGroups, following, previous
 from erario.schemas import (
     AMOUNTS,
@@ -12,8 +12,8 @@ from erario.schemas import (
     GOVERNMENT_YEAR,
     HEADLINE_AMOUNTS,
     LINE,
+    LINEAGE,
     NUMBERS,
-    PAGE_ROW_LIMIT,
     REQUEST,
 )
 
@@ -64,19 +64,23 @@ def line_history(facts: DataFrame, hot_rows: int | None = None) -> DataFrame:
     )
 
 
-def with_page_start(facts: DataFrame) -> DataFrame:
-    """Add ``page_start``, the first ``id`` of the page that each row was loaded from.
+def with_origin(facts: DataFrame) -> DataFrame:
+    """Add what each row was loaded with: ``origin``, its ``position`` there, and the ``run`` that it belongs to.
 
-    A page's rows have consecutive ids, so ``id`` minus the position in the request is constant
-    along a page. A run beyond the site's row limit is several loads in a row, and is cut at the limit.
+    Rows of one request, origin and run came together. The origin names a page or a file. Rows that name neither
+    have their ``id`` as position, and form a run as long as their ids are consecutive. Such a run may be several
+    pages, but never part of one.
     """
-    runs = (
-        OrderedGroups.cut_hot(facts, REQUEST, ["id"])
-        .calculate(in_request=POSITION)
-        .subdivide(run="id - in_request")
-        .calculate(in_run=POSITION)
+    absent = {name: f"CAST(NULL AS {kind})" for name, kind in LINEAGE.items() if name not in facts.columns}
+    page = "concat('page ', page_id, coalesce(concat(' at ', unix_micros(fetched_at)), ''))"
+    placed = project(
+        extend(facts, **absent),
+        *facts.columns,
+        origin=f"coalesce({page}, concat('file ', file_name), '')",
+        position="coalesce(row_no, line_no, id)",
     )
-    return project(runs.rows, *facts.columns, page_start=f"id - (in_run - 1) % {PAGE_ROW_LIMIT}")
+    unnamed = OrderedGroups.cut_hot(placed.where("origin = ''"), REQUEST, ["id"]).calculate(number=POSITION).rows
+    return union(project(unnamed, *placed.columns, run="id - number"), extend(placed.where("origin <> ''"), run="0L"))
 
 
 def table_counts(facts: DataFrame) -> DataFrame:

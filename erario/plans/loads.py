@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from erario.functions.numbers import total
 from erario.operators import loading, logs
 from erario.operators.facts import current_rows
-from erario.operators.frames import project, summarize, union
+from erario.operators.frames import extend, project, summarize, union
 from erario.operators.grid import RequestGrid
 from erario.operators.skew import Lookup
 from erario.schemas import GOVERNMENT, REQUEST
 from erario.session import run_together
+from erario.sources.database import Database, publish_facts
 from erario.sources.scratch import materialize, materialized
 from erario.sources.tables import KeySet
 from erario.sources.text_files import write_log_lines
@@ -79,6 +80,22 @@ def resume_load(request_grid: RequestGrid, pages: DataFrame, warehouse: Warehous
     return open_requests.join(added, REQUEST, "left").fillna(0, ["n_added", "pim_added", "devengado_added"])
 
 
+def load_database(request_grid: RequestGrid, pages: DataFrame, database: Database, warehouse: Warehouse) -> DataFrame:
+    """Append each request's newest loadable page straight to a table in a database, one transaction for each.
+
+    No page is appended twice for a request. The warehouse gets only the receipts, which are returned, the load
+    metrics and the quarantine, where pages that the database refused have the reason ``insert_error``.
+    """
+    with materialized(loading.screen_fact_pages(request_grid.answering(pages)), "pages") as screened:
+        _record(request_grid, screened, warehouse)
+        rows = extend(loading.fact_rows(screened), id="bigint(NULL)")
+        receipts = publish_facts(rows, database, f"{warehouse.folder}/database_receipts.parquet")
+        refused = receipts.where("status = 'rolled_back'").join(screened, [*REQUEST, "page_id"])
+        findings = project(refused, "ubigeo", "page_id", "url", "fetched_at", reason="'insert_error'", raw="error")
+        warehouse.quarantine.add(STAGE, findings)
+    return receipts
+
+
 def compact(warehouse: Warehouse) -> None:
     """Rewrite the fact table in place with only the current row of each line."""
     if not warehouse.facts.exists():

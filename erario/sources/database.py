@@ -2,15 +2,22 @@
 
 Spark's JDBC writer commits per task and repeats rows when a task is retried, so tasks write
 through a DB-API module instead. The statements suit PostgreSQL and SQLite.
+
+The target numbers its own rows and needs no key. What keeps rows from arriving twice is a ledger,
+``<table>_ledger``, which gets a digest of each row in the transaction that inserts it.
 """
 
+import hashlib
 import importlib
 import re
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import batched, groupby
+from operator import itemgetter
 from types import ModuleType
 from typing import Any
 
@@ -19,22 +26,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from erario.operators.facts import with_page_start
-from erario.operators.frames import extend, project
-from erario.schemas import FACTS, MAX_LENGTHS, REQUEST, Schema, ddl
+from erario.operators.facts import with_origin
+from erario.operators.frames import project
+from erario.schemas import FACT_COLUMNS, FACTS, MAX_LENGTHS, REQUEST, Schema, ddl
 from erario.sources.tables import replace_table
 
 RECEIPTS: Schema = {
     **{name: FACTS[name] for name in REQUEST},
+    "page_id": "BIGINT",
     "first_id": "BIGINT",
     "n_rows": "BIGINT",
+    "n_inserted": "BIGINT",
     "status": "STRING",
     "error": "STRING",
 }
 
-_PAGE = [*REQUEST, "page_start"]
+_PAGE = [*REQUEST, "page_id", "source", "run"]
 _PLACEHOLDERS = {"qmark": "?", "format": "%s", "pyformat": "%s"}
 _RECEIPTS_PER_BATCH = 10_000
+# An entry of the ledger covers this many positions of a page or file.
+_LEDGER_BLOCK = 512
 # Left to itself, PostgreSQL's JDBC client loads a whole result into memory.
 _ROWS_PER_FETCH = 10_000
 
@@ -60,6 +71,14 @@ class Database:
     def api(self) -> ModuleType:
         return importlib.import_module(self.module)
 
+    @property
+    def ledger(self) -> str:
+        return f"{self.table}_ledger"
+
+    def statement(self, text: str) -> str:
+        """The text with the module's own placeholders in place of question marks."""
+        return text.replace("?", _PLACEHOLDERS[self.api.paramstyle])
+
     def connect(self) -> Any:
         connection = self.api.connect(**self.settings)
         for statement in self.session_sql:
@@ -67,12 +86,16 @@ class Database:
         connection.commit()
         return connection
 
-    def create_table(self) -> None:
-        """Create the table unless it exists. An existing one needs a 64-bit ``id`` with a unique index."""
+    def create_tables(self) -> None:
+        """Create the table and its ledger, unless they exist. An existing table has to fill in ``id`` by itself."""
         types = {name: "TEXT" if kind == "STRING" else kind for name, kind in FACTS.items()}
         types |= {name: f"VARCHAR({length})" for name, length in MAX_LENGTHS.items()}
+        types["id"] = "INTEGER PRIMARY KEY" if self.module == "sqlite3" else "BIGINT GENERATED BY DEFAULT AS IDENTITY"
+        ledger = "source TEXT, block BIGINT, entry TEXT, row_digests TEXT, run_id TEXT, n_inserted BIGINT"
         with closing(self.connect()) as connection:
-            connection.cursor().execute(f"CREATE TABLE IF NOT EXISTS {self.table} ({ddl(types)}, PRIMARY KEY (id))")
+            cursor = connection.cursor()
+            cursor.execute(f"CREATE TABLE IF NOT EXISTS {self.table} ({ddl(types)})")
+            cursor.execute(f"CREATE TABLE IF NOT EXISTS {self.ledger} ({ledger}, PRIMARY KEY (source, block, entry))")
             connection.commit()
 
 
@@ -92,18 +115,29 @@ def read_facts(
 
 
 def publish_facts(facts: DataFrame, database: Database, receipts_path: str) -> DataFrame:
-    """Append the facts that the database lacks, and return one written receipt per page.
+    """Append the facts that were never published, and return one written receipt per page.
 
-    A page with a value that the database refuses is rolled back, and its receipt says why. Other
-    errors fail the task. Rows keep their ``id``, so neither its retry nor a rerun repeats any.
+    Pages are those of ``with_origin``. The database assigns new ids, within a request in the order of the old ones.
+    A receipt's ``status`` is ``stored``, ``already_stored`` if earlier runs published all its rows, or ``rolled_back``
+    with the ``error`` if the database refused a value. ``n_inserted`` counts the rows that this run really added.
+    Other errors fail the task, and neither its retry nor a rerun repeats a row.
     """
-    database.create_table()
-    rows = extend(with_page_start(facts.selectExpr(*FACTS)), avance="string(avance)")
-    # A page's ids are consecutive, so this keeps pages together and fills the database's index in order.
-    by_page = rows.repartition(database.connections, "page_start").sortWithinPartitions("id")
+    database.create_tables()
+    rows = project(
+        with_origin(facts),
+        "id",
+        "run",
+        "position",
+        *(f"string({name}) AS {name}" if name == "avance" else name for name in FACT_COLUMNS),
+        page_id="page_id" if "page_id" in facts.columns else "bigint(NULL)",
+        source=f"to_json(struct({', '.join(REQUEST)}, origin))",
+        block=f"position DIV {_LEDGER_BLOCK}",
+        digest=f"hex(xxhash64(position, to_json(struct({', '.join(FACT_COLUMNS)}))))",
+    )
+    by_request = rows.repartition(database.connections, *REQUEST).sortWithinPartitions(*REQUEST, "id", "position")
     schema = StructType.fromDDL(ddl(RECEIPTS))
-    insert = partial(_insert_partition, database, to_arrow_schema(schema))
-    return replace_table(by_page.mapInArrow(insert, schema), receipts_path)
+    insert = partial(_insert_partition, database, uuid.uuid4().hex, to_arrow_schema(schema))
+    return replace_table(by_request.mapInArrow(insert, schema), receipts_path)
 
 
 def _check_name(table: str) -> None:
@@ -112,30 +146,50 @@ def _check_name(table: str) -> None:
 
 
 def _insert_partition(
-    database: Database, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
+    database: Database, run_id: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for receipts in batched(_insert_pages(database, batches), _RECEIPTS_PER_BATCH):
-        yield pa.record_batch([list(column) for column in zip(*receipts)], schema=schema)
-
-
-def _insert_pages(database: Database, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    api = database.api
-    values = ", ".join([_PLACEHOLDERS[api.paramstyle]] * len(FACTS))
-    statement = f"INSERT INTO {database.table} ({', '.join(FACTS)}) VALUES ({values}) ON CONFLICT (id) DO NOTHING"
-    keyed_rows = (pair for batch in batches for pair in zip(_tuples(batch, _PAGE), _tuples(batch, FACTS)))
+    rows = (row for batch in batches for row in batch.to_pylist())
     with closing(database.connect()) as connection:
-        cursor = connection.cursor()
-        for (*request, _), page in groupby(keyed_rows, lambda pair: pair[0]):
-            rows = [row for _, row in page]
-            try:
-                cursor.executemany(statement, rows)
-                connection.commit()
-                outcome = ("stored", None)
-            except (api.DataError, api.IntegrityError) as refusal:
-                connection.rollback()
-                outcome = ("rolled_back", str(refusal))
-            yield *request, rows[0][0], len(rows), *outcome
-
-
-def _tuples(batch: pa.RecordBatch, columns: Iterable[str]) -> Iterator[tuple]:
-    return zip(*(batch[name].to_pylist() for name in columns))
+        pages = (_insert_page(database, connection, run_id, page) for _, page in groupby(rows, itemgetter(*_PAGE)))
+        for receipts in batched(pages, _RECEIPTS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(receipts, schema)
+
+
+def _insert_page(database: Database, connection: Any, run_id: str, page: Iterable[dict]) -> dict:
+    """One transaction, and its receipt."""
+    first_row, counts, error = None, Counter(), None
+    for _, rows in groupby(page, itemgetter("block")):
+        block = list(rows)
+        first_row = first_row or block[0]
+        counts["n_rows"] += len(block)
+        try:
+            counts.update(_insert_block(database, connection.cursor(), run_id, block) if error is None else {})
+        except (database.api.DataError, database.api.IntegrityError) as refusal:
+            connection.rollback()
+            counts["n_inserted"], error = 0, str(refusal)
+    connection.commit()
+    status = "rolled_back" if error is not None else "stored" if counts["n_entries"] else "already_stored"
+    return {**first_row, **counts, "first_id": first_row["id"], "status": status, "error": error}
+
+
+def _insert_block(database: Database, cursor: Any, run_id: str, rows: list[dict]) -> dict[str, int]:
+    """Insert the rows that the ledger lacks. The counts include what earlier attempts of this run did."""
+    place = rows[0]["source"], rows[0]["block"]
+    look_up = f"SELECT row_digests, run_id, n_inserted FROM {database.ledger} WHERE source = ? AND block = ?"
+    cursor.execute(database.statement(look_up), place)
+    entries = cursor.fetchall()
+    published = {digest for digests, _, _ in entries for digest in digests.split()}
+    inserted = [n_inserted for _, by_run, n_inserted in entries if by_run == run_id]
+
+    if new := [row for row in rows if row["digest"] not in published]:
+        marks = ", ".join("?" * len(FACT_COLUMNS))
+        insert = f"INSERT INTO {database.table} ({', '.join(FACT_COLUMNS)}) VALUES ({marks})"
+        cursor.executemany(database.statement(insert), list(map(itemgetter(*FACT_COLUMNS), new)))
+        inserted.append(len(new) if cursor.rowcount < 0 else cursor.rowcount)
+        digests = " ".join(row["digest"] for row in new)
+        entry = *place, hashlib.sha256(digests.encode()).hexdigest(), digests, run_id, inserted[-1]
+        record = f"INSERT INTO {database.ledger} VALUES (?, ?, ?, ?, ?, ?) ON CONFLICT DO NOTHING"
+        cursor.execute(database.statement(record), entry)
+        if cursor.rowcount == 0:
+            raise RuntimeError("another attempt has just published the same rows")
+    return {"n_entries": len(inserted), "n_inserted": sum(inserted)}

@@ -117,8 +117,8 @@ def test_many_calls_for_one_long_answer_are_shared_out(spark):
 
 
 @pytest.mark.parametrize("hot_rows", [50, 10**6])
-def test_loads_in_a_row_are_cut_into_pages_at_the_row_limit(spark, monkeypatch, hot_rows):
+def test_rows_without_a_page_are_never_cut_within_a_run_of_ids(spark, monkeypatch, hot_rows):
     monkeypatch.setattr(skew, "HOT_GROUP_ROWS", hot_rows)
     stored = frame(spark, schemas.FACTS, [*map(fact, [1, 2, 3, *range(10, 910)]), fact(4, ubigeo="02")])
-    pages = summarize(facts.with_page_start(stored), ["page_start"], n="count(*)")
-    assert_same_rows(pages, [(1, 3), (4, 1), (10, 400), (410, 400), (810, 100)])
+    runs = summarize(facts.with_origin(stored), ["ubigeo", "run"], first_id="min(id)", n="count(*)")
+    assert_same_rows(runs.select("first_id", "n"), [(1, 3), (4, 1), (10, 900)])
