@@ -24,6 +24,11 @@ def parse_records(body: str) -> str:
         ELSE {_array_of_objects(body, RECORD)} END"""
 
 
+def split_records(body: str) -> str:
+    """The JSON text of each element of an array, with all its members."""
+    return f"from_json({body}, 'ARRAY<STRING>', {_STRICT_JSON})"
+
+
 def parse_mapping(body: str) -> str:
     """The body as a map of texts; null unless it is a JSON object."""
     return f"from_json({body}, 'MAP<STRING, STRING>', {_STRICT_JSON})"

@@ -7,13 +7,14 @@ the file in one of the orders below.
 from pyspark.sql import DataFrame
 
 from erario.functions import items
-from erario.functions.json_records import parse_records
+from erario.functions.json_records import parse_records, split_records
 from erario.operators import extraction, loading
 from erario.operators.facts import current_figures
 from erario.operators.frames import extend, extend_once, project, summarize, union
 from erario.schemas import RECORD, REQUEST
 
 DOCUMENT_REQUEST = ["doc_key", *REQUEST]
+DOCUMENT_LINE = ["doc_key", "a", "g", "op", "c", "t"]
 
 # As fetched: categories before functions, then by acti_proy, then as on the page.
 PAGE_ORDER = ["op", "t", "row_no"]
@@ -79,14 +80,24 @@ def parse(documents: DataFrame) -> DataFrame:
     return extend_once(documents, records=parse_records("body")).drop("body")
 
 
-def records_of(documents: DataFrame) -> DataFrame:
+def records_of(documents: DataFrame, with_json: bool = False) -> DataFrame:
     """One row per record, with its position from 1. A corrupt document gives none.
 
     Where a document comes in several bodies, the column ``n_earlier`` says how many records precede each.
+    ``with_json`` adds ``stored_json``, the record as it stands, with unknown and mistyped members too.
     """
     n_earlier = "n_earlier" if "n_earlier" in documents.columns else "0"
-    exploded = parse(documents).selectExpr("*", "posexplode(records) AS (record_index, record)")
-    return exploded.selectExpr("doc_key", f"{n_earlier} + record_index + 1 AS pos", "record.*")
+    parsed = parse(extend_once(documents, texts=split_records("body")) if with_json else documents)
+    exploded = parsed.selectExpr("*", "posexplode(records) AS (record_index, record)")
+    own_json = ["texts[record_index] AS stored_json"] if with_json else []
+    return exploded.selectExpr("doc_key", f"{n_earlier} + record_index + 1 AS pos", "record.*", *own_json)
+
+
+def last_versions(records: DataFrame) -> DataFrame:
+    """Of each line of a document the record that stands last, and in ``n_stored`` how many the line has."""
+    others = ", ".join(name for name in records.columns if name not in DOCUMENT_LINE)
+    lines = summarize(records, DOCUMENT_LINE, last=f"max_by(struct({others}), pos)", n_stored="count(*)")
+    return lines.selectExpr(*DOCUMENT_LINE, "last.*", "n_stored")
 
 
 def corrupt(documents: DataFrame) -> DataFrame:

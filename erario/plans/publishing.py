@@ -10,7 +10,7 @@ from erario.operators.grid import RequestGrid
 from erario.operators.skew import hot_values
 from erario.session import run_together
 from erario.sources.document_folder import DocumentFolder
-from erario.sources.scratch import materialized
+from erario.sources.scratch import materialize, materialized
 from erario.sources.warehouse import Quarantine
 
 STAGE = "documents"
@@ -48,11 +48,26 @@ def merge_documents(
 def merge_records(folder: DocumentFolder, keys: DataFrame, records: DataFrame, hot: Sequence[str] = ()) -> None:
     """Rewrite the documents named in ``keys`` with the absent records added, and touch no others.
 
-    A missing or corrupt document counts as empty. ``hot`` names documents that get very many records.
-    A task that is run again may find its document rewritten already, and then writes the same once more.
+    Stored records stay as they are, and a missing or corrupt document counts as empty. ``hot`` names documents
+    that get very many records. A task that is run again may find its document rewritten already, and then
+    writes the same once more.
     """
-    candidates = documents.merge_candidates(records, stored=documents.records_of(folder.read(keys)))
-    _write_merged(folder, keys, candidates, large=[*folder.large_keys(), *hot])
+    stored = folder.select(keys)
+    candidates = documents.merge_candidates(records, documents.records_of(stored.bodies, with_json=True))
+    _write_merged(folder, keys, candidates, large=[*stored.large, *hot])
+
+
+def compact_documents(folder: DocumentFolder, quarantine: Quarantine) -> DataFrame:
+    """Keep only the last-added version of each line in every document, and return those with ``n_stored``.
+
+    Merges only add, so whoever sums a document that was never compacted counts revised lines twice. Corrupt
+    documents stay untouched and go to the quarantine.
+    """
+    stored = _read_and_check(folder, quarantine)
+    # Written down first, because the files are about to change.
+    kept = materialize(documents.last_versions(documents.records_of(stored, with_json=True)), "last-versions")
+    folder.write_records(kept, ["t", "c", "pos"], large=hot_values(kept, "doc_key"))
+    return kept
 
 
 def publish_history(facts: DataFrame, folder: DocumentFolder) -> None:
@@ -63,9 +78,13 @@ def publish_history(facts: DataFrame, folder: DocumentFolder) -> None:
 
 def read_documents(folder: DocumentFolder, entities: DataFrame, quarantine: Quarantine) -> DataFrame:
     """All records in the folder as one typed table. Corrupt documents go to the quarantine."""
+    return documents.with_place(documents.records_of(_read_and_check(folder, quarantine)), entities)
+
+
+def _read_and_check(folder: DocumentFolder, quarantine: Quarantine) -> DataFrame:
     stored = folder.read()
     quarantine.add(STAGE, documents.corrupt(union(stored, folder.empty_files())))
-    return documents.with_place(documents.records_of(stored), entities)
+    return stored
 
 
 def _write_merged(folder: DocumentFolder, keys: DataFrame, candidates: DataFrame, large: Sequence[str] = ()) -> None:

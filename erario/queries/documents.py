@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from erario.operators import documents, grid
+from erario.operators.frames import extend, project
 from erario.operators.grid import RequestGrid
 from erario.plans import publishing
 from erario.queries import LAST_CLOSED_YEAR, RUNNING_YEAR
@@ -39,6 +40,14 @@ def merge_district_documents(spark: SparkSession, data_dir: str, year: int = RUN
     return _merge(data, RequestGrid(grid.districts(data.places, data.district_codes), [year]))
 
 
+def compact_place_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the stored documents after compacting them, with the number of versions that each line had."""
+    warehouse, line = Warehouse.scratch(spark), f"struct({', '.join(documents.DOCUMENT_LINE)})"
+    warehouse.documents.write_bodies(Dataset(spark, data_dir).documents)
+    counts = project(publishing.compact_documents(warehouse.documents, warehouse.quarantine), "n_stored", line=line)
+    return extend(documents.records_of(warehouse.documents.read()), line=line).join(counts, "line").drop("line")
+
+
 def publish_fact_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the documents that hold each government's whole history."""
     folder = Warehouse.scratch(spark).documents

@@ -42,12 +42,20 @@ def file_name(doc_key: str) -> str:
     return stem + SUFFIX
 
 
-def document_sizes(path: str) -> dict[str, int]:
-    """The bytes of each document in a folder, which need not exist."""
+def measure_documents(path: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``size`` to batches of ``doc_key``: the bytes of the document, or null if it is absent."""
     files, folder = arrow_location(path)
-    listing = files.get_file_info(fs.FileSelector(folder, allow_not_found=True))
-    keys = [unquote(entry.base_name.removesuffix(SUFFIX)) for entry in listing]
-    return {key: entry.size for key, entry in zip(keys, listing) if entry.is_file and file_name(key) == entry.base_name}
+    for batch in batches:
+        entries = files.get_file_info([f"{folder}/{file_name(key)}" for key in batch["doc_key"].to_pylist()])
+        yield batch.append_column("size", pa.array([entry.size for entry in entries], pa.int64()))
+
+
+def empty_documents(path: str, _: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``doc_key`` of each document without a byte."""
+    files, folder = arrow_location(path)
+    names = [entry.base_name for entry in files.get_file_info(fs.FileSelector(folder)) if entry.size == 0]
+    keys = [key for name in names if file_name(key := unquote(name.removesuffix(SUFFIX))) == name]
+    yield pa.record_batch({"doc_key": pa.array(keys, pa.string())})
 
 
 def read_documents(path: str, brackets: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,9 +5,9 @@ and encoded in ranges by many tasks, so that one task only has to copy these pie
 It is read in ranges of bytes, each cut between two entries.
 """
 
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,20 +15,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from erario.functions.json_records import parse_mapping, parse_records, record_json
-from erario.operators.frames import extend, project, union
+from erario.operators.frames import extend, project, summarize, union
 from erario.operators.skew import MAX_HOT_GROUPS
 from erario.sources import document_files
 from erario.sources.document_files import ARRAY, OBJECT, SUFFIX
-from erario.sources.folders import FileSystem, OutputFolder
+from erario.sources.folders import FileSystem, OutputFolder, settled
 from erario.sources.scratch import materialize, scratch_space
 from erario.sources.text_files import FILE_NAME
 
 # A document beyond this size is large, and is read in ranges of this size.
 LARGE_DOCUMENT_BYTES = 8 * 2**20
 
+_BYTES_PER_TASK = 64 * 2**20
 _PARSERS = {ARRAY: parse_records, OBJECT: parse_mapping}
 
 
+class Selection(NamedTuple):
+    """Documents as ``DocumentFolder.read`` gives them, and the keys of those that should not be left to one task."""
+
+    bodies: DataFrame
+    large: list[str]
+
+
 class DocumentFolder:
     """Reads and writes documents by key."""
 
@@ -43,23 +51,32 @@ class DocumentFolder:
         An absent document has no body. A large one comes as many bodies, each a JSON array, and
         ``n_earlier`` counts the records that precede each.
         """
-        large = self._large_sizes()
-        if keys is None:
-            return self._with_ranges(self._scan(self.path).where(~_is_one_of(large)), large, ARRAY)
-        wanted = keys.select("doc_key").repartition(self._cores, "doc_key").distinct()
-        if large:
-            large = {row.doc_key: large[row.doc_key] for row in wanted.where(_is_one_of(large)).collect()}
-        whole = extend(wanted.where(~_is_one_of(large)), start="bigint(NULL)", end="bigint(NULL)")
-        return self._with_ranges(self._with_body(whole, ARRAY), large, ARRAY)
+        if keys is not None:
+            return self.select(keys).bodies
+        with settled(self.spark, self.path):
+            scan = self.spark.read.load(self.path, "binaryFile", pathGlobFilter=f"*{SUFFIX}")
+        stem = f"left({FILE_NAME}, length({FILE_NAME}) - {len(SUFFIX)})"
+        files = project(scan, doc_key=f"try_url_decode({stem})", size="length", body="string(content)")
+        large, _ = _measure(files)
+        # Files that this filter rules out are never opened.
+        return self._with_ranges(files.where(~_is_one_of(large)), large, ARRAY)
+
+    def select(self, keys: DataFrame, brackets: str = ARRAY) -> Selection:
+        """The documents named in ``keys``. Tasks look up just these files, and nothing lists the folder."""
+        wanted = keys.select("doc_key")
+        with settled(self.spark, self.path):
+            look_up = partial(document_files.measure_documents, self.path)
+            large, other_bytes = _measure(wanted.distinct().mapInArrow(look_up, "doc_key STRING, size BIGINT"))
+        # Keys are so much smaller than their documents that Spark would give a task far too many.
+        n_tasks = max(self._cores, other_bytes // _BYTES_PER_TASK)
+        dealt = wanted.where(~_is_one_of(large)).repartition(n_tasks, "doc_key").distinct()
+        whole = self._with_body(extend(dealt, start="bigint(NULL)", end="bigint(NULL)"), brackets)
+        return Selection(self._with_ranges(whole, large, brackets), list(large))
 
     def empty_files(self) -> DataFrame:
         """``doc_key`` and the empty ``body`` of the files without a byte, which Spark's reader passes over."""
-        keys = [key for key, size in document_files.document_sizes(self.path).items() if size == 0]
-        return extend(self.spark.createDataFrame(pa.table({"doc_key": pa.array(keys, pa.string())})), body="''")
-
-    def large_keys(self) -> list[str]:
-        """The stored documents that should not be left to one task."""
-        return list(self._large_sizes())
+        listing = partial(document_files.empty_documents, self.path)
+        return extend(self.spark.range(1, numPartitions=1).mapInArrow(listing, "doc_key STRING"), body="''")
 
     def write_bodies(self, documents: DataFrame) -> None:
         """Write each ``body`` as it is; a null one makes an empty file."""
@@ -79,12 +96,13 @@ class DocumentFolder:
 
         ``keys`` names documents to write even if they have no record. ``keep`` is a condition on
         records; it may use windows within a document, which then cost no shuffle of their own.
-        ``large`` names the documents to sort in ranges.
+        ``large`` names the documents to sort in ranges. A record with a ``stored_json`` is written as that.
         """
         rows = extend(records, is_record="true")
         if keys is not None:
             rows = union(rows, keys.select("doc_key"))
-        self._write(rows, f"if(is_record AND ({keep}), {record_json()}, NULL)", order, ARRAY, large)
+        entry = f"coalesce(stored_json, {record_json()})" if "stored_json" in records.columns else record_json()
+        self._write(rows, f"if(is_record AND ({keep}), {entry}, NULL)", order, ARRAY, large)
 
     def replace_all(self, write: Callable[["DocumentFolder"], None]) -> None:
         """Make what ``write`` puts into an empty folder the whole content of this one, at once."""
@@ -100,9 +118,7 @@ class DocumentFolder:
 
     def read_mapping(self, doc_key: str, name: str, value: str) -> DataFrame:
         """The members of one JSON object of texts, as the two named columns. A damaged file is an error."""
-        large = {key: size for key, size in self._large_sizes().items() if key == doc_key}
-        whole = self._scan(f"{self.path}/{document_files.file_name(doc_key)}").where(~_is_one_of(large))
-        bodies = self._with_ranges(whole, large, OBJECT)
+        bodies = self.select(self.spark.range(1, numPartitions=1).withColumn("doc_key", F.lit(doc_key)), OBJECT).bodies
         members = f"coalesce({parse_mapping('body')}, raise_error(concat(doc_key, ' is no JSON object')))"
         return bodies.selectExpr(f"explode({members}) AS ({name}, {value})")
 
@@ -110,16 +126,6 @@ class DocumentFolder:
     def _cores(self) -> int:
         return self.spark.sparkContext.defaultParallelism
 
-    def _large_sizes(self) -> dict[str, int]:
-        largest = Counter(document_files.document_sizes(self.path)).most_common(MAX_HOT_GROUPS)
-        return {key: size for key, size in largest if size > LARGE_DOCUMENT_BYTES}
-
-    def _scan(self, path: str) -> DataFrame:
-        """Whole documents. Those that a filter on ``doc_key`` rules out are never opened."""
-        texts = self.spark.read.text(path, wholetext=True, pathGlobFilter=f"*{SUFFIX}")
-        stem = f"left({FILE_NAME}, length({FILE_NAME}) - {len(SUFFIX)})"
-        return project(texts, doc_key=f"try_url_decode({stem})", body="value")
-
     def _with_body(self, ranges: DataFrame, brackets: str) -> DataFrame:
         schema = StructType([*ranges.schema, StructField("body", StringType())])
         return ranges.mapInArrow(partial(document_files.read_documents, self.path, brackets), schema)
@@ -129,10 +135,11 @@ class DocumentFolder:
         bodies = project(whole, "doc_key", "body", n_earlier="0")
         if not large:
             return bodies
-        ranges = self._plan_ranges(large, brackets).repartition(self._cores)
+        n_tasks = max(self._cores, sum(large.values()) // _BYTES_PER_TASK)
+        ranges = self._plan_ranges(large, brackets, n_tasks).repartition(n_tasks)
         return union(bodies, self._with_body(ranges, brackets).select(*bodies.columns))
 
-    def _plan_ranges(self, sizes: dict[str, int], brackets: str) -> DataFrame:
+    def _plan_ranges(self, sizes: dict[str, int], brackets: str, n_tasks: int) -> DataFrame:
         """The ranges to read, each with the number of entries before it.
 
         A first pass parses every range. If one fails, the document is damaged or was not cut between
@@ -140,7 +147,7 @@ class DocumentFolder:
         """
         files = self.spark.createDataFrame(pa.table({"doc_key": list(sizes), "size": list(sizes.values())}))
         starts = project(files, "doc_key", start=f"explode(sequence(0, size - 1, {LARGE_DOCUMENT_BYTES}))")
-        ranges = extend(starts, end=f"start + {LARGE_DOCUMENT_BYTES}").repartition(self._cores)
+        ranges = extend(starts, end=f"start + {LARGE_DOCUMENT_BYTES}").repartition(n_tasks)
         filled = self._with_body(ranges, brackets).where("NOT body <=> ''")
         counted = project(filled, *ranges.columns, n=f"coalesce(size({_PARSERS[brackets]('body')}), 0)")
         judged = extend(
@@ -180,5 +187,13 @@ class DocumentFolder:
         rows.mapInArrow(writer, "n_documents BIGINT").write.format("noop").mode("append").save()
 
 
+def _measure(files: DataFrame) -> tuple[dict[str, int], int]:
+    """From ``doc_key`` and ``size``: the sizes of the large documents, and the bytes of all ordinary ones."""
+    lumped = project(files, "size", doc_key=f"if(size > {LARGE_DOCUMENT_BYTES}, doc_key, NULL)")
+    largest = summarize(lumped, ["doc_key"], size="sum(size)").orderBy(F.desc("size")).limit(MAX_HOT_GROUPS)
+    sizes = dict(largest.collect())
+    return sizes, sizes.pop(None, None) or 0
+
+
 def _is_one_of(keys: Iterable[str]) -> Column:
     return F.col("doc_key").isin(list(keys)).eqNullSafe(True)

@@ -64,6 +64,14 @@ def numbered(documents):
     return [(key, pos, *record) for key, records in documents.items() for pos, record in enumerate(records, 1)]
 
 
+def compact_place_documents(tables):
+    for key, records in stored(tables).items():
+        lines = [(*record[:4], record[7]) for record in records or []]
+        n_stored, last = Counter(lines), {line: index for index, line in enumerate(lines)}
+        kept = [(*records[index], n_stored[lines[index]]) for index in sorted(last.values())]
+        yield from numbered({key: sorted(kept, key=BY_MODE_AND_CODE)})
+
+
 def export_regional_documents(tables):
     return numbered(fetched(tables, "regional"))
 

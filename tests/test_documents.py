@@ -93,6 +93,32 @@ def test_a_merge_whose_tasks_run_twice_adds_each_record_once(run, path, monkeypa
     assert contents(path) == {"0101.json": merged, "0102.json": []}
 
 
+def test_a_merge_keeps_unknown_and_mistyped_members_of_stored_records(run, path):
+    odd = record("00", "12", a=2024, note={"keep": [1, 2.5, None, "ñ"]}, big=2**70)
+    (path / "0102.json").write_text(json.dumps([{"c": "00"}, odd], indent=2))
+    run(publishing.merge_documents)
+    assert contents(path)["0102.json"] == [{"c": "00"}, odd]
+
+
+def test_a_merge_looks_at_no_other_file(run, path):
+    # Whatever tried to list or measure this link would fail on it.
+    (path / "9999.json").symlink_to(path / "9999.json")
+    run(publishing.merge_documents)
+    assert json.loads((path / "0101.json").read_text()) == [record("01", 1), record("02", 2)]
+
+
+@pytest.mark.parametrize("large_bytes", [10, 10**6])
+def test_compacting_keeps_the_last_version_of_each_line_as_it_is(spark, path, warehouse, monkeypatch, large_bytes):
+    monkeypatch.setattr(document_folder, "LARGE_DOCUMENT_BYTES", large_bytes)
+    stored = [record("02", 1), record("01", 2), record("01", 3, a="2024"), record("01", None, note="x"), {}, {"p": 4}]
+    (path / "0101.json").write_text(json.dumps(stored))
+    (path / "0102.json").write_text('{"not": "an array"}')
+    for _ in range(2):
+        publishing.compact_documents(document_folder.DocumentFolder(spark, str(path)), warehouse.quarantine)
+        assert contents(path) == {"0101.json": [stored[n] for n in (5, 2, 3, 0)], "0102.json": {"not": "an array"}}
+    assert_same_rows(warehouse.quarantine.read().select("source"), [("0102",)])
+
+
 def test_reading_quarantines_corrupt_and_empty_files(spark, path, warehouse):
     folder = document_folder.DocumentFolder(spark, str(path))
     bodies = [("601", json.dumps([record("01", 1)])), ("../outside", "{}"), ("_none", None), ("0102", "[]")]
