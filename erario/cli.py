@@ -50,11 +50,12 @@ OPTIONS = {
     "--since": {"type": datetime.fromisoformat, "help": "fetch again what landed before this time"},
     "--min-calls": {"type": int, "default": 0, "help": "only what the lookup was asked for this often"},
     "--for-documents": {"action": "store_true", "help": "fetch sorted reports and district listings"},
-    "--connection": {"required": True, "help": 'JSON file like {"module": "psycopg", "settings": {"host": ...}}'},
+    "--connection": {"required": True, "help": 'JSON file like {"module": "psycopg", "table": ..., "settings": ...}'},
     "--jdbc": {"required": True, "help": 'JSON file like {"url": "jdbc:...", "table": ..., "properties": {...}}'},
     "--landing": {"required": True, "help": "folder in which Parquet files land"},
     "--checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
     "--every": {"help": 'keep running at an interval such as "5 minutes", in place of catching up once'},
+    "--fold-every": {"type": int, "default": 20, "help": "batches whose pages enter the fact table together"},
     "--set": {"nargs": "+", "default": [], "metavar": "NAME=VALUE", "help": "parameters of the query"},
     "name": {"choices": sorted(ready_made_queries()), "metavar": "NAME", "help": "see the command queries"},
     "statement": {"help": "for example: SELECT * FROM place_spending('0731', 'c')"},
@@ -90,6 +91,10 @@ class Run:
     def documents(self) -> DocumentFolder:
         return DocumentFolder(self.spark, self.args.folder)
 
+    @property
+    def target_database(self) -> database.Database:
+        return database.Database(**_read_settings(self.args.connection), connections=self.args.connections)
+
     @property
     def request_grid(self) -> grid.RequestGrid:
         return self.grid_of(*dict.fromkeys(self.args.kinds))
@@ -111,7 +116,10 @@ class Run:
             result.show(SHOWN_ROWS, truncate=60)
 
     def follow(self, job: StreamJob) -> None:
-        job.start(self.args.checkpoint, self.args.every).awaitTermination()
+        if self.args.every:
+            job.start(self.args.checkpoint, self.args.every).awaitTermination()
+        else:
+            job.catch_up(self.args.checkpoint)
 
     def _governments(self, kind: str) -> DataFrame:
         if kind == "regional":
@@ -258,6 +266,12 @@ def merge_documents(run: Run) -> None:
     publishing.merge_documents(run.request_grid, run.data.pages, run.documents, run.warehouse.quarantine)
 
 
+@command("--folder", "--warehouse")
+def compact_documents(run: Run) -> None:
+    """Keep only the last-added version of each line in the JSON documents."""
+    publishing.compact_documents(run.documents, run.warehouse.quarantine)
+
+
 @command("--data", "--folder")
 def publish_history(run: Run) -> None:
     """Publish each government's whole history as one JSON document."""
@@ -267,15 +281,19 @@ def publish_history(run: Run) -> None:
 @command("--data", "--connection", "--connections", "--folder", "--out")
 def publish_database(run: Run) -> None:
     """Append the facts to a relational database, and write a receipt per page to --folder."""
-    target = database.Database(**_read_settings(run.args.connection), connections=run.args.connections)
-    receipts = database.publish_facts(run.data.facts, target, run.args.folder)
-    run.emit(summarize(receipts, ["status"], n_pages="count(*)", n_rows="sum(n_rows)"))
+    run.emit(_by_status(database.publish_facts(run.data.facts_with_lineage, run.target_database, run.args.folder)))
 
 
-@command(*_STREAM, *_LOAD)
+@command(*_LOAD, "--connection", "--connections", "--out")
+def load_database(run: Run) -> None:
+    """Append each request's newest loadable page straight to a table in a relational database."""
+    run.emit(_by_status(loads.load_database(run.request_grid, run.data.pages, run.target_database, run.warehouse)))
+
+
+@command(*_STREAM, *_LOAD, "--fold-every")
 def stream_facts(run: Run) -> None:
     """Keep the fact table current as pages land."""
-    run.follow(ingest.pages_to_facts(run.landing_pages, run.request_grid, run.warehouse))
+    run.follow(ingest.pages_to_facts(run.landing_pages, run.request_grid, run.warehouse, run.args.fold_every))
 
 
 @command(*_STREAM, *_DOCUMENTS)
@@ -356,6 +374,10 @@ def sql(run: Run) -> None:
     run.emit(run.spark.sql(run.args.statement))
 
 
+def _by_status(receipts: DataFrame) -> DataFrame:
+    return summarize(receipts, ["status"], n_pages="count(*)", n_rows="sum(n_rows)", n_inserted="sum(n_inserted)")
+
+
 def _read_settings(path: str) -> dict:
     """Connection settings come from a file, which keeps passwords off the command line."""
     return json.loads(Path(path).read_text(encoding="utf-8"))

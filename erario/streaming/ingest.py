@@ -8,7 +8,7 @@ from erario.operators.frames import extend, project, summarize, union
 from erario.operators.grid import RequestGrid
 from erario.operators.skew import Lookup, hot_values
 from erario.plans import loads, publishing
-from erario.schemas import PAGES
+from erario.schemas import PAGES, REQUEST
 from erario.session import run_together
 from erario.sources.document_folder import DocumentFolder
 from erario.sources.scratch import materialized
@@ -19,21 +19,34 @@ from erario.streaming.jobs import StreamJob
 _DELIVERY = "concat_ws(' ', string(unix_micros(fetched_at)), coalesce(html_sha256, 'no-body'), url)"
 
 
-def pages_to_facts(pages: DataFrame, request_grid: RequestGrid, warehouse: Warehouse) -> StreamJob:
+def pages_to_facts(
+    pages: DataFrame, request_grid: RequestGrid, warehouse: Warehouse, fold_every: int = 20
+) -> StreamJob:
     """Keep each request's rows those of its newest loadable page, in whatever order pages arrive.
 
-    Fact rows name their page, so the table itself is the job's state.
+    Replacing scattered requests rewrites much of the fact table. So a batch only adds its typed pages to the
+    warehouse's ``waiting_pages``, and they are folded into the table every ``fold_every`` batches and when the job has
+    caught up. Fact rows name their page, so a page that waits twice or is folded in twice changes nothing.
     """
+    waiting = warehouse.waiting_pages
+
+    def fold() -> None:
+        if not (arrived := waiting.read()).isEmpty():
+            with materialized(loading.drop_superseded(arrived, REQUEST), "pages") as newest:
+                loads.replace_requests(newest, warehouse.facts, loading.newer_than_stored)
+            waiting.overwrite(arrived.limit(0))
 
-    def load(batch: DataFrame, _: int) -> None:
+    def load(batch: DataFrame, batch_id: int) -> None:
         with materialized(loading.screen_fact_pages(request_grid.answering(batch)), "pages") as screened:
             run_together(
                 warehouse.spark,
-                lambda: loads.replace_requests(screened, warehouse.facts, loading.newer_than_stored),
+                lambda: waiting.append(loading.usable(screened)),
                 lambda: warehouse.quarantine.add_batch(loads.STAGE, loading.rejections(screened)),
             )
+        if (batch_id + 1) % fold_every == 0:
+            fold()
 
-    return StreamJob(pages, load)
+    return StreamJob(pages, load, on_caught_up=fold)
 
 
 def pages_to_documents(

@@ -13,12 +13,16 @@ from erario.session import temporary_settings
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A streaming frame, what to do with each batch of it, and the SQL settings that it relies on."""
+    """A streaming frame, what to do with each batch of it, and the SQL settings that it relies on.
+
+    ``on_caught_up`` completes work that the batches have put off.
+    """
 
     stream: DataFrame
     on_batch: Callable[[DataFrame, int], None]
     output_mode: str = "append"
     settings: Mapping[str, str] = field(default_factory=dict)
+    on_caught_up: Callable[[], None] = lambda: None
 
     def start(self, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Go on from the checkpoint: at intervals such as ``"5 minutes"``, or until caught up."""
@@ -30,6 +34,7 @@ class StreamJob:
     def catch_up(self, checkpoint: str) -> None:
         """Process everything that has landed so far and return."""
         self.start(checkpoint).awaitTermination()
+        self.on_caught_up()
 
 
 def file_stream(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int = 1_000) -> DataFrame:

@@ -33,14 +33,9 @@ _LINE = [*GOVERNMENT_YEAR, "codigo"]
 _LINE_VERSIONS: Schema = {
     **{name: FACTS[name] for name in _LINE},
     **dict.fromkeys(["n_rows_seen", *HEADLINE_AMOUNTS, "last_id", "batch_id"], "BIGINT"),
+    "bucket": "INT",
 }
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 # Every partition of a state commits files in every batch, so a state that grows only with time gets few.
 _SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 _SESSION_STATE = {**_SMALL_STATE, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
@@ -90,40 +85,50 @@ def totals_table(spark: SparkSession, folder: str) -> ParquetTable:
     return ParquetTable(spark, f"{folder}/totals", TOTALS, cluster_by=["ubigeo"])
 
 
-def government_totals(facts: DataFrame, folder: str, compact_every: int = 50) -> StreamJob:
+def government_totals(facts: DataFrame, folder: str, compact_every: int = 50, n_buckets: int = 256) -> StreamJob:
     """Keep each government's yearly totals current while loads append facts, counting no rerun twice.
 
-    The state holds each line's highest-id row. Lines that changed are appended to
-    ``<folder>/line_versions``, and only the totals that they belong to are summed again, from each
-    line's latest version. A replayed batch appends the same versions, which changes no sum. Older
-    versions are dropped every ``compact_every`` batches.
+    The job's only state is ``<folder>/line_versions``. A batch appends one version of each of its lines there,
+    unless it is a replay and has done so already, and the totals that those lines belong to are summed again.
+    Loads go province by province, so versions are filed in ``n_buckets`` buckets of provinces, a number that must
+    stay the same. A batch reads only the buckets that it touches, and every ``compact_every``-th also compacts them.
     """
     spark = facts.sparkSession
-    versions, table = ParquetTable(spark, f"{folder}/line_versions", _LINE_VERSIONS), totals_table(spark, folder)
-
-    def store(changed_lines: DataFrame, batch_id: int) -> None:
-        versions.append(extend(changed_lines, batch_id=str(batch_id)))
-        stored = versions.read()
-        touched = KeySet.of(stored.where(f"batch_id = {batch_id}"), GOVERNMENT_YEAR)
-        changed = summarize(
-            _latest_versions(touched.matching(stored)),
-            GOVERNMENT_YEAR,
-            n_lines="count(*)",
-            last_id="max(last_id)",
-            **totals(["n_rows_seen", *HEADLINE_AMOUNTS]),
-        )
-        with materialized(changed, "totals") as changed_totals:
-            table.upsert(changed_totals, GOVERNMENT_YEAR)
+    versions = ParquetTable(spark, f"{folder}/line_versions", _LINE_VERSIONS, ["bucket"], cluster_by=["bucket"])
+    table = totals_table(spark, folder)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        rows = extend(batch, n_rows_seen="1L", last_id="id", batch_id=str(batch_id))
+        lines = _merged_versions(extend(rows, bucket=f"pmod(hash(substr(ubigeo, 1, 4)), {n_buckets:d})"))
+        with materialized(lines, "lines") as arrived:
+            buckets = [row.bucket for row in arrived.select("bucket").distinct().collect()]
+            is_touched = F.col("bucket").isin(buckets)
+            if versions.read().where(is_touched).where(f"batch_id = {batch_id}").isEmpty():
+                versions.append(arrived)
+            stored = versions.read().where(is_touched)
+            changed = summarize(
+                _merged_versions(KeySet.of(arrived, GOVERNMENT_YEAR).matching(stored)),
+                GOVERNMENT_YEAR,
+                n_lines="count(*)",
+                last_id="max(last_id)",
+                **totals(["n_rows_seen", *HEADLINE_AMOUNTS]),
+            )
+            with materialized(changed, "totals") as changed_totals:
+                table.upsert(changed_totals, GOVERNMENT_YEAR)
         if (batch_id + 1) % compact_every == 0:
-            versions.overwrite(_latest_versions(stored))
-
-    lines = summarize(facts.where(BY_FUNCTION), _LINE, n_rows_seen="count(*)", **_newest_row("id"))
-    return StreamJob(lines, store, "update", _STATE_ON_DISK)
+            with materialized(_merged_versions(stored), "lines") as compacted:
+                versions.upsert(compacted, ["bucket"])
 
+    return StreamJob(facts.where(BY_FUNCTION), store)
 
-def _latest_versions(versions: DataFrame) -> DataFrame:
-    return summarize(versions, _LINE, n_rows_seen="max(n_rows_seen)", **_newest_row("last_id"))
 
-
-def _newest_row(row_id: str) -> dict[str, str]:
-    return {"last_id": f"max({row_id})", **{name: f"max_by({name}, {row_id})" for name in HEADLINE_AMOUNTS}}
+def _merged_versions(versions: DataFrame) -> DataFrame:
+    """One version of each line, with the amounts of its highest id."""
+    return summarize(
+        versions,
+        [*_LINE, "bucket"],
+        n_rows_seen="sum(n_rows_seen)",
+        last_id="max(last_id)",
+        batch_id="max(batch_id)",
+        **{name: f"max_by({name}, last_id)" for name in HEADLINE_AMOUNTS},
+    )

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -61,6 +62,22 @@ def test_only_a_newer_loadable_page_replaces_a_request(landing, provinces, wareh
     assert_same_rows(warehouse.quarantine.read().select("page_id", "reason"), [(7, "missing_cells")])
 
 
+def test_a_small_batch_over_all_provinces_writes_only_its_own_rows(spark, landing, warehouse):
+    places = [f"{n:04d}" for n in range(20)]
+    stored = [fact(n, ubigeo=places[n % 20], acti_proy="12"[n >= 20], codigo=str(n)) for n in range(2_000)]
+    warehouse.facts.import_rows(frame(spark, schemas.FACTS, stored))
+    provinces = grid.RequestGrid(grid.provinces(frame(spark, schemas.PLACES, list(zip(places)))), [2024])
+    job = replace(ingest.pages_to_facts(landing.stream, provinces, warehouse, fold_every=2), on_caught_up=lambda: None)
+
+    landing.deliver(job, *(page(n, report_url(place), report_row("01: NEW")) for n, place in enumerate(places)))
+    files = Path(warehouse.folder).rglob("part-*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in files) == len(stored) + len(places)
+
+    landing.deliver(job, page(99, report_url(places[0]), report_row("01: NEWER")), stop_once=True)
+    assert_same_rows(warehouse.facts.read().groupBy("descri").count(), [("LABEL", 1_980), ("NEW", 19), ("NEWER", 1)])
+    assert warehouse.waiting_pages.read().isEmpty()
+
+
 def test_documents_gain_every_version_once(landing, provinces, warehouse):
     job = ingest.pages_to_documents(landing.stream, provinces, warehouse.documents, warehouse.quarantine)
     landing.deliver(job, page(1, URL, report_row("02: B", pim=1)))
@@ -99,7 +116,7 @@ def test_a_late_page_joins_two_sessions(spark, landing, tmp_path):
     assert_same_rows(sessions.read().select("n_pages"), [(3,), (1,)])
 
 
-@pytest.mark.parametrize(("compact_every", "n_versions"), [(50, 7), (1, 3)])
+@pytest.mark.parametrize(("compact_every", "n_versions"), [(50, 5), (1, 3)])
 def test_a_lower_id_arriving_later_changes_no_total(spark, tmp_path, compact_every, n_versions):
     landing, folder = Landing(spark, tmp_path, schemas.FACTS), str(tmp_path / "totals")
     job = monitors.government_totals(landing.stream, folder, compact_every)
@@ -111,6 +128,18 @@ def test_a_lower_id_arriving_later_changes_no_total(spark, tmp_path, compact_eve
     assert spark.read.parquet(f"{folder}/line_versions").count() == n_versions
 
 
+def test_totals_read_only_the_buckets_that_a_batch_touches(spark, tmp_path):
+    landing, folder = Landing(spark, tmp_path, schemas.FACTS), tmp_path / "totals"
+    job = monitors.government_totals(landing.stream, str(folder), compact_every=3)
+    landing.deliver(job, fact(1, ubigeo="0101"))
+    for file in (folder / "line_versions").rglob("part-*.parquet"):
+        file.write_text("made-up damage that fails whoever reads this file")
+    landing.deliver(job, fact(2, ubigeo="0202"))
+    landing.deliver(job, fact(3, ubigeo="0202", pim=7))
+    totals = monitors.totals_table(spark, str(folder)).read()
+    assert_same_rows(totals.select("ubigeo", "n_rows_seen", "pim"), [("0101", 1, 100), ("0202", 2, 7)])
+
+
 def test_replay_streams_a_whole_table_in_several_batches(spark, tmp_path):
     sizes = []
     stream = replay(spark.range(100, numPartitions=1), str(tmp_path / "landing"), {"id": "BIGINT"})
