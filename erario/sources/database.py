@@ -179,7 +179,8 @@ def _insert_block(database: Database, cursor: Any, run_id: str, rows: list[dict]
     cursor.execute(database.statement(look_up), place)
     entries = cursor.fetchall()
     published = {digest for digests, _, _ in entries for digest in digests.split()}
-    inserted = [n_inserted for _, by_run, n_inserted in entries if by_run == run_id]
+    own = {row["digest"] for row in rows}
+    inserted = [n for digests, by_run, n in entries if by_run == run_id and own.issuperset(digests.split())]
 
     if new := [row for row in rows if row["digest"] not in published]:
         marks = ", ".join("?" * len(FACT_COLUMNS))
