@@ -199,6 +199,12 @@ def load(run: Run) -> None:
     job(run.request_grid, run.data.pages, run.warehouse)
 
 
+@command(*_LOAD)
+def load_reports(run: Run) -> None:
+    """Load each report with all its pages, from report_pages and continued_pages."""
+    loads.load_whole_reports(run.request_grid, run.data.pages, run.data.continued_pages, run.warehouse)
+
+
 @command(*_LOAD, "--out")
 def resume(run: Run) -> None:
     """Load only the requests that the fact table lacks."""

@@ -5,7 +5,7 @@ entity number, a province by its place code, and a district by its province plus
 site's own. ``code`` is empty for all but districts.
 """
 
-from erario.functions.text import literal, matches, translate
+from erario.functions.text import extract, literal, matches, translate
 from erario.schemas import PAGE_ROW_LIMIT
 
 DEFAULT_SITE = "https://budget.example/report"
@@ -45,9 +45,13 @@ def query_of(url: str) -> str:
 
 def parameter(query: str, meaning: str) -> str:
     """The first value of one of the ``PARAMETERS``, exactly as written; null if it is absent."""
-    name = f"'&{PARAMETERS[meaning]}='"
-    up_to_repeat = f"substring_index({query}, {name}, 2)"
-    return f"if(contains({query}, {name}), substring_index(substring_index({up_to_repeat}, {name}, -1), '&', 1), NULL)"
+    return _first_value(query, PARAMETERS[meaning])
+
+
+def page_number(url: str) -> str:
+    """Which page of its report the URL asks for: 1 if it does not say, and null if what it says is no number."""
+    written = f"coalesce({_first_value(query_of(url), 'cpage')}, '1')"
+    return f"try_cast({extract(written, r'\A([0-9]{1,9})\z')} AS INT)"
 
 
 def spend_type(query: str) -> str:
@@ -97,6 +101,12 @@ def second_page_url(url: str) -> str:
     return f"CASE WHEN {url} RLIKE {first_page} THEN regexp_replace({url}, {first_page}, {literal(r'$1\2')}) END"
 
 
+def _first_value(query: str, name: str) -> str:
+    key = f"'&{name}='"
+    up_to_repeat = f"substring_index({query}, {key}, 2)"
+    return f"if(contains({query}, {key}), substring_index(substring_index({up_to_repeat}, {key}, -1), '&', 1), NULL)"
+
+
 def _government_url(site: str) -> str:
     municipal = f"concat('{_MUNICIPAL}', substr(area, 1, 2), '&6=', substr(area, 3, 2))"
     return f"""concat({literal(site + _OPENING)}, CASE kind

@@ -64,6 +64,17 @@ def running_sum(value: str) -> Calculation:
     )
 
 
+def running_max(value: str) -> Calculation:
+    """The greatest ``value`` up to and including the row; nulls are passed over."""
+    return Calculation(
+        value,
+        own="max({value}) OVER ({rows} ROWS UNBOUNDED PRECEDING)",
+        summary="max({value})",
+        carried="max({summary}) OVER ({slabs} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
+        combined="greatest({own}, {carried})",
+    )
+
+
 def group_sum(value: str) -> Calculation:
     """The sum of ``value`` over the whole group."""
     return Calculation(

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from erario.functions.numbers import total
-from erario.operators import loading, logs
+from erario.operators import continuation, loading, logs
 from erario.operators.facts import current_rows
 from erario.operators.frames import extend, project, summarize, union
 from erario.operators.grid import RequestGrid
@@ -13,7 +13,7 @@ from erario.operators.skew import Lookup
 from erario.schemas import GOVERNMENT, REQUEST
 from erario.session import run_together
 from erario.sources.database import Database, publish_facts
-from erario.sources.scratch import materialize, materialized
+from erario.sources.scratch import materialize, materialized, working_tables
 from erario.sources.tables import KeySet
 from erario.sources.text_files import write_log_lines
 from erario.sources.warehouse import FactTable, Warehouse
@@ -53,6 +53,25 @@ def append_load(request_grid: RequestGrid, pages: DataFrame, warehouse: Warehous
         )
 
 
+def load_whole_reports(
+    request_grid: RequestGrid, pages: DataFrame, continued_pages: DataFrame, warehouse: Warehouse
+) -> None:
+    """Like ``load_facts``, but join the further pages of each report to its first.
+
+    A request gets the rows of its newest complete report, or failing that of its newest one, all in one commit.
+    Rejected pages, pages that continue nothing and incomplete reports are listed in the quarantine.
+    """
+    with working_tables() as keep:
+        judged = keep(continuation.judge_pages(request_grid, pages, continued_pages), "pages")
+        linked = keep(continuation.with_first_page(judged), "linked-pages")
+        chosen = keep(continuation.chosen_pages(linked), "chosen-pages")
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.facts.upsert(continuation.fact_rows(judged, chosen), REQUEST),
+            lambda: warehouse.quarantine.add("whole_reports", continuation.findings(linked, chosen)),
+        )
+
+
 def resume_load(request_grid: RequestGrid, pages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Load only the requests of which the fact table has no row; stored rows never change.
 

@@ -8,7 +8,7 @@ from erario.operators import grid, loading, logs
 from erario.operators.grid import RequestGrid
 from erario.plans import csv_route, district_map, full_build, loads
 from erario.queries import LAST_CLOSED_YEAR, RUNNING_YEAR
-from erario.schemas import CLOSED_YEARS, FACT_COLUMNS
+from erario.schemas import CLOSED_YEARS, FACT_COLUMNS, NUMBERS, REQUEST
 from erario.sources.dataset import Dataset
 from erario.sources.scratch import scratch_folder
 from erario.sources.text_files import read_log_lines
@@ -33,6 +33,14 @@ def load_district_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(data, grid.districts(data.places, data.district_codes))
 
 
+def load_continued_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table of all three levels after loading each report with all its pages."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    loads.load_whole_reports(RequestGrid(data.governments), data.pages, data.continued_pages, warehouse)
+    facts = warehouse.facts.read()
+    return facts.select(*REQUEST, "row_no", "page_id", "page_no", "codigo", "descri", *NUMBERS, "complete")
+
+
 def build_district_map(spark: SparkSession, data_dir: str, year: int = RUNNING_YEAR) -> DataFrame:
     """The district code map built from the year's listings, read back from its JSON file."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)

@@ -42,10 +42,13 @@ FACTS: Schema = {
 MAX_LENGTHS = {"nivel_gobierno": 1, "ubigeo": 6, "tipo_gasto": 1, "acti_proy": 1, "codigo": 10}
 
 # Where a fact row came from: a row of a page, or a line of a CSV file. Null for imported rows.
+# Only a load of whole reports fills in the page's number and whether the report is complete.
 LINEAGE: Schema = {
     "page_id": "BIGINT",
     "fetched_at": "TIMESTAMP",
     "row_no": "INT",
+    "page_no": "INT",
+    "complete": "BOOLEAN",
     "file_name": "STRING",
     "line_no": "BIGINT",
 }

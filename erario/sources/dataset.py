@@ -44,6 +44,11 @@ class Dataset:
         """The landed report pages."""
         return use_all_cores(self._read("report_pages", schemas.PAGES), "page_id")
 
+    @property
+    def continued_pages(self) -> DataFrame:
+        """The pages of crawls that followed long reports past their first page."""
+        return use_all_cores(self._read("continued_pages", schemas.PAGES), "page_id")
+
     @property
     def facts(self) -> DataFrame:
         """The append-only fact table that earlier loads left behind."""

@@ -55,6 +55,7 @@ def write_awkward_data(folder: Path, seed: int = 7) -> None:
     }
     for name, (schema, rows) in tables.items():
         pq.write_table(arrow_table(schema, rng.sample(rows, len(rows))), folder / f"{name}.parquet")
+    pq.write_table(arrow_table(schemas.PAGES, _continued_pages(rng)), folder / "continued_pages.parquet")
 
 
 def untidy_html(rng: random.Random) -> str | None:
@@ -118,6 +119,22 @@ def _pages(rng: random.Random) -> list[tuple]:
     return [(page_id, *landed) for page_id, landed in enumerate(rng.sample(pages, len(pages)), 1)]
 
 
+def _continued_pages(rng: random.Random) -> list[tuple]:
+    """Crawls of a few requests, with pages missing, failed, repeated and oddly numbered."""
+    bodies = {n: report_html(*(report_row(f"{code:04d}: OF {n}") for code in range(n))) for n in (0, 3, 400, 401)}
+    pages = []
+    for _ in range(60):
+        url = report_url(*rng.choice(ADDRESSES), spend="c", year=rng.choice([2022, 2023, 2024]))
+        started = NEW_YEAR + timedelta(rng.choice([0, 30, 365, 400, 401]))
+        for number, n_rows in enumerate([*[400] * rng.randrange(3), rng.choice([0, 3])], 1):
+            for _ in range(_usually(rng, 1, 0, 2)):
+                cpage = _usually(rng, f"cpage={number}", f"cpage=0{number}", "cpage=0", "cpage=x", "c=", share=0.1)
+                moment = started + timedelta(minutes=_usually(rng, number, 1, 0, share=0.15))
+                html = _usually(rng, bodies[n_rows], None, *bodies.values(), share=0.15)
+                pages.append((url.replace("cpage=1", cpage), moment, html))
+    return [(page_id, *landed) for page_id, landed in enumerate(rng.sample(pages, len(pages)), 1)]
+
+
 def _facts(rng: random.Random) -> list[tuple]:
     governments = [("R", "07"), ("R", "0731"), ("M", "0731"), ("R", "55"), ("X", "073101"), ("M", "a/../b")]
     governments += [("M", district) for district in DISTRICTS]

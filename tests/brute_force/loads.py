@@ -3,7 +3,7 @@
 import re
 from collections import defaultdict
 
-from tests.brute_force.tables import NUMBER_NAMES, YEARS, amount, progress
+from tests.brute_force.tables import NUMBER_NAMES, YEARS, Page, amount, progress
 
 
 def newest_rows(government, request, pages):
@@ -33,6 +33,41 @@ def load_district_facts(tables):
     return load(tables, tables.governments("district"))
 
 
+def load_continued_reports(tables):
+    landed = [(page, False) for page in tables.pages]
+    landed += [(Page(**vars(row)), True) for row in tables.rows("continued_pages")]
+    newest_first = defaultdict(list)
+    for page, _ in sorted(landed, key=lambda pair: (pair[0].fetched_at, pair[0].page_id, pair[1]), reverse=True):
+        asked, number = page.asked, page.asked.values.get("cpage", "1")
+        if re.fullmatch("[0-9]{1,9}", number) and int(number):
+            newest_first[asked.address, asked.spend, asked.mode, asked.year].append((int(number), page))
+
+    for government, request, _ in tables.requests(tables.governments()):
+        reports = list(whole_reports(government, request, newest_first[government.address, *request[2:]]))
+        complete, pages = max(reports, key=lambda report: report[0], default=(False, {}))
+        rows = [(row[0], number, *row[7:]) for number in sorted(pages) for row in pages[number]]
+        yield from ((*request, row_no, *row, complete) for row_no, row in enumerate(rows, 1))
+
+
+def whole_reports(government, request, numbered_pages):
+    """Newest first: whether each report is complete, and its rows by page number."""
+    firsts = [page for number, page in numbered_pages if number == 1]
+
+    def first_of(page):
+        return next((first for first in firsts if first.fetched_at <= page.fetched_at), None)
+
+    for first in firsts:
+        own = defaultdict(list, {1: [first]})
+        for number, page in numbered_pages:
+            if number > 1 and first_of(page) is first:
+                own[number].append(page)
+        pages = {number: rows for number in own if (rows := newest_rows(government, request, own[number]))}
+        if 1 in pages:
+            last = max(pages)
+            ends = len(pages[last]) < 400 or any(page.cells is not None and not page.rows for page in own[last + 1])
+            yield ends and all(len(pages.get(number, [])) >= 400 for number in range(1, last)), pages
+
+
 def build_district_map(tables):
     listings = {page.asked.address: page for page in tables.pages if page.asked.year == 2025 and page.cells}
     entries = {}
