@@ -1,8 +1,6 @@
-"""Regrouping the Arrow batches that a task receives."""
+"""Slicing the texts that a task receives, and working with pieces that lie end to end in an array."""
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -41,15 +39,6 @@ def row_slices(
             done += len(texts)
 
 
-def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """The rows of each value of an integer column by which they are sorted.
-
-    For many small groups this is far cheaper than ``applyInArrow``, which sends each as a stream of its own.
-    """
-    for _, runs in groupby(_runs(batches, key), itemgetter(0)):
-        yield pa.Table.from_batches([rows for _, rows in runs])
-
-
 def offsets_of(lengths: Iterable[int] | np.ndarray) -> np.ndarray:
     """Where pieces of these lengths start when they are laid end to end, and where the last one ends."""
     lengths = lengths if isinstance(lengths, np.ndarray) else np.fromiter(lengths, np.int64)
@@ -84,10 +73,3 @@ def contained(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
 
 def _as_bytes(column: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
     return (value.as_buffer().to_pybytes() if value.is_valid else b"" for value in column)
-
-
-def _runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, pa.RecordBatch]]:
-    for batch in batches:
-        keys = batch[key].to_numpy()
-        for start, stop in pairwise([*np.flatnonzero(run_heads(keys)), len(keys)]):
-            yield keys[start], batch.slice(start, stop - start)

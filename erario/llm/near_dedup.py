@@ -17,8 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from erario.functions.batches import groups
 from erario.llm.documents import DOC_ID, TEXT, repeat
-from erario.llm.kernels.batches import all_texts, groups, row_slices
+from erario.llm.kernels.batches import all_texts, row_slices
 from erario.llm.kernels.minhash import MinHasher, link_similar, shingle_sets
 from erario.operators.components import lowest_connected
 from erario.operators.frames import extend, first_per_group, project, summarize, union
@@ -170,7 +171,7 @@ def _confirm(texts: DataFrame, seats: DataFrame, similarity: Similarity) -> Data
 
 def _link_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = MinHasher(similarity.bands, similarity.band_rows)
-    for tile in groups(batches, "tile"):
+    for _, tile in groups(batches, "tile"):
         labels = tile["label"].to_numpy()
         sets = shingle_sets(all_texts(tile["text"]), similarity.shingle_words)
         roots = link_similar(labels, sets, hasher.buckets(sets), similarity.min_percent)

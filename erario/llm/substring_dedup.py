@@ -20,9 +20,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from erario.functions.batches import groups
 from erario.llm.documents import ROW_KEY, TEXT, annotate, covered, gaps, merge_spans, spans_by_document
 from erario.llm.kernels.anchors import anchor_runs
-from erario.llm.kernels.batches import all_texts, groups, row_slices
+from erario.llm.kernels.batches import all_texts, row_slices
 from erario.llm.kernels.bwt import repeated_spans
 from erario.operators.frames import extend, project, summarize, union
 from erario.operators.skew import Lookup
@@ -131,7 +132,7 @@ def _find_anchors(length: int, anchor_bytes: int, batches: Iterator[pa.RecordBat
 
 def _merge_owners(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting, size = [], 0
-    for passages in groups(batches, "owner"):
+    for _, passages in groups(batches, "owner"):
         waiting.append(passages)
         size += passages["text"].nbytes
         if size >= _MERGE_BYTES:
