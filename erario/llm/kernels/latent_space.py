@@ -16,11 +16,14 @@ _SHAPE_OF_BYTE[ord("0") : ord("9") + 1] = ord("0")
 _SHAPE_OF_BYTE[ord("A") : ord("Z") + 1] = ord("A")
 _SHAPE_OF_BYTE[ord("a") : ord("z") + 1] = _SHAPE_OF_BYTE[0x80:] = ord("a")
 _PHRASE_WORDS = 4
+_LENGTH_WEIGHT = 0.05
 _VOTE_BLOCK = 128
+# Any two texts have much in common, so a vote weighs this power of the cosine.
+VOTE_POWER = 16
 
 
-def term_counts(texts: Sequence[bytes]) -> np.ndarray:
-    """A row for each text. Besides words and shapes, its terms tell how often phrases repeat and how long it is."""
+def term_frequencies(texts: Sequence[bytes]) -> np.ndarray:
+    """A row for each text, in which its words, their shapes and the repeats of its phrases weigh 1 each."""
     words = Words.between_spaces(texts, lower=False)
     hashes, text_index = words.hashes(), words.text_index
     shapes = _SHAPE_OF_BYTE[words.data[words.starts]] << 8 | _SHAPE_OF_BYTE[words.data[words.stops - 1]]
@@ -39,32 +42,33 @@ def term_counts(texts: Sequence[bytes]) -> np.ndarray:
 
     rows, keys = within_texts(hashes, _PHRASE_WORDS)
     phrases, uses = np.unique(rows << 32 | keys, return_counts=True)
-    columns = [
+    views = [
         hashed(hashes, 1, _WORD_TERMS),
         hashed(shapes, 1, _SHAPE_TERMS) + hashed(shapes, 2, _SHAPE_TERMS),
         counted(phrases >> 32, _step(uses), _SCALE_STEPS, uses),
-        counted(np.arange(len(texts)), _step(words.counts), _SCALE_STEPS, words.counts + 1),
     ]
-    return np.hstack(columns, dtype=np.float32)
+    length = counted(np.arange(len(texts)), _step(words.counts), _SCALE_STEPS)
+    shares = [counts / counts.sum(axis=1, keepdims=True).clip(1) for counts in views]
+    return np.hstack([*shares, _LENGTH_WEIGHT * length], dtype=np.float32)
 
 
-def fit_projection(counts: np.ndarray, n_dimensions: int) -> np.ndarray:
-    """From term counts to the leading right singular vectors of their tf-idf matrix."""
-    idf = np.log((len(counts) + 1) / (np.count_nonzero(counts, axis=0) + 1), dtype=np.float32) + 1
+def fit_projection(terms: np.ndarray, n_dimensions: int) -> np.ndarray:
+    """From term frequencies to the leading right singular vectors of their tf-idf matrix."""
+    idf = np.log((len(terms) + 1) / (np.count_nonzero(terms, axis=0) + 1), dtype=np.float32) + 1
     gram = np.zeros((N_TERMS, N_TERMS))
-    for start in range(0, len(counts), 1024):
-        weighted = _unit_rows(np.sqrt(counts[start : start + 1024]) * idf)
+    for start in range(0, len(terms), 1024):
+        weighted = _unit_rows(np.sqrt(terms[start : start + 1024]) * idf)
         gram += weighted.T @ weighted
     return (idf[:, None] * np.linalg.eigh(gram).eigenvectors[:, ::-1][:, :n_dimensions]).astype(np.float32)
 
 
-def embed(counts: np.ndarray, projection: np.ndarray) -> np.ndarray:
+def embed(terms: np.ndarray, projection: np.ndarray) -> np.ndarray:
     """Latent vectors of length 1, or 0 for a text with no known term."""
-    return _unit_rows(np.sqrt(counts) @ projection)
+    return _unit_rows(np.sqrt(terms) @ projection)
 
 
 def vote(vectors: np.ndarray, examples: np.ndarray, labels: np.ndarray, n_neighbours: int) -> np.ndarray:
-    """The mean label of each vector's nearest examples, weighted by cosine. Examples that tie with the last vote too.
+    """The mean label of each vector's nearest examples, weighted by similarity. Ties with the last vote too.
 
     A vector that is like no example gets the mean of all labels, or 0.5 without any.
     """
@@ -73,7 +77,7 @@ def vote(vectors: np.ndarray, examples: np.ndarray, labels: np.ndarray, n_neighb
         cosines = vectors[start : start + _VOTE_BLOCK] @ examples.T
         last = max(len(labels) - n_neighbours, 0)
         rows, voters = np.nonzero(cosines >= np.partition(cosines, last, axis=1)[:, last, None].clip(1e-6))
-        weights = cosines[rows, voters].astype(float)
+        weights = cosines[rows, voters].astype(float) ** VOTE_POWER
         total, in_favour = (np.bincount(rows, votes, len(cosines)) for votes in (weights, weights * labels[voters]))
         np.divide(in_favour, total, out=scores[start : start + _VOTE_BLOCK], where=total > 0)
     return scores

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from erario.llm.documents import TEXT, labelled_sample
 from erario.llm.kernels.batches import row_slices, text_slices
-from erario.llm.kernels.latent_space import N_TERMS, embed, fit_projection, term_counts, vote
+from erario.llm.kernels.latent_space import N_TERMS, embed, fit_projection, term_frequencies, vote
 from erario.operators.frames import first_per_group
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The map from term counts to the latent space, and the examples' vectors and labels there."""
+    """The map from term frequencies to the latent space, and the examples' vectors and labels there."""
 
     projection: np.ndarray
     examples: np.ndarray
@@ -30,19 +30,19 @@ class QualityModel:
     def fit(cls, docs: DataFrame, labels: DataFrame, max_rows: int = 8_192, n_dimensions: int = 64) -> "QualityModel":
         """Take at most ``max_rows`` labelled documents as examples, one text for each id, and fit the space to them.
 
-        ``labels`` has ``doc_id`` and ``label``, 1 for good. Only the examples' term counts, 6 KB each, are collected.
+        ``labels`` has ``doc_id`` and ``label``, 1 for good. Only the examples' terms, 6 KB each, are collected.
         """
         sample = first_per_group(labelled_sample(docs, labels, max_rows), ["doc_id"], "text")
-        examples = sample.mapInArrow(_count_terms, "doc_id BIGINT, label INT, counts ARRAY<FLOAT>").toArrow()
+        examples = sample.mapInArrow(_with_terms, "doc_id BIGINT, label INT, terms ARRAY<FLOAT>").toArrow()
         examples = examples.sort_by("doc_id")
-        counts = examples["counts"].combine_chunks().flatten().to_numpy().reshape(-1, N_TERMS)
-        projection = fit_projection(counts, min(n_dimensions, len(counts)))
-        return cls(projection, embed(counts, projection), examples["label"].to_numpy().astype(float))
+        terms = examples["terms"].combine_chunks().flatten().to_numpy().reshape(-1, N_TERMS)
+        projection = fit_projection(terms, min(n_dimensions, len(terms)))
+        return cls(projection, embed(terms, projection), examples["label"].to_numpy().astype(float))
 
     def score(self, docs: DataFrame, n_neighbours: int = 15) -> DataFrame:
-        """The documents with ``score``, their neighbours' mean label weighted by cosine, and ``predicted``.
+        """The documents with ``score``, their neighbours' mean label weighted by similarity, and ``predicted``.
 
-        ``predicted`` is 1 from 0.5 up. Examples that tie with the last neighbour vote too. Only the text counts,
+        ``predicted`` is 1 from 0.5 up. Examples that tie with the last neighbour vote too. Only the text terms,
         so repeated rows score alike and ids may be null. A null text scores as an empty one. A text that is like
         no example gets the examples' mean label, or 0.5 if there are none.
         """
@@ -51,14 +51,14 @@ class QualityModel:
         @F.arrow_udf("double")
         def neighbour_vote(column: pa.Array) -> pa.Array:
             projection, examples, labels = shared.value
-            vectors = np.concatenate([embed(term_counts(texts), projection) for texts in text_slices(column)])
+            vectors = np.concatenate([embed(term_frequencies(texts), projection) for texts in text_slices(column)])
             return pa.array(vote(vectors, examples, labels, n_neighbours))
 
         scored = docs.withColumn("score", neighbour_vote(F.expr(TEXT)))
         return scored.withColumn("predicted", F.expr("CAST(score >= 0.5 AS INT)"))
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, texts in row_slices(batches):
-        counts = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * N_TERMS, term_counts(texts).ravel())
-        yield rows.select(["doc_id", "label"]).append_column("counts", counts)
+        terms = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * N_TERMS, term_frequencies(texts).ravel())
+        yield rows.select(["doc_id", "label"]).append_column("terms", terms)

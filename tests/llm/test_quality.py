@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from erario.llm import queries
-from erario.llm.kernels.latent_space import term_counts, vote
+from erario.llm.kernels.latent_space import VOTE_POWER, term_frequencies, vote
 from erario.llm.quality import QualityModel
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
@@ -24,7 +24,7 @@ def test_held_out_documents_are_judged_well(spark, data_root):
     labels = stored(folder, "labels", "doc_id", "quality")
     held_out = [row for row in queries.quality_scores(spark, folder).collect() if row.held_out]
     good, junk = (np.mean([row.predicted for row in held_out if labels.get(row.doc_id) == n]) for n in (1, 0))
-    assert good >= 0.99 and junk <= 0.1
+    assert good >= 0.99 and junk <= 0.03
 
 
 def test_a_bounded_sample_of_examples_is_enough_for_unseen_documents(spark):
@@ -35,15 +35,16 @@ def test_a_bounded_sample_of_examples_is_enough_for_unseen_documents(spark):
     assert_same_rows(unseen.select("doc_id", "predicted"), [(n, n % 2) for n in range(600, 900)])
 
 
-def test_votes_are_weighted_by_cosine_and_include_ties():
+def test_votes_are_weighted_by_similarity_and_include_ties():
     examples, labels = np.array([[1, 0], [0.6, 0.8], [0.6, -0.8], [0.1, 0.99], [-1, 0]]), np.array([1.0, 0, 1, 0, 0])
     vectors = np.array([[1, 0], [0, 0], [-1, 0]] * 100, float)
-    assert vote(vectors, examples, labels, n_neighbours=2) == pytest.approx([1.6 / 2.2, 0.4, 0] * 100)
+    tied = 0.6**VOTE_POWER
+    assert vote(vectors, examples, labels, n_neighbours=2) == pytest.approx([(1 + tied) / (1 + 2 * tied), 0.4, 0] * 100)
 
 
 def test_the_terms_of_a_text_do_not_depend_on_its_batch():
     texts = [(text or "").encode() for text in [*ODD_TEXTS, *map(made_up_document, range(6))]]
-    assert np.array_equal(term_counts(texts), np.vstack([term_counts([text]) for text in texts]))
+    assert np.array_equal(term_frequencies(texts), np.vstack([term_frequencies([text]) for text in texts]))
 
 
 def test_odd_rows_and_labels(spark):
