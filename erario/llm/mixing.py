@@ -2,7 +2,7 @@
 
 Each source is a queue of its documents in shuffled order. A document's virtual finish time is the size of its queue
 up to and including it, divided by the source's target. Serving all queues in order of that time keeps every prefix of
-the mix at the wanted proportions, and the mix ends where the budget is spent.
+the mix at the wanted proportions. A queue ends once it has reached its target, and the mix where the budget is spent.
 
 Only ids and sizes are sorted. Both running totals are taken over ranges, so no source has to fit in one task.
 """
@@ -69,7 +69,8 @@ def mix_sources(
 
     ``weights`` has ``source`` and ``weight``. Sources share the budget by weight, but none gives more than
     ``max_epochs`` times its own size; the others share the excess. ``size`` is an expression, by default the number
-    of words. The same rows and seed give the same mix, however they are partitioned.
+    of words. Each source comes within one document of its target. The same rows and seed give the same mix,
+    however they are partitioned.
 
     Null is a source like any other. A source without a positive weight or without any size gives nothing. A null
     text has size 0, and a null id is an id like any other. Rows equal in id, source and text all count, and are
@@ -90,10 +91,9 @@ def mix_sources(
 
     shuffled = extend(sizes, draw=f"xxhash64({seed:d}, key)", load="size * n_rows")
     queues = OrderedGroups.cut_all(shuffled, ["queue"], ["draw", "key"]).calculate(queued=running_sum("load"))
-    turns = extend(
-        targets.join(queues.rows, spread_by="key").where("target > 0"), epoch=f"explode(sequence(0, {max_epochs - 1}))"
-    )
-    timed = project(turns, "key", "draw", "epoch", "load", finish="(epoch * source_size + queued) / target", mix="0")
+    turns = extend(targets.join(queues.rows, spread_by="key"), epoch=f"explode(sequence(0, {max_epochs - 1}))")
+    due = extend(turns, queued="epoch * source_size + queued").where("queued - load < target")
+    timed = project(due, "key", "draw", "epoch", "load", finish="queued / target", mix="0")
     served = OrderedGroups.cut_all(timed, ["mix"], ["finish", "epoch", "draw", "key"])
     within_budget = served.calculate(spent=running_sum("load")).rows.where(f"spent <= {budget!r}D")
     return Mix(docs, sizes, targets, project(within_budget, "key", "epoch", "finish", start="spent - load"))

@@ -27,7 +27,7 @@ def check_report(report, rows):
     for row in reported:
         assert (row.source_size, row.target) == (source_sizes[row.source], pytest.approx(targets[row.source]))
         assert row.taken == row.copies * row.size and row.copies <= 2
-    assert all(abs(taken[source] - target) <= max(largest[source], 0.05 * target) for source, target in targets.items())
+    assert all(abs(taken[source] - target) <= largest[source] for source, target in targets.items())
     assert 0 <= 1.5 * source_sizes.total() - taken.total() <= 2 * max(largest.values())
 
 
@@ -52,6 +52,12 @@ def test_odd_rows_and_a_hot_source_give_the_same_mix_however_they_are_partitione
     assert mix.documents().columns == docs.columns and clashing_columns_survive(mix.documents())
 
 
+def test_short_documents_do_not_fill_what_a_source_of_long_ones_leaves(spark):
+    rows = [(n, prose(1_000, n), "a") for n in range(3)] + [(n, "two words", "b") for n in range(3, 500)]
+    report = recipe.usual_mix(frame(spark, SOURCED, rows)).report().where("source = 'b'")
+    assert report.selectExpr("abs(sum(taken) - max(target))").first()[0] <= 2
+
+
 def test_every_prefix_of_the_mix_has_the_wanted_proportions(spark):
     docs = frame(spark, SOURCED, [(n, "two words", "abcd"[n % 4]) for n in range(400)])
     weights = frame(spark, {"source": "STRING", "weight": "BIGINT"}, [("a", 3), ("b", 1), ("c", 0), ("absent", 9)])
