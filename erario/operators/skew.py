@@ -88,6 +88,11 @@ class Lookup:
         """For entries that are costly to work out: they are written down, and so computed only once."""
         return cls.of(materialize(entries, "lookup"), keys)
 
+    @classmethod
+    def shuffled(cls, entries: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """For entries that grow with the large frame itself, and are not worth measuring."""
+        return cls(entries, keys, is_small=False)
+
     def with_entries(self, entries: DataFrame) -> "Lookup":
         """The same keys with other numbers, which need not be measured again."""
         return Lookup(entries, self.keys, self.is_small)
