@@ -2,12 +2,13 @@
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
 number of passes grows with the logarithm of a chain's length, and a node's neighbours are only
-ever aggregated or joined, never gathered.
+ever aggregated or joined, never gathered. The root of a huge component is salted.
 """
 
 from pyspark.sql import DataFrame
 
 from erario.operators.frames import project, summarize
+from erario.operators.skew import Lookup
 from erario.sources.scratch import materialize
 
 
@@ -19,24 +20,25 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
     one, other = edges.columns
     links = project(edges.where(f"{one} <> {other}"), node=f"greatest({one}, {other})", root=f"least({one}, {other})")
     links = materialize(links.distinct(), "links")
-    while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+    while not (unsettled := materialize(_unsettled(links), "unsettled")).isEmpty():
+        links = materialize(_small_star(_large_star(links, unsettled)), "links")
     return links
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _unsettled(links: DataFrame) -> DataFrame:
+    """Each ``member`` that has a root and some other link too, with its ``lowest`` neighbour."""
+    ends = links.selectExpr("stack(2, node, root, root, NULL) AS (member, lower)")
+    members = summarize(ends, ["member"], lowest="min(lower)", n_links="count(*)")
+    return members.where("lowest IS NOT NULL AND n_links > 1").drop("n_links")
+
+
+def _large_star(links: DataFrame, unsettled: DataFrame) -> DataFrame:
     """Point each node's higher neighbours at its lowest neighbour."""
-    lowest = summarize(links, ["node"], lowest="min(root)").withColumnRenamed("node", "root")
-    return project(links.join(lowest, "root", "left"), "node", root="coalesce(lowest, root)")
+    lowest = Lookup.shuffled(unsettled.withColumnRenamed("member", "root"), ["root"])
+    return project(lowest.join(links, spread_by="node", how="left"), "node", root="coalesce(lowest, root)")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its lower neighbours at the lowest of them."""
     joined = links.join(summarize(links, ["node"], lowest="min(root)"), "node")
     return project(joined, node="if(root = lowest, node, root)", root="lowest").distinct()
-
-
-def _is_star_forest(links: DataFrame) -> bool:
-    """Whether every node that has a root has no other link."""
-    ends = links.selectExpr("stack(2, node, true, root, false) AS (member, has_root)")
-    return summarize(ends, ["member"], unsettled="any(has_root) AND count(*) > 1").where("unsettled").isEmpty()
