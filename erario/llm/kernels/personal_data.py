@@ -23,7 +23,10 @@ _NUMBERS = {
     "date": r"\d{4}(?P<dash>[-/])\d\d(?P=dash)\d\d(?:T(?=\d\d:)\d\d)?|\d\d(?P<dot>[-./])\d\d(?P=dot)\d{4}",
     "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}|\+[1-9](?:[ .-]?\(?\d\)?){6,13}\d",
 }
-_EMAIL = r"(?<![\w.%+-])(?P<email>[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24})"
+# In the name of an address, also the letters of Latin-1 in UTF-8.
+_NAME = r"(?:[\w.%+-]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]){1,64}+"
+_DOMAIN = r"(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}"
+_EMAIL = rf"(?<![\w.%+-])(?P<email>{_NAME}@{_DOMAIN})"
 _ANY_NUMBER = "|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _NUMBERS.items())
 _ANY = re.compile(f"{_EMAIL}|(?=[\\dA-Z+(]){_BEFORE}(?:{_ANY_NUMBER}){_AFTER}".encode())
 
@@ -31,6 +34,8 @@ KINDS = ("email", *_NUMBERS)
 # Every format holds one of these characters, and none holds a line feed.
 TELLTALE = "[0-9@]"
 
+# The last two letters have no capital of the same length.
+_NAME_ALPHABETS = [digits, ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ", "ßÿ"]
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SOCIAL_SECURITY_FIELDS = [[area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000)]
@@ -66,15 +71,19 @@ class Replacer:
     def _email(self, value: str) -> str:
         """Letters and digits of the name are permuted. The domain stays."""
         name, _, domain = value.partition("@")
-        replaced = self._characters(f"email@{domain.lower()}", name.lower(), [digits, ascii_lowercase])
+        replaced = self._characters(f"email@{domain.lower()}", name.lower(), _NAME_ALPHABETS)
         return "".join(new.upper() if old.isupper() else new for old, new in zip(name, replaced)) + f"@{domain}"
 
     def _iban(self, value: str) -> str | None:
         """The country stays, and the check digits are worked out anew."""
         compact = value.replace(" ", "")
         country, account = compact[:2], compact[4:]
-        if len(account) < 11 or compact[2:4] != _iban_check(country, account):
+        if len(account) < 11:
             return None
+        if compact[2:4] != _iban_check(country, account):
+            # What looked like the last group may be the next word.
+            shorter, _, word = value.rpartition(" ")
+            return (replaced := self._iban(shorter)) and f"{replaced} {word}"
         account = self._characters(f"iban {country}", account, [digits, ascii_uppercase])
         return _refill(value, country + _iban_check(country, account) + account)
 
@@ -97,17 +106,21 @@ class Replacer:
         return replaced and "{:03d}-{:02d}-{:04d}".format(*replaced)
 
     def _date(self, value: str) -> str | None:
-        order = "ymd" if value[:4].isdigit() else "dmy" if self._day_first or "." in value else "mdy"
-        parts = dict(zip(order, map(int, re.findall(r"\d+", value))))
+        """A date that can only be read in the unusual order becomes another such date, so it is read back alike."""
+        numbers = list(map(int, re.findall(r"\d+", value)))
+        usual, unusual = ("dmy", "mdy") if self._day_first or "." in value else ("mdy", "dmy")
+        order = "ymd" if value[:4].isdigit() else usual if numbers[usual.index("m")] <= 12 else unusual
         try:
-            day = date(parts["y"], parts["m"], parts["d"]).toordinal()
+            day = date(*(numbers[order.index(part)] for part in "ymd"))
         except ValueError:
             return None
-        if day not in _DAYS:
+        if day.toordinal() not in _DAYS:
             return None
-        other = date.fromordinal(self._cipher.number("date", day, _DAYS))
-        written = {"y": f"{other.year}", "m": f"{other.month:02d}", "d": f"{other.day:02d}"}
-        return _refill(value[:10], "".join(written[part] for part in order)) + value[10:]
+        while True:
+            day = date.fromordinal(self._cipher.number("date", day.toordinal(), _DAYS))
+            if order != unusual or day.day > 12:
+                written = {"y": f"{day.year}", "m": f"{day.month:02d}", "d": f"{day.day:02d}"}
+                return _refill(value[:10], "".join(written[part] for part in order)) + value[10:]
 
     def _phone(self, value: str) -> str | None:
         """The calling code stays. A number without one is taken to be North American."""

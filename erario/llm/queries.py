@@ -18,59 +18,60 @@ KEY_VARIABLE = "ERARIO_PSEUDONYM_KEY"
 _TRIAL_KEY = "a public key for trial runs only"
 
 
-def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text without the three-line windows that stood earlier in the corpus."""
-    return remove_repeated_lines(_texts(spark, sf_dir), window_lines=3)
+    return remove_repeated_lines(_texts(spark, data_dir), window_lines=3)
 
 
-def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, linked where 80% of their word pairs agree."""
-    return near_duplicate_groups(_texts(spark, sf_dir), Similarity(shingle_words=2, min_percent=80))
+    return near_duplicate_groups(_texts(spark, data_dir), Similarity(shingle_words=2, min_percent=80))
 
 
-def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, and whether its label was held out of training."""
-    scored = recipe.toxicity_model(spark, sf_dir).score(_texts(spark, sf_dir))
+    scored = recipe.toxicity_model(spark, data_dir).score(_texts(spark, data_dir))
     return project(scored, "doc_id", f"{recipe.TOXICITY_HELD_OUT} AS held_out", "score", "predicted", "evidence")
 
 
-def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document's token ids stand in the binary files, and their checksum as read back."""
-    return recipe.stored_token_digests(_texts(spark, sf_dir))
+    return recipe.stored_token_digests(_texts(spark, data_dir))
 
 
-def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest inner products found for every vector whose id is divisible by 20."""
-    vectors = recipe.read_table(spark, sf_dir, "embeddings")
+    vectors = recipe.read_table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), count=20)
 
 
-def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is good, and whether its label was held out of training."""
-    scored = recipe.quality_model(spark, sf_dir).score(_texts(spark, sf_dir))
+    scored = recipe.quality_model(spark, data_dir).score(_texts(spark, data_dir))
     return project(scored, "doc_id", f"{recipe.QUALITY_HELD_OUT} AS held_out", "score", "predicted")
 
 
-def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each text lies in 400-byte strings that repeat, and a digest of the rest."""
-    cut = remove_repeated_strings(_texts(spark, sf_dir), min_bytes=400)
+    cut = remove_repeated_strings(_texts(spark, data_dir), min_bytes=400)
     n_spans = "CAST(size(removed) AS BIGINT)"
     return project(cut, "doc_id", "n_bytes", "n_removed", n_spans=n_spans, kept_sha256="sha2(kept, 256)")
 
 
-def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds half or more of a benchmark item, and where."""
-    return flag_contaminated(_texts(spark, sf_dir), recipe.read_table(spark, sf_dir, "benchmark")).drop("text")
+    benchmark = recipe.read_table(spark, data_dir, "benchmark")
+    return flag_contaminated(_texts(spark, data_dir), benchmark).drop("text")
 
 
-def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the usual mix takes from each document."""
-    return recipe.usual_mix(recipe.read_table(spark, sf_dir, "documents")).report()
+    return recipe.usual_mix(recipe.read_table(spark, data_dir, "documents")).report()
 
 
-def pseudonymized_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text with pseudonyms for its personal data. For real data, set a secret ``ERARIO_PSEUDONYM_KEY``."""
-    return pseudonymize(_texts(spark, sf_dir), os.environ.get(KEY_VARIABLE, _TRIAL_KEY).encode())
+    return pseudonymize(_texts(spark, data_dir), os.environ.get(KEY_VARIABLE, _TRIAL_KEY).encode())
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:

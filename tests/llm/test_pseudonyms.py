@@ -13,12 +13,12 @@ from tests.llm.corpus import ODD_TEXTS, clashing_columns_survive, documents, pro
 
 KEY = b"a made-up key for the tests"
 VALID = {
-    "email": ["Ana.Paz+1@mail.example.com", "x@example.org"],
-    "iban": ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"],
+    "email": ["Ana.Paz+1@mail.example.com", "x@example.org", "José.Weiß@example.org"],
+    "iban": ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "BE68 5390 0754 7034 EUR"],
     "card": ["4111111111111111", "5500-0000-0000-0004", "3782 822463 10005"],
     "ip_address": ["192.0.2.17", "8.88.188.255"],
     "social_security": ["078-05-1120"],
-    "date": ["2020-02-29", "31.12.1999", "03/04/2020", "2021-05-06T07:08:09Z"],
+    "date": ["2020-02-29", "31.12.1999", "03/04/2020", "12/25/2020", "2021-05-06T07:08:09Z"],
     "phone": ["+1 (202) 555-0143", "202-555-0143", "+44 20 7946 0958", "+351 212 345 678"],
 }
 INVALID = ["4111111111111112", "GB83 WEST 1234 5698 7654 32", "256.1.1.1", "1.2.3.4.5", "01.2.3.4", "000-12-3456"]
@@ -31,7 +31,7 @@ def rewritten(text, key=KEY, direction=1):
 
 
 def shape(text):
-    return re.sub("[0-9]", "9", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", text)))
+    return re.sub("[0-9]", "9", re.sub("[a-zß-ÿ]", "a", re.sub("[A-Z]", "A", text)))
 
 
 def is_card(number):
