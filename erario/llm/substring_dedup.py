@@ -92,7 +92,7 @@ def _repeated_spans(
     by_owner = distinct.repartition("owner").sortWithinPartitions("owner")
     found.append(by_owner.mapInArrow(partial(_merge_owners, length), "key BINARY, start INT, stop INT"))
 
-    inner = Lookup.of(keep(union(*found).withColumnRenamed("key", "digest"), "repeats"), ["digest"])
+    inner = Lookup.shuffled(keep(union(*found).withColumnRenamed("key", "digest"), "repeats"), ["digest"])
     placed = inner.join(passages.select("key", "offset", "digest"), spread_by="key, offset")
     return project(placed, "key", start="offset + start", stop="offset + stop")
 
@@ -104,7 +104,7 @@ def _passages(texts: DataFrame, length: int, level: _Level, keep: Callable[[Data
     anchors = summarize(
         runs, ["anchor"], owner=f"min(xxhash64(key, start DIV {level.region}))", shared="count(*) > 1 OR any(is_copied)"
     )
-    owners = Lookup.of(keep(anchors.where("shared").drop("shared"), "owners"), ["anchor"])
+    owners = Lookup.shuffled(keep(anchors.where("shared").drop("shared"), "owners"), ["anchor"])
     stretches = merge_spans(owners.join(runs, spread_by="key, start"), ["key", "owner"])
     cuts = extend(stretches, offset=f"explode(sequence(start, stop - 1, {level.region}))")
     wanted = project(cuts, "key", "owner", "offset", size=f"least(stop - offset, {level.region}) + {length - 1}")
