@@ -97,15 +97,16 @@ class Lookup:
         """The same keys with other numbers, which need not be measured again."""
         return Lookup(entries, self.keys, self.is_small)
 
-    def join(self, rows: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, spread_by: str | None, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join of the rows with the entries.
 
         ``spread_by`` lists columns that vary within a key. Salts are drawn from them and not at
-        random, so that a task which is run again sends every row the same way.
+        random, so that a task which is run again sends every row the same way. Where no key
+        can be hot, None spares the pass that looks for one.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.entries), list(self.keys), how)
-        is_hot = hot_key_condition(rows, self.keys)
+        is_hot = spread_by and hot_key_condition(rows, self.keys)
         if is_hot is None:
             return rows.join(self.entries, list(self.keys), how)
         salted = extend(rows, salt=f"if({is_hot}, pmod(hash({spread_by}), {SALTS}), 0)")
