@@ -84,7 +84,7 @@ def _findings(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> Lookup
         candidates = keep(_candidates(texts, seeds, overlap), "candidates")
 
         with_item = Lookup.of(project(items, item="key", item_text="text"), ["item"]).join(candidates, spread_by="key")
-        pairs = Lookup.of(with_item, ["key"]).join(texts, spread_by="text")
+        pairs = Lookup.of(with_item, ["key"]).join(texts, spread_by=None)
         tiled = pairs.mapInArrow(partial(_tile_pairs, overlap.min_tile_words), _MATCHES)
         matches = tiled.where(f"100L * n_covered >= {overlap.min_percent}L * n_words")
         best = "min(struct(-n_covered / n_words AS rank, item_id, tiles))"

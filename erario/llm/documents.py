@@ -71,7 +71,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
 def _joined(docs: DataFrame, findings: Lookup, key: str) -> DataFrame:
     """The documents' own columns go by their positions, so that no name of theirs can clash."""
     rows = docs.selectExpr("*", TEXT, key).toDF(*_own_names(docs), "text", "key")
-    return findings.join(rows, spread_by="text", how="left")
+    return findings.join(rows, spread_by=None, how="left")
 
 
 def _own_names(docs: DataFrame) -> list[str]:

@@ -41,8 +41,8 @@ def usual_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, repeating_weights(docs, [3, 1, 2]), budget_share=1.5, max_epochs=2)
 
 
-def stored_token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write the documents to a token store in a new scratch folder, and describe each as read back from there."""
+def stored_token_digests(docs: DataFrame, path: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the documents to a new token store, by default a scratch one, and describe each as read back from there."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    store = TokenStore.write(docs, scratch_folder(docs.sparkSession, "tokens"), tokenizer_file, END_ID)
+    store = TokenStore.write(docs, path or scratch_folder(docs.sparkSession, "tokens"), tokenizer_file, END_ID)
     return project(store.read(), "doc_id", "start", "n_tokens", ids_crc32="crc32(ids)")

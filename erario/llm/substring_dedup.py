@@ -110,7 +110,7 @@ def _passages(texts: DataFrame, length: int, level: _Level, keep: Callable[[Data
     wanted = project(cuts, "key", "owner", "offset", size=f"least(stop - offset, {level.region}) + {length - 1}")
     by_text = summarize(wanted, ["key"], wanted="collect_list(struct(owner, offset, size))")
 
-    located = Lookup.of(keep(by_text, "wanted-passages"), ["key"]).join(texts, spread_by="text")
+    located = Lookup.of(keep(by_text, "wanted-passages"), ["key"]).join(texts, spread_by=None)
     cut = "transform(wanted, part -> struct(part.owner, part.offset, substring(text, part.offset + 1, part.size)))"
     passages = located.selectExpr("key", "is_copied", f"inline({cut}) AS (owner, offset, text)")
     return extend(passages, digest="unhex(sha2(text, 256))")
