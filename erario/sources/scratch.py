@@ -15,6 +15,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # The subfolder of it that ``scratch_scope`` has opened, if any.
 _SCOPE_SETTING = "erario.scratch.scope"
 
+# Writes rows down under the name of their purpose, and returns them as read back.
+Keep = Callable[[DataFrame, str], DataFrame]
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder under ``spark.checkpoint.dir``.
@@ -63,7 +66,7 @@ def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def working_tables() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+def working_tables() -> Iterator[Keep]:
     """A function like ``materialize`` whose tables are all removed at the end of the block."""
     with ExitStack() as tables:
         yield lambda rows, purpose: tables.enter_context(materialized(rows, purpose))
