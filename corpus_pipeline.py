@@ -1,15 +1,18 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of input tables. Each result is
-written as Parquet and read again, so a failure costs only the stage that was running.
+written as Parquet and read again, so a lost executor costs only tasks of the stage that is running.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from erario.llm import recipe
 from erario.llm.decontamination import drop_contaminated
 from erario.llm.near_dedup import Similarity, drop_near_duplicates
-from erario.sources.scratch import materialize, working_tables
+from erario.session import build_session
+from erario.sources.scratch import materialize, scratch_scope, working_tables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,9 +35,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return recipe.usual_mix(docs).documents()
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, store: str | None = None) -> DataFrame:
     """Store every row, repeats too, as token ids, and describe each as read back. A null text is an empty one."""
-    return recipe.stored_token_digests(docs)
+    return recipe.stored_token_digests(docs, store)
 
 
 STAGES = [
@@ -46,11 +49,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, and return what the last one does."""
+def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``, and return what the last one does.
+
+    The token files go to the folder ``store``, or else to a scratch folder.
+    """
     docs = recipe.read_table(spark, sf_dir, "documents")
-    *filters, (last_name, last_stage) = STAGES
+    *earlier_stages, (last_name, last_stage) = STAGES
     with working_tables() as keep:
-        for name, stage in filters:
+        for name, stage in earlier_stages:
             docs = keep(stage(spark, docs, sf_dir), name)
-        return materialize(last_stage(spark, docs, sf_dir), last_name)
+        return materialize(last_stage(spark, docs, sf_dir, store), last_name)
+
+
+def main() -> None:
+    """Run the pipeline from the command line or through ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("--store", required=True, help="new folder for the token files")
+    args = parser.parse_args()
+    with scratch_scope(spark := build_session()):
+        run(spark, args.data, args.store).selectExpr("count(*) AS n_documents", "sum(n_tokens) AS n_tokens").show()
+
+
+if __name__ == "__main__":
+    main()
