@@ -12,7 +12,7 @@ the text that could hold equal strings, and each task merges the transforms of i
 Anchors only decide what meets. Whether a string repeats is decided on its bytes.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,7 +27,7 @@ from erario.llm.kernels.batches import all_texts, row_slices
 from erario.llm.kernels.bwt import repeated_spans
 from erario.operators.frames import extend, project, summarize, union
 from erario.operators.skew import Lookup
-from erario.sources.scratch import working_tables
+from erario.sources.scratch import Keep, working_tables
 
 # The passages of an owner may have this many bytes. A merge takes about 150 times as much memory.
 MAX_OWNER_BYTES = 2**20
@@ -73,9 +73,7 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     )
 
 
-def _repeated_spans(
-    texts: DataFrame, length: int, levels: Sequence[_Level], keep: Callable[[DataFrame, str], DataFrame]
-) -> DataFrame:
+def _repeated_spans(texts: DataFrame, length: int, levels: Sequence[_Level], keep: Keep) -> DataFrame:
     """``key``, ``start`` and ``stop`` of spans that cover the repeated windows. A text that ``is_copied`` repeats."""
     level, *finer = levels
     passages = keep(_passages(texts, length, level, keep), "passages")
@@ -97,7 +95,7 @@ def _repeated_spans(
     return project(placed, "key", start="offset + start", stop="offset + stop")
 
 
-def _passages(texts: DataFrame, length: int, level: _Level, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+def _passages(texts: DataFrame, length: int, level: _Level, keep: Keep) -> DataFrame:
     """The parts of the texts that may repeat: ``key``, ``offset``, ``owner``, ``text``, its ``digest``."""
     schema = texts.selectExpr("key", "0 AS start", "0 AS stop", "0L AS anchor", "is_copied").schema.toNullable()
     runs = keep(texts.mapInArrow(partial(_find_anchors, length, length - level.slack), schema), "anchors")
