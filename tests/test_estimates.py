@@ -115,7 +115,7 @@ def test_both_peer_searches_with_hundreds_of_shared_codes(spark):
 
 
 def test_national_peers_tell_apart_profiles_that_are_almost_equal(spark):
-    budgets = {(f"{place:06d}", code): 10**6 + 50 * place * (code == "01") for place in range(20) for code in ("01", "02")}
+    budgets = {(f"{place:06d}", f"0{code}"): 10**6 + 50 * place * code for place in range(20) for code in (0, 1)}
     found = peers.national_peers(districts_frame(spark, budgets)).where("ubigeo = '000019'")
     assert_same_rows(found.select("peer_ubigeo"), [(f"{place:06d}",) for place in range(14, 19)])
 

@@ -94,7 +94,8 @@ def test_the_archive_ignores_a_copy_in_a_later_batch(spark, landing, tmp_path):
     landing.deliver(job, (1, URL, NEW_YEAR, None), (2, URL, NEW_YEAR, "ñ"))
     landing.deliver(job, (3, URL, NEW_YEAR, None), (4, URL, NEW_YEAR, ""), (5, URL, NEW_YEAR, "ñ"), stop_once=True)
 
-    assert_same_rows(archive.read().select("page_id", "html", "html_bytes"), [(1, None, None), (2, "ñ", 2), (4, "", 0)])
+    archived = archive.read().select("page_id", "html", "html_bytes")
+    assert_same_rows(archived, [(1, None, None), (2, "ñ", 2), (4, "", 0)])
 
 
 def test_late_failures_turn_an_hour_into_an_outage(spark, landing, tmp_path):
