@@ -30,7 +30,7 @@ class MinHasher:
         self._attempt = self._probed.argsort(axis=0).astype(np.uint16)
 
     def signature(self, hashes: np.ndarray) -> np.ndarray:
-        """The least of a set's ascending hashes in each bin. An empty bin copies the first filled one that it probes."""
+        """The least of a set's ascending hashes in each bin. An empty bin copies the first filled one it probes."""
         bins = ((hashes >> 32) * self._bins >> 32).view(np.int64)
         heads = run_heads(bins)
         filled = bins[heads]

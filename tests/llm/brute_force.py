@@ -36,7 +36,8 @@ def near_duplicates(docs, width, percent=80):
     # Two sets that are similar enough share one of the rarest shingles of each.
     uses, holders = Counter(shingle for own in sets.values() for shingle in own), defaultdict(list)
     for doc_id, own in sets.items():
-        for shingle in sorted(own, key=lambda shingle: (uses[shingle], shingle))[: len(own) * (100 - percent) // 100 + 1]:
+        rarest_first = sorted(own, key=lambda shingle: (uses[shingle], shingle))
+        for shingle in rarest_first[: len(own) * (100 - percent) // 100 + 1]:
             holders[shingle].append(doc_id)
     groups = {doc_id: {doc_id} for doc_id in docs}
     for one, other in {pair for ids in holders.values() for pair in combinations(ids, 2)}:

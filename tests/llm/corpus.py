@@ -37,7 +37,7 @@ def with_clashing_columns(rows):
     return rows.selectExpr("*", *(f"'own {name}' AS `{name}`" for name in CLASHING))
 
 
-def clashing_columns_survive(rows):
+def clashes_survive(rows):
     own = rows.select(*(f"`{name}`" for name in CLASHING)).distinct().collect()
     return own == [tuple(f"own {name}" for name in CLASHING)]
 

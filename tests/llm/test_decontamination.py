@@ -13,7 +13,7 @@ from erario.llm.kernels.tiling import greedy_tiles
 from erario.llm.kernels.words import mix
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, clashing_columns_survive, documents, edited, prose, stored, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, clashes_survive, documents, edited, prose, stored, with_clashing_columns
 
 VERDICT = ["doc_id", "contaminated", "n_items", "item_id", "coverage"]
 FEW_WORDS = st.lists(st.integers(1, 3), max_size=30)
@@ -42,8 +42,8 @@ def test_reordered_passages_count_and_no_word_counts_twice(spark):
     reordered = " filler ".join(" ".join(words[start : start + 5]) for start in (20, 35, 0, 10, 30, 5, 25, 15))
     texts = [reordered.upper().replace(" ", ", "), " ".join(words[:20]), " ".join(words[:19]), " ".join(words[:10] * 4)]
     texts += [refrain, f"{prose(100_000, 1)} {' '.join(words)}", *ODD_TEXTS]
-    items = [(8, " ".join(words)), (3, " ".join(words)), (3, " ".join(words)), (4, f"{refrain} " * 3)]
-    found = flag_contaminated(documents(spark, enumerate(texts)), benchmark_frame(spark, [*items, *enumerate(ODD_TEXTS)]))
+    items = [(8, " ".join(words)), (3, " ".join(words)), (3, " ".join(words)), (4, f"{refrain} " * 3), *enumerate(ODD_TEXTS)]
+    found = flag_contaminated(documents(spark, enumerate(texts)), benchmark_frame(spark, items))
     expected = {0: (True, 2, 3, 1.0), 1: (True, 2, 3, 0.5), 5: (True, 2, 3, 1.0)}
     assert_same_rows(found.select(*VERDICT), [(n, *expected.get(n, (False, 0, None, None))) for n in range(len(texts))])
 
@@ -64,5 +64,5 @@ def test_null_ids_repeated_rows_and_an_empty_benchmark(spark):
     docs = with_clashing_columns(documents(spark, [(1, item), (1, item), (1, "a"), (None, item), *[(None, "b")] * 2]))
     kept = drop_contaminated(docs, with_clashing_columns(benchmark_frame(spark, [(None, item)])))
     assert_same_rows(kept.select("doc_id", "text"), [(1, "a"), (None, "b"), (None, "b")])
-    assert clashing_columns_survive(kept)
+    assert clashes_survive(kept)
     assert drop_contaminated(docs, benchmark_frame(spark, [])).count() == 6

@@ -8,7 +8,7 @@ from erario.llm import queries
 from erario.llm.line_dedup import remove_repeated_lines
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, clashing_columns_survive, documents, stored, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, clashes_survive, documents, stored, with_clashing_columns
 
 
 def test_the_query_equals_brute_force(spark, corpus_dir):
@@ -33,4 +33,4 @@ def test_repeated_rows_are_one_document_and_rows_without_an_id_come_last(spark):
     result = remove_repeated_lines(docs.selectExpr("*", "'replaced' AS N_LINES"))
     expected = [(None, "d", 4, 3), *[(7, "a\nb\nc", 3, 0)] * 2]
     assert_same_rows(result.select("doc_id", "text", "n_lines", "n_removed"), expected)
-    assert clashing_columns_survive(result)
+    assert clashes_survive(result)

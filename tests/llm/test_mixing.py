@@ -10,7 +10,7 @@ from erario.llm.mixing import mix_sources
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import brute_force
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, clashing_columns_survive, prose, stored, with_clashing_columns
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, clashes_survive, prose, stored, with_clashing_columns
 
 SOURCED = {**DOCUMENTS, "source": "STRING"}
 
@@ -41,7 +41,8 @@ def test_odd_rows_and_a_hot_source_give_the_same_mix_however_they_are_partitione
     rng = random.Random(1)
     sources = ["hot"] * 8 + ["Z", "a", "a", "", "é", "￿", "🙂", None, None]
     rows = [(n, prose(rng.randrange(60), n), rng.choice(sources)) for n in range(900)]
-    rows += [(None, text, "a") for text in ODD_TEXTS] + [*rows[:5], (-1, None, "wordless"), (-2, prose(9_000, 0), "hot")]
+    rows += [(None, text, "a") for text in ODD_TEXTS]
+    rows += [*rows[:5], (-1, None, "wordless"), (-2, prose(9_000, 0), "hot")]
     docs = with_clashing_columns(frame(spark, SOURCED, rows))
     mix = recipe.usual_mix(docs)
     check_report(mix.report(), rows)
@@ -49,7 +50,7 @@ def test_odd_rows_and_a_hot_source_give_the_same_mix_however_they_are_partitione
 
     repeats = [(row.doc_id, row.source) for row in mix.report().collect() for _ in range(row.copies)]
     assert_same_rows(mix.documents().select("doc_id", "source"), repeats)
-    assert mix.documents().columns == docs.columns and clashing_columns_survive(mix.documents())
+    assert mix.documents().columns == docs.columns and clashes_survive(mix.documents())
 
 
 def test_short_documents_do_not_fill_what_a_source_of_long_ones_leaves(spark):

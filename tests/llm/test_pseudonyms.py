@@ -9,7 +9,7 @@ from erario.llm.kernels.feistel import Cipher, Permutation
 from erario.llm.kernels.personal_data import Replacer
 from erario.llm.pseudonyms import pseudonymize, restore
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpus import ODD_TEXTS, clashing_columns_survive, documents, prose, stored, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, clashes_survive, documents, prose, stored, with_clashing_columns
 
 KEY = b"a made-up key for the tests"
 VALID = {
@@ -72,7 +72,8 @@ def test_a_value_stays_one_value_however_it_is_written():
 
 def test_the_query_hides_every_value_and_can_be_undone(spark, corpus_dir, monkeypatch):
     monkeypatch.setenv(queries.KEY_VARIABLE, KEY.decode())
-    originals, result = stored(corpus_dir, "documents", "doc_id", "text"), queries.pseudonymized_texts(spark, corpus_dir)
+    originals = stored(corpus_dir, "documents", "doc_id", "text")
+    result = queries.pseudonymized_texts(spark, corpus_dir)
     personal = re.compile(r"[\w.]+@\w+\.[\w.]+|\b\d{16}\b|\(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+")
     for doc_id, text, n_replaced, *_ in rows_of(result):
         values = [value for value in personal.findall(originals[doc_id]) if not value.isdigit() or is_card(value)]
@@ -88,6 +89,6 @@ def test_odd_rows_and_values_at_the_end_of_a_long_text(spark):
     hidden = long_text.replace("192.0.2.17", rewritten("192.0.2.17")[0])
     expected = [(n, text, 0) for n, text in enumerate(ODD_TEXTS)] + [(None, hidden, 1)] * 2
     assert_same_rows(result.select("doc_id", "text", "n_replaced"), expected)
-    assert clashing_columns_survive(result)
+    assert clashes_survive(result)
     with pytest.raises(ValueError, match="key"):
         pseudonymize(docs, b"short")

@@ -8,7 +8,7 @@ from erario.llm.kernels.latent_space import VOTE_POWER, term_frequencies, vote
 from erario.llm.quality import QualityModel
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpus import ODD_TEXTS, clashing_columns_survive, documents, prose, stored, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, clashes_survive, documents, prose, stored, with_clashing_columns
 
 LABELS = {"doc_id": "BIGINT", "label": "BIGINT"}
 
@@ -50,12 +50,13 @@ def test_the_terms_of_a_text_do_not_depend_on_its_batch():
 def test_odd_rows_and_labels(spark):
     rows = [*enumerate(ODD_TEXTS), (50, prose(200_000, 1)), (3, "x"), (None, "x")]
     docs = with_clashing_columns(documents(spark, rows))
-    model = QualityModel.fit(docs, frame(spark, LABELS, [(0, 0), (3, 0), (3, 0), (4, None), (None, 1), (50, 1), (99, 1)]))
+    labels = [(0, 0), (3, 0), (3, 0), (4, None), (None, 1), (50, 1), (99, 1)]
+    model = QualityModel.fit(docs, frame(spark, LABELS, labels))
     scored = model.score(docs.selectExpr("*", "'replaced' AS score"))
     scores = dict(rows_of(scored.select("doc_id", "score")))
     assert model.labels.tolist() == [0, 0, 1] and all(0 <= score <= 1 for score in scores.values())
     assert scores[0] == pytest.approx(scores[1]) and scores[3] == pytest.approx(scores[None])
-    assert scored.count() == len(rows) and clashing_columns_survive(scored)
+    assert scored.count() == len(rows) and clashes_survive(scored)
 
     untaught = QualityModel.fit(docs, frame(spark, LABELS, []))
     assert_same_rows(untaught.score(docs).select("score", "predicted").distinct(), [(0.5, 1)])

@@ -14,7 +14,7 @@ from erario.llm.kernels import anchors, bwt
 from erario.llm.substring_dedup import remove_repeated_strings
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, clashing_columns_survive, documents, edited, prose, stored, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, clashes_survive, documents, edited, prose, stored, with_clashing_columns
 
 
 def check_against_brute_force(spark, texts, length):
@@ -79,4 +79,4 @@ def test_a_repeated_row_is_one_more_occurrence_and_ids_play_no_part(spark):
     result = remove_repeated_strings(docs.selectExpr("*", "'replaced' AS kept"))
     expected = [(1, b""), (1, b""), (None, once.encode()), (None, other.encode())]
     assert_same_rows(result.select("doc_id", "kept"), expected)
-    assert clashing_columns_survive(result)
+    assert clashes_survive(result)

@@ -10,7 +10,7 @@ from erario.llm.kernels import abuse_grammar
 from erario.llm.toxicity import ToxicityModel
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpus import ODD_TEXTS, clashing_columns_survive, documents, edited, prose, stored, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, clashes_survive, documents, edited, prose, stored, with_clashing_columns
 
 LABELS = {"doc_id": "BIGINT", "label": "BIGINT"}
 CLAUSE_WEIGHTS = {
@@ -56,7 +56,8 @@ def test_held_out_documents_are_judged_well(spark, data_root):
 def test_insults_are_learnt_from_labels_but_not_the_words_of_a_much_copied_text(spark):
     rng, insults = random.Random(2), ["grökk", "snarvle", "pflump"]
     copied = f"{prose(20, -1)} xylophone {prose(20, -2)} grökk"
-    rows = [(f"{prose(30, n)} {rng.choice(insults) * (n % 8 == 0)} {prose(30, n + 1_000)}", n % 8 == 0) for n in range(600)]
+    rows = [(f"{prose(30, n)} {rng.choice(insults)} {prose(30, n + 1_000)}", True) for n in range(75)]
+    rows += [(prose(60, n), False) for n in range(75, 600)]
     rows += [(edited(copied, 1, seed), True) for seed in range(60)] + [(None, True), ("", False), ("odd", None)]
     docs = documents(spark, [(n, text) for n, (text, _) in enumerate(rows)])
     labels = [(n, label if label is None else int(label)) for n, (_, label) in enumerate(rows)]
@@ -73,4 +74,4 @@ def test_odd_rows_score_by_their_whole_text_alone(spark):
     scored = model.score(docs.selectExpr("*", "'replaced' AS score", "'replaced' AS evidence"))
     assert_same_rows(scored.select("doc_id", "predicted"), [(n, 0) for n in range(len(ODD_TEXTS))] + [(None, 1)] * 2)
     assert all(0 <= row.score <= 1 for row in scored.select("score").collect())
-    assert clashing_columns_survive(scored) and clashing_columns_survive(model.drop_toxic(docs))
+    assert clashes_survive(scored) and clashes_survive(model.drop_toxic(docs))
