@@ -42,7 +42,7 @@ def test_reordered_passages_count_and_no_word_counts_twice(spark):
     reordered = " filler ".join(" ".join(words[start : start + 5]) for start in (20, 35, 0, 10, 30, 5, 25, 15))
     texts = [reordered.upper().replace(" ", ", "), " ".join(words[:20]), " ".join(words[:19]), " ".join(words[:10] * 4)]
     texts += [refrain, f"{prose(100_000, 1)} {' '.join(words)}", *ODD_TEXTS]
-    items = [(8, " ".join(words)), (3, " ".join(words)), (3, " ".join(words)), (4, f"{refrain} " * 3), *enumerate(ODD_TEXTS)]
+    items = [(item_id, " ".join(words)) for item_id in (8, 3, 3)] + [(4, f"{refrain} " * 3), *enumerate(ODD_TEXTS)]
     found = flag_contaminated(documents(spark, enumerate(texts)), benchmark_frame(spark, items))
     expected = {0: (True, 2, 3, 1.0), 1: (True, 2, 3, 0.5), 5: (True, 2, 3, 1.0)}
     assert_same_rows(found.select(*VERDICT), [(n, *expected.get(n, (False, 0, None, None))) for n in range(len(texts))])
