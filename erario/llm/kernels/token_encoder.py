@@ -2,7 +2,6 @@
 
 import json
 from collections.abc import Sequence
-from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +13,7 @@ from erario.llm.kernels.batches import offsets_of
 # The memory starts afresh when its pieces have this many bytes.
 _MEMORY_BYTES = 2**24
 _PIECES_PER_CALL = 64
+_ID_LISTS = pa.large_list(pa.uint32())
 # In UTF-8, the last byte but one of every white space character beyond ASCII is one of these.
 _WIDE_SPACE_BYTES = (0xC2, 0x80, 0x81, 0x9A)
 
@@ -50,10 +50,9 @@ class Encoder:
 
 
 class PieceEncoder(Encoder):
-    """For byte-level BPE, which never merges a word with the space that follows it.
+    """For byte-level BPE, which never merges a word with the white space, comma or full stop that follows it.
 
-    Texts are cut at those spaces into *pieces*. The ids of each piece are remembered, and a text's are put
-    together from them.
+    Texts are cut there into *pieces*. The ids of each piece are remembered, and a text's are put together from them.
     """
 
     def __init__(self, definition: str) -> None:
@@ -82,9 +81,11 @@ class PieceEncoder(Encoder):
         """Where pieces start, and where the last one ends."""
         data = np.frombuffer(content, np.uint8)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[2:-1] = (data[2:] == 0x20) & (data[1:-1] > 0x20)
+        is_cut[2:-1] = ((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) & (data[1:-1] > ord(" "))
         after_wide = np.flatnonzero(is_cut[2:-1] & (data[1:-1] > 0x7F))
         is_cut[after_wide[np.isin(data[after_wide], _WIDE_SPACE_BYTES)] + 2] = False
+        marks = 1 + np.flatnonzero(is_cut[2:-1] & ((data[1:-1] == ord(",")) | (data[1:-1] == ord("."))))
+        is_cut[marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]] = True
         # Added tokens have rules of their own, so a text that holds one stays whole.
         for token in self._added:
             stop = 0
@@ -97,25 +98,26 @@ class PieceEncoder(Encoder):
     def _remember(self, pieces: pa.Array) -> None:
         """Encode the pieces that follow the remembered ones."""
         new = pieces[len(self._pieces) :]
-        is_inner = pc.match_substring_regex(new, r"(?s)\A .*([!-~]|[\xC3-\xDF][\x80-\xBF])\z")
+        is_inner = pc.match_substring_regex(new, r"(?s)\A[ \n].*([!-~]|[\xC3-\xDF][\x80-\xBF])\z")
         for token in self._added:
             is_inner = pc.and_not(is_inner, pc.match_substring(new, token))
-        inner = self._encode_together(new.filter(is_inner).to_pylist())
-        others = self._encode_apart(new.filter(pc.invert(is_inner)).to_pylist())
+        inner = self._encode_together(new.filter(is_inner))
+        others = self._encode_apart(new.filter(pc.invert(is_inner)))
         in_order = pa.concat_arrays([others, inner]).take(pc.sort_indices(pc.sort_indices(is_inner)))
         self._pieces, self._piece_ids = pieces, pa.concat_arrays([self._piece_ids, in_order])
 
-    def _encode_together(self, pieces: list[bytes]) -> pa.Array:
-        """Pieces that start with a space and end with a word cut apart again when joined, which saves calls."""
-        by_call = (self._ids(b"".join(some)) for some in batched(pieces, _PIECES_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(by_call), np.uint32)
-        token_offsets, piece_offsets = offsets_of(self._token_bytes[ids]), offsets_of(map(len, pieces))
+    def _encode_together(self, pieces: pa.Array) -> pa.Array:
+        """Pieces that start with white space and end with a word cut apart again when joined, which saves calls."""
+        calls = pa.LargeListArray.from_arrays([*range(0, len(pieces), _PIECES_PER_CALL), len(pieces)], pieces)
+        ids = self._encode_apart(pc.binary_join(calls, pa.scalar(b"", pieces.type))).values.to_numpy()
+        token_offsets = offsets_of(self._token_bytes[ids])
+        piece_offsets = offsets_of(pc.binary_length(pieces).to_numpy())
         if token_offsets[-1] != piece_offsets[-1]:
             return self._encode_apart(pieces)
         return pa.LargeListArray.from_arrays(token_offsets.searchsorted(piece_offsets), ids)
 
-    def _encode_apart(self, pieces: list[bytes]) -> pa.Array:
-        return pa.array(map(self._ids, pieces), pa.large_list(pa.uint32()))
+    def _encode_apart(self, pieces: pa.Array) -> pa.Array:
+        return pa.array([self._ids(piece) for piece in pieces.to_pylist()], _ID_LISTS)
 
     def _forget(self) -> None:
-        self._pieces, self._piece_ids = pa.array([], pa.large_binary()), self._encode_apart([])
+        self._pieces, self._piece_ids = pa.array([], pa.large_binary()), pa.array([], _ID_LISTS)
