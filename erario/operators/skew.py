@@ -90,8 +90,8 @@ class Lookup:
 
     @classmethod
     def shuffled(cls, entries: DataFrame, keys: Sequence[str]) -> "Lookup":
-        """For entries that grow with the large frame itself, and are not worth measuring."""
-        return cls(entries, keys, is_small=False)
+        """For entries that grow with the large frame itself, and so are never broadcast."""
+        return cls(entries.hint("merge"), keys, is_small=False)
 
     def with_entries(self, entries: DataFrame) -> "Lookup":
         """The same keys with other numbers, which need not be measured again."""
