@@ -69,17 +69,16 @@ def _search_all(vectors: DataFrame, queries: DataFrame, count: int, search: _Sea
     n_blocks = max(n_blocks, min(vectors.sparkSession.sparkContext.defaultParallelism // n_shards, n_queries // 256))
 
     def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
-        tiles = {own: f"pmod(hash(vec_id), {n_own})", other: f"explode(sequence(0, {n_other - 1}))"}
-        keys = ["length", "shard", "block"]
-        # Tiles are small for the work that they take, so Spark must not coalesce them by size.
-        return extend(rows, **tiles).repartition(4 * n_shards * n_blocks, *keys).groupBy(*keys)
-
-    def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_tile(shard, block, search)
+        placed = extend(rows, **{own: f"pmod(hash(vec_id), {n_own})", other: f"explode(sequence(0, {n_other - 1}))"})
+        tiled = extend(placed, tile=f"shard * {n_blocks} + block")
+        # Tiles are small for the work that they take, so each gets a task of its own.
+        return tiled.repartitionById(n_shards * n_blocks, "tile").groupBy("tile", "length")
 
     shards = dealt(vectors, "shard", n_shards, "block", n_blocks)
     blocks = dealt(queries, "block", n_blocks, "shard", n_shards)
-    found = shards.cogroup(blocks).applyInArrow(search_tile, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
+    found = shards.cogroup(blocks).applyInArrow(
+        lambda shard, block: _search_tile(shard, block, search), "query_id BIGINT, vec_id BIGINT, score DOUBLE"
+    )
     best = top_per_group(found, ["query_id"], "score DESC, vec_id", count)
     return project(best, "query_id", "pos AS rank", "vec_id", "score")
 
