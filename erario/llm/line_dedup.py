@@ -31,7 +31,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     with working_tables() as keep:
         windows = keep(_windows(docs, window_lines), "line-windows")
         counted = summarize(windows, ["fingerprint"], first_place=f"min({_PLACE})", n="count(*)")
-        repeated = Lookup.of(keep(counted.where("n > 1").drop("n"), "repeated-windows"), ["fingerprint"])
+        repeated = Lookup.shuffled(keep(counted.where("n > 1").drop("n"), "repeated-windows"), ["fingerprint"])
         later = repeated.join(windows, spread_by="key, start").where(f"{_PLACE} > first_place")
         removals = spans_by_document(later.select("key", "start", "stop"))
 
