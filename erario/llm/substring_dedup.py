@@ -55,7 +55,7 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     if min_bytes < 1:
         raise ValueError("a repeated string has at least one byte")
     # At the last level an anchor is the whole window, so an owner has only as many distinct windows as its region.
-    levels = [_Level(min_bytes // 2, 2**14), _Level(min_bytes // 16, 2**8), _Level(0, 4)]
+    levels = [_Level(min_bytes // 2, 2**14), _Level(min_bytes // 16, 2**5), _Level(0, 4)]
     texts = project(docs, key=ROW_KEY, text=f"CAST({TEXT} AS BINARY)", is_copied="false")
     with working_tables() as keep:
         removals = spans_by_document(_repeated_spans(texts, min_bytes, levels, keep))
