@@ -120,6 +120,20 @@ def test_documents_are_exported_for_the_kinds_given(erario, data, tmp_path):
     assert {path.stem: len(json.loads(path.read_bytes())) for path in (tmp_path / "json").iterdir()} == expected
 
 
+def test_a_warehouse_is_published_page_by_page_and_a_direct_load_then_adds_nothing(spark, erario, tmp_path):
+    settings = {"module": "sqlite3", "settings": {"database": str(tmp_path / "facts.db"), "timeout": 60}}
+    (tmp_path / "connection.json").write_text(json.dumps(settings))
+    regions, target = "--data DATA --kinds regional --warehouse TMP/house", "--connection TMP/connection.json"
+    erario(f"load {regions}")
+    erario(f"publish-database --data TMP/house {target} --folder TMP/receipts --out TMP/first")
+    erario(f"load-database {regions} {target} --out TMP/second")
+
+    loaded = spark.read.parquet(str(tmp_path / "house" / "budget_facts.parquet"))
+    n_pages, n_rows = loaded.selectExpr("count(DISTINCT page_id)", "count(*)").first()
+    assert_same_rows(spark.read.parquet(str(tmp_path / "first")), [("stored", n_pages, n_rows, n_rows)])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "second")), [("already_stored", n_pages, n_rows, 0)])
+
+
 def test_a_stream_catches_up_and_returns(spark, erario, data, tmp_path):
     (tmp_path / "landing").mkdir()
     shutil.copy(data / "report_pages.parquet", tmp_path / "landing")

@@ -3,6 +3,7 @@
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from erario import schemas
 from erario.operators import grid
@@ -68,6 +69,24 @@ def test_loading_twice_equals_loading_once(request_grid, pages, warehouse):
         assert_same_rows(metrics, [("010101", 2, 2), ("010102", 2, 2), ("01", 5, 1)])
 
 
+def test_a_complete_report_beats_a_newer_incomplete_one(spark, request_grid, warehouse):
+    def numbered(page_id, place, number, n_rows):
+        return page(page_id, report_url(place).replace("cpage=1", f"cpage={number}"), *[report_row("01: A")] * n_rows)
+
+    first_pages = frame(spark, schemas.PAGES, [numbered(2, "0101", 1, 400)])
+    further = [numbered(1, "0101", 2, 9), numbered(3, "0101", 2, 5), numbered(4, "0101", 1, 400)]
+    further += [numbered(5, "601", 1, 400), numbered(6, "601", 3, 2), numbered(7, "601", 2, 0)]
+    for _ in range(2):
+        loads.load_whole_reports(request_grid, first_pages, frame(spark, schemas.PAGES, further), warehouse)
+
+    by_page = warehouse.facts.read().groupBy("page_id", "page_no", "complete").agg(F.count("*"), F.max("row_no"))
+    assert_same_rows(
+        by_page, [(2, 1, True, 400, 400), (3, 2, True, 5, 405), (5, 1, False, 400, 400), (6, 3, False, 2, 402)]
+    )
+    findings = warehouse.quarantine.read().select("page_id", "reason")
+    assert_same_rows(findings, [(1, "continues_nothing"), (5, "incomplete_report"), (7, "missing_cells")])
+
+
 def test_a_rerun_rewrites_nothing_but_clears_what_was_appended(request_grid, pages, warehouse):
     for landed in ["page_id = 1", "true"]:
         loads.append_load(request_grid, pages.where(landed), warehouse)

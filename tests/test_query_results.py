@@ -26,10 +26,12 @@ BRUTE_FORCE = {
 SIZE_DEPENDENT = [
     "budget_line_history",
     "code_repairs",
+    "compact_place_documents",
     "derive_missing_reports",
     "execution_outliers",
     "fact_rule_violations",
     "label_repairs",
+    "load_continued_reports",
     "load_staged_csv",
     "merge_district_documents",
     "parse_page_urls",
