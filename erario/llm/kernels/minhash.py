@@ -56,14 +56,25 @@ def link_similar(labels: np.ndarray, sets: Sequence[np.ndarray], buckets: np.nda
     """
     labels = labels.copy()
     sizes = np.array([len(hashes) for hashes in sets])
+    bits = _shared_as_bits(sets, sizes)
     for centre in np.flatnonzero(sizes[:-1]):
         size = sizes[centre]
         leaves = centre + np.flatnonzero(labels[centre:] != labels[centre])
         leaves = leaves[100 * np.minimum(sizes[leaves], size) >= min_percent * np.maximum(sizes[leaves], size)]
         leaves = leaves[(buckets[leaves] == buckets[centre]).any(axis=1)]
+        shared = np.bitwise_count(bits[leaves] & bits[centre]).sum(axis=1, dtype=np.int64)
+        leaves = leaves[100 * shared >= min_percent * (size + sizes[leaves] - shared)]
         if len(leaves):
-            found = contained(np.concatenate([sets[leaf] for leaf in leaves]), sets[centre])
-            shared = np.add.reduceat(found, offsets_of(sizes[leaves])[:-1], dtype=np.int64)
-            linked = labels[[centre, *leaves[100 * shared >= min_percent * (size + sizes[leaves] - shared)]]]
-            labels[np.isin(labels, linked, kind="sort")] = linked.min()
+            united = np.sort(np.append(labels[leaves], labels[centre]))
+            labels[contained(labels, united)] = united[0]
     return labels
+
+
+def _shared_as_bits(sets: Sequence[np.ndarray], sizes: np.ndarray) -> np.ndarray:
+    """A row for each set, with a bit for each shingle that at least two sets have."""
+    _, shingle, n_holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    is_shared = n_holders[shingle] > 1
+    rows, columns = np.arange(len(sets)).repeat(sizes)[is_shared], offsets_of(n_holders > 1)[shingle[is_shared]]
+    bits = np.zeros((len(sets), columns.max(initial=0) // 64 + 1), np.uint64)
+    np.bitwise_or.at(bits.ravel(), rows * bits.shape[1] + columns // 64, 1 << (columns % 64).view(np.uint64))
+    return bits

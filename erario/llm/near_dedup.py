@@ -4,8 +4,9 @@
 2. Each member of a bucket gets one edge, to the bucket's lowest document. The edges of a centre form its *star*.
 3. A star's texts meet in one *tile*, or in several if they are many. There the edges are confirmed on the full sets,
    and leaves that are unlike the centre are tried against each other.
-4. Where a star of several tiles is still not connected, its blocks meet two at a time, except those that lie within
-   its largest component. No candidate is lost, and a huge group of near copies still takes linear work.
+4. Where a star of several tiles is still not connected, its *strays*, the leaves outside its largest component, meet
+   all other leaves block by block. So no candidate is lost, and a crowd of near copies still takes linear work.
+5. A star with too many strays for that, such as pages on one template, is first split exactly (``prefix_filter``).
 """
 
 import hashlib
@@ -21,14 +22,17 @@ from erario.functions.batches import groups
 from erario.llm.documents import DOC_ID, TEXT, repeat
 from erario.llm.kernels.batches import all_texts, row_slices
 from erario.llm.kernels.minhash import MinHasher, link_similar, shingle_sets
+from erario.llm.prefix_filter import stars_of_rare_shingles
 from erario.operators.components import lowest_connected
 from erario.operators.frames import extend, first_per_group, project, summarize, union
 from erario.operators.skew import Lookup
-from erario.sources.scratch import materialize, working_tables
+from erario.sources.scratch import Keep, materialize, working_tables
 
 # A block of a star holds about this many shingles, or this many documents if they are short.
 BLOCK_SHINGLES = 2**19
 BLOCK_DOCUMENTS = 256
+# Each block of strays costs one more shuffle of its whole star.
+MAX_STRAY_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -62,23 +66,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     with working_tables() as keep:
         schema = "doc_id BIGINT, n_shingles BIGINT, digest BINARY, buckets ARRAY<BIGINT>"
         sketches = keep(texts.mapInArrow(partial(_sketch, similarity), schema), "sketches")
-        classed = _with_first_copy(sketches.where("doc_id IS NOT NULL AND n_shingles > 0"))
-        stars = keep(_stars(classed.where("doc_id = first_copy")), "stars")
-        sizes = summarize(stars, ["centre"], blocks=_blocks("sum(weight)"))
-        large = Lookup.computed(sizes.where("blocks > 1"), ["centre"])
-
-        links = _confirm(texts, keep(_seats_by_star(stars, large), "seats"), similarity)
-        if not large.entries.isEmpty():
-            links = lowest_connected(links)
-            leaves = large.join(stars.where("doc_id <> centre"), spread_by="doc_id", how="semi")
-            labelled = leaves.join(links.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            labelled = keep(project(labelled, "centre", "doc_id", "weight", label="coalesce(root, doc_id)"), "leaves")
-            seats = keep(_seats_across_blocks(labelled), "seats")
-            if not seats.isEmpty():
-                links = union(links, _confirm(texts, seats, similarity))
-
-        roots = lowest_connected(union(links, project(classed, node="doc_id", root="first_copy")))
-        grouped = Lookup.of(roots.withColumnRenamed("node", "doc_id"), ["doc_id"]).join(sketches, "digest", "left")
+        linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
+        originals = keep(first_per_group(linkable, ["digest"], "doc_id"), "originals")
+        stars = keep(_stars(originals, keep), "stars")
+        members = Lookup.of(keep(stars.select("doc_id").distinct(), "members"), ["doc_id"])
+        candidates = keep(members.join(texts, spread_by=None, how="semi"), "candidates")
+
+        roots = lowest_connected(union(_links(stars, candidates, similarity, keep), _copy_links(linkable, originals)))
+        grouped = sketches.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         result = project(grouped, "doc_id", "n_shingles", component_id="coalesce(root, doc_id)", kept="root IS NULL")
         return materialize(result, "near-duplicates")
 
@@ -113,20 +108,49 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
         )
 
 
-def _with_first_copy(sketches: DataFrame) -> DataFrame:
-    """Add ``first_copy``, the lowest id that has the same set."""
-    classes = summarize(sketches, ["digest"], first_copy="min(doc_id)", n="count(*)").where("n > 1").drop("n")
-    joined = Lookup.computed(classes, ["digest"]).join(sketches, spread_by="doc_id", how="left")
-    return extend(joined, first_copy="coalesce(first_copy, doc_id)")
+def _copy_links(sketches: DataFrame, originals: DataFrame) -> DataFrame:
+    """A link from each document to the first that has the same set."""
+    firsts = Lookup.shuffled(project(originals, "digest", root="doc_id"), ["digest"])
+    return firsts.join(project(sketches, "digest", node="doc_id"), spread_by="node").drop("digest")
 
 
-def _stars(sketches: DataFrame) -> DataFrame:
-    """Each ``centre`` with itself and its leaves, and the ``weight`` in shingles that each counts for in a block."""
+def _stars(sketches: DataFrame, keep: Keep) -> DataFrame:
+    """Each ``centre`` with itself and its leaves."""
     members = project(sketches, "doc_id", "n_shingles", bucket="explode(buckets)")
     buckets = summarize(members, ["bucket"], centre="min(doc_id)", highest="max(doc_id)")
-    centres = Lookup.computed(buckets.where("centre < highest").drop("highest"), ["bucket"])
-    weight = f"greatest(max(n_shingles), {BLOCK_SHINGLES // BLOCK_DOCUMENTS})"
-    return summarize(centres.join(members, spread_by="doc_id"), ["centre", "doc_id"], weight=weight)
+    centres = Lookup.shuffled(keep(buckets.where("centre < highest").drop("highest"), "centres"), ["bucket"])
+    return summarize(centres.join(members, spread_by="doc_id"), ["centre", "doc_id"], n_shingles="max(n_shingles)")
+
+
+def _links(stars: DataFrame, texts: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+    """Confirmed links that connect any two similar documents which share a bucket."""
+    sizes = summarize(stars, ["centre"], blocks=_blocks(_weight()))
+    large = Lookup.of(keep(sizes.where("blocks > 1"), "large-stars"), ["centre"])
+    links = _confirm(texts, _seats_by_star(stars, large), similarity)
+    if large.entries.isEmpty():
+        return links
+
+    roots = lowest_connected(links)
+    leaves = large.join(stars.where("doc_id <> centre"), spread_by="doc_id", how="semi")
+    labelled = leaves.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    leaves = keep(extend(labelled, label="coalesce(root, doc_id)", party="coalesce(root, doc_id)"), "leaves")
+    unsettled = keep(_unsettled_stars(leaves), "unsettled-stars")
+    if unsettled.isEmpty():
+        return roots
+
+    seats = _seats_across_blocks(leaves, unsettled.where(f"stray_blocks <= {MAX_STRAY_BLOCKS}"))
+    if not (crowded := unsettled.where(f"stray_blocks > {MAX_STRAY_BLOCKS}")).isEmpty():
+        crowd = Lookup.of(crowded, ["centre"]).join(leaves, spread_by="doc_id").select("doc_id", "label").distinct()
+        crowd_texts = texts.join(crowd, "doc_id")
+        split = stars_of_rare_shingles(crowd_texts, similarity.shingle_words, similarity.min_percent, keep)
+        split = keep(extend(split, party="if(is_core, label, NULL)"), "split-stars")
+        seats = union(seats, _seats_across_blocks(split, keep(_unsettled_stars(split), "unsettled-stars")))
+    return union(roots, _confirm(texts, seats, similarity))
+
+
+def _weight() -> str:
+    """An aggregate of the shingles that documents count for in a block."""
+    return f"sum(greatest(n_shingles, {BLOCK_SHINGLES // BLOCK_DOCUMENTS}))"
 
 
 def _blocks(weight: str) -> str:
@@ -140,32 +164,34 @@ def _seats_by_star(stars: DataFrame, large: Lookup) -> DataFrame:
     return project(extend(sized, block=f"explode({blocks})"), "doc_id", label="doc_id", tile="xxhash64(centre, block)")
 
 
-def _seats_across_blocks(leaves: DataFrame) -> DataFrame:
-    """Seat leaves so that each *stray*, a leaf outside its star's largest component, meets all the others.
+def _unsettled_stars(leaves: DataFrame) -> DataFrame:
+    """The stars with strays: their ``largest`` party, and how many blocks it and the strays fill.
 
-    A star's blocks are numbered with those of the strays first. A tile is two blocks, at least one of strays.
+    Leaves of one ``party`` need not meet, because they are connected already or cannot be similar.
     """
-    components = summarize(leaves, ["centre", "label"], weight="sum(weight)")
-    stars = summarize(
-        components,
+    return summarize(
+        summarize(leaves, ["centre", "party"], weight=_weight()),
         ["centre"],
-        largest="max_by(label, struct(weight, label))",
+        largest="max_by(party, struct(weight, party))",
         main_blocks=_blocks("max(weight)"),
         stray_blocks=_blocks("sum(weight) - max(weight)"),
-    )
-    unsettled = Lookup.computed(stars.where("stray_blocks > 0"), ["centre"])
+    ).where("stray_blocks > 0")
+
+
+def _seats_across_blocks(leaves: DataFrame, stars: DataFrame) -> DataFrame:
+    """Seat the leaves of these stars in tiles of two blocks, at least one of strays. Those are numbered first."""
+    with_blocks = Lookup.of(stars, ["centre"]).join(leaves, spread_by="doc_id")
     placed = extend(
-        unsettled.join(leaves, spread_by="doc_id"),
-        block="if(label = largest, stray_blocks + pmod(hash(doc_id), main_blocks), pmod(hash(doc_id), stray_blocks))",
-        other="explode(sequence(0, stray_blocks + if(label = largest, 0, main_blocks) - 1))",
-    )
+        extend(with_blocks, is_stray="NOT party <=> largest", draw="hash(doc_id)"),
+        block="if(is_stray, pmod(draw, stray_blocks), stray_blocks + pmod(draw, main_blocks))",
+        other="explode(sequence(0, stray_blocks + if(is_stray, main_blocks, 0) - 1))",
+    ).where("block <> other")
     return project(placed, "doc_id", "label", tile="xxhash64(centre, least(block, other), greatest(block, other))")
 
 
 def _confirm(texts: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
     """Links from ``node`` to ``root`` that connect the labels of all similar documents which share a tile."""
-    seated = Lookup.of(seats, ["doc_id"]).join(texts, spread_by="text")
-    tiles = seated.repartition("tile").sortWithinPartitions("tile", "doc_id")
+    tiles = texts.join(seats, "doc_id").repartition("tile").sortWithinPartitions("tile", "doc_id")
     return tiles.mapInArrow(partial(_link_tiles, similarity), "node BIGINT, root BIGINT")
 
 

@@ -1,6 +1,7 @@
 """Near copies by MinHash."""
 
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from erario.llm.kernels.minhash import MinHasher
 from erario.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, clashing_columns_survive, documents, edited, prose, stored, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, clashes_survive, documents, edited, prose, stored, with_clashing_columns
 
 
 def test_the_query_equals_brute_force(spark, corpus_dir):
@@ -33,13 +34,18 @@ def test_chains_the_exact_threshold_and_odd_texts(spark, width):
     assert_same_rows(found, brute_force.near_duplicates(docs, width))
 
 
-@pytest.mark.usefixtures("either_join")
-def test_no_link_is_lost_in_a_large_bucket_of_unlike_documents(spark, monkeypatch):
+@pytest.mark.usefixtures("everything_is_large")
+@pytest.mark.parametrize("max_stray_blocks", [0, 100])
+def test_no_link_is_lost_in_a_large_bucket_of_unlike_documents(spark, monkeypatch, max_stray_blocks):
     """With a single bucket for all, twins are found only if every stray meets every other leaf."""
     monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", 8)
+    monkeypatch.setattr(near_dedup, "MAX_STRAY_BLOCKS", max_stray_blocks)
     monkeypatch.setattr(near_dedup, "MinHasher", one_bucket_hasher())
     texts = [prose(60, seed) for seed in range(30)]
     texts += [edited(text, 1, 1) for text in texts[1:]] + [edited(texts[5], 2, seed) for seed in range(40)]
+    for seed in range(100, 160):
+        words = prose(20 + seed % 30, seed).split(" ")
+        texts += [" ".join(words), edited(" ".join(words[seed % 9 :]), seed % 3, seed)]
     docs = dict(enumerate(texts))
     assert_same_rows(near_duplicate_groups(documents(spark, docs), Similarity(2)), brute_force.near_duplicates(docs, 2))
 
@@ -58,12 +64,29 @@ def test_a_third_of_all_rows_may_be_copies_and_another_third_near_copies(spark):
     assert_same_rows(found, [(n, n if n % 3 == 2 else n % 3) for n in range(3_000)])
 
 
+def test_pages_on_one_template_do_not_all_meet_and_keep_their_links(spark):
+    template = prose(170, "template")
+    texts = [f"{template} {prose([25, 60][n % 2], n)}" for n in range(9_000)]
+    texts += [edited(texts[2_000], 1, 1), edited(texts[2_001], 1, 2)]
+    seat_counts, confirm = [], near_dedup._confirm
+
+    def counting_confirm(all_texts, seats, similarity):
+        seat_counts.append(seats.count())
+        return confirm(all_texts, seats, similarity)
+
+    with mock.patch.object(near_dedup, "_confirm", counting_confirm):
+        found = near_duplicate_groups(documents(spark, enumerate(texts)))
+    assert_same_rows(found.where("NOT kept").select("doc_id", "component_id"), [(9_000, 2_000), (9_001, 2_001)])
+    within_blocks, across_blocks = seat_counts
+    assert across_blocks < within_blocks
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(100, 3)
     rows = [(4, text), (4, text), (9, edited(text, 1, 0)), (None, text), (5, "b"), (5, "a"), (6, None), (7, None)]
     kept = drop_near_duplicates(with_clashing_columns(documents(spark, rows)))
     assert_same_rows(kept.select("doc_id", "text"), [(4, text), (None, text), (5, "a"), (6, None), (7, None)])
-    assert clashing_columns_survive(kept)
+    assert clashes_survive(kept)
 
 
 @pytest.mark.parametrize("n_union", [10, 200, 5_000])
