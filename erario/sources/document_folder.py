@@ -119,7 +119,7 @@ class DocumentFolder:
     def read_mapping(self, doc_key: str, name: str, value: str) -> DataFrame:
         """The members of one JSON object of texts, as the two named columns. A damaged file is an error."""
         bodies = self.select(self.spark.range(1, numPartitions=1).withColumn("doc_key", F.lit(doc_key)), OBJECT).bodies
-        members = f"coalesce({parse_mapping('body')}, raise_error(concat(doc_key, ' is no JSON object')))"
+        members = f"coalesce({parse_mapping('body')}, raise_error(concat(doc_key, ' is absent or no JSON object')))"
         return bodies.selectExpr(f"explode({members}) AS ({name}, {value})")
 
     @property
