@@ -87,21 +87,13 @@ def _write_shard(
 ) -> Iterator[pa.RecordBatch]:
     if (first_batch := next(batches, None)) is None:
         return
-    # Spark already runs a task on each core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encoder = encoder_for(definition)
     shard = first_batch["shard"][0].as_py()
     name = f"shard-{shard:06d}-{uuid.uuid4().hex[:12]}"
     files, folder = arrow_location(path)
-
-    id_runs, length_runs = [], []
     with files.open_output_stream(f"{folder}/{name}.bin") as tokens:
-        for rows, texts in row_slices(chain([first_batch], batches), _ENCODE_BYTES):
-            ids, counts = encoder.encode(texts)
-            tokens.write(np.insert(ids.astype(f"<u{token_bytes}"), counts.cumsum(), end_id).tobytes())
-            id_runs.append(rows["doc_id"].drop_null().to_numpy().copy())
-            length_runs.append(counts + 1)
-    doc_ids, n_tokens = np.concatenate(id_runs), np.concatenate(length_runs)
+        doc_ids, n_tokens = _write_tokens(chain([first_batch], batches), tokens, definition, end_id, token_bytes)
+    # The worker outlives this task, and would otherwise hold on to the encoder's memory.
+    pa.default_memory_pool().release_unused()
     with files.open_output_stream(f"{folder}/{name}.idx") as index:
         index.write(bytes(ShardIndex.of(doc_ids, n_tokens, token_bytes)))
 
@@ -117,6 +109,22 @@ def _write_shard(
     )
 
 
+def _write_tokens(
+    batches: Iterator[pa.RecordBatch], file: pa.NativeFile, definition: str, end_id: int, token_bytes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Returns the ids of the documents that have one, and the number of tokens of all."""
+    # Spark already runs a task on each core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    encoder = encoder_for(definition)
+    doc_ids, n_tokens = [], []
+    for rows, texts in row_slices(batches, _ENCODE_BYTES):
+        ids, counts = encoder.encode(texts)
+        file.write(np.insert(ids.astype(f"<u{token_bytes}"), counts.cumsum(), end_id).tobytes())
+        doc_ids.append(rows["doc_id"].drop_null().to_numpy().copy())
+        n_tokens.append(counts + 1)
+    return np.concatenate(doc_ids), np.concatenate(n_tokens)
+
+
 def _read_shards(path: str, doc_id: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, folder = arrow_location(path)
     for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
