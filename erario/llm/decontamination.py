@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from erario.llm.documents import ROW_KEY, TEXT, annotate, repeat
+from erario.llm.documents import ROW_KEY, ROW_KEY_TYPE, TEXT, annotate, repeat
 from erario.llm.kernels.batches import all_texts, row_slices
 from erario.llm.kernels.tiling import greedy_tiles
 from erario.llm.kernels.words import Words, shingles
@@ -33,7 +33,7 @@ _FILTER_CELLS = (2**12, 2**22)
 _FILTER_SHIFTS = (40, 46, 52, 58)
 
 _TILES = pa.list_(pa.struct([("item_start", pa.int32()), ("text_start", pa.int32()), ("n_words", pa.int32())]))
-_MATCHES = """key STRUCT<id: BIGINT, digest: BIGINT>, item_id BIGINT, n_words INT, n_covered INT,
+_MATCHES = f"""key {ROW_KEY_TYPE}, item_id BIGINT, n_words INT, n_covered INT,
     tiles ARRAY<STRUCT<item_start: INT, text_start: INT, n_words: INT>>"""
 
 
@@ -129,7 +129,7 @@ def _filter_of(seeds: DataFrame) -> np.ndarray:
 
 def _seeds(texts: DataFrame, width: int, seed_filter: Broadcast | None = None) -> DataFrame:
     """All seeds of the texts, or those that pass the filter."""
-    schema = "key STRUCT<id: BIGINT, digest: BIGINT>, n_words BIGINT, start BIGINT, seed BIGINT"
+    schema = f"key {ROW_KEY_TYPE}, n_words BIGINT, start BIGINT, seed BIGINT"
     return texts.mapInArrow(partial(_find_seeds, width, seed_filter), schema)
 
 

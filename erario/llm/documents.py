@@ -12,18 +12,19 @@ DOC_ID = "CAST(doc_id AS BIGINT)"
 TEXT = "CAST(text AS STRING)"
 # Tells rows apart even where ids are null or used twice. Structs compare with nulls equal.
 ROW_KEY = f"named_struct('id', {DOC_ID}, 'digest', xxhash64({TEXT}))"
+ROW_KEY_TYPE = "STRUCT<id: BIGINT, digest: BIGINT>"
 
 
-def annotate(docs: DataFrame, findings: Lookup, key: str = ROW_KEY, /, **columns: str) -> DataFrame:
+def annotate(docs: DataFrame, findings: Lookup, /, **columns: str) -> DataFrame:
     """The documents with ``columns`` added, or replaced in place where the name exists.
 
-    ``findings`` has at most one row for each ``key``. The expressions see its columns, which are null
+    ``findings`` has at most one row for each ``key``, a ``ROW_KEY``. The expressions see its columns, which are null
     for a document without a finding, and ``text``.
     """
     own = [(columns.get(name.lower(), f"own_{index}"), name) for index, name in enumerate(docs.columns)]
     taken = {name.lower() for name in docs.columns}
     added = [(expression, name) for name, expression in columns.items() if name not in taken]
-    return _joined(docs, findings, key).select(*(F.expr(expression).alias(name) for expression, name in own + added))
+    return _joined(docs, findings, ROW_KEY).select(*(F.expr(value).alias(name) for value, name in own + added))
 
 
 def repeat(docs: DataFrame, findings: Lookup, times: str, key: str = ROW_KEY) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from erario.functions.batches import groups
-from erario.llm.documents import DOC_ID, TEXT, repeat
+from erario.llm.documents import DOC_ID, ROW_KEY, ROW_KEY_TYPE, TEXT, repeat
 from erario.llm.kernels.batches import all_texts, row_slices
 from erario.llm.kernels.minhash import MinHasher, link_similar, shingle_sets
 from erario.llm.prefix_filter import stars_of_rare_shingles
@@ -60,39 +60,42 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     their sets is at least ``min_percent`` of the union.
 
     A text that is null or has no word is linked with nothing. Neither is a row without an id, which is kept
-    and has a null component. Rows that share an id are one document, linked through any of its texts.
+    and has a null component. Repeated rows get the same result. Different texts under one id get a result each,
+    but count as linked if that id is the lowest among the copies of both.
     """
-    texts = project(docs, doc_id=DOC_ID, text=TEXT)
+    return _groups(docs, similarity).drop("key")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The rows that ``near_duplicate_groups`` keeps, with all their columns. Of rows equal in id and text, one."""
+    by_key = summarize(_groups(docs, similarity), ["key", "kept"], n_rows="count(*)")
+    exceptions = Lookup.computed(by_key.where("NOT kept OR n_rows > 1").drop("n_rows"), ["key"])
+    single = repeat(docs, exceptions, "if(kept IS NULL, 1, 0)")
+    if exceptions.entries.where("kept").isEmpty():
+        return single
+    several = project(repeat(docs, exceptions, "if(kept, 1, 0)"), whole="struct(*)", key=ROW_KEY)
+    return single.union(first_per_group(several, ["key"], "to_json(whole)").select("whole.*"))
+
+
+def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    texts = project(docs, doc_id=DOC_ID, text=TEXT, key=ROW_KEY)
     with working_tables() as keep:
-        schema = "doc_id BIGINT, n_shingles BIGINT, digest BINARY, buckets ARRAY<BIGINT>"
+        schema = f"doc_id BIGINT, key {ROW_KEY_TYPE}, n_shingles BIGINT, digest BINARY, buckets ARRAY<BIGINT>"
         sketches = keep(texts.mapInArrow(partial(_sketch, similarity), schema), "sketches")
-        linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
+        linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0").drop("key")
         originals = keep(first_per_group(linkable, ["digest"], "doc_id"), "originals")
         stars = keep(_stars(originals, keep), "stars")
         members = Lookup.of(keep(stars.select("doc_id").distinct(), "members"), ["doc_id"])
-        candidates = keep(members.join(texts, spread_by=None, how="semi"), "candidates")
+        candidates = keep(members.join(texts.drop("key"), spread_by=None, how="semi"), "candidates")
 
-        roots = lowest_connected(union(_links(stars, candidates, similarity, keep), _copy_links(linkable, originals)))
-        grouped = sketches.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        result = project(grouped, "doc_id", "n_shingles", component_id="coalesce(root, doc_id)", kept="root IS NULL")
+        roots = _roots(stars, candidates, similarity, keep).withColumnRenamed("node", "doc_id")
+        components = project(originals.join(roots, "doc_id", "left"), "digest", root="coalesce(root, doc_id)")
+        grouped = Lookup.shuffled(components, ["digest"]).join(sketches, spread_by="doc_id", how="left")
+        component = "if(doc_id IS NULL, NULL, coalesce(root, doc_id))"
+        result = project(grouped, "key", "doc_id", "n_shingles", component_id=component, kept=f"doc_id <=> {component}")
         return materialize(result, "near-duplicates")
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The document with the lowest id of each group, with all its columns.
-
-    Of several rows with that id, the one with the least text stays. Rows without an id all stay.
-    """
-    named = near_duplicate_groups(docs, similarity).where("doc_id IS NOT NULL")
-    by_id = summarize(project(named, "kept", key="doc_id"), ["key", "kept"], n_rows="count(*)")
-    exceptions = Lookup.computed(by_id.where("NOT kept OR n_rows > 1").drop("n_rows"), ["key"])
-    single = repeat(docs, exceptions, "if(kept IS NULL, 1, 0)", DOC_ID)
-    if exceptions.entries.where("kept").isEmpty():
-        return single
-    several = project(repeat(docs, exceptions, "if(kept, 1, 0)", DOC_ID), "doc_id", "text", whole="struct(*)")
-    return single.union(first_per_group(several, ["doc_id"], "text NULLS LAST, to_json(whole)").select("whole.*"))
-
-
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = MinHasher(similarity.bands, similarity.band_rows)
     for rows, texts in row_slices(batches):
@@ -101,6 +104,7 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"],
+                "key": rows["key"],
                 "n_shingles": [len(hashes) for hashes in sets],
                 "digest": [hashlib.sha256(hashes).digest()[:16] for hashes in sets],
                 "buckets": pa.ListArray.from_arrays(np.arange(0, len(buckets) + 1, similarity.bands), buckets),
@@ -108,12 +112,6 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
         )
 
 
-def _copy_links(sketches: DataFrame, originals: DataFrame) -> DataFrame:
-    """A link from each document to the first that has the same set."""
-    firsts = Lookup.shuffled(project(originals, "digest", root="doc_id"), ["digest"])
-    return firsts.join(project(sketches, "digest", node="doc_id"), spread_by="node").drop("digest")
-
-
 def _stars(sketches: DataFrame, keep: Keep) -> DataFrame:
     """Each ``centre`` with itself and its leaves."""
     members = project(sketches, "doc_id", "n_shingles", bucket="explode(buckets)")
@@ -122,15 +120,14 @@ def _stars(sketches: DataFrame, keep: Keep) -> DataFrame:
     return summarize(centres.join(members, spread_by="doc_id"), ["centre", "doc_id"], n_shingles="max(n_shingles)")
 
 
-def _links(stars: DataFrame, texts: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
-    """Confirmed links that connect any two similar documents which share a bucket."""
+def _roots(stars: DataFrame, texts: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+    """Each ``node`` with the lowest ``root`` that it reaches through similar documents which share a bucket."""
     sizes = summarize(stars, ["centre"], blocks=_blocks(_weight()))
     large = Lookup.of(keep(sizes.where("blocks > 1"), "large-stars"), ["centre"])
-    links = _confirm(texts, _seats_by_star(stars, large), similarity)
+    roots = lowest_connected(_confirm(texts, _seats_by_star(stars, large), similarity))
     if large.entries.isEmpty():
-        return links
+        return roots
 
-    roots = lowest_connected(links)
     leaves = large.join(stars.where("doc_id <> centre"), spread_by="doc_id", how="semi")
     labelled = leaves.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     leaves = keep(extend(labelled, label="coalesce(root, doc_id)", party="coalesce(root, doc_id)"), "leaves")
@@ -145,7 +142,9 @@ def _links(stars: DataFrame, texts: DataFrame, similarity: Similarity, keep: Kee
         split = stars_of_rare_shingles(crowd_texts, similarity.shingle_words, similarity.min_percent, keep)
         split = keep(extend(split, party="if(is_core, label, NULL)"), "split-stars")
         seats = union(seats, _seats_across_blocks(split, keep(_unsettled_stars(split), "unsettled-stars")))
-    return union(roots, _confirm(texts, seats, similarity))
+    merged = lowest_connected(_confirm(texts, seats, similarity))
+    moved = Lookup.shuffled(merged.toDF("root", "lower"), ["root"]).join(roots, spread_by="node", how="left")
+    return union(project(moved, "node", root="coalesce(lower, root)"), merged)
 
 
 def _weight() -> str:

@@ -85,7 +85,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(100, 3)
     rows = [(4, text), (4, text), (9, edited(text, 1, 0)), (None, text), (5, "b"), (5, "a"), (6, None), (7, None)]
     kept = drop_near_duplicates(with_clashing_columns(documents(spark, rows)))
-    assert_same_rows(kept.select("doc_id", "text"), [(4, text), (None, text), (5, "a"), (6, None), (7, None)])
+    assert_same_rows(kept.select("doc_id", "text"), [rows[0], *rows[3:]])
     assert clashes_survive(kept)
 
 
