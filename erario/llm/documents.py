@@ -58,6 +58,11 @@ def gaps(spans: str, length: str) -> str:
     return f"transform(sequence(0, size({spans})), n -> named_struct('start', {start}, 'stop', {stop}))"
 
 
+def let(name: str, value: str, expression: str) -> str:
+    """The expression with a name for the value. Unlike a column, that is not evaluated or copied anew in a lambda."""
+    return f"transform(array({value}), {name} -> {expression})[0]"
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of at most ``max_rows`` labelled ids, drawn by a hash of the id.
 

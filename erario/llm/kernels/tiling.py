@@ -36,17 +36,27 @@ def greedy_tiles(item_words: np.ndarray, text_words: np.ndarray, min_length: int
 
     The longest match is marked first; of equally long ones, the first in the item and then in the text.
     """
-    item, text = _Side(item_words), _Side(text_words)
+    item = _Side(item_words)
+    places = _places_in_seeds(item, _Side(text_words), min_length)
+    text = _Side(text_words[places])
+    text.is_marked = places < 0
 
     def has_no_match(length: int) -> bool:
         return not contained(text.windows(length)[1], np.sort(item.windows(length)[1])).any()
 
     tiles = []
-    lengths = range(min_length, min(len(item_words), len(text_words)) + 1)
+    lengths = range(min_length, min(len(item_words), len(places)) + 1)
     while lengths := lengths[: bisect_left(lengths, True, key=has_no_match)]:
         tiles += _mark_matches(item, text, lengths[-1])
         lengths = range(min_length, min(lengths[-1], np.count_nonzero(~item.is_marked) + 1))
-    return tiles
+    return [(start, int(places[place]), length) for start, place, length in tiles]
+
+
+def _places_in_seeds(item: _Side, text: _Side, length: int) -> np.ndarray:
+    """The positions of the text that any tile could cover, with -1 for each gap. Only they are searched again."""
+    starts, hashes = text.windows(length)
+    places = np.unique(starts[contained(hashes, np.sort(item.windows(length)[1])), None] + np.arange(length))
+    return np.insert(places, 1 + np.flatnonzero(np.diff(places) > 1), -1)
 
 
 def _mark_matches(item: _Side, text: _Side, length: int) -> list[tuple[int, int, int]]:

@@ -6,7 +6,7 @@ reduces before the shuffle, so a window that most documents share costs no more
 
 from pyspark.sql import DataFrame
 
-from erario.llm.documents import ROW_KEY, TEXT, annotate, covered, gaps, spans_by_document
+from erario.llm.documents import ROW_KEY, TEXT, annotate, covered, gaps, let, spans_by_document
 from erario.operators.frames import extend_once, project, summarize
 from erario.operators.skew import Lookup
 from erario.sources.scratch import working_tables
@@ -36,11 +36,11 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
         removals = spans_by_document(later.select("key", "start", "stop"))
 
     kept = f"transform({gaps('spans', 'size(lines)')}, gap -> slice(lines, gap.start + 1, gap.stop - gap.start))"
+    shortened = let("lines", _LINES, rf"array_join(flatten({kept}), '\n')")
     return annotate(
         docs,
         removals,
-        # The outer lambda only gives the lines a name, so that the text is split once and not for each gap.
-        text=rf"if(spans IS NULL, text, transform(array({_LINES}), lines -> array_join(flatten({kept}), '\n'))[0])",
+        text=f"if(spans IS NULL, text, {shortened})",
         n_lines=r"coalesce(octet_length(text) - octet_length(replace(text, '\n')) + 1L, 0)",
         n_removed=covered("spans"),
     )

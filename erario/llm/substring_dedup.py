@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from erario.functions.batches import groups
-from erario.llm.documents import ROW_KEY, TEXT, annotate, covered, gaps, merge_spans, spans_by_document
+from erario.llm.documents import ROW_KEY, TEXT, annotate, covered, gaps, let, merge_spans, spans_by_document
 from erario.llm.kernels.anchors import anchor_runs
 from erario.llm.kernels.batches import all_texts, row_slices
 from erario.llm.kernels.bwt import repeated_spans
@@ -62,7 +62,7 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
 
     piece = "CAST(substring(bytes, gap.start + 1, gap.stop - gap.start) AS STRING)"
     pieces = f"array_join(transform({gaps('spans', 'length(bytes)')}, gap -> {piece}), '')"
-    kept = f"if(spans IS NULL, coalesce(text, ''), transform(array(CAST(text AS BINARY)), bytes -> {pieces})[0])"
+    kept = f"if(spans IS NULL, coalesce(text, ''), {let('bytes', 'CAST(text AS BINARY)', pieces)})"
     return annotate(
         docs,
         removals,
@@ -109,8 +109,8 @@ def _passages(texts: DataFrame, length: int, level: _Level, keep: Keep) -> DataF
     by_text = summarize(wanted, ["key"], wanted="collect_list(struct(owner, offset, size))")
 
     located = Lookup.of(keep(by_text, "wanted-passages"), ["key"]).join(texts, spread_by=None)
-    cut = "transform(wanted, part -> struct(part.owner, part.offset, substring(text, part.offset + 1, part.size)))"
-    passages = located.selectExpr("key", "is_copied", f"inline({cut}) AS (owner, offset, text)")
+    cut = "transform(wanted, part -> struct(part.owner, part.offset, substring(bytes, part.offset + 1, part.size)))"
+    passages = located.selectExpr("key", "is_copied", f"inline({let('bytes', 'text', cut)}) AS (owner, offset, text)")
     return extend(passages, digest="unhex(sha2(text, 256))")
 
 
