@@ -67,9 +67,9 @@ def line_history(facts: DataFrame, hot_rows: int | None = None) -> DataFrame:
 def with_origin(facts: DataFrame) -> DataFrame:
     """Add what each row was loaded with: ``origin``, its ``position`` there, and the ``run`` that it belongs to.
 
-    Rows of one request, origin and run came together. The origin names a page or a file. Rows that name neither
-    have their ``id`` as position, and form a run as long as their ids are consecutive. Such a run may be several
-    pages, but never part of one.
+    Rows of one request, origin and run came together. The origin names a page or a file, and the position is the
+    row's number on its page or else its ``id``. Rows without an origin form a run as long as their ids are
+    consecutive. Such a run may be several pages, but never part of one.
     """
     absent = {name: f"CAST(NULL AS {kind})" for name, kind in LINEAGE.items() if name not in facts.columns}
     page = "concat('page ', page_id, coalesce(concat(' at ', unix_micros(fetched_at)), ''))"
@@ -77,7 +77,7 @@ def with_origin(facts: DataFrame) -> DataFrame:
         extend(facts, **absent),
         *facts.columns,
         origin=f"coalesce({page}, concat('file ', file_name), '')",
-        position="coalesce(row_no, line_no, id)",
+        position="coalesce(row_no, id)",
     )
     unnamed = OrderedGroups.cut_hot(placed.where("origin = ''"), REQUEST, ["id"]).calculate(number=POSITION).rows
     return union(project(unnamed, *placed.columns, run="id - number"), extend(placed.where("origin <> ''"), run="0L"))
