@@ -53,9 +53,8 @@ class ToxicityModel:
                 return untrained
             terms = _telling_terms(keep(_word_uses(sample), "word-uses")).orderBy(F.desc("ratio"), "term")
             learned = terms.limit(max_terms).collect()
-            words, stems = (
-                {row.term % 2**64: symbol for row in learned if row.symbol == symbol} for symbol in _MIN_TOXIC_SHARE
-            )
+            words = {row.term % 2**64: row.symbol for row in learned if row.symbol == grammar.INSULT}
+            stems = {row.term % 2**64: row.symbol for row in learned if row.symbol == grammar.MILD}
             model = replace(untrained, words={**untrained.words, **words}, stems=stems)
             judged = sample.select("label", model._judgement().alias("judged")).select("label", "judged.*")
             cases = judged.groupBy("label", "evidence", "n_words").count().toArrow()
@@ -134,7 +133,7 @@ def _contexts(hashes: np.ndarray, text_index: np.ndarray) -> np.ndarray:
 
 
 def _telling_terms(uses: DataFrame) -> DataFrame:
-    """Words that mark toxic documents, and stems whose remaining words do so together."""
+    """Words that mark toxic documents, as insults, and stems whose remaining words do so together, as mild ones."""
     base_rate = uses.selectExpr("(coalesce(sum(toxic), 0) + 1) / (coalesce(sum(toxic + clean), 0) + 2)").first()[0]
 
     def rated(counts: DataFrame, symbol: int) -> DataFrame:
