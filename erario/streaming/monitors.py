@@ -88,8 +88,10 @@ def totals_table(spark: SparkSession, folder: str) -> ParquetTable:
 def government_totals(facts: DataFrame, folder: str, compact_every: int = 50, n_buckets: int = 256) -> StreamJob:
     """Keep each government's yearly totals current while loads append facts, counting no rerun twice.
 
-    The job's only state is ``<folder>/line_versions``. A batch appends one version of each of its lines there,
-    unless it is a replay and has done so already, and the totals that those lines belong to are summed again.
+    The job's only state is ``<folder>/line_versions``, so a folder belongs to one checkpoint. A batch appends one
+    version of each of its lines there, unless it is a replay and has done so already, and the totals that those
+    lines belong to are summed again.
+
     Loads go province by province, so versions are filed in ``n_buckets`` buckets of provinces, a number that must
     stay the same. A batch reads only the buckets that it touches, and every ``compact_every``-th also compacts them.
     """
