@@ -51,7 +51,7 @@ class Mix:
 
     def documents(self) -> DataFrame:
         """Each document as often as the mix takes it, with all its columns."""
-        return repeat(self.docs, Lookup.computed(self._copies(), ["key"]), "coalesce(copies, 0)", _KEY)
+        return repeat(self.docs, Lookup.shuffled(self._copies(), ["key"]), "coalesce(copies, 0)", _KEY)
 
     def _copies(self) -> DataFrame:
         return summarize(self.schedule, ["key"], copies="count(*)")
