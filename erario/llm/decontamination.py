@@ -33,7 +33,7 @@ _FILTER_CELLS = (2**12, 2**22)
 _FILTER_SHIFTS = (40, 46, 52, 58)
 
 _TILES = pa.list_(pa.struct([("item_start", pa.int32()), ("text_start", pa.int32()), ("n_words", pa.int32())]))
-_MATCHES = f"""key {ROW_KEY_TYPE}, item_id BIGINT, n_words INT, n_covered INT,
+_MATCHES = f"""key {ROW_KEY_TYPE}, item {ROW_KEY_TYPE}, n_words INT, n_covered INT,
     tiles ARRAY<STRUCT<item_start: INT, text_start: INT, n_words: INT>>"""
 
 
@@ -87,8 +87,8 @@ def _findings(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> Lookup
         pairs = Lookup.of(with_item, ["key"]).join(texts, spread_by=None)
         tiled = pairs.mapInArrow(partial(_tile_pairs, overlap.min_tile_words), _MATCHES)
         matches = tiled.where(f"100L * n_covered >= {overlap.min_percent}L * n_words")
-        best = "min(struct(-n_covered / n_words AS rank, item_id, tiles))"
-        return Lookup.computed(summarize(matches, ["key"], n_items="count(*)", best=best), ["key"])
+        best = "min(struct(-n_covered / n_words AS rank, item.id AS item_id, tiles))"
+        return Lookup.computed(summarize(matches, ["key"], n_items="count(DISTINCT item)", best=best), ["key"])
 
 
 def _candidates(texts: DataFrame, seeds: DataFrame, overlap: Overlap) -> DataFrame:
@@ -163,7 +163,7 @@ def _tile_pairs(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield pa.record_batch(
             {
                 "key": rows["key"],
-                "item_id": rows["item"].field("id"),
+                "item": rows["item"],
                 "n_words": items.counts.astype(np.int32),
                 "n_covered": pa.array([sum(length for *_, length in tiles) for tiles in tilings], pa.int32()),
                 "tiles": pa.array(tilings, _TILES),
