@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.operators.frames import project, summarize
+from erario.operators.frames import first_per_group, project, summarize
 from erario.operators.skew import Lookup
 
 DOC_ID = "CAST(doc_id AS BIGINT)"
@@ -36,7 +36,9 @@ def repeat(docs: DataFrame, findings: Lookup, times: str, key: str = ROW_KEY) ->
 def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Unite the spans from ``start`` to before ``stop`` that touch or overlap. Keys must lie within one document."""
     ordered = f"PARTITION BY {', '.join(keys)} ORDER BY start, stop"
-    reached = project(spans, "*", reach=f"max(stop) OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
+    # The spans of a repeated row collapse before the shuffle, so a window sees no more than one document has.
+    once = spans.select(*keys, "start", "stop").distinct()
+    reached = project(once, "*", reach=f"max(stop) OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
     numbered = project(reached, "*", run=f"sum(if(start <= reach, 0, 1)) OVER ({ordered})")
     return summarize(numbered, [*keys, "run"], start="min(start)", stop="max(stop)").drop("run")
 
@@ -67,11 +69,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     """``doc_id``, ``text`` and ``label`` of at most ``max_rows`` labelled ids, drawn by a hash of the id.
 
     ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1 are ignored; of two for one id, 1 counts.
+    Of rows that share an id, one with the lowest text is taken.
     """
     usable = project(labels.where("doc_id IS NOT NULL AND label IN (0, 1)"), "label", doc_id=DOC_ID)
     agreed = summarize(usable, ["doc_id"], label="CAST(max(label) AS INT)")
     drawn = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    return project(docs, doc_id=DOC_ID, text=TEXT).join(F.broadcast(drawn), "doc_id")
+    labelled = project(docs, doc_id=DOC_ID, text=TEXT).join(F.broadcast(drawn), "doc_id")
+    return first_per_group(labelled, ["doc_id"], "text")
 
 
 def _joined(docs: DataFrame, findings: Lookup, key: str) -> DataFrame:

@@ -87,6 +87,9 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         stars = keep(_stars(originals, keep), "stars")
         members = Lookup.of(keep(stars.select("doc_id").distinct(), "members"), ["doc_id"])
         candidates = keep(members.join(texts.drop("key"), spread_by=None, how="semi"), "candidates")
+        if candidates.count() > members.entries.count():
+            # Tiles are sized by distinct documents, so a repeated row must enter them only once.
+            candidates = keep(candidates.distinct(), "candidates")
 
         roots = _roots(stars, candidates, similarity, keep).withColumnRenamed("node", "doc_id")
         components = project(originals.join(roots, "doc_id", "left"), "digest", root="coalesce(root, doc_id)")

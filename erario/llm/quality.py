@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from erario.llm.documents import TEXT, labelled_sample
 from erario.llm.kernels.batches import row_slices, text_slices
 from erario.llm.kernels.latent_space import N_TERMS, embed, fit_projection, term_frequencies, vote
-from erario.operators.frames import first_per_group
 
 
 @dataclass(frozen=True)
@@ -32,7 +31,7 @@ class QualityModel:
 
         ``labels`` has ``doc_id`` and ``label``, 1 for good. Only the examples' terms, 6 KB each, are collected.
         """
-        sample = first_per_group(labelled_sample(docs, labels, max_rows), ["doc_id"], "text")
+        sample = labelled_sample(docs, labels, max_rows)
         examples = sample.mapInArrow(_with_terms, "doc_id BIGINT, label INT, terms ARRAY<FLOAT>").toArrow()
         examples = examples.sort_by("doc_id")
         terms = examples["terms"].combine_chunks().flatten().to_numpy().reshape(-1, N_TERMS)
