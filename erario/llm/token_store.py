@@ -56,7 +56,9 @@ class TokenStore:
         token_bytes = 2 if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 2**16 else 4
 
         order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-        ranges = project(docs, doc_id=DOC_ID, text=TEXT).repartitionByRange(*order).sortWithinPartitions(*order)
+        # A crowd of equal rows is divided by where they come from, which stays the same if a task is run again.
+        texts = project(docs, doc_id=DOC_ID, text=TEXT, origin="spark_partition_id()")
+        ranges = texts.repartitionByRange(*order, "origin").drop("origin").sortWithinPartitions(*order)
         write_shard = partial(_write_shard, files.qualified(path), definition, end_id, token_bytes)
         shards = extend(ranges, shard="spark_partition_id()").mapInArrow(write_shard, _SHARDS)
         # This window sees one row for each task.
