@@ -15,14 +15,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
 from erario.llm.kernels.forest import Forest, exact_best
-from erario.operators.frames import extend, project, top_per_group
+from erario.operators.frames import extend, project, summarize, top_per_group, union
+from erario.operators.skew import hot_key_condition
 
-# Given a shard's vectors, and each query with the rows that have its own id: the rows found and their scores.
-_Search = Callable[[np.ndarray, Iterable[tuple[np.ndarray, np.ndarray]]], Iterable[tuple[np.ndarray, np.ndarray]]]
+# Given a count, a shard's vectors, and each query with the rows that have its own id: the rows found and their scores.
+_Search = Callable[[int, np.ndarray, Iterable[tuple[np.ndarray, np.ndarray]]], Iterable[tuple[np.ndarray, np.ndarray]]]
 
 # A shard holds about this many coordinates, and a block this many queries.
 SHARD_VALUES = 2**22
 BLOCK_QUERIES = 2**14
+# Equal rows go to one shard, so those of an id with about this many rows are collapsed first.
+_CROWD_ROWS = 2**12
 
 
 @dataclass(frozen=True)
@@ -50,12 +53,12 @@ def nearest_neighbours(
     Rows take no part if their id is null or their vector is null, empty or zero, or holds a null or a value that is
     not finite. Vectors of different lengths never match. Of rows that share an id, a query gets the best score once.
     """
-    return _search_all(vectors, queries, count, partial(_search_forest, forest, count))
+    return _search_all(vectors, queries, count, partial(_search_forest, forest))
 
 
 def measure_recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, count: int = 20) -> float:
     """The share of the true neighbours of ``queries``, by brute force, that ``found`` holds; 1 if they have none."""
-    exact = _search_all(vectors, queries, count, partial(_search_everything, count))
+    exact = _search_all(vectors, queries, count, _search_everything)
     marked = exact.join(project(found, "query_id", "vec_id", is_found="1D"), ["query_id", "vec_id"], "left")
     return marked.selectExpr("coalesce(avg(coalesce(is_found, 0)), 1)").first()[0]
 
@@ -69,37 +72,50 @@ def _search_all(vectors: DataFrame, queries: DataFrame, count: int, search: _Sea
     n_blocks = max(n_blocks, min(vectors.sparkSession.sparkContext.defaultParallelism // n_shards, n_queries // 256))
 
     def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
-        placed = extend(rows, **{own: f"pmod(hash(vec_id), {n_own})", other: f"explode(sequence(0, {n_other - 1}))"})
-        tiled = extend(placed, tile=f"shard * {n_blocks} + block")
+        places = {own: f"pmod(hash(vec_id, embedding), {n_own})", other: f"explode(sequence(0, {n_other - 1}))"}
+        tiled = extend(extend(rows, **places), tile=f"shard * {n_blocks} + block")
         # Tiles are small for the work that they take, so each gets a task of its own.
         return tiled.repartitionById(n_shards * n_blocks, "tile").groupBy("tile", "length")
 
     shards = dealt(vectors, "shard", n_shards, "block", n_blocks)
     blocks = dealt(queries, "block", n_blocks, "shard", n_shards)
     found = shards.cogroup(blocks).applyInArrow(
-        lambda shard, block: _search_tile(shard, block, search), "query_id BIGINT, vec_id BIGINT, score DOUBLE"
+        lambda shard, block: _search_tile(shard, block, count, search), "query_id BIGINT, vec_id BIGINT, score DOUBLE"
     )
-    best = top_per_group(found, ["query_id"], "score DESC, vec_id", count)
+    # Rows that share an id may lie in different tiles.
+    once = summarize(found.repartition("query_id"), ["query_id", "vec_id"], score="max(score)")
+    best = top_per_group(once, ["query_id"], "score DESC, vec_id", count)
     return project(best, "query_id", "pos AS rank", "vec_id", "score")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     is_finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))"
-    usable = rows.where(f"vec_id IS NOT NULL AND {is_finite} AND exists(embedding, x -> x <> 0)")
-    return project(usable, "CAST(vec_id AS BIGINT) AS vec_id", "embedding", length="size(embedding)")
+    measured = project(rows, "CAST(vec_id AS BIGINT) AS vec_id", "embedding", length="size(embedding)")
+    usable = measured.where(f"vec_id IS NOT NULL AND {is_finite} AND exists(embedding, x -> x <> 0)")
+    if is_crowd := hot_key_condition(measured, ["vec_id"], _CROWD_ROWS):
+        return union(usable.where(f"NOT {is_crowd}"), usable.where(is_crowd).distinct())
+    return usable
 
 
-def _search_tile(shard: pa.Table, block: pa.Table, search: _Search) -> pa.Table:
+def _search_tile(shard: pa.Table, block: pa.Table, count: int, search: _Search) -> pa.Table:
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if len(shard) and len(block):
         (ids, vectors), (query_ids, queries) = _arrays(shard), _arrays(block)
         own_rows = map(np.arange, ids.searchsorted(query_ids), ids.searchsorted(query_ids, "right"))
-        for query_id, (rows, scores) in zip(query_ids, search(vectors, zip(queries, own_rows))):
+        # So many rows hold ``count`` different ids, whichever rows they are.
+        n_rows = int(np.sort(np.unique_counts(ids).counts)[-count:].sum())
+        for query_id, (rows, scores) in zip(query_ids, search(n_rows, vectors, zip(queries, own_rows))):
             found.append((np.full(len(rows), query_id), ids[rows], scores))
-    matches = pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
-    # Rows with the same id are in the same shard or block.
-    best = matches.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "max")])
-    return best.rename_columns(matches.column_names)
+    return _best_ids(pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"]), count)
+
+
+def _best_ids(matches: pa.Table, count: int) -> pa.Table:
+    """For each query id, the ``count`` best ids with the best score of each."""
+    once = matches.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "max")])
+    order = [("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")]
+    ranked = once.rename_columns(matches.column_names).sort_by(order)
+    query_ids = ranked["query_id"].to_numpy()
+    return ranked.filter(np.arange(len(ranked)) - query_ids.searchsorted(query_ids) < count)
 
 
 def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
