@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from erario.llm.documents import ROW_KEY, ROW_KEY_TYPE, TEXT, annotate, repeat
+from erario.llm.documents import ROW_KEY, ROW_KEY_TYPE, TEXT, annotate, keep_where
 from erario.llm.kernels.batches import all_texts, row_slices
 from erario.llm.kernels.tiling import greedy_tiles
 from erario.llm.kernels.words import Words, shingles
@@ -72,7 +72,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The documents that hold no item of the benchmark, unchanged."""
-    return repeat(docs, _findings(docs, benchmark, overlap), "if(n_items IS NULL, 1, 0)")
+    return keep_where(docs, _findings(docs, benchmark, overlap), "n_items IS NULL")
 
 
 def _findings(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> Lookup:

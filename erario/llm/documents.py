@@ -24,13 +24,22 @@ def annotate(docs: DataFrame, findings: Lookup, /, **columns: str) -> DataFrame:
     own = [(columns.get(name.lower(), f"own_{index}"), name) for index, name in enumerate(docs.columns)]
     taken = {name.lower() for name in docs.columns}
     added = [(expression, name) for name, expression in columns.items() if name not in taken]
-    return _joined(docs, findings, ROW_KEY).select(*(F.expr(value).alias(name) for value, name in own + added))
+    return _joined(keyed(docs), findings).select(*(F.expr(value).alias(name) for value, name in own + added))
 
 
-def repeat(docs: DataFrame, findings: Lookup, times: str, key: str = ROW_KEY) -> DataFrame:
-    """Each document, unchanged, as many ``times`` as its finding says. The expression is as for ``annotate``."""
-    copies = project(_joined(docs, findings, key), "*", copy=f"explode(array_repeat(0, CAST({times} AS INT)))")
-    return copies.select(*_own_names(docs)).toDF(*docs.columns)
+def keep_where(docs: DataFrame, findings: Lookup, condition: str) -> DataFrame:
+    """The documents, unchanged, whose finding meets the condition. That is an expression as for ``annotate``."""
+    return unkeyed(_joined(keyed(docs), findings).where(condition), docs)
+
+
+def keyed(docs: DataFrame, key: str = ROW_KEY) -> DataFrame:
+    """The documents with ``text`` and ``key``. Their own columns go by their positions, so that no name can clash."""
+    return docs.selectExpr("*", TEXT, key).toDF(*_own_names(docs), "text", "key")
+
+
+def unkeyed(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows that stem from ``keyed(docs)``, with just the documents' own columns under their own names."""
+    return rows.select(*_own_names(docs)).toDF(*docs.columns)
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,9 +87,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     return first_per_group(labelled, ["doc_id"], "text")
 
 
-def _joined(docs: DataFrame, findings: Lookup, key: str) -> DataFrame:
-    """The documents' own columns go by their positions, so that no name of theirs can clash."""
-    rows = docs.selectExpr("*", TEXT, key).toDF(*_own_names(docs), "text", "key")
+def _joined(rows: DataFrame, findings: Lookup) -> DataFrame:
     return findings.join(rows, spread_by=None, how="left")
 
 

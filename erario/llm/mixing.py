@@ -12,8 +12,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from erario.llm.documents import DOC_ID, TEXT, repeat
-from erario.operators.frames import extend, project, summarize
+from erario.llm.documents import DOC_ID, TEXT, keyed, unkeyed
+from erario.operators.frames import extend, project, summarize, union
 from erario.operators.ordered import POSITION, OrderedGroups, running_sum
 from erario.operators.skew import Lookup
 from erario.sources.scratch import materialize
@@ -23,6 +23,7 @@ WORD_COUNT = rf"regexp_count({TEXT}, r'[^\x20\x09-\x0D]+')"
 # In a struct, the null source joins like any other.
 _QUEUE = "named_struct('source', CAST(source AS STRING))"
 _KEY = f"named_struct('id', {DOC_ID}, 'digest', xxhash64({TEXT}, source IS NULL, CAST(source AS STRING)))"
+_SERVING_ORDER = ["finish", "epoch", "draw", "key"]
 
 
 @dataclass(frozen=True)
@@ -31,15 +32,15 @@ class Mix:
 
     docs: DataFrame
     sizes: DataFrame
+    repeated: Lookup
     targets: Lookup
     schedule: DataFrame
 
     def report(self) -> DataFrame:
         """For each row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source`` and ``copies``."""
-        counted = self.sizes.join(self._copies(), "key", "left")
-        rows = extend(self.targets.join(counted, spread_by="key"), row="explode(sequence(1, n_rows))")
+        counted = self.sizes.join(summarize(self.schedule, ["key"], copies="count(*)"), "key", "left")
         return project(
-            rows,
+            self.targets.join(counted, spread_by="key"),
             "key.id AS doc_id",
             "size",
             "source_size",
@@ -49,12 +50,14 @@ class Mix:
             copies="coalesce(copies, 0)",
         )
 
-    def documents(self) -> DataFrame:
-        """Each document as often as the mix takes it, with all its columns."""
-        return repeat(self.docs, Lookup.shuffled(self._copies(), ["key"]), "coalesce(copies, 0)", _KEY)
+    def documents(self, in_order: bool = False) -> DataFrame:
+        """Each document as often as the mix takes it, with all its columns.
 
-    def _copies(self) -> DataFrame:
-        return summarize(self.schedule, ["key"], copies="count(*)")
+        ``in_order`` costs a range sort of the texts, and gives every prefix of the result the wanted proportions.
+        """
+        rows = _told_apart(keyed(self.docs, _KEY).drop("text"), self.repeated)
+        taken = Lookup.shuffled(self.schedule, ["key"]).join(rows, spread_by=None)
+        return unkeyed(taken.orderBy(*_SERVING_ORDER) if in_order else taken, self.docs)
 
 
 def mix_sources(
@@ -73,30 +76,32 @@ def mix_sources(
     however they are partitioned.
 
     Null is a source like any other. A source without a positive weight or without any size gives nothing. A null
-    text has size 0, and a null id is an id like any other. Rows equal in id, source and text all count, and are
-    taken or left together. Equal finish times are served in shuffled order.
+    text has size 0, and a null id is an id like any other. Repeated rows all count, and each is taken or left on
+    its own. Equal finish times are served in shuffled order.
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("the budget may not be negative, and at least one epoch is needed")
     measured = project(docs, key=_KEY, queue=_QUEUE, size=f"CAST(coalesce({size}, 0) AS BIGINT)")
-    sizes = materialize(summarize(measured, ["key", "queue", "size"], n_rows="count(*)"), "sizes")
+    measured = materialize(measured, "sizes")
+    repeated = Lookup.computed(summarize(measured, ["key"], n="count(*)").where("n > 1").drop("n"), ["key"])
+    sizes = _told_apart(measured, repeated)
 
     wanted = summarize(project(weights, "weight", queue=_QUEUE), ["queue"], weight="CAST(max(weight) AS DOUBLE)")
-    sources = summarize(sizes, ["queue"], source_size="sum(size * n_rows)").join(wanted, "queue", "left")
+    sources = summarize(sizes, ["queue"], source_size="sum(size)").join(wanted, "queue", "left")
     sources = extend(sources, weight="greatest(weight, 0D)", most=f"source_size * {max_epochs:d}")
     sources = materialize(sources, "sources")
     budget = budget_share * (sources.selectExpr("sum(source_size)").first()[0] or 0)
     target = f"least(most, weight * {_size_per_weight(sources, budget)!r}D)"
     targets = Lookup.of(project(sources, "queue", "source_size", target=target), ["queue"])
 
-    shuffled = extend(sizes, draw=f"xxhash64({seed:d}, key)", load="size * n_rows")
-    queues = OrderedGroups.cut_all(shuffled, ["queue"], ["draw", "key"]).calculate(queued=running_sum("load"))
+    shuffled = extend(sizes, draw=f"xxhash64({seed:d}, key)")
+    queues = OrderedGroups.cut_all(shuffled, ["queue"], ["draw", "key"]).calculate(queued=running_sum("size"))
     turns = extend(targets.join(queues.rows, spread_by="key"), epoch=f"explode(sequence(0, {max_epochs - 1}))")
-    due = extend(turns, queued="epoch * source_size + queued").where("queued - load < target")
-    timed = project(due, "key", "draw", "epoch", "load", finish="queued / target", mix="0")
-    served = OrderedGroups.cut_all(timed, ["mix"], ["finish", "epoch", "draw", "key"])
-    within_budget = served.calculate(spent=running_sum("load")).rows.where(f"spent <= {budget!r}D")
-    return Mix(docs, sizes, targets, project(within_budget, "key", "epoch", "finish", start="spent - load"))
+    due = extend(turns, queued="epoch * source_size + queued").where("queued - size < target")
+    timed = project(due, "key", "draw", "epoch", "size", finish="queued / target", mix="0")
+    served = OrderedGroups.cut_all(timed, ["mix"], _SERVING_ORDER)
+    within_budget = served.calculate(spent=running_sum("size")).rows.where(f"spent <= {budget!r}D")
+    return Mix(docs, sizes, repeated, targets, project(within_budget, *_SERVING_ORDER, start="spent - size"))
 
 
 def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
@@ -108,6 +113,19 @@ def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     return project(numbered, "source", weight=f"array({weights})[(position - 1) % {len(pattern)}]")
 
 
+def _told_apart(rows: DataFrame, repeated: Lookup) -> DataFrame:
+    """The rows with a unique ``key``: those that share a ``repeated`` one are numbered by their content."""
+    numbered = extend(rows, twin="1L")
+    if not repeated.entries.isEmpty():
+        # Equal rows differ only in the task that holds them.
+        single, twins = (repeated.join(rows, spread_by="spark_partition_id()", how=how) for how in ("anti", "semi"))
+        twins = project(twins, "*", content="xxhash64(to_json(struct(*)))", serial="monotonically_increasing_id()")
+        ordered = OrderedGroups.cut_hot(materialize(twins, "twins"), ["key"], ["content", "serial"])
+        counted = ordered.calculate(twin=POSITION).rows.select(*numbered.columns)
+        numbered = union(extend(single, twin="1L"), counted)
+    return extend(numbered, key="struct(key.id, key.digest, twin)").drop("twin")
+
+
 def _size_per_weight(sources: DataFrame, budget: float) -> float:
     """What a unit of weight gets once the sources that cannot give so much have passed on their excess."""
     level, n_full = 0.0, -1

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from erario.functions.batches import groups
-from erario.llm.documents import DOC_ID, ROW_KEY, ROW_KEY_TYPE, TEXT, repeat
+from erario.llm.documents import DOC_ID, ROW_KEY, ROW_KEY_TYPE, TEXT, keep_where
 from erario.llm.kernels.batches import all_texts, row_slices
 from erario.llm.kernels.minhash import MinHasher, link_similar, shingle_sets
 from erario.llm.prefix_filter import stars_of_rare_shingles
@@ -70,10 +70,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The rows that ``near_duplicate_groups`` keeps, with all their columns. Of rows equal in id and text, one."""
     by_key = summarize(_groups(docs, similarity), ["key", "kept"], n_rows="count(*)")
     exceptions = Lookup.computed(by_key.where("NOT kept OR n_rows > 1").drop("n_rows"), ["key"])
-    single = repeat(docs, exceptions, "if(kept IS NULL, 1, 0)")
+    single = keep_where(docs, exceptions, "kept IS NULL")
     if exceptions.entries.where("kept").isEmpty():
         return single
-    several = project(repeat(docs, exceptions, "if(kept, 1, 0)"), whole="struct(*)", key=ROW_KEY)
+    several = project(keep_where(docs, exceptions, "kept"), whole="struct(*)", key=ROW_KEY)
     return single.union(first_per_group(several, ["key"], "to_json(whole)").select("whole.*"))
 
 

@@ -62,7 +62,23 @@ def test_short_documents_do_not_fill_what_a_source_of_long_ones_leaves(spark):
 def test_every_prefix_of_the_mix_has_the_wanted_proportions(spark):
     docs = frame(spark, SOURCED, [(n, "two words", "abcd"[n % 4]) for n in range(400)])
     weights = frame(spark, {"source": "STRING", "weight": "BIGINT"}, [("a", 3), ("b", 1), ("c", 0), ("absent", 9)])
-    schedule = mix_sources(docs, weights, budget_share=0.25).schedule.orderBy("start").collect()
+    mix = mix_sources(docs, weights, budget_share=0.25)
+    schedule = mix.schedule.orderBy("start").collect()
     assert [turn.start for turn in schedule] == list(range(0, 200, 2))
     served = ["abcd"[turn.key.id % 4] for turn in schedule]
     assert all(Counter(served[:n]) == {"a": 3 * n // 4, "b": n // 4} for n in range(4, 101, 4))
+    assert [row.doc_id for row in mix.documents(in_order=True).collect()] == [turn.key.id for turn in schedule]
+
+
+@pytest.mark.usefixtures("either_join")
+def test_a_source_of_one_repeated_row_meets_its_target(spark):
+    rows = [(n, prose(5, n), "ac"[n % 2]) for n in range(400)] + [(-1, prose(5, -1), "b")] * 200
+    docs = frame(spark, {**SOURCED, "n": "BIGINT"}, [(*row, n) for n, row in enumerate(rows)])
+    docs = docs.selectExpr("*", "map(n, 1) AS twin", "NULL AS serial")
+    mix = recipe.usual_mix(docs)
+    check_report(mix.report(), rows)
+
+    taken = rows_of(mix.documents().select("doc_id", "n"))
+    reported = mix.report().where("copies > 0").select("doc_id", "copies")
+    assert_same_rows(reported, [(doc_id, copies) for (doc_id, _), copies in Counter(taken).items()])
+    assert_same_rows(recipe.usual_mix(docs.repartition(7)).documents().select("doc_id", "n"), taken)
