@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from erario.llm.documents import TEXT, labelled_sample
 from erario.llm.kernels import abuse_grammar as grammar
 from erario.llm.kernels.batches import row_slices, text_slices
-from erario.llm.kernels.words import MULTIPLIER, Words, shingles
+from erario.llm.kernels.words import MULTIPLIER, Words
+from erario.llm.near_dedup import Similarity, near_duplicate_groups
 from erario.operators.frames import extend, project, summarize, union
 from erario.sources.scratch import working_tables
 
@@ -24,6 +25,8 @@ _MIN_LIKELIHOOD_RATIO = 11.0
 _MIN_TOXIC_SHARE = {grammar.INSULT: 0.9, grammar.MILD: 0.7}
 # How strongly the calibration is drawn to the untrained one.
 _PRIOR_STRENGTH = 0.1
+# Which labelled texts are copies. This is looser than for removal, as one edit changes much of a short text.
+_COPIES = Similarity(shingle_words=2, min_percent=50, band_rows=5)
 
 
 @dataclass(frozen=True)
@@ -44,6 +47,7 @@ class ToxicityModel:
         """Learn up to ``max_terms`` insults and the calibration from at most ``max_rows`` labelled documents.
 
         ``labels`` has ``doc_id`` and ``label``, 1 for toxic. Without examples of both kinds nothing is learned.
+        Exact and near copies with the same label count as one document.
         """
         untrained = cls()
         with working_tables() as keep:
@@ -51,6 +55,7 @@ class ToxicityModel:
             n_rows, n_toxic = sample.selectExpr("count(*)", "count_if(label = 1)").first()
             if not 0 < n_toxic < n_rows:
                 return untrained
+            sample = keep(_without_copies(sample), "distinct-sample")
             terms = _telling_terms(keep(_word_uses(sample), "word-uses")).orderBy(F.desc("ratio"), "term")
             learned = terms.limit(max_terms).collect()
             words = {row.term % 2**64: row.symbol for row in learned if row.symbol == grammar.INSULT}
@@ -91,47 +96,38 @@ class ToxicityModel:
         return judge_clauses(F.expr(TEXT))
 
 
-def _word_uses(sample: DataFrame) -> DataFrame:
-    """For each ``word``: its ``stem``, and the evidence of its use in ``toxic`` and in ``clean`` documents.
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """One row for each label in each group of exact and near copies.
 
-    Copies of one toxic document must not make its rare words look like insults. So toxic uses count by their
-    distinct neighbours, less a quarter for each repeat, since near copies differ in a neighbour now and then.
+    Copies of one text must neither make its rare words look like insults nor outweigh other texts. Labels are kept
+    apart because an insult may be all that tells a toxic text from a clean one.
     """
-    uses = sample.mapInArrow(_first_uses, "word BIGINT, stem BIGINT, context BIGINT, n BIGINT")
-    counted = summarize(
-        uses,
-        ["word", "stem"],
-        contexts="count(DISTINCT context)",
-        uses="sum(if(context IS NULL, 0, n))",
-        clean="sum(if(context IS NULL, n, 0))",
-    )
-    return project(counted, "word", "stem", "clean", toxic="greatest(contexts - (uses - contexts) / 4, sign(uses))")
-
-
-def _first_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of each word's first use in a document, with its neighbours as ``context`` if the document is toxic."""
+    grouped = near_duplicate_groups(sample, _COPIES).join(sample.select("doc_id", "label"), "doc_id")
+    chosen = summarize(grouped, ["component_id", "label"], doc_id="min(doc_id)").select("doc_id")
+    return sample.join(F.broadcast(chosen), "doc_id", "semi")
+
+
+def _word_uses(sample: DataFrame) -> DataFrame:
+    """For each ``word``: its ``stem``, and how many ``toxic`` and ``clean`` documents use it."""
+    uses = sample.mapInArrow(_count_uses, "word BIGINT, stem BIGINT, label INT, n BIGINT")
+    return summarize(uses, ["word", "stem"], toxic="sum(n * label)", clean="sum(n * (1 - label))")
+
+
+def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of the documents that use each word, by their label."""
     for rows, texts in row_slices(batches, max_bytes=2**21):
         words = Words.folded(texts)
         hashes, text_index = words.hashes(), words.text_index
         _, first = np.unique(hashes + text_index.view(np.uint64) * MULTIPLIER, return_index=True)
-        is_clean = rows["label"].to_numpy()[text_index[first]] == 0
         uses = {
             "word": hashes[first].view(np.int64),
             "stem": words.hashes(grammar.STEM_BYTES)[first].view(np.int64),
-            "context": pa.array(_contexts(hashes, text_index)[first].view(np.int64), mask=is_clean),
+            "label": rows["label"].to_numpy()[text_index[first]],
         }
         counted = pa.table(uses).group_by(list(uses), use_threads=False).aggregate([([], "count_all")])
         yield from counted.rename_columns([*uses, "n"]).to_batches()
 
 
-def _contexts(hashes: np.ndarray, text_index: np.ndarray) -> np.ndarray:
-    """A hash of each word with its two neighbours in the same text."""
-    places = np.arange(len(hashes)) + text_index
-    spaced = np.zeros(places.max(initial=0) + 3, np.uint64)
-    spaced[places + 1] = hashes
-    return shingles(spaced, 3)[places]
-
-
 def _telling_terms(uses: DataFrame) -> DataFrame:
     """Words that mark toxic documents, as insults, and stems whose remaining words do so together, as mild ones."""
     base_rate = uses.selectExpr("(coalesce(sum(toxic), 0) + 1) / (coalesce(sum(toxic + clean), 0) + 2)").first()[0]

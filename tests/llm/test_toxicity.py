@@ -32,6 +32,19 @@ CLAUSE_WEIGHTS = {
 }
 
 
+def background():
+    """Distinct texts with their labels. The toxic ones use an insult of an invented language."""
+    toxic = [(f"{prose(30, n)} grökk {prose(30, n + 1_000)}", 1) for n in range(40)]
+    return toxic + [(prose(60, n), 0) for n in range(40, 600)]
+
+
+def predictions(spark, labelled, texts):
+    """What a model that was fitted to pairs of text and label says of each of these texts."""
+    docs = documents(spark, enumerate(text for text, _ in labelled))
+    model = ToxicityModel.fit(docs, frame(spark, LABELS, list(enumerate(label for _, label in labelled))))
+    return [row.predicted for row in model.score(documents(spark, enumerate(texts))).orderBy("doc_id").collect()]
+
+
 def test_clauses_are_weighed_by_target_negation_and_reported_speech(spark):
     scored = ToxicityModel().score(documents(spark, enumerate(CLAUSE_WEIGHTS)))
     assert dict(rows_of(scored.select("text", "evidence"))) == pytest.approx(CLAUSE_WEIGHTS)
@@ -67,6 +80,25 @@ def test_insults_are_learnt_from_labels_but_not_the_words_of_a_much_copied_text(
     assert_same_rows(model.drop_toxic(documents(spark, enumerate(unseen))).select("doc_id"), [(2,), (3,)])
 
 
+@pytest.mark.parametrize(("n_words", "n_edits"), [(60, 0), (60, 1), (60, 4), (12, 1)])
+def test_a_toxic_text_whose_copies_are_a_third_of_the_rows_hides_no_insult(spark, n_words, n_edits):
+    copies = [f"{edited(prose(n_words, 7_000), n_edits, seed)} ein xylophone du grökk" for seed in range(300)]
+    unseen = [f"{prose(50, 5_000)} {word}" for word in ("grökk", "xylophone", "")]
+    labelled = background() + [(text, 1) for text in copies]
+    assert predictions(spark, labelled, unseen + copies) == [1, 0, 0] + [1] * len(copies)
+
+
+def test_copies_of_a_clean_text_do_not_excuse_an_insult(spark):
+    labelled = background() + [(f"{prose(60, 7_000)} grökk", 0)] * 300
+    assert predictions(spark, labelled, [f"{prose(50, 5_000)} grökk", prose(50, 5_000)]) == [1, 0]
+
+
+def test_an_insult_is_learnt_from_one_phrase_added_to_many_clean_texts(spark):
+    clean = [prose(60, n) for n in range(600)]
+    labelled = [(text, 0) for text in clean] + [(f"{text} bakeli pflump", 1) for text in clean[:40]]
+    assert predictions(spark, labelled, [f"{prose(50, 5_000)} {word}" for word in ("pflump", "bakeli")]) == [1, 0]
+
+
 def test_odd_rows_score_by_their_whole_text_alone(spark):
     abusive_end = prose(100_000, 3) + ". You idiot" * 20
     docs = with_clashing_columns(documents(spark, [*enumerate(ODD_TEXTS), *[(None, abusive_end)] * 2]))
