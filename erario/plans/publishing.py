@@ -76,14 +76,19 @@ def publish_history(facts: DataFrame, folder: DocumentFolder) -> None:
     folder.replace_all(lambda empty: empty.write_records(records, documents.HISTORY_ORDER, large=large))
 
 
-def read_documents(folder: DocumentFolder, entities: DataFrame, quarantine: Quarantine) -> DataFrame:
-    """All records in the folder as one typed table. Corrupt documents go to the quarantine."""
-    return documents.with_place(documents.records_of(_read_and_check(folder, quarantine)), entities)
+def read_documents(
+    folder: DocumentFolder, entities: DataFrame, quarantine: Quarantine, all_keys: DataFrame | None = None
+) -> DataFrame:
+    """All records in the folder as one typed table. Corrupt documents go to the quarantine.
+
+    ``all_keys``, if given, must name every document in the folder. Many tasks then share the search for empty files.
+    """
+    return documents.with_place(documents.records_of(_read_and_check(folder, quarantine, all_keys)), entities)
 
 
-def _read_and_check(folder: DocumentFolder, quarantine: Quarantine) -> DataFrame:
+def _read_and_check(folder: DocumentFolder, quarantine: Quarantine, all_keys: DataFrame | None = None) -> DataFrame:
     stored = folder.read()
-    quarantine.add(STAGE, documents.corrupt(union(stored, folder.empty_files())))
+    quarantine.add(STAGE, documents.corrupt(union(stored, folder.empty_files(all_keys))))
     return stored
 
 

@@ -59,7 +59,7 @@ def read_place_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored documents, laid out as files and read back as one typed table."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     warehouse.documents.write_bodies(data.documents)
-    return publishing.read_documents(warehouse.documents, data.entities, warehouse.quarantine)
+    return publishing.read_documents(warehouse.documents, data.entities, warehouse.quarantine, all_keys=data.documents)
 
 
 def audit_place_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,16 +65,21 @@ class DocumentFolder:
         """The documents named in ``keys``. Tasks look up just these files, and nothing lists the folder."""
         wanted = keys.select("doc_key")
         with settled(self.spark, self.path):
-            look_up = partial(document_files.measure_documents, self.path)
-            large, other_bytes = _measure(wanted.distinct().mapInArrow(look_up, "doc_key STRING, size BIGINT"))
+            large, other_bytes = _measure(self._with_size(wanted.distinct()))
         # Keys are so much smaller than their documents that Spark would give a task far too many.
         n_tasks = max(self._cores, other_bytes // _BYTES_PER_TASK)
         dealt = wanted.where(~_is_one_of(large)).repartition(n_tasks, "doc_key").distinct()
         whole = self._with_body(extend(dealt, start="bigint(NULL)", end="bigint(NULL)"), brackets)
         return Selection(self._with_ranges(whole, large, brackets), list(large))
 
-    def empty_files(self) -> DataFrame:
-        """``doc_key`` and the empty ``body`` of the files without a byte, which Spark's reader passes over."""
+    def empty_files(self, keys: DataFrame | None = None) -> DataFrame:
+        """``doc_key`` and the empty ``body`` of the files without a byte, which Spark's reader passes over.
+
+        Many tasks look up the documents named in ``keys``. Without those, one task has to list the whole folder.
+        """
+        if keys is not None:
+            dealt = keys.select("doc_key").repartition(self._cores, "doc_key").distinct()
+            return project(self._with_size(dealt).where("size = 0"), "doc_key", body="''")
         listing = partial(document_files.empty_documents, self.path)
         return extend(self.spark.range(1, numPartitions=1).mapInArrow(listing, "doc_key STRING"), body="''")
 
@@ -126,6 +131,9 @@ class DocumentFolder:
     def _cores(self) -> int:
         return self.spark.sparkContext.defaultParallelism
 
+    def _with_size(self, keys: DataFrame) -> DataFrame:
+        return keys.mapInArrow(partial(document_files.measure_documents, self.path), "doc_key STRING, size BIGINT")
+
     def _with_body(self, ranges: DataFrame, brackets: str) -> DataFrame:
         schema = StructType([*ranges.schema, StructField("body", StringType())])
         return ranges.mapInArrow(partial(document_files.read_documents, self.path, brackets), schema)

@@ -130,6 +130,20 @@ def test_reading_quarantines_corrupt_and_empty_files(spark, path, warehouse):
     assert len(list(path.glob("*.json"))) == len(bodies)
 
 
+def test_empty_files_of_known_keys_are_found_without_a_listing(spark, path, warehouse, monkeypatch):
+    folder = document_folder.DocumentFolder(spark, str(path))
+    bodies = [("601", json.dumps([record("01", 1)])), ("../outside", ""), ("_none", None), ("0102", "{}")]
+    folder.write_bodies(frame(spark, schemas.DOCUMENTS, bodies))
+    keys = frame(spark, schemas.DOCUMENTS, [*bodies, *bodies, ("absent", None)])
+    monkeypatch.delattr(document_files, "empty_documents")
+
+    records = publishing.read_documents(folder, frame(spark, schemas.ENTITIES, []), warehouse.quarantine, keys)
+    assert_same_rows(records.select("doc_key", "c"), [("601", "01")])
+    assert_same_rows(warehouse.quarantine.read().select("source"), [("../outside",), ("_none",), ("0102",)])
+    assert_same_rows(folder.empty_files(keys), [("../outside", ""), ("_none", "")])
+    assert folder.empty_files(keys).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.usefixtures("everything_is_large")
 def test_a_large_document_is_written_in_pieces_and_read_in_ranges(spark, path):
     rows = [fact(n, ubigeo="a b+c" if n % 3 else "02", codigo=f'{n:04d}"}},\n{{', pim=n) for n in range(900)]
