@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from erario.llm import queries, substring_dedup
 from erario.llm.kernels import anchors, bwt
 from erario.llm.substring_dedup import remove_repeated_strings
+from erario.operators.skew import Lookup
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, clashes_survive, documents, edited, prose, stored, with_clashing_columns
@@ -73,6 +74,21 @@ def test_crowded_owners_are_split_without_losing_a_repeat(spark, monkeypatch, le
     check_against_brute_force(spark, [*texts, prose(2_000, 3, ["a", "bb"])], length)
 
 
+def test_no_join_multiplies_passages_by_their_spans(spark, monkeypatch):
+    gains, join = [], Lookup.join
+
+    def counting_join(lookup, rows, *arguments, **options):
+        joined = join(lookup, rows, *arguments, **options)
+        gains.append(joined.count() - rows.count())
+        return joined
+
+    monkeypatch.setattr(Lookup, "join", counting_join)
+    wholes = [random.Random(seed).randbytes(375).hex() for seed in range(20)]
+    texts = [text for whole in wholes for text in (whole, whole[:500], whole[250:])]
+    check_against_brute_force(spark, texts + wholes[:1] * 200, 400)
+    assert max(gains) <= 0
+
+
 def test_a_repeated_row_is_one_more_occurrence_and_ids_play_no_part(spark):
     twice, once, other = prose(100, 1), prose(100, 2), prose(100, 3)
     docs = with_clashing_columns(documents(spark, [(1, twice), (1, twice), (None, once), (None, other)]))
