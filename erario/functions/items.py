extractor_disagreements: compare only irregular tables row by row

Symptom: The query took 31.7 CPU seconds for 118,835 pages and 3.1 for 11,922, a growth power of 1.03, to report about one page in a hundred.
Evidence: It is one stage without a shuffle at the larger size. About a quarter of its JVM time went into splitting every item twice and copying both readings of every page into nested arrays, only to find them equal.
Fix: Every page is still read both ways, but a filter now drops the tables whose cells all stand below the header in rows of ten with a regular item, since those cannot differ. The rest are compared as before.
Effect: at 1 GB of input CPU 429 -> 371 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 34 -> 28 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1904 -> 1340 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.39 GB, longest task 88 -> 60 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 371 -> 355 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -3,7 +3,7 @@
 They agree on regular items and differ when a code has an odd width or the separator is missing.
 """
 
-from erario.functions.text import matches, strip
+from erario.functions.text import WHITE_SPACE, literal, matches, strip
 
 SEPARATOR = ": "
 CATEGORY_CODE_WIDTH = 4
@@ -30,6 +30,15 @@ def delimited_label(item: str) -> str:
     return strip(f"substr({item}, length({_head(item)}) + {len(SEPARATOR) + 1})")
 
 
+def is_regular(item: str, spend_type: str = "tipo_gasto") -> str:
+    """Whether a stripped item has its separator right after a code of the usual width, with no more space around it."""
+    category, function = (
+        literal(rf"\A[^{WHITE_SPACE}]{{{width}}}{SEPARATOR}(?!{WHITE_SPACE})")
+        for width in (CATEGORY_CODE_WIDTH, FUNCTION_CODE_WIDTH)
+    )
+    return f"if({spend_type} = 'c', {item} RLIKE {category}, {item} RLIKE {function})"
+
+
 def is_sound_code(code: str = "codigo", spend_type: str = "tipo_gasto") -> str:
     """Whether the code is exactly the digits of a category or function; null for a null code or another type."""
     return f"""CASE {spend_type}

@@ -82,7 +82,8 @@ def disagreements(pages: DataFrame) -> DataFrame:
     item = _cell("item")
     row = f"concat(array({items.delimited_code(item)}, {items.delimited_label(item)}), {_numbers_from('tr', '0')})"
     tables = extraction.with_table_rows(extraction.spending_reports(pages)).where("cells IS NOT NULL")
-    readings = extend_once(tables, chunked=extraction.each_row(chunk), rowwise=_each_full_row(row))
+    irregular = tables.where(f"NOT ({_is_regular_table()})")
+    readings = extend_once(irregular, chunked=extraction.each_row(chunk), rowwise=_each_full_row(row))
     return project(
         readings.where("chunked <> rowwise"),
         "page_id",
@@ -155,5 +156,14 @@ def _each_full_row(expression: str) -> str:
     return f"transform({full_rows}, tr -> {expression})"
 
 
+def _is_regular_table() -> str:
+    """Whether every cell stands below the header in a row of ten with a regular item, so that both readings agree."""
+    is_regular = f"if(index > 0 AND size(tr) = {ROW_WIDTH}, {items.is_regular(_cell('item'))}, false)"
+    in_regular_rows = f"{ROW_WIDTH} * size(filter(table_rows, (tr, index) -> {is_regular}))"
+    # A cell of a nested table also stands in the rows around it, and then counts more than once.
+    in_all_rows = "aggregate(table_rows, 0, (n, tr) -> n + size(tr))"
+    return f"size(cells) = {in_all_rows} AND size(cells) = {in_regular_rows}"
+
+
 def _numbers_from(cells: str, row_start: str) -> str:
     return f"slice({cells}, {row_start} + {REPORT_CELLS.index(NUMBERS[0]) + 1}, {len(NUMBERS)})"
