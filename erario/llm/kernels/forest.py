op5_nearest_neighbours: search the forest for many queries at once

Symptom: The search took 1283 CPU seconds a GB on 51,282 vectors, 946 of them in Python.
Evidence: In a profile of one task, 3.4 of 4.5 seconds went into single queries. Each popped some 300 leaves off a Python heap, then copied its candidates out of the shard to multiply them.
Fix: Up to 32 queries now go down the trees together, level by level, keeping only their cheapest paths. Where their candidates outnumber the shard, one matrix product scores them in place. Trees, leaves, candidates, ties and exact scores are the same, and a batch's arrays are sized to fit in the room that growing the forest takes anyway.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 146 -> 117 s, shuffle 0.12 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 110 -> 108 MB; at 6 GB of input CPU 2756 -> 748 s, shuffle 0.86 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 84 -> 25 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 0.6 GB of input CPU 138 -> 112 s, shuffle 0.20 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -1,12 +1,16 @@
 """A forest of random-projection trees over one shard of vectors, searched for the largest inner products."""
 
-import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 
 # The search effort is tuned on this many of the shard's own vectors.
 _PROBES = 64
+# At most this many queries go down the trees and are scored together.
+_BATCH_QUERIES = 32
+# About this many numbers are held for each path that is followed down the trees.
+_VALUES_PER_PATH = 16
 
 
 class Forest:
@@ -28,37 +32,41 @@ class Forest:
         directions /= np.linalg.norm(directions, axis=2, keepdims=True)
         # A query's extra coordinate is zero.
         self._directions = directions[:, :, :-1]
-        self._cuts, self._leaves = zip(*(self._grow(tree @ points.T) for tree in directions))
+        cuts, leaves = zip(*(self._grow(tree @ points.T) for tree in directions))
+        self._cuts, self._leaves = np.array(cuts), np.concatenate(leaves)
 
-    def search(self, query: np.ndarray, count: int, n_leaves: int, own_rows: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Rows and scores of the best ``count`` among the ``n_leaves`` most promising leaves, without ``own_rows``."""
-        is_candidate = np.zeros(len(self.vectors), bool)
-        for n_seen, leaf in enumerate(self._leaves_in_order(query), 1):
-            is_candidate[leaf] = True
-            if n_seen >= n_leaves and np.count_nonzero(is_candidate) >= count + len(own_rows):
-                break
-        is_candidate[own_rows] = False
-        rows = np.flatnonzero(is_candidate)
-        best, scores = exact_best(self.vectors.take(rows, axis=0), query, count)
-        return rows[best], scores
+    def search(self, queries: Iterable[tuple[np.ndarray, np.ndarray]], count: int, n_leaves: int) -> Iterator[tuple]:
+        """For each query, rows and scores of the best ``count`` among its ``n_leaves`` most promising leaves.
+
+        A query comes with its own rows, which it never finds.
+        """
+        searched = (
+            (query, self._candidates(query, own_rows, leaves, count))
+            for query, own_rows, leaves in self._with_leaves(queries, n_leaves)
+        )
+        for batch in self._batches(searched, values_each=2 * len(self.vectors)):
+            points, candidates = zip(*batch)
+            for query, rows, rough in zip(points, candidates, self._rough_scores(points, candidates)):
+                yield _rerank(self.vectors, query, count, rows, rough)
 
     def leaves_for_recall(self, count: int, recall: float) -> int:
         """How many leaves it takes to find this share of what brute force finds for some of the shard's vectors."""
-        needed = []
+        probes = []
         for row in np.unique(np.linspace(0, len(self.vectors) - 1, _PROBES).astype(int)):
             best, _ = exact_best(self.vectors, self.vectors[row], count + 1)
-            is_missing = np.zeros(len(self.vectors), bool)
-            is_missing[best[best != row][:count]] = True
-            n_wanted = len(needed) + np.count_nonzero(is_missing)
-            for n_seen, leaf in enumerate(self._leaves_in_order(self.vectors[row]), 1):
-                needed += [n_seen] * np.count_nonzero(is_missing[leaf])
-                is_missing[leaf] = False
-                if len(needed) == n_wanted:
-                    break
-        return int(np.quantile(needed or [1], recall, method="higher"))
+            probes.append((self.vectors[row], best[best != row][:count]))
+        n_tried = len(self._cuts)
+        while True:
+            needed = []
+            for _, wanted, leaves in self._with_leaves(probes, n_tried):
+                needed += self._leaves_needed(leaves, wanted)
+            n_leaves = int(np.quantile(needed or [1], recall, method="higher"))
+            if n_leaves <= n_tried:
+                return n_leaves
+            n_tried *= 4
 
-    def _grow(self, projections: np.ndarray) -> tuple[list[float], list[np.ndarray]]:
-        """One tree: the cut of each inner node, and the rows of each leaf."""
+    def _grow(self, projections: np.ndarray) -> tuple[list[float], np.ndarray]:
+        """One tree: the cut of each inner node, and the rows of each leaf. A leaf that is a row short repeats one."""
         cuts, nodes = [0.0], [np.arange(len(self.vectors), dtype=np.int32)]
         for along in projections:
             halves = []
@@ -68,34 +76,89 @@ class Forest:
                 cuts.append(float(along[ordered[middle]]))
                 halves += [ordered[:middle], ordered[middle:]]
             nodes = halves
-        return cuts, nodes
-
-    def _leaves_in_order(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """The leaves of all trees, through one priority queue: by the squared margins of the cuts crossed."""
-        scaled = query / np.abs(query).max()
-        projections = (self._directions @ (scaled / np.linalg.norm(scaled))).tolist()
-        queue = [(0.0, tree, 1) for tree in range(len(projections))]
-        while queue:
-            cost, tree, node = heapq.heappop(queue)
-            cuts = self._cuts[tree]
-            for projection in projections[tree][node.bit_length() - 1 :]:
-                margin = projection - cuts[node]
-                node = 2 * node + (margin >= 0)
-                heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
-            yield self._leaves[tree][node - len(cuts)]
+        places = np.arange(max(map(len, nodes)))
+        return cuts, np.array([rows.take(places, mode="clip") for rows in nodes])
+
+    def _batches(self, queries: Iterable, values_each: int) -> Iterator[tuple]:
+        """So few queries at a time that their working arrays take no more room than the vectors."""
+        return batched(queries, max(1, min(_BATCH_QUERIES, self.vectors.size // values_each)))
+
+    def _with_leaves(self, queries: Iterable[tuple[np.ndarray, np.ndarray]], n_leaves: int) -> Iterator[tuple]:
+        """Each query, the rows that came with it, and its leaves in order."""
+        for batch in self._batches(queries, values_each=_VALUES_PER_PATH * n_leaves):
+            points, rows = zip(*batch)
+            yield from zip(points, rows, self._leaves_in_order(points, n_leaves))
+
+    def _leaves_in_order(self, queries: Sequence[np.ndarray], n_leaves: int) -> np.ndarray:
+        """Each query's first ``n_leaves`` leaves of all trees, by the squared margins of the cuts crossed.
+
+        Any path can go on to a leaf at no further cost, so only the ``n_leaves`` cheapest are followed a level down.
+        Ties go to the earlier tree, then to the earlier turn: the node at which the path last crossed a cut.
+        """
+        scaled = (query / np.abs(query).max() for query in queries)
+        projections = np.array([self._directions @ (query / np.linalg.norm(query)) for query in scaled])
+        n_trees, tree_leaves = self._cuts.shape
+        each = np.arange(len(queries))[:, None]
+        trees = np.tile(np.arange(n_trees), each.shape)
+        costs, turns, nodes = np.zeros(trees.shape), np.ones_like(trees), np.ones_like(trees)
+
+        def priorities() -> np.ndarray:
+            # NumPy orders complex numbers by their real part first, and can partition by two keys in no other way.
+            return costs + 1j * (2 * tree_leaves * trees + turns)
+
+        for level in range(self._depth):
+            margins = projections[each, trees, level] - self._cuts[trees, nodes]
+            near = 2 * nodes + (margins >= 0)
+            costs, trees = np.hstack([costs, costs + margins * margins]), np.hstack([trees, trees])
+            turns, nodes = np.hstack([turns, near ^ 1]), np.hstack([near, near ^ 1])
+            if nodes.shape[1] > n_leaves:
+                kept = priorities().argpartition(n_leaves)[:, :n_leaves] + each * nodes.shape[1]
+                costs, trees, turns, nodes = (values.take(kept) for values in (costs, trees, turns, nodes))
+        return (tree_leaves * trees + nodes - tree_leaves)[each, priorities().argsort()[:, :n_leaves]]
+
+    def _leaves_needed(self, leaves: np.ndarray, rows: np.ndarray) -> list[int]:
+        """How many of the leaves it takes to find each of the rows; one more than all if they do not hold it."""
+        held = self._leaves[leaves]
+        first_places = np.full(len(self.vectors), held.size)
+        np.minimum.at(first_places, held.ravel(), np.arange(held.size))
+        return (first_places[rows] // held.shape[1] + 1).tolist()
+
+    def _candidates(self, query: np.ndarray, own_rows: np.ndarray, leaves: np.ndarray, count: int) -> np.ndarray:
+        """The rows of the leaves without ``own_rows``. If they may be fewer than ``count``, further leaves join in."""
+        is_candidate = np.zeros(len(self.vectors), bool)
+        is_candidate[self._leaves[leaves].astype(np.intp)] = True
+        if np.count_nonzero(is_candidate) < count + len(own_rows):
+            for leaf in self._leaves_in_order([query], len(self._leaves))[0, len(leaves) :]:
+                is_candidate[self._leaves[leaf]] = True
+                if np.count_nonzero(is_candidate) >= count + len(own_rows):
+                    break
+        is_candidate[own_rows] = False
+        return np.flatnonzero(is_candidate)
+
+    def _rough_scores(self, queries: Sequence[np.ndarray], candidates: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+        """Each query's inner products with its candidates, up to rounding."""
+        if sum(map(len, candidates)) <= len(self.vectors):
+            return (self.vectors.take(rows, axis=0) @ query for query, rows in zip(queries, candidates))
+        # Copying out the candidates would move more than the whole shard, so they are multiplied where they lie.
+        return (products[rows] for products, rows in zip(np.array(queries) @ self.vectors.T, candidates))
 
 
 def exact_best(vectors: np.ndarray, query: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and scores of the largest inner products, ties to the earlier row.
+    """Rows and scores of the largest inner products, ties to the earlier row."""
+    return _rerank(vectors, query, count, np.arange(len(vectors)), vectors @ query)
+
+
+def _rerank(
+    vectors: np.ndarray, query: np.ndarray, count: int, rows: np.ndarray, rough: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The best ``count`` of the ascending ``rows`` with their exact scores, given their ``rough`` ones.
 
     A matrix product rounds each row a little differently, so it only draws up a shortlist. Scores are then summed
     from the first coordinate to the last, which gives equal vectors equal scores wherever they stand.
     """
-    rows = np.arange(len(vectors))
-    if len(vectors) > count:
-        rough = vectors @ query
+    if len(rows) > count:
         threshold = np.partition(rough, -count)[-count] - 1e-9 * np.abs(rough).max()
-        rows = np.flatnonzero(~(rough < threshold))
+        rows = rows[~(rough < threshold)]
     scores = np.cumsum(vectors[rows] * query, axis=1)[:, -1]
     best = np.argsort(-scores, kind="stable")[:count]
     return rows[best], scores[best]

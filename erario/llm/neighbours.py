@@ -130,8 +130,7 @@ def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def _search_forest(settings: ForestSettings, count: int, vectors: np.ndarray, queries: Iterable) -> Iterable:
     forest = Forest(vectors, settings.n_trees, settings.leaf_rows, settings.seed)
-    n_leaves = forest.leaves_for_recall(count, settings.recall)
-    return (forest.search(query, count, n_leaves, own_rows) for query, own_rows in queries)
+    return forest.search(queries, count, forest.leaves_for_recall(count, settings.recall))
 
 
 def _search_everything(count: int, vectors: np.ndarray, queries: Iterable) -> Iterable:

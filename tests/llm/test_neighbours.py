@@ -1,6 +1,8 @@
 """Searching vectors with random-projection forests."""
 
+import heapq
 from math import inf, nan
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -31,6 +33,21 @@ def recall_of(found, vectors, count):
     return np.mean(hits)
 
 
+def rows_seen_leaf_by_leaf(forest, query):
+    """All rows seen after each further leaf, when one priority queue holds the paths not yet taken."""
+    scaled = query / np.abs(query).max()
+    projections = forest._directions @ (scaled / np.linalg.norm(scaled))
+    queue, seen = [(0.0, tree, 1) for tree in range(len(projections))], set()
+    while queue:
+        cost, tree, node = heapq.heappop(queue)
+        for projection in projections[tree, node.bit_length() - 1 :]:
+            margin = float(projection - forest._cuts[tree, node])
+            node = 2 * node + (margin >= 0)
+            heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
+        seen = seen | set(forest._leaves[(tree - 1) * forest._cuts.shape[1] + node].tolist())
+        yield seen
+
+
 def test_the_query_finds_nearly_what_brute_force_does(spark, data_root):
     folder = str(data_root / "sf0.1")
     vectors = stored(folder, "embeddings", "vec_id", "embedding")
@@ -58,6 +75,42 @@ def test_the_search_effort_follows_how_clustered_the_vectors_are():
     assert 5 * few < many
 
 
+@pytest.mark.parametrize("n_vectors", [1, 2, 9, 150])
+def test_the_search_is_that_of_a_priority_queue_even_among_equal_vectors(n_vectors):
+    points = np.random.default_rng(3).choice([-2.0, -1.0, 1.0, 3.0], (n_vectors, 24))
+    points[::3] = points[0]
+    forest = Forest(points, n_trees=3, leaf_rows=4, seed=0)
+
+    def best(rows, own):
+        return sorted(rows - {own}, key=lambda row: (-points[row] @ points[own], row))[:5]
+
+    seen = [list(rows_seen_leaf_by_leaf(forest, query)) for query in points]
+    for n_leaves in (1, 7, 1_000):
+        found = forest.search([(query, np.array([own])) for own, query in enumerate(points)], 5, n_leaves)
+        for own, (rows, scores) in zip(range(n_vectors), found, strict=True):
+            candidates = next((held for held in seen[own][n_leaves - 1 :] if len(held) > 5), seen[own][-1])
+            assert rows.tolist() == best(candidates, own)
+            assert scores.tolist() == (points[rows] @ points[own]).tolist()
+
+    probes = set(np.linspace(0, n_vectors - 1, 64).astype(int).tolist())
+    needed = [1 + sum(row not in held for held in seen[own]) for own in probes for row in best(seen[own][-1], own)]
+    for recall in (0.5, 0.97, 1):
+        assert forest.leaves_for_recall(5, recall) == np.quantile(needed or [1], recall, method="higher")
+
+
+def test_queries_go_down_the_trees_together_and_many_candidates_are_not_copied():
+    points = np.random.default_rng(4).standard_normal((2_000, 64))
+    forest = Forest(points, n_trees=4, leaf_rows=64, seed=0)
+
+    class Watched(np.ndarray):
+        take = mock.Mock()
+
+    forest.vectors = points.view(Watched)
+    with mock.patch.object(forest, "_leaves_in_order", wraps=forest._leaves_in_order) as descents:
+        found = list(forest.search([(points[own], np.array([own])) for own in range(64)], 10, n_leaves=20))
+    assert (len(found), descents.call_count, Watched.take.call_count) == (64, 2, 0)
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [-inf, 1.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, -1.0]), (2, [0.5, 0.0]), (4, [-1.0, 0.0])]
