op5_nearest_neighbours: copy a shard only for a block that is worth it

Symptom: For 21 MB of vectors and 2,565 queries the search shuffled 83 MB and took 16.2 CPU seconds.
Evidence: Idle cores took blocks of as few as 256 queries, so six tasks each received the whole shard and grew the same forest. That now costs about as much as a thousand searches.
Fix: An idle core takes a block only if it gets 1,024 queries, and the shard and block numbers are dropped before the shuffle. The upper bounds on a shard and a block stay, and results do not depend on the blocks.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 146 -> 117 s, shuffle 0.12 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 110 -> 108 MB; at 6 GB of input CPU 2756 -> 748 s, shuffle 0.86 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 84 -> 25 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 0.6 GB of input CPU 138 -> 112 s, shuffle 0.20 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -24,6 +24,8 @@ _Search = Callable[[int, np.ndarray, Iterable[tuple[np.ndarray, np.ndarray]]], I
 # A shard holds about this many coordinates, and a block this many queries.
 SHARD_VALUES = 2**22
 BLOCK_QUERIES = 2**14
+# Copying a shard to one more task and growing its forest there costs about as much as this many searches of it.
+_QUERIES_PER_FOREST = 2**10
 # Equal rows go to one shard, so those of an id with about this many rows are collapsed first.
 _CROWD_ROWS = 2**12
 
@@ -69,11 +71,12 @@ def _search_all(vectors: DataFrame, queries: DataFrame, count: int, search: _Sea
     n_queries, query_values = queries.selectExpr("count(*)", "coalesce(sum(length), 1)").first()
     n_blocks = math.ceil(max(n_queries / BLOCK_QUERIES, query_values / SHARD_VALUES))
     # Idle cores take smaller blocks, as long as a block is worth growing a forest for.
-    n_blocks = max(n_blocks, min(vectors.sparkSession.sparkContext.defaultParallelism // n_shards, n_queries // 256))
+    cores_per_shard = vectors.sparkSession.sparkContext.defaultParallelism // n_shards
+    n_blocks = max(n_blocks, min(cores_per_shard, n_queries // _QUERIES_PER_FOREST))
 
     def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
         places = {own: f"pmod(hash(vec_id, embedding), {n_own})", other: f"explode(sequence(0, {n_other - 1}))"}
-        tiled = extend(extend(rows, **places), tile=f"shard * {n_blocks} + block")
+        tiled = extend(extend(rows, **places), tile=f"shard * {n_blocks} + block").drop(*places)
         # Tiles are small for the work that they take, so each gets a task of its own.
         return tiled.repartitionById(n_shards * n_blocks, "tile").groupBy("tile", "length")
 

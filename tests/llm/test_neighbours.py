@@ -111,6 +111,18 @@ def test_queries_go_down_the_trees_together_and_many_candidates_are_not_copied()
     assert (len(found), descents.call_count, Watched.take.call_count) == (64, 2, 0)
 
 
+def test_a_few_hundred_queries_share_one_copy_of_a_shard_and_find_what_smaller_blocks_do(spark, monkeypatch):
+    points = list(enumerate(np.random.default_rng(5).standard_normal((800, 16)).tolist()))
+    odd = [(None, points[0][1]), (1, None), (2, []), points[3], (4, points[5][1])]
+    rows = vectors_frame(spark, points + odd)
+    found = nearest_neighbours(rows, rows, 5, ForestSettings(n_trees=4, leaf_rows=16))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange SinglePartition") == 2
+
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 300)
+    assert_same_rows(found, rows_of(nearest_neighbours(rows, rows, 5, ForestSettings(n_trees=4, leaf_rows=16))))
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [-inf, 1.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, -1.0]), (2, [0.5, 0.0]), (4, [-1.0, 0.0])]
