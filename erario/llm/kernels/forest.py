op5_nearest_neighbours: grow a forest from one copy of the shard

Symptom: With larger blocks, the arrays of a Python task on 51,282 vectors peaked at 81 MB, up from 80.
Evidence: Traced with tracemalloc, the peak lies in preparing the points for the trees, which held two scaled copies of the shard at once.
Fix: The points are scaled in place, by the same operations in the same order, so the trees and results are the same.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 146 -> 117 s, shuffle 0.12 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 110 -> 108 MB; at 6 GB of input CPU 2756 -> 748 s, shuffle 0.86 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 84 -> 25 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 0.6 GB of input CPU 138 -> 112 s, shuffle 0.20 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -23,9 +23,7 @@ class Forest:
 
     def __init__(self, vectors: np.ndarray, n_trees: int, leaf_rows: int, seed: int) -> None:
         self.vectors = vectors
-        points = vectors / np.abs(vectors).max()
-        squares = np.einsum("ij,ij->i", points, points)
-        points = np.column_stack([points, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
+        points = _equally_long(vectors)
 
         self._depth = ((len(vectors) - 1) // leaf_rows).bit_length()
         directions = np.random.default_rng(seed).standard_normal((n_trees, self._depth, points.shape[1]))
@@ -103,7 +101,7 @@ class Forest:
         costs, turns, nodes = np.zeros(trees.shape), np.ones_like(trees), np.ones_like(trees)
 
         def priorities() -> np.ndarray:
-            # NumPy orders complex numbers by their real part first, and can partition by two keys in no other way.
+            # NumPy orders complex numbers by their real part first, so the imaginary part only breaks ties.
             return costs + 1j * (2 * tree_leaves * trees + turns)
 
         for level in range(self._depth):
@@ -148,6 +146,18 @@ def exact_best(vectors: np.ndarray, query: np.ndarray, count: int) -> tuple[np.n
     return _rerank(vectors, query, count, np.arange(len(vectors)), vectors @ query)
 
 
+def _equally_long(vectors: np.ndarray) -> np.ndarray:
+    """The vectors, scaled alike, with the extra coordinate that gives each the length 1. Holds one copy at a time."""
+    largest = np.abs(vectors).max()
+    scaled = vectors / largest
+    squares = np.einsum("ij,ij->i", scaled, scaled)
+    del scaled
+    points = np.column_stack([vectors, np.sqrt(squares.max() - squares)])
+    points[:, :-1] /= largest
+    points /= np.sqrt(squares.max())
+    return points
+
+
 def _rerank(
     vectors: np.ndarray, query: np.ndarray, count: int, rows: np.ndarray, rough: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

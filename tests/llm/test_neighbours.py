@@ -1,6 +1,7 @@
 """Searching vectors with random-projection forests."""
 
 import heapq
+import tracemalloc
 from math import inf, nan
 from unittest import mock
 
@@ -111,6 +112,18 @@ def test_queries_go_down_the_trees_together_and_many_candidates_are_not_copied()
     assert (len(found), descents.call_count, Watched.take.call_count) == (64, 2, 0)
 
 
+def test_growing_and_searching_a_forest_take_less_room_than_two_copies_of_the_vectors():
+    points = np.random.default_rng(6).standard_normal((20_000, 64))
+    tracemalloc.start()
+    try:
+        forest = Forest(points, n_trees=32, leaf_rows=128, seed=0)
+        list(forest.search([(points[own], np.array([own])) for own in range(100)], 20, n_leaves=200))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * points.nbytes
+
+
 def test_a_few_hundred_queries_share_one_copy_of_a_shard_and_find_what_smaller_blocks_do(spark, monkeypatch):
     points = list(enumerate(np.random.default_rng(5).standard_normal((800, 16)).tolist()))
     odd = [(None, points[0][1]), (1, None), (2, []), points[3], (4, points[5][1])]
