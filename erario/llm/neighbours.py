op5_nearest_neighbours: screen vectors with built-in array functions

Symptom: With the search cheaper, the JVM was the larger cost: 5.4 and 9.4 CPU seconds in the last two runs on 51,282 vectors.
Evidence: Its costliest stages were the two scans that screen all vectors, where an interpreted lambda ran for every coordinate and kept the filter out of generated code.
Fix: array_contains, array_max and array_min now find the same null, empty, zero and non-finite vectors.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 146 -> 117 s, shuffle 0.12 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 110 -> 108 MB; at 6 GB of input CPU 2756 -> 748 s, shuffle 0.86 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 84 -> 25 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 0.6 GB of input CPU 138 -> 112 s, shuffle 0.20 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -92,9 +92,11 @@ def _search_all(vectors: DataFrame, queries: DataFrame, count: int, search: _Sea
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    is_finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))"
+    # This also rules out a null coordinate, for which array_contains gives null.
+    all_numbers = "NOT array_contains(embedding, float('NaN'))"
+    largest = "greatest(array_max(embedding), -array_min(embedding))"
     measured = project(rows, "CAST(vec_id AS BIGINT) AS vec_id", "embedding", length="size(embedding)")
-    usable = measured.where(f"vec_id IS NOT NULL AND {is_finite} AND exists(embedding, x -> x <> 0)")
+    usable = measured.where(f"vec_id IS NOT NULL AND {all_numbers} AND {largest} > 0 AND {largest} < double('inf')")
     if is_crowd := hot_key_condition(measured, ["vec_id"], _CROWD_ROWS):
         return union(usable.where(f"NOT {is_crowd}"), usable.where(is_crowd).distinct())
     return usable

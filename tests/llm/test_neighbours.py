@@ -2,7 +2,8 @@
 
 import heapq
 import tracemalloc
-from math import inf, nan
+from itertools import product
+from math import inf, isfinite, nan
 from unittest import mock
 
 import numpy as np
@@ -136,6 +137,17 @@ def test_a_few_hundred_queries_share_one_copy_of_a_shard_and_find_what_smaller_b
     assert_same_rows(found, rows_of(nearest_neighbours(rows, rows, 5, ForestSettings(n_trees=4, leaf_rows=16))))
 
 
+@pytest.mark.parametrize("kind", ["FLOAT", "DOUBLE"])
+def test_unusable_vectors_are_found_without_a_lambda_per_coordinate(spark, kind):
+    values = [None, nan, inf, -inf, 0.0, -0.0, 1e-40, -3e38]
+    points = [None, *(list(point) for length in range(4) for point in product(values, repeat=length))]
+    rows = spark.createDataFrame([(None, [1.0]), *enumerate(points)], f"vec_id BIGINT, embedding ARRAY<{kind}>")
+    usable = neighbours._usable(rows)
+    assert "lambdafunction" not in usable._jdf.queryExecution().executedPlan().toString()
+    finite = [n for n, point in enumerate(points) if point and all(x is not None and isfinite(x) for x in point)]
+    assert_same_rows(usable.select("vec_id"), [(n,) for n in finite if any(points[n])])
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [-inf, 1.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, -1.0]), (2, [0.5, 0.0]), (4, [-1.0, 0.0])]
