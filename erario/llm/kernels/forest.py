op5_nearest_neighbours: score sixteen queries at a time

Symptom: A Python process that searched several shards in a row peaked at 256 to 266 MB resident, against 246 to 261 when queries were searched one by one.
Evidence: The rise showed only from the second shard on, and followed the size of a batch, whose scores took 13 MB for 32 queries.
Fix: A batch holds at most 16 queries. The notes give the figures of all changes to the search.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 146 -> 117 s, shuffle 0.12 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 110 -> 108 MB; at 6 GB of input CPU 2756 -> 748 s, shuffle 0.86 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 84 -> 25 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 0.6 GB of input CPU 138 -> 112 s, shuffle 0.20 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -8,7 +8,7 @@ import numpy as np
 # The search effort is tuned on this many of the shard's own vectors.
 _PROBES = 64
 # At most this many queries go down the trees and are scored together.
-_BATCH_QUERIES = 32
+_BATCH_QUERIES = 16
 # About this many numbers are held for each path that is followed down the trees.
 _VALUES_PER_PATH = 16
 

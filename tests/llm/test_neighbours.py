@@ -110,7 +110,7 @@ def test_queries_go_down_the_trees_together_and_many_candidates_are_not_copied()
     forest.vectors = points.view(Watched)
     with mock.patch.object(forest, "_leaves_in_order", wraps=forest._leaves_in_order) as descents:
         found = list(forest.search([(points[own], np.array([own])) for own in range(64)], 10, n_leaves=20))
-    assert (len(found), descents.call_count, Watched.take.call_count) == (64, 2, 0)
+    assert (len(found), descents.call_count, Watched.take.call_count) == (64, 4, 0)
 
 
 def test_growing_and_searching_a_forest_take_less_room_than_two_copies_of_the_vectors():
